@@ -115,7 +115,8 @@ def sales_cube(customers: DataFrame, products: DataFrame, orders: DataFrame, ord
     ``avg_order_value`` is a mean per line, not per order.
     """
     cells = _padded(_additive_cells(_lines(customers, products, orders, order_items)))
-    return _exact_report(cells.cube(*_DIMENSIONS)).orderBy(*_FLAGS, *_DIMENSIONS)
+    report = _exact_report(cells.cube(*_DIMENSIONS))
+    return report.orderBy(*_FLAGS, *report.drop(*_FLAGS).columns)
 
 
 def sales_rollup(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:

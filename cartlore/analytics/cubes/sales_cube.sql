@@ -19,4 +19,5 @@ SELECT ifnull(a, 'ALL CATEGORIES') AS category, ifnull(b, 'ALL COUNTRIES') AS co
        grouping(c)::INT AS month_grouping
 FROM facts
 GROUP BY CUBE (a, b, c)
-ORDER BY category_grouping, country_grouping, month_grouping, category, country, order_month
+ORDER BY category_grouping, country_grouping, month_grouping, category, country, order_month,
+         total_orders, unique_customers, total_units_sold NULLS FIRST, total_revenue NULLS FIRST, avg_order_value

@@ -120,7 +120,9 @@ def approx_best_sellers(orders: DataFrame, order_items: DataFrame, min_share: fl
         sold_lines(orders, order_items.where("product_id IS NOT NULL"))
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"), F.expr("count(*) AS lines"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(lines) AS total_lines")
+        # Grouping by a constant gives no row for no input, which the merge could not handle.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(lines) AS total_lines"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_lines")
         .toDF("product_id", "approx_lines", "total_lines")
         .where(F.col("approx_lines") >= 0.9 * min_share * F.col("total_lines"))

@@ -1,12 +1,15 @@
-"""Compare Spark results with plain SQL run by DuckDB over the same files."""
+"""Compare Spark results with plain SQL run by DuckDB over the same files, and inspect their plans."""
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartlore.sources.schemas import FEEDS, STORED_TABLES
 
@@ -55,3 +58,27 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool
         expected = connection.execute(sql)
         assert result.columns == [column[0] for column in expected.description]
         assert_same_rows(tuples(result), expected.fetchall(), ordered)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = rows.rdd.glom().map(len).collect()
+    return max(sizes) / sum(sizes)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
