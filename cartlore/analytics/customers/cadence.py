@@ -23,17 +23,22 @@ from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 OVERDUE, DUE, ON_TRACK = "Overdue - High Churn Risk", "Due for Reorder", "On Track"
 
 
-def purchase_intervals(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each known customer's completed orders in sequence, with the dates around each and its gap."""
+def order_sequence(orders: DataFrame) -> DataFrame:
+    """Number each customer's completed orders by date, undated last, and add the dates around each."""
     placed = completed(orders).where("customer_id IS NOT NULL").select("order_id", "customer_id", "order_date")
-    sequence = SlicedWindow(placed, ["customer_id"], ["order_date", "order_id"]).with_columns(
+    return SlicedWindow(placed, ["customer_id"], ["order_date", "order_id"]).with_columns(
         order_sequence_number=windows.row_number(),
         previous_order_date=windows.lag("order_date"),
         next_order_date=windows.lead("order_date"),
         first_order_date=windows.group_min("order_date"),
     )
+
+
+def purchase_intervals(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each known customer's completed orders in sequence, with the dates around each and its gap."""
+    sequence = order_sequence(orders)
     names = customers.select("customer_id", "customer_name")
-    return join_lookup(sequence, names, "customer_id", spread_by="order_id", keys_like=placed).selectExpr(
+    return join_lookup(sequence, names, "customer_id", spread_by="order_id", keys_like=orders).selectExpr(
         "order_id",
         "customer_id",
         "customer_name",

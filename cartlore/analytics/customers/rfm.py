@@ -12,7 +12,8 @@ from cartlore.functions.dates import as_of_date
 from cartlore.functions.money import cents, or_zero
 from cartlore.operators.lineage import materialize
 from cartlore.operators.quantiles import with_tiles
-from cartlore.operators.windows import SortKey, descending
+from cartlore.operators.slices import SortKey
+from cartlore.operators.windows import descending
 from cartlore.periods import PREVIOUS_REPORT_DATE, REPORT_DATE
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS

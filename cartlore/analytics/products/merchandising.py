@@ -132,7 +132,10 @@ def approx_best_sellers(orders: DataFrame, order_items: DataFrame, min_share: fl
 def approx_line_revenue_percentiles(
     products: DataFrame, orders: DataFrame, order_items: DataFrame
 ) -> DataFrame:
-    """The median and upper percentiles of line revenue per category, to within 0.1% in rank."""
+    """The median and upper percentiles of line revenue per category, to within 0.1% in rank.
+
+    The sketch holds doubles, which keep every digit of a line below a billion.
+    """
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return (
         sold_lines(orders, order_items, products.select("product_id", "category"))
@@ -141,11 +144,13 @@ def approx_line_revenue_percentiles(
         .agg(
             F.count("*").alias("line_count"),
             F.percentile_approx("revenue", list(fractions.values()), 1000).alias("estimates"),
+            F.max("revenue").alias("largest"),
         )
-        .select(
+        .withColumn("estimates", F.expr("transform(estimates, each -> if(double(each) = double(largest), largest, each))"))
+        .selectExpr(
             "category",
             "line_count",
-            *(F.col("estimates")[index].cast(EXACT_MONEY).alias(name) for index, name in enumerate(fractions)),
+            *(f"CAST(estimates[{index}] AS {EXACT_MONEY}) AS {name}" for index, name in enumerate(fractions)),
         )
     )
 

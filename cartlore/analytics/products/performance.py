@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlore.analytics.sales import sold_lines
 from cartlore.functions.money import RATE, cents, percent, quotient, share
 from cartlore.operators import windows
+from cartlore.operators.concurrency import run_together
 from cartlore.operators.joins import join_lookup
 from cartlore.operators.lineage import materialize
 from cartlore.operators.quantiles import percentiles
@@ -81,21 +82,19 @@ def product_margins(sales: DataFrame) -> DataFrame:
 def product_rankings(sales: DataFrame) -> DataFrame:
     """Add to ``product_sales`` its revenue ranks, overall and by category, and the category's median."""
     sales = materialize(sales)
-    medians = percentiles(sales, ["category"], "total_revenue", "product_id", {"category_median_revenue": 50})
-    by_revenue = [descending("total_revenue")]
-    ranked = SlicedWindow(sales, [], by_revenue, "product_id").with_columns(revenue_rank=windows.rank())
-    ranked = SlicedWindow(materialize(ranked), ["category"], by_revenue, "product_id").with_columns(
-        category_rank=windows.rank()
-    )
-    return join_lookup(
-        ranked,
-        materialize(medians.drop("group_size")),
-        "category",
-        "left",
-        spread_by="product_id",
-        keys_like=sales,
-        null_matches=True,
-    )
+
+    def ranks() -> DataFrame:
+        by_revenue = [descending("total_revenue")]
+        ranked = SlicedWindow(sales, [], by_revenue, "product_id").with_columns(revenue_rank=windows.rank())
+        in_category = SlicedWindow(materialize(ranked), ["category"], by_revenue, "product_id")
+        return in_category.with_columns(category_rank=windows.rank())
+
+    def medians() -> DataFrame:
+        middle = percentiles(sales, ["category"], "total_revenue", "product_id", {"category_median_revenue": 50})
+        return materialize(middle.drop("group_size"))
+
+    ranked, middle = run_together(sales.sparkSession, [ranks, medians])
+    return join_lookup(ranked, middle, "category", "left", spread_by="product_id", keys_like=sales, null_matches=True)
 
 
 def product_performance(products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -58,13 +58,14 @@ def sold_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 
 def customer_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per buying customer id: ``total_orders``, exact ``revenue`` and ``last_order_date``."""
+    """One row per buying customer id: ``total_orders``, the sums of their totals, and ``last_order_date``."""
     return (
         sold_orders(orders.where("customer_id IS NOT NULL"), order_items)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("total_orders"),
             F.sum("revenue").alias("revenue"),
+            F.sum("priced_lines").alias("priced_lines"),
             F.max("order_date").alias("last_order_date"),
         )
     )

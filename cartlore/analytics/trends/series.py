@@ -42,8 +42,8 @@ def daily_sales(totals: DataFrame) -> DataFrame:
     )
 
 
-def _trend_columns(day: str, compared: Column, short: int, long: int, lag: int) -> list[Column]:
-    """Rounded revenue, its two moving averages, its month-to-date total and its growth."""
+def daily_trend_windows(day: str, compared: Column, short: int, long: int, lag: int) -> list[Column]:
+    """Columns for a daily ``revenue``: rounded, two moving averages, month to date, and growth of ``compared``."""
     by_day = Window.orderBy(F.asc_nulls_last(day))
     earlier = F.lag("revenue", lag).over(by_day)
 
@@ -75,7 +75,7 @@ def sales_trends(
             weekday_name("order_date").alias("day_of_week"),
             "orders_count",
             "unique_customers",
-            *_trend_columns("order_date", cents("revenue"), short, long, lag),
+            *daily_trend_windows("order_date", cents("revenue"), short, long, lag),
         )
         .orderBy(F.desc_nulls_first("order_date"))
     )
@@ -89,7 +89,7 @@ def sales_trends_calendar(
         "order_date AS sales_date", "orders_count", "revenue"
     )
     return fill_calendar(days, "sales_date").select(
-        "sales_date", "orders_count", *_trend_columns("sales_date", F.col("revenue"), short, long, lag)
+        "sales_date", "orders_count", *daily_trend_windows("sales_date", F.col("revenue"), short, long, lag)
     )
 
 

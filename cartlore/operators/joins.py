@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cartlore.operators.sizing import estimated_bytes, fits_broadcast, shuffle_width
 
-# How much of a key column to sample for each task of the shuffle.
+# How much of a key column to sample: so many bytes for each task of the shuffle, and at least this share.
 _SAMPLE_BYTES_PER_TASK = 4096
+_MIN_SAMPLE_FRACTION = 0.001
 
 # Salts are hashed to tasks and can collide, so a key gets several for each task's worth of rows.
 _SALTS_PER_TASK = 8
@@ -25,8 +26,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     values = rows.select(*keys)
     width = shuffle_width(rows.sparkSession)
-    fraction = min(1.0, _SAMPLE_BYTES_PER_TASK * width / max(estimated_bytes(values), 1))
-    hashes = values.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    fraction = max(_SAMPLE_BYTES_PER_TASK * width / max(estimated_bytes(values), 1), _MIN_SAMPLE_FRACTION)
+    hashes = values.sample(min(fraction, 1.0), seed=0).select(F.xxhash64(*keys).alias("hash"))
     counts = hashes.rollup("hash").count().orderBy(F.desc("count"))
     commonest = dict(counts.limit(2 * width + 1).collect())
     sampled = commonest.pop(None, 0)

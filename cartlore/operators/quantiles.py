@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.money import EXACT_MONEY
-from cartlore.operators.windows import SlicedWindow, SortKey
-
-# Wide enough for an exact amount, and narrow enough to take two more places without rounding.
-_INTERPOLATED_INPUT = "decimal(33,6)"
+from cartlore.operators.slices import SortKey
+from cartlore.operators.windows import SlicedWindow
 
 
 def percentiles(
@@ -31,65 +28,51 @@ def percentiles(
     Returns:
         One row per group that has a value: the groups, ``group_size`` and the wanted columns.
     """
+    # Each percentile's place among positions counted from 1, in hundredths of a position.
+    places = {name: f"((group_size - 1) * {percentage} + 100)" for name, percentage in wanted.items()}
+    neighbours = [f"{place} DIV 100 + {step}" for place in places.values() for step in (0, 1)]
 
-    def hundredths(size: Column, percentage: int) -> Column:
-        """The percentile's place among positions counted from 1, in hundredths of a position."""
-        return (size - 1) * percentage + 100
-
-    def neighbours(size: Column) -> list[Column]:
-        below = [F.floor(hundredths(size, percentage) / 100) for percentage in wanted.values()]
-        return below + [position + 1 for position in below]
-
-    def interpolated(percentage: int) -> Column:
-        weight = 100 - F.abs(F.col("position") * 100 - hundredths(F.col("group_size"), percentage))
-        weighted = F.when(weight > 0, F.col(value).cast(EXACT_MONEY) * weight)
-        return F.sum(weighted).cast(_INTERPOLATED_INPUT) * Decimal("0.01")
+    def interpolated(place: str) -> str:
+        weighted = f"CAST({value} AS {EXACT_MONEY}) * greatest(100 - abs(position * 100 - {place}), 0)"
+        # Narrowed first, so that the product can take two more places without being rounded.
+        return f"CAST(sum({weighted}) AS decimal(33,6)) * 0.01BD"
 
     values = rows.select(*groups, value, row_id).dropna(subset=value)
     return (
         SlicedWindow(values, groups, [value, row_id])
         .rows_at(neighbours)
         .groupBy(*groups, "group_size")
-        .agg(*(interpolated(percentage).alias(name) for name, percentage in wanted.items()))
+        .agg(*(F.expr(f"{interpolated(place)} AS {name}") for name, place in places.items()))
     )
 
 
-def with_tiles(
-    rows: DataFrame, tiles: int, row_id: str, orders: Mapping[str, SortKey]
-) -> DataFrame:
+def with_tiles(rows: DataFrame, tiles: int, row_id: str, orders: Mapping[str, SortKey]) -> DataFrame:
     """Add ``ntile(tiles)`` over the whole table for several numeric columns at once.
 
     Ties go by ascending ``row_id``, and the earlier tiles take one leftover row each. Only the row
-    that closes each tile is searched for; all others are compared with those few, so the table
-    itself is not shuffled.
+    that opens each tile is searched for; all others are compared with those few, so the table itself
+    is not shuffled.
 
     Args:
         rows: a stored or materialized table.
         orders: output column names with the sort key of each.
     """
 
-    def place(key: SortKey) -> Column:
-        """A row's place in one order, as a struct that compares ascending and holds no nulls."""
-        sign = -1 if key.descending else 1
-        return F.expr(
-            f"struct({sign} * int({key.column} IS NULL) AS missing,"
-            f" CAST({sign} * coalesce({key.column}, 0) AS {EXACT_MONEY}) AS amount, {row_id} AS id)"
-        )
+    def place(missing: object, amount: object, identity: object) -> str:
+        """A place in one of the orders, as a struct that compares ascending and holds no nulls."""
+        return f"struct({missing} AS missing, CAST({amount} AS {EXACT_MONEY}) AS amount, bigint({identity}) AS id)"
 
-    def tile_ends(size: Column) -> list[Column]:
-        per_tile, leftover = F.floor(size / tiles), size % tiles
-        return [tile * per_tile + F.least(leftover, F.lit(tile)) for tile in range(1, tiles)]
+    def own_place(key: SortKey) -> str:
+        sign = "-" if key.descending else ""
+        return place(f"{sign}int({key.column} IS NULL)", f"{sign}coalesce({key.column}, 0)", row_id)
 
-    places = [place(key) for key in orders.values()]
-    stacked = rows.select(F.posexplode(F.array(*places))).select("pos", "col.*")
+    places = [own_place(key) for key in orders.values()]
+    stacked = rows.selectExpr(f"posexplode(array({', '.join(places)}))").select("pos", "col.*")
+    openings = [f"1 + {n} * (group_size DIV {tiles}) + least(group_size % {tiles}, {n})" for n in range(1, tiles)]
     window = SlicedWindow(stacked, ["pos"], ["missing", "amount", "id"])
-    ends = window.rows_at(tile_ends).collect() if tiles > 1 else []
-
-    numbers = [F.lit(1) for _ in places]
-    for end in ends:
-        last_of_tile = F.expr(
-            f"struct({end.missing} AS missing,"
-            f" CAST('{end.amount}' AS {EXACT_MONEY}) AS amount, {end.id}L AS id)"
-        )
-        numbers[end.pos] += (places[end.pos] > last_of_tile).cast("int")
-    return rows.withColumns(dict(zip(orders, numbers)))
+
+    numbers = ["1"] * len(places)
+    for first in window.rows_at(openings).collect() if openings else ():
+        opening = place(first.missing, f"'{first.amount}'", f"{first.id}L")
+        numbers[first.pos] += f" + int({places[first.pos]} >= {opening})"
+    return rows.selectExpr("*", *(f"{number} AS {name}" for name, number in zip(orders, numbers)))

@@ -1,0 +1,117 @@
+"""Cut the large groups of a table into numbered ranges of a sort order, without shuffling it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType, NumericType, StructType
+
+from cartlore.operators.sizing import shuffle_width
+
+MIN_SLICE_ROWS = 64
+MAX_SLICE_ROWS = 8_000_000
+_SAMPLES_PER_SLICE = 16
+
+
+@dataclass(frozen=True)
+class SortKey:
+    """One column of a sort order in which null is the largest value. A descending one must be numeric."""
+
+    column: str
+    descending: bool = False
+
+    def __str__(self) -> str:
+        return f"{self.column} {'DESC NULLS FIRST' if self.descending else 'ASC NULLS LAST'}"
+
+    def ascending_terms(self, schema: StructType) -> list[str]:
+        """Expressions that give this order under Spark's plain ascending comparison of structs."""
+        if not self.descending:
+            return [f"{self.column} IS NULL", self.column]
+        kind = schema[self.column].dataType
+        if not isinstance(kind, NumericType):
+            raise TypeError(f"cannot slice {self.column} in descending order: it is not numeric")
+        return [f"~{self.column}" if isinstance(kind, IntegralType) else f"-{self.column}"]
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """Rows with their sort ``_key``, ``_slice`` number and ``_tie_salt``.
+
+    Attributes:
+        all_rows: every row; the slice is null in groups that were not cut.
+        cut_groups: only the rows of the groups that were.
+    """
+
+    all_rows: DataFrame
+    cut_groups: DataFrame
+
+
+def cut_into_slices(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[SortKey],
+    slices_per_task: int,
+    spread_ties_by: str | None = None,
+) -> Slicing | None:
+    """Slice the groups that are too large for a balanced shuffle, or return None if there are none.
+
+    The cut points are fixed as literals, so every branch of a plan and every retried task agrees on
+    them. Their number follows the width of a shuffle, not the number of rows or groups.
+    """
+    # Groups whose hashes collide merely share their cut points.
+    terms = [f"xxhash64({', '.join(groups) or 0})"]
+    terms += [term for key in order for term in key.ascending_terms(rows.schema)]
+    fields = ", ".join(f"{term} AS k{index}" for index, term in enumerate(terms))
+    keyed = rows.selectExpr("*", f"struct({fields}) AS _key")
+    cuts = _choose_cuts(keyed, slices_per_task)
+    if not cuts:
+        return None
+    is_cut = f"_key.k0 IN ({', '.join(sorted({f'{cut.group_hash}L' for cut in cuts}))})"
+    points = [cut.key_json for cut in cuts]
+    return Slicing(
+        all_rows=_search(keyed.selectExpr("*", f"if({is_cut}, 0, NULL) AS _slice"), points, spread_ties_by),
+        cut_groups=_search(keyed.where(is_cut).selectExpr("*", "0 AS _slice"), points, spread_ties_by),
+    )
+
+
+def _choose_cuts(keyed: DataFrame, slices_per_task: int) -> list[Row]:
+    """Pick one sort key for each slice's worth of rows in a group, in ascending order."""
+    total = keyed.count()
+    even_share = total // (slices_per_task * shuffle_width(keyed.sparkSession))
+    slice_rows = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    if total <= slice_rows:
+        return []
+    return (
+        keyed.sample(_SAMPLES_PER_SLICE / slice_rows, seed=0)
+        .selectExpr("_key", "row_number() OVER (PARTITION BY _key.k0 ORDER BY _key) AS place")
+        .where(f"place % {_SAMPLES_PER_SLICE} = 0")
+        .coalesce(1)
+        .sortWithinPartitions("_key")
+        .selectExpr("_key.k0 AS group_hash", "to_json(_key) AS key_json")
+        .collect()
+    )
+
+
+def _search(rows: DataFrame, points: list[str], spread_ties_by: str | None) -> DataFrame:
+    """Count into ``_slice`` the cut points below each key, by a binary search unrolled into projections.
+
+    When ties are to be spread, the rows equal to a cut point form an odd-numbered slice of their own.
+    They get the same rank however they are divided, so they can be salted freely.
+    """
+    kind = ArrayType(rows.schema["_key"].dataType)
+    key, number = F.col("_key"), F.col("_slice")
+
+    def point_among(candidates: list[str]) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(candidates)}]"), kind), number)
+
+    for level in reversed(range(len(points).bit_length())):
+        is_above = key > point_among(points[2**level - 1 :: 2 ** (level + 1)])
+        rows = rows.withColumn("_slice", 2 * number + is_above.eqNullSafe(True).cast("int"))
+    if spread_ties_by is None:
+        return rows.selectExpr("*", "0 AS _tie_salt")
+    return rows.withColumn("_slice", 2 * number + key.eqNullSafe(point_among(points)).cast("int")).selectExpr(
+        "*", f"if(_slice % 2 = 1, pmod(hash({spread_ties_by}), {2 * len(points)}), 0) AS _tie_salt"
+    )

@@ -3,159 +3,112 @@
 Spark's ``Window`` sorts each group in a single task. Here a sample picks cut points that divide
 every large group into slices of similar size. Each slice is windowed on its own, and what it needs
 from its neighbours, such as the number of rows before it, is carried in from a table with one row
-per slice. Small groups are not cut and cost nothing extra. The sample affects only the balance of
-the tasks, never a result.
+per slice. Small groups are not cut. The sample affects only the balance of the tasks, never a result.
 
 Null sorts as the largest value throughout: last when ascending and first when descending.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, NumericType, StructType
 
-from cartlore.functions.money import or_zero
 from cartlore.operators.joins import join_groups
-from cartlore.operators.sizing import shuffle_width
+from cartlore.operators.slices import SortKey, cut_into_slices
 
-MIN_SLICE_ROWS = 64
-MAX_SLICE_ROWS = 8_000_000
-_SAMPLES_PER_SLICE = 32
-
-
-@dataclass(frozen=True)
-class SortKey:
-    """One column of a sort order. A descending column must be numeric."""
-
-    column: str
-    descending: bool = False
-
-    def order(self) -> Column:
-        return F.desc_nulls_first(self.column) if self.descending else F.asc_nulls_last(self.column)
-
-    def ascending_terms(self, schema: StructType) -> list[str]:
-        """Expressions that give this order under Spark's plain ascending comparison of structs."""
-        if not self.descending:
-            return [f"{self.column} IS NULL", self.column]
-        kind = schema[self.column].dataType
-        if not isinstance(kind, NumericType):
-            raise TypeError(f"cannot slice {self.column} in descending order: it is not numeric")
-        return [f"~{self.column}" if isinstance(kind, IntegralType) else f"-{self.column}"]
-
-
-def descending(column: str) -> SortKey:
-    return SortKey(column, descending=True)
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_SUM_BEFORE = f"sum($summary) OVER ($slices {_BEFORE})"
 
 
 @dataclass(frozen=True)
 class WindowFunction:
-    """A window function in three steps.
+    """A window function as three SQL expressions.
 
     Attributes:
-        summary: aggregates the rows of one slice.
-        carry: derives what a slice inherits, from the summaries and a window over its group's slices.
-        finish: combines that with a window over the slice's rows. The carry is null in a group that
-            was not cut.
+        summary: aggregates the rows of one slice, whose sort order is ``_key``.
+        carry: what a slice inherits, from the ``$summary`` of its group's ``$slices``.
+        finish: the result, from the ``$carry`` and the window over the slice's ``$rows``. The carry
+            is null in a group that was not cut.
     """
 
-    summary: Column
-    carry: Callable[[Column, WindowSpec], Column]
-    finish: Callable[[Column, WindowSpec], Column]
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _sum_before(summary: Column, slices: WindowSpec) -> Column:
-    return F.sum(summary).over(_before(slices))
-
-
-def _numbering(steps_in_slice: Column, local: Column) -> WindowFunction:
-    return WindowFunction(
-        steps_in_slice, _sum_before, lambda carry, rows: or_zero(carry).cast("long") + local.over(rows)
-    )
+    summary: str
+    carry: str
+    finish: str
 
 
 def row_number() -> WindowFunction:
-    return _numbering(F.count("*"), F.row_number())
+    return WindowFunction("count(*)", _SUM_BEFORE, "coalesce($carry, 0L) + row_number() OVER ($rows)")
 
 
 def rank() -> WindowFunction:
     """Ties share a rank and leave a gap after it."""
-    return _numbering(F.count("*"), F.rank())
+    return WindowFunction("count(*)", _SUM_BEFORE, "coalesce($carry, 0L) + rank() OVER ($rows)")
 
 
 def dense_rank() -> WindowFunction:
     """Ties share a rank and leave no gap."""
-    return _numbering(F.count_distinct("_key"), F.dense_rank())
+    return WindowFunction("count(DISTINCT _key)", _SUM_BEFORE, "coalesce($carry, 0L) + dense_rank() OVER ($rows)")
 
 
 def running_sum(column: str) -> WindowFunction:
     """The sum up to and including this row; null until the first value."""
-
-    def finish(carry: Column, rows: WindowSpec) -> Column:
-        local = F.sum(column).over(_so_far(rows))
-        return F.coalesce(carry + local, local, carry)
-
-    return WindowFunction(F.sum(column), _sum_before, finish)
+    local = f"sum({column}) OVER ($rows {_SO_FAR})"
+    return WindowFunction(f"sum({column})", _SUM_BEFORE, f"coalesce(coalesce($carry, 0) + {local}, $carry)")
 
 
 def last_known(column: str) -> WindowFunction:
     """The last non-null value up to and including this row."""
     return WindowFunction(
-        F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_key"))),
-        lambda summary, slices: F.last(summary, True).over(_before(slices)),
-        lambda carry, rows: F.coalesce(F.last(column, True).over(_so_far(rows)), carry),
+        f"max_by({column}, _key) FILTER (WHERE {column} IS NOT NULL)",
+        f"last($summary, true) OVER ($slices {_BEFORE})",
+        f"coalesce(last({column}, true) OVER ($rows {_SO_FAR}), $carry)",
     )
 
 
-def _neighbour(column: str, edge: Callable[..., Column], shift: Callable[..., Column]) -> WindowFunction:
-    def finish(carry: Column, rows: WindowSpec) -> Column:
-        at_edge = shift(F.lit(True)).over(rows).isNull()
-        return F.when(at_edge, carry).otherwise(shift(column).over(rows))
-
-    return WindowFunction(edge(column, "_key"), lambda summary, slices: shift(summary).over(slices), finish)
-
-
 def lag(column: str) -> WindowFunction:
-    return _neighbour(column, F.max_by, F.lag)
+    return WindowFunction(
+        f"max_by({column}, _key)", "lag($summary) OVER ($slices)", f"lag({column}, 1, $carry) OVER ($rows)"
+    )
 
 
 def lead(column: str) -> WindowFunction:
-    return _neighbour(column, F.min_by, F.lead)
+    return WindowFunction(
+        f"min_by({column}, _key)", "lead($summary) OVER ($slices)", f"lead({column}, 1, $carry) OVER ($rows)"
+    )
 
 
-def _over_group(aggregate: Column, combine: Callable[[Column], Column]) -> WindowFunction:
+def _over_group(aggregate: str, combine: str) -> WindowFunction:
     return WindowFunction(
         aggregate,
-        lambda summary, slices: combine(summary).over(_whole(slices)),
-        lambda carry, rows: F.coalesce(carry, aggregate.over(_whole(rows))),
+        f"{combine}($summary) OVER ($slices {_WHOLE})",
+        f"coalesce($carry, {aggregate} OVER ($rows {_WHOLE}))",
     )
 
 
 def group_size() -> WindowFunction:
-    return _over_group(F.count("*"), F.sum)
+    return _over_group("count(*)", "sum")
 
 
 def group_sum(column: str) -> WindowFunction:
-    return _over_group(F.sum(column), F.sum)
+    return _over_group(f"sum({column})", "sum")
 
 
 def group_min(column: str) -> WindowFunction:
-    return _over_group(F.min(column), F.min)
+    return _over_group(f"min({column})", "min")
+
+
+def descending(column: str) -> SortKey:
+    return SortKey(column, descending=True)
+
+
+def _window(partition_by: Sequence[str], order_by: Sequence[object]) -> str:
+    order = f"ORDER BY {', '.join(map(str, order_by))}"
+    return f"PARTITION BY {', '.join(partition_by)} {order}" if partition_by else order
 
 
 class SlicedWindow:
@@ -176,107 +129,53 @@ class SlicedWindow:
         order_by: Sequence[str | SortKey],
         spread_ties_by: str | None = None,
     ):
-        self._columns = rows.columns
+        self._rows = rows
         self._groups = list(partition_by)
         self._order = [SortKey(key) if isinstance(key, str) else key for key in order_by]
-        # Groups whose hashes collide merely share their cut points.
-        terms = [f"xxhash64({', '.join(self._groups) or 0})"]
-        terms += [term for key in self._order for term in key.ascending_terms(rows.schema)]
-        fields = ", ".join(f"{term} AS k{index}" for index, term in enumerate(terms))
-        keyed = rows.withColumn("_key", F.expr(f"struct({fields})"))
-        cuts = _choose_cuts(keyed)
-        self._is_cut = bool(cuts)
-        self._rows = _assign_slices(keyed, cuts, spread_ties_by) if cuts else keyed
+        self._spread_ties_by = spread_ties_by
 
     def with_columns(self, **functions: WindowFunction) -> DataFrame:
         """The rows with one more column for each named function."""
-        return self._finish(self._with_carries(functions), functions)
+        return self._evaluate(functions, slices_per_task=4)
 
-    def rows_at(self, positions: Callable[[Column], list[Column]]) -> DataFrame:
+    def rows_at(self, positions: Sequence[str]) -> DataFrame:
         """Only the rows at given places of each group, with their ``position`` and ``group_size``.
 
-        ``positions`` turns a group's size into the wanted places, counted from 1. Slices that hold
-        none of them are dropped before the shuffle, so little of a large group is ever sorted.
+        The places are SQL expressions of ``group_size``, counted from 1. Slices that hold none of
+        them are dropped before the shuffle, so little of a large group is ever sorted.
         """
-        functions = {"position": row_number(), "group_size": group_size()}
-        rows = self._with_carries(functions)
-        if self._is_cut:
-            start = or_zero("_carry_position")
-            holds_one = F.exists(
-                F.array(*positions(F.col("_carry_group_size"))),
-                lambda place: place.between(start + 1, start + F.col("_summary_position")),
-            )
-            rows = rows.where(F.col("_slice").isNull() | holds_one)
-        wanted = F.col("position").isin(*positions(F.col("group_size")))
-        return self._finish(rows, functions).where(wanted)
-
-    def _with_carries(self, functions: dict[str, WindowFunction]) -> DataFrame:
-        if not self._is_cut:
-            return self._rows.withColumns({f"_carry_{name}": F.lit(None) for name in functions})
-        slices = Window.partitionBy(*self._groups).orderBy("_slice")
-        carries = (
-            self._rows.where("_slice IS NOT NULL")
-            .groupBy(*self._groups, "_slice")
-            .agg(*(each.summary.alias(f"_summary_{name}") for name, each in functions.items()))
-            .withColumns(
-                {
-                    f"_carry_{name}": each.carry(F.col(f"_summary_{name}"), slices)
-                    for name, each in functions.items()
-                }
-            )
+        listed = ", ".join(positions)
+        holds_one = (
+            f"exists(array({listed.replace('group_size', '_carry_group_size')}),"
+            " place -> place - coalesce(_carry_position, 0) BETWEEN 1 AND _summary_position)"
         )
-        # At most three rows for each cut point, however many rows and groups there are.
-        return join_groups(self._rows, F.broadcast(carries), [*self._groups, "_slice"], "left")
-
-    def _finish(self, rows: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
-        parts = [*self._groups, "_slice", "_tie_salt"] if self._is_cut else self._groups
-        window = Window.partitionBy(*parts).orderBy(*(key.order() for key in self._order))
-        added = (
-            each.finish(F.col(f"_carry_{name}"), window).alias(name)
-            for name, each in functions.items()
+        functions = {"position": row_number(), "group_size": group_size()}
+        return self._evaluate(functions, slices_per_task=16, is_needed=holds_one).where(f"position IN ({listed})")
+
+    def _evaluate(
+        self, functions: Mapping[str, WindowFunction], slices_per_task: int, is_needed: str = "true"
+    ) -> DataFrame:
+        slicing = cut_into_slices(self._rows, self._groups, self._order, slices_per_task, self._spread_ties_by)
+        if slicing is None:
+            rows = self._rows.selectExpr("*", *(f"NULL AS _carry_{name}" for name in functions))
+            window = _window(self._groups, self._order)
+        else:
+            carries = self._carries(slicing.cut_groups, functions).selectExpr("*", f"{is_needed} AS _is_needed")
+            # At most three carry rows for each cut point, however many rows and groups there are.
+            rows = join_groups(slicing.all_rows, F.broadcast(carries), [*self._groups, "_slice"], "left")
+            rows = rows.where("_is_needed IS NOT FALSE")
+            window = _window([*self._groups, "_slice", "_tie_salt"], self._order)
+        results = (
+            f"{function.finish} AS {name}".replace("$carry", f"_carry_{name}").replace("$rows", window)
+            for name, function in functions.items()
         )
-        return rows.select(*self._columns, *added)
-
-
-def _choose_cuts(keyed: DataFrame) -> list[Row]:
-    """Pick one sort key for each slice's worth of rows in a group, as (group hash, JSON text)."""
-    total = keyed.count()
-    even_share = total // (2 * shuffle_width(keyed.sparkSession))
-    slice_rows = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    if total <= slice_rows:
-        return []
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    place = F.row_number().over(Window.partitionBy("_key.k0").orderBy("_key"))
-    return (
-        keyed.select("_key")
-        .sample(stride / slice_rows, seed=0)
-        .withColumn("place", place)
-        .where(f"place % {stride} = 0")
-        .selectExpr("_key.k0 AS group_hash", "to_json(_key) AS text")
-        .collect()
-    )
-
+        return rows.selectExpr(*(f"`{name}`" for name in self._rows.columns), *results)
 
-def _assign_slices(keyed: DataFrame, cuts: list[Row], spread_ties_by: str | None) -> DataFrame:
-    """Number the slices in sort order by binary search. Groups without a cut get a null slice.
-
-    The cut points are literals, so every branch of the plan and every retried task agrees on them.
-    Rows equal to a cut point form an odd-numbered slice of their own. They are all tied, so they
-    get the same rank however they are divided.
-    """
-    listed = F.lit(f"[{','.join(cut.text for cut in cuts)}]")
-    points = F.sort_array(F.from_json(listed, ArrayType(keyed.schema["_key"].dataType)))
-    key = F.col("_key")
-    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    number = F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(key >= F.get(points, passed + step - 1), passed + step).otherwise(passed),
-        lambda passed: 2 * passed - key.eqNullSafe(F.get(points, passed - 1)).cast("int"),
-    )
-    hashes = ", ".join(f"{value}L" for value in sorted({cut.group_hash for cut in cuts}))
-    salts = 8 * len(cuts)
-    salt = f"if(_slice % 2 = 1, pmod(xxhash64({spread_ties_by}), {salts}), 0)" if spread_ties_by else "0"
-    return keyed.withColumn("_slice", F.when(F.expr(f"_key.k0 IN ({hashes})"), number)).withColumn(
-        "_tie_salt", F.expr(salt)
-    )
+    def _carries(self, sliced: DataFrame, functions: Mapping[str, WindowFunction]) -> DataFrame:
+        slices = _window(self._groups, ["_slice"])
+        summaries = (F.expr(f"{function.summary} AS _summary_{name}") for name, function in functions.items())
+        carries = (
+            f"{function.carry} AS _carry_{name}".replace("$summary", f"_summary_{name}").replace("$slices", slices)
+            for name, function in functions.items()
+        )
+        return sliced.groupBy(*self._groups, "_slice").agg(*summaries).selectExpr("*", *carries)

@@ -50,6 +50,17 @@ def write_clustered(rows: DataFrame, table: Table, sort_by: Sequence[str], marks
     table.replace(rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by), marks, check=check)
 
 
+def write_bucketed(rows: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """Save orders or lines as a new catalog table bucketed by order id, and return that table.
+
+    Given both with the same number of buckets, the reports join them without their largest shuffle.
+    One task reads a whole bucket, so this suits shops in which no single order is huge.
+    """
+    writer = rows.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
+    writer.saveAsTable(name, format="parquet", path=str(path))
+    return rows.sparkSession.table(name)
+
+
 class ClusteredTables:
     """The sorted copies under one folder, and the lookups that they serve."""
 

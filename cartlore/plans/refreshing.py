@@ -1,26 +1,35 @@
 """Bring stored summaries up to date with the order and line feeds, touching only what they affect.
 
-Affected days and customers are recomputed rather than adjusted. That keeps distinct counts exact and
-makes a refresh safe to repeat, with the same feeds or with feeds that have grown since.
+A summary has a baseline: its exact sums over the stored rows, written once. A refresh takes what the
+touched orders contributed before the feeds out of that baseline and puts in what they contribute now.
+Its work therefore follows the feeds, even when they touch the busiest day or the largest account. As
+it always starts from the baseline, it can be repeated with the same feeds or with feeds that have grown.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlore.analytics.sales import completed, customer_totals
-from cartlore.analytics.trends.series import daily_sales, daily_totals
+from cartlore.analytics.sales import customer_totals
+from cartlore.analytics.trends.series import daily_totals
 from cartlore.functions.money import cents, or_zero
+from cartlore.operators.concurrency import run_together
 from cartlore.operators.joins import join_groups, join_lookup
 from cartlore.operators.lineage import materialize, scratch_path, scratch_scope
 from cartlore.operators.messages import apply_versions, latest_versions, rows_with_keys
-from cartlore.sources.readers import read_table, read_tables
+from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_FEED, ORDER_ITEM_FEED, ORDER_ITEMS, ORDERS
 from cartlore.sources.tables import Table
 
 _INPUTS = (ORDERS, ORDER_ITEMS, ORDER_FEED, ORDER_ITEM_FEED)
 
+# Turns orders and lines into one row per key, the first column, with sums in all other columns.
+Totals = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class FeedChanges:
     """Stored orders and lines, and all messages since. The latest version of an id replaces its row."""
@@ -31,44 +40,90 @@ class FeedChanges:
         self._order_feed = order_feed.dropna(subset="order_id")
         self._item_feed = item_feed.dropna(subset="order_item_id")
 
-    def affected(self, column: str) -> DataFrame:
-        """Every value that an order column has had in orders that changed, or gained or lost a line."""
+    def touched_orders(self) -> DataFrame:
+        """The stored orders that were sent again, or that gained or lost a line."""
         replaced_lines = rows_with_keys(self.order_items, self._item_feed, "order_item_id")
-        touched = self._order_feed.select("order_id")
-        for lines in (self._item_feed, replaced_lines):
-            touched = touched.union(lines.select("order_id"))
-        before = rows_with_keys(self.orders, touched, "order_id")
-        return materialize(before.select(column).union(self._order_feed.select(column)).distinct())
-
-    def current_sales(self, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The completed orders that now have one of the affected values, and at least their lines."""
-        orders = apply_versions(self.orders, latest_versions(self._order_feed, "order_id"), "order_id")
-        orders = join_lookup(
-            completed(orders),
-            affected,
-            affected.columns,
-            "left_semi",
-            spread_by="order_id",
-            keys_like=self.orders,
-            null_matches=True,
+        ids = (rows.select("order_id") for rows in (self._order_feed, self._item_feed, replaced_lines))
+        return materialize(rows_with_keys(self.orders, reduce(DataFrame.union, ids), "order_id"))
+
+    def touched_visits(self) -> DataFrame:
+        """``touched_orders``, and the stored orders with the same customer and day as any version of one."""
+        visit = ["customer_id", "order_date"]
+        touched = self.touched_orders()
+        visits = touched.select(*visit).union(self._order_feed.select(*visit))
+        visits = visits.dropna(subset="customer_id").distinct()
+        others = join_lookup(self.orders, visits, visit, "left_semi", spread_by="order_id", null_matches=True)
+        return materialize(others.union(touched).distinct())
+
+    def difference(self, totals: Totals, orders: DataFrame) -> DataFrame:
+        """By how much the feeds move the totals, given stored orders that include all touched ones.
+
+        Keys that only superseded versions had get a row too, as an earlier refresh may have moved them.
+        """
+        lines = materialize(rows_with_keys(self.order_items, orders, "order_id", spread_by="order_item_id"))
+        before = totals(orders, lines)
+        after = totals(
+            apply_versions(orders, latest_versions(self._order_feed, "order_id"), "order_id"),
+            apply_versions(lines, latest_versions(self._item_feed, "order_item_id"), "order_item_id"),
         )
-        orders = materialize(orders.drop("ship_date"))
-        lines = rows_with_keys(self.order_items, orders, "order_id", spread_by="order_item_id")
-        return orders, apply_versions(lines, latest_versions(self._item_feed, "order_item_id"), "order_item_id")
+        key, *sums = before.columns
+        return (
+            after.unionByName(before.withColumns({name: -F.col(name) for name in sums}))
+            .unionByName(self._order_feed.select(key), allowMissingColumns=True)
+            .groupBy(key)
+            .agg(*(or_zero(F.sum(name)).alias(name) for name in sums))
+        )
+
+
+def _refresh(
+    table: Table,
+    changes: FeedChanges,
+    totals: Totals,
+    find_orders: Callable[[], DataFrame],
+    present: Callable[[DataFrame], DataFrame],
+    is_empty: str,
+) -> None:
+    """``present`` makes the table's rows from the current sums and a struct of the ``baseline`` ones."""
+    spark = changes.orders.sparkSession
+    baseline = Table(spark, f"{table.path}_baseline")
+
+    def build() -> None:
+        if not baseline.exists():
+            baseline.replace(totals(changes.orders, changes.order_items))
+        if not table.exists():
+            table.replace(present(baseline.read().withColumn("baseline", F.struct("*"))))
+
+    with scratch_scope(spark):
+        _, moves = run_together(spark, [build, lambda: changes.difference(totals, find_orders())])
+        key, *sums = moves.columns
+        current = join_groups(moves, baseline.read().select(key, F.struct("*").alias("baseline")), [key], "left")
+        current = current.withColumns({name: F.col(name) + or_zero(f"baseline.{name}") for name in sums})
+        table.upsert(present(current), [key], remove_when=F.expr(is_empty))
 
 
 def refresh_daily_sales(table: Table, changes: FeedChanges) -> None:
     """Update, add or remove the affected days of a daily sales table, building it first if need be."""
 
-    def summarize(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-        return daily_sales(daily_totals(orders, order_items)).drop("avg_order_value")
+    def present(days: DataFrame) -> DataFrame:
+        revenue = cents(F.expr("if(priced_lines > 0, revenue, NULL)"))
+        return days.select("order_date", "orders_count", "unique_customers", revenue.alias("daily_revenue"))
 
-    with scratch_scope(changes.orders.sparkSession):
-        if not table.exists():
-            table.replace(summarize(changes.orders, changes.order_items))
-        days = changes.affected("order_date")
-        refreshed = join_groups(days, summarize(*changes.current_sales(days)), ["order_date"], "left")
-        table.upsert(refreshed, ["order_date"], remove_when=F.isnull("orders_count"))
+    # Whether a customer joins or leaves a day's count depends on all their orders of that day.
+    _refresh(table, changes, daily_totals, changes.touched_visits, present, "orders_count = 0")
+
+
+def _customer_sums(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    return customer_totals(orders, order_items).drop("last_order_date")
+
+
+def _customer_values(customers: DataFrame, sums: DataFrame) -> DataFrame:
+    return sums.join(customers, "customer_id").select(
+        "customer_id",
+        or_zero("baseline.total_orders").alias("previous_orders"),
+        cents("baseline.revenue").alias("previous_value"),
+        "total_orders",
+        cents(F.expr("if(priced_lines > 0, revenue, NULL)")).alias("lifetime_value"),
+    )
 
 
 def refresh_customer_value(table: Table, customers: DataFrame, changes: FeedChanges) -> None:
@@ -76,30 +131,8 @@ def refresh_customer_value(table: Table, customers: DataFrame, changes: FeedChan
 
     The ``previous_`` columns keep each customer's figures from before the feeds.
     """
-
-    def summarize(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-        totals = customer_totals(orders, order_items).join(customers, "customer_id", "left_semi")
-        return totals.select("customer_id", "total_orders", cents("revenue").alias("lifetime_value"))
-
-    with scratch_scope(customers.sparkSession):
-        if not table.exists():
-            table.replace(
-                summarize(changes.orders, changes.order_items).selectExpr(
-                    "customer_id",
-                    "total_orders AS previous_orders",
-                    "lifetime_value AS previous_value",
-                    "total_orders",
-                    "lifetime_value",
-                )
-            )
-        affected = changes.affected("customer_id").dropna()
-        previous = rows_with_keys(table.read(), affected, "customer_id").drop("total_orders", "lifetime_value")
-        refreshed = (
-            affected.join(previous, "customer_id", "left")
-            .join(summarize(*changes.current_sales(affected)), "customer_id", "left")
-            .withColumns({name: or_zero(name) for name in ("previous_orders", "total_orders")})
-        )
-        table.upsert(refreshed, ["customer_id"], remove_when=F.expr("previous_orders + total_orders = 0"))
+    present = partial(_customer_values, customers)
+    _refresh(table, changes, _customer_sums, changes.touched_orders, present, "previous_orders + total_orders = 0")
 
 
 def refresh_daily_sales_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,6 +143,6 @@ def refresh_daily_sales_query(spark: SparkSession, data_dir: str, output_dir: st
 
 def refresh_customer_value_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     table = Table(spark, f"{output_dir or scratch_path(spark)}/customer_value")
-    changes = FeedChanges(*read_tables(spark, data_dir, *_INPUTS))
-    refresh_customer_value(table, read_table(spark, data_dir, CUSTOMERS), changes)
+    customers, *sales = read_tables(spark, data_dir, CUSTOMERS, *_INPUTS)
+    refresh_customer_value(table, customers, FeedChanges(*sales))
     return table.read()

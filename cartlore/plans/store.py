@@ -38,7 +38,7 @@ class Store:
         """Create a table from its first rows, unless it exists. A bad schema or key leaves no table."""
 
         def check_key(written: DataFrame) -> None:
-            found = primary_key_violations(written, spec.key).first()
+            found = primary_key_violations(written, spec.key).orderBy("key_value").first()
             if found:
                 raise PrimaryKeyError(f"{spec.name}.{spec.key} is {found.key_value} in {found.stored_rows} row(s)")
 

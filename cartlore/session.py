@@ -16,6 +16,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One run of the reports, or one stream batch, compiles more than the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows planning several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

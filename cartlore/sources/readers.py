@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, NullType, ShortType
 
+from cartlore.operators.concurrency import run_together
 from cartlore.sources.schemas import TableSpec
 
 _INTEGERS_BY_WIDTH = (ByteType(), ShortType(), IntegerType(), LongType())
@@ -55,7 +57,7 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
     """Read several input tables, in the order given."""
-    return [read_table(spark, data_dir, spec) for spec in specs]
+    return run_together(spark, (partial(read_table, spark, data_dir, spec) for spec in specs))
 
 
 def read_stream(

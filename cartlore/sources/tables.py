@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -27,8 +27,9 @@ from cartlore.sources.files import Folder
 
 Marks = Mapping[str, Any]
 
-# Upserts are applied when the table is read; beyond this many they are merged into one.
-_MAX_UPSERTS = 16
+# This many subfolders that hold equally many writes are merged into one. A stream thus leaves few
+# subfolders however long it runs, and rewrites each row only a few times.
+_MERGE_WIDTH = 8
 
 
 @dataclass
@@ -36,15 +37,17 @@ class _Manifest:
     number: int = 0
     schema: dict | None = None
     partition_by: str | None = None
-    # Subfolders of rows, each with the partition values that later writes have replaced in it.
-    parts: dict[str, list[str | None]] = field(default_factory=dict)
-    # Subfolders of rows that supersede the rows with the same key, oldest first.
-    upserts: list[str] = field(default_factory=list)
+    # Subfolders of rows, oldest first, each with the number of writes that it holds.
+    parts: dict[str, int] = field(default_factory=dict)
+    # The same for rows that supersede earlier rows with their key when the table is read.
+    upserts: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
+    # For some parts, the partition values that later parts have replaced.
+    replaced: dict[str, list[str | None]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
 
-def is_one_of(column: str, values: Sequence) -> Column:
+def _is_one_of(column: str, values: Sequence) -> Column:
     """Like ``isin``, but None among the values matches null, and the result is never null."""
     listed = F.col(column).isNotNull() & F.col(column).isin([v for v in values if v is not None])
     return listed | F.isnull(column) if None in values else listed
@@ -86,10 +89,10 @@ class Table:
             if self._empty_schema is None:
                 raise FileNotFoundError(f"no table has been written at {self.path}")
             return self._spark.createDataFrame([], self._empty_schema).limit(0)
-        rows = self._read_parts(manifest)
+        rows = self._read_parts(manifest, list(manifest.parts))
         if not manifest.upserts:
             return rows
-        newest = self._read_upserts(manifest)
+        newest = self._read_upserts(manifest, list(manifest.upserts))
         kept = join_groups(rows, newest.select(*manifest.key), manifest.key, "left_anti")
         return kept.unionByName(newest.where("NOT _removed").drop("_removed"))
 
@@ -103,9 +106,9 @@ class Table:
         """Make these the table's only rows. ``check`` sees the written rows and may refuse them."""
         current = self._current()
         manifest = _Manifest(current.number, rows.schema.jsonValue(), partition_by, marks=current.marks)
-        manifest.parts[self._write(rows, partition_by)] = []
+        manifest.parts[self._write(rows, partition_by)] = 1
         if check:
-            check(self._read_parts(manifest))
+            check(self._read_parts(manifest, list(manifest.parts)))
         self._commit(manifest, marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -116,7 +119,8 @@ class Table:
         elif manifest.upserts:
             self.upsert(rows, manifest.key, marks)
         else:
-            manifest.parts[self._write(self._fitted(rows, manifest), manifest.partition_by)] = []
+            manifest.parts[self._write(self._fitted(rows, manifest), manifest.partition_by)] = 1
+            self._merge_newest(manifest.parts, partial(self._read_parts, manifest), manifest.partition_by)
             self._commit(manifest, marks)
 
     def upsert(
@@ -138,9 +142,8 @@ class Table:
         if manifest.upserts and manifest.key != list(key):
             raise ValueError(f"{self.path} is keyed by {manifest.key}, not by {list(key)}")
         manifest.key = list(key)
-        manifest.upserts.append(self._write(self._fitted(rows, manifest).withColumn("_removed", removed)))
-        if len(manifest.upserts) > _MAX_UPSERTS:
-            manifest.upserts = [self._write(self._read_upserts(manifest))]
+        manifest.upserts[self._write(self._fitted(rows, manifest).withColumn("_removed", removed))] = 1
+        self._merge_newest(manifest.upserts, partial(self._read_upserts, manifest))
         self._commit(manifest, marks)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[str | None]) -> None:
@@ -148,10 +151,9 @@ class Table:
         manifest = self._current()
         if manifest.partition_by is None:
             raise ValueError(f"no partitioned table has been written at {self.path}")
-        share = self._fitted(rows, manifest).where(is_one_of(manifest.partition_by, values))
-        for replaced in manifest.parts.values():
-            replaced.extend([value for value in values if value not in replaced])
-        manifest.parts[self._write(share, manifest.partition_by)] = []
+        share = self._fitted(rows, manifest).where(_is_one_of(manifest.partition_by, values))
+        manifest.replaced = {name: list({*manifest.replaced.get(name, ()), *values}) for name in manifest.parts}
+        manifest.parts[self._write(share, manifest.partition_by)] = 1
         self._commit(manifest, None)
 
     def compact(self) -> None:
@@ -180,27 +182,34 @@ class Table:
         rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         return name
 
+    def _merge_newest(
+        self, writes: dict[str, int], read: Callable[[list[str]], DataFrame], partition_by: str | None = None
+    ) -> None:
+        while len(writes) >= _MERGE_WIDTH:
+            newest = list(writes)[-_MERGE_WIDTH:]
+            if writes[newest[0]] > writes[newest[-1]]:
+                return
+            merged = self._write(read(newest), partition_by)
+            writes[merged] = sum(writes.pop(name) for name in newest)
+
     def _scan(self, schema: StructType, *names: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
-    def _read_parts(self, manifest: _Manifest) -> DataFrame:
+    def _read_parts(self, manifest: _Manifest, names: list[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         if manifest.partition_by is None:
-            return self._scan(schema, *manifest.parts)
+            return self._scan(schema, *names)
         parts = (
-            self._scan(schema, name).where(~is_one_of(manifest.partition_by, replaced))
-            for name, replaced in manifest.parts.items()
+            self._scan(schema, name).where(~_is_one_of(manifest.partition_by, manifest.replaced.get(name, [])))
+            for name in names
         )
         return reduce(DataFrame.unionByName, parts).select(*schema.fieldNames())
 
-    def _read_upserts(self, manifest: _Manifest) -> DataFrame:
+    def _read_upserts(self, manifest: _Manifest, names: list[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add("_removed", "boolean")
-        if len(manifest.upserts) == 1:
-            return self._scan(schema, *manifest.upserts)
-        numbered = (
-            self._scan(schema, name).withColumn("_write", F.lit(index))
-            for index, name in enumerate(manifest.upserts)
-        )
+        if len(names) == 1:
+            return self._scan(schema, *names)
+        numbered = (self._scan(schema, name).withColumn("_write", F.lit(index)) for index, name in enumerate(names))
         values = [name for name in schema.fieldNames() if name not in manifest.key]
         return (
             reduce(DataFrame.unionByName, numbered)

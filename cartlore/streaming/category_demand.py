@@ -44,7 +44,7 @@ class CategoryDemand(StreamJob):
                 "revenue",
             )
         )
-        writer.add_up(self.demand, changes, ["window_start", "window_end", "category"])
+        writer.add_up(self.demand, ["window_start", "window_end", "category"], changes)
         writer.append(self._seen, messages.select("message_id"))
 
     def result(self) -> DataFrame:

@@ -42,8 +42,7 @@ class CohortRetention(StreamJob):
         withdrawn = cohort_active_customers(months.where("NOT is_new")).withColumn(
             "active_customers", -F.col("active_customers")
         )
-        changes = cohort_active_customers(months).unionByName(withdrawn)
-        writer.add_up(self.cells, changes, ["cohort_month", "months_since_cohort"])
+        writer.add_up(self.cells, ["cohort_month", "months_since_cohort"], cohort_active_customers(months), withdrawn)
         writer.append(self._activity, months.where("is_new").drop("is_new"))
 
     def result(self) -> DataFrame:

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlore.analytics.sales import sold_orders
+from cartlore.analytics.sales import completed, order_totals
 from cartlore.analytics.trends.series import daily_sales
 from cartlore.functions.money import EXACT_MONEY
-from cartlore.operators.joins import join_groups, join_lookup
+from cartlore.operators.joins import join_groups
 from cartlore.operators.lineage import materialize
-from cartlore.operators.messages import near_keys, unseen
+from cartlore.operators.messages import near_keys, rows_with_keys, unseen
 from cartlore.sources.readers import read_stream, read_table
 from cartlore.sources.schemas import ORDER_ITEMS, ORDERS
 from cartlore.streaming.job import BatchWriter, StreamJob
 
+_VISIT = ("order_date", "customer_id")
+
+
+def _new_visits(sold: DataFrame, counted: DataFrame) -> DataFrame:
+    """The days and customers of a batch that no order counted earlier has."""
+    visits = sold.select(*_VISIT).dropna(subset="customer_id")
+    earlier = rows_with_keys(counted, visits, "customer_id", spread_by="order_id")
+    return join_groups(visits.distinct(), earlier.select(*_VISIT).distinct(), _VISIT, "left_anti")
+
 
 class DailySales(StreamJob):
     """Revenue is added as it comes. An order, or a customer on a day, counts only when first met."""
@@ -31,20 +40,17 @@ class DailySales(StreamJob):
         self._counted = self.table("counted_orders", "order_id bigint, order_date date, customer_id bigint")
 
     def apply(self, batch: DataFrame, writer: BatchWriter) -> None:
-        visit = ["order_date", "customer_id"]
-        sold = sold_orders(near_keys(self._orders, batch, "order_id"), batch)
-        sold = materialize(sold.select("order_id", *visit, "revenue", "priced_lines"))
+        totals = materialize(order_totals(batch))
+        sold = completed(near_keys(self._orders, totals, "order_id")).join(totals, "order_id")
+        sold = materialize(sold.select("order_id", *_VISIT, "revenue", "priced_lines"))
         counted = self._counted.read()
-        new_orders = unseen(sold.select("order_id", *visit), counted, "order_id")
-        days = materialize(sold.select("order_date").distinct())
-        same_days = join_lookup(counted, days, "order_date", "left_semi", spread_by="order_id", null_matches=True)
-        visits = sold.select(*visit).dropna(subset="customer_id").distinct()
-        new_visits = join_groups(visits, same_days.select(*visit).distinct(), visit, "left_anti")
-
-        changes = sold.selectExpr("order_date", "revenue", "priced_lines", "0 AS unique_customers")
-        for rows, counter in ((new_orders, "orders_count"), (new_visits, "unique_customers")):
-            changes = changes.unionByName(rows.selectExpr("order_date", f"1 AS {counter}"), allowMissingColumns=True)
-        writer.add_up(self.days, changes, ["order_date"])
+        new_orders = unseen(sold.select("order_id", *_VISIT), counted, "order_id")
+        changes = [
+            sold.select("order_date", "revenue", "priced_lines"),
+            new_orders.selectExpr("order_date", "1 AS orders_count", "0 AS unique_customers"),
+            _new_visits(sold, counted).selectExpr("order_date", "1 AS unique_customers"),
+        ]
+        writer.add_up(self.days, ["order_date"], *changes)
         writer.append(self._counted, new_orders)
 
     def result(self) -> DataFrame:

@@ -37,13 +37,14 @@ class BatchWriter:
         if self.is_due(table):
             table.upsert(rows, [key], self._marks)
 
-    def add_up(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Add changes to a table of sums with few enough keys, such as days, to rewrite each time."""
+    def add_up(self, table: Table, keys: Sequence[str], *changes: DataFrame) -> None:
+        """Add to some of the sums of a table that has few enough keys, such as days, to rewrite each time."""
         if self.is_due(table):
-            stored = table.read()
-            sums = (F.sum(name).alias(name) for name in stored.columns if name not in keys)
-            totals = stored.unionByName(changes, allowMissingColumns=True).groupBy(*keys).agg(*sums)
-            table.replace(totals, self._marks)
+            rows = table.read()
+            for change in changes:
+                rows = rows.unionByName(change, allowMissingColumns=True)
+            sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+            table.replace(rows.groupBy(*keys).agg(*sums), self._marks)
 
 
 class StreamJob(ABC):

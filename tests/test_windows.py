@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cartlore.operators import windows
 from cartlore.operators.lineage import materialize
 from cartlore.operators.quantiles import percentiles, with_tiles
-from cartlore.operators.windows import SlicedWindow, SortKey, descending
+from cartlore.operators.slices import SortKey
+from cartlore.operators.windows import SlicedWindow, descending
 from tests.comparison import assert_same_rows, largest_task_share, session_settings, tuples
 
 
@@ -28,10 +29,14 @@ def rows(spark):
     )
 
 
+def built_in_order(key: SortKey):
+    return F.desc_nulls_first(key.column) if key.descending else F.asc_nulls_last(key.column)
+
+
 @pytest.mark.parametrize("groups", [[], ["team"]])
 @pytest.mark.parametrize("key", [SortKey("value"), descending("value")])
 def test_ordered_functions_equal_the_built_in_window(rows, groups, key):
-    window = Window.partitionBy(*groups).orderBy(key.order(), "id")
+    window = Window.partitionBy(*groups).orderBy(built_in_order(key), "id")
     whole = Window.partitionBy(*groups)
     pairs = [
         (windows.row_number(), F.row_number().over(window)),
@@ -68,14 +73,14 @@ def test_neither_a_large_group_nor_a_common_value_lands_in_one_task(spark, rows)
 
 def test_text_cannot_be_sliced_in_descending_order(rows):
     with pytest.raises(TypeError):
-        SlicedWindow(rows, [], [descending("team")])
+        SlicedWindow(rows, [], [descending("team")]).with_columns(place=windows.rank())
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 5, 7, 64, 5999])
 def test_tiles_equal_ntile(rows, size):
     some = rows.where(F.col("id") < size - 3000)
     orders = {"rising": SortKey("value"), "falling": descending("value")}
-    expected = some.select("*", *(F.ntile(5).over(Window.orderBy(key.order(), "id")) for key in orders.values()))
+    expected = some.select("*", *(F.ntile(5).over(Window.orderBy(built_in_order(key), "id")) for key in orders.values()))
     assert_same_rows(tuples(with_tiles(some, 5, "id", orders)), tuples(expected))
 
 
