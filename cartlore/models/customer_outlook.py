@@ -28,19 +28,30 @@ _TRAINING_SNAPSHOTS = 4
 # With fewer labelled snapshots than this, everyone is given their plain average.
 _MIN_TRAINING_ROWS = 50
 
+# What is known of a customer at a snapshot. A visit is a day with orders, and its age is in days.
+_PAST = {
+    "silence": "min(age)",
+    "tenure": "max(age)",
+    "visits": "count(*)",
+    "recent_visits": "sum(pow(0.5, age / 45))",
+    "midterm_visits": "sum(pow(0.5, age / 180))",
+    "midterm_spend": "sum(pow(0.5, age / 180) * amount)",
+    "log_spend": "sum(log1p(amount))",
+}
+
 _CHURN_FEATURES = (
     "log1p(silence)",
     "log1p(tenure)",
-    "log1p(orders)",
-    "log1p(recent_orders)",
-    "log1p(midterm_orders)",
-    "log1p(spend / orders)",
-    "log1p(silence * orders / tenure)",
+    "log1p(visits)",
+    "log1p(recent_visits)",
+    "log1p(midterm_visits)",
+    "log1p(visit_value)",
+    "log1p(silence * visits / tenure)",
     "double(same_season)",
 )
 
-# All grow in proportion to an account's size, so the fit carries over to accounts of any size.
-_REVENUE_FEATURES = ("order_rate", "order_rate * spend / orders", "recent_orders", "recent_spend")
+# These grow in proportion to an account's size, so the fit carries over to accounts of any size.
+_REVENUE_FEATURES = ("visit_rate", "visit_rate * visit_value", "recent_visits", "recent_visits * visit_value")
 
 
 def _snapshots(customers: DataFrame, placed: DataFrame, cutoff: date, horizon: int) -> DataFrame:
@@ -48,36 +59,30 @@ def _snapshots(customers: DataFrame, placed: DataFrame, cutoff: date, horizon: i
 
     The ``next_`` columns of step 0 lie beyond the cutoff. They are reported but never learned from.
     """
-    steps = _TRAINING_SNAPSHOTS
-
-    def past(aggregate: str) -> str:
-        return f"{aggregate} FILTER (WHERE age > 0)"
-
-    measures = {
-        "silence": past("min(age)"),
-        "tenure": "max(age)",
-        "orders": past("count(*)"),
-        "recent_orders": past("sum(pow(0.5, age / 45))"),
-        "midterm_orders": past("sum(pow(0.5, age / 180))"),
-        "spend": f"greatest({past('sum(amount)')}, 0)",
-        "recent_spend": f"greatest({past('sum(amount * pow(0.5, age / 45))')}, 0)",
-        "next_orders": "count_if(age <= 0)",
-        "next_revenue": "sum(revenue) FILTER (WHERE age <= 0)",
-    }
-    return materialize(
-        placed.selectExpr("*", "double(revenue) AS amount")
-        .selectExpr("*", f"explode(sequence(0, {steps})) AS step")
+    snapshots = materialize(
+        placed.groupBy("customer_id", "order_date")
+        .agg(or_zero(F.sum("revenue")).alias("revenue"))
+        .selectExpr("*", "greatest(double(revenue), 0) AS amount")
+        .selectExpr("*", f"explode(sequence(0, {_TRAINING_SNAPSHOTS})) AS step")
         .selectExpr("*", f"datediff(DATE '{cutoff}', order_date) - step * {horizon} AS age")
         .where(f"age > -{horizon}")
         .groupBy("customer_id", "step")
-        .agg(*(F.expr(f"{formula} AS {name}") for name, formula in measures.items()))
-        .where("orders > 0")
-        .join(customers, "customer_id", "left_semi")
-        .selectExpr(
-            "*",
-            f"orders * {horizon} / (tenure + {horizon}) AS order_rate",
-            f"(step * {horizon} + 15) % 365 <= 30 AS same_season",
+        .agg(
+            *(F.expr(f"{measure} FILTER (WHERE age > 0) AS {name}") for name, measure in _PAST.items()),
+            F.expr("count_if(age <= 0) AS next_visits"),
+            F.expr("sum(if(age <= 0, revenue, 0)) AS next_revenue"),
         )
+        .where("visits > 0")
+        .join(customers, "customer_id", "left_semi")
+    )
+    # A visit counts for at most five times the customer's geometric mean, which two imagined visits
+    # of the shop's typical size steady. One freak order is thus not expected to repeat.
+    typical = snapshots.where("step = 0").selectExpr("sum(log_spend) / sum(visits)").first()[0] or 0.0
+    return snapshots.selectExpr("*", f"5 * exp((log_spend + 2 * {typical}D) / (visits + 2)) AS ceiling").selectExpr(
+        "*",
+        "least(try_divide(midterm_spend, midterm_visits), ceiling) AS visit_value",
+        f"visits * {horizon} / (tenure + {horizon}) AS visit_rate",
+        f"(step * {horizon} + 15) % 365 <= 30 AS same_season",
     )
 
 
@@ -97,7 +102,7 @@ def _with_estimate(
 
 
 def _with_churn_probability(snapshots: DataFrame) -> DataFrame:
-    training = snapshots.where("step > 0").selectExpr("*", "double(next_orders = 0) AS label", "1D AS weight")
+    training = snapshots.where("step > 0").selectExpr("*", "double(next_visits = 0) AS label", "1D AS weight")
     return _with_estimate(snapshots.where("step = 0"), "churn_probability", "binomial", _CHURN_FEATURES, training, 0.5)
 
 
@@ -107,7 +112,7 @@ def churn_probability(
     """Each earlier buyer's probability of placing no order in the ``horizon`` days from the cutoff."""
     placed = purchases(orders).join(order_totals(order_items), "order_id", "left")
     return _with_churn_probability(_snapshots(customers, placed, cutoff, horizon)).selectExpr(
-        "customer_id", "next_orders = 0 AS churned", "churn_probability"
+        "customer_id", "next_visits = 0 AS churned", "churn_probability"
     )
 
 
@@ -117,17 +122,19 @@ def future_value_prediction(
     """Each earlier buyer's expected revenue in the ``horizon`` days from the cutoff.
 
     It is the chance that they order at all, times what customers like them spend when they do. The
-    spend of busy accounts scatters more, so each of their snapshots weighs less in that second fit.
+    spend of large accounts scatters more, so each of their snapshots weighs less in that second fit.
     """
     placed = purchases(orders).join(order_totals(order_items), "order_id")
     snapshots = _snapshots(customers, placed, cutoff, horizon)
-    returned = snapshots.where("step > 0 AND next_orders > 0").selectExpr(
-        "*", "double(coalesce(next_revenue, 0)) AS label", "1 / (1 + order_rate) AS weight"
+    returned = snapshots.where("step > 0 AND next_visits > 0").selectExpr(
+        "*",
+        "least(greatest(next_revenue, 0), 2 * ceiling * next_visits) AS label",
+        "1 / ((1 + visit_rate) * ceiling) AS weight",
     )
     current = _with_churn_probability(snapshots)
     return _with_estimate(current, "spend_if_active", "gaussian", _REVENUE_FEATURES, returned, 0.0).select(
         "customer_id",
-        cents(or_zero("next_revenue")).alias("actual_revenue"),
+        cents("next_revenue").alias("actual_revenue"),
         F.expr("(1 - churn_probability) * greatest(spend_if_active, 0) AS predicted_revenue"),
     )
 

@@ -23,16 +23,13 @@ from cartlore.operators.lineage import materialize
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
-_PRICE_TIER = "bigint(pow(2, floor(log2(unit_price))))"
-_DISCOUNT_BAND = "int(ceil(discount_percent / 5) * 5)"
-
-# Each factor with the expression that names a line's level of it.
+# Each factor with the expression that names its level.
 FACTORS = {
-    "discount": f"if(discount_percent <= 0, 'none', format_string('up to %d%%', {_DISCOUNT_BAND}))",
-    "price": f"if(unit_price < 1, 'under 1', format_string('%d to %d', {_PRICE_TIER}, 2 * {_PRICE_TIER}))",
+    "discount": "if(discount_band <= 0, 'none', concat('up to ', discount_band, '%'))",
+    "price": "if(price_tier = 0, 'under 1', concat(price_tier, ' to ', 2 * price_tier))",
     "product_mix": "category",
     "country": "country",
-    "season": "monthname(order_date)",
+    "season": "monthname(make_date(2000, month, 1))",
 }
 UNKNOWN, POOLED = "(unknown)", "(other)"
 
@@ -79,25 +76,32 @@ class _Moments:
         return float(1 - residual / variation) if variation > 1e-9 * self.squares else None
 
 
-def _cells(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Units, profit and its squares for each combination of levels, with rare levels pooled."""
-    costs, countries = products.select("product_id", "category", "cost_price"), customers.select("customer_id", "country")
-    cells = materialize(
-        sold_lines(orders, order_items.where("quantity > 0"), costs, countries)
-        .selectExpr(
-            *(f"coalesce({level}, '{UNKNOWN}') AS {factor}" for factor, level in FACTORS.items()),
-            f"pmod(xxhash64(order_id), {_HOLDOUT_EVERY}) = 0 AS held_out",
-            "quantity",
-            "double(revenue - quantity * cost_price) AS profit",
-        )
-        .dropna(subset="profit")
-        .groupBy("held_out", *FACTORS)
+def _cells(lines: DataFrame) -> DataFrame:
+    """Units, profit and its squares for each combination of levels."""
+    traits = (
+        "int(ceil(double(discount_percent) / 5)) * 5 AS discount_band",
+        "if(unit_price < 1, 0, bigint(pow(2, floor(log2(unit_price))))) AS price_tier",
+        "category",
+        "country",
+        "month(order_date) AS month",
+        f"pmod(xxhash64(order_id), {_HOLDOUT_EVERY}) = 0 AS held_out",
+    )
+    levels = (f"coalesce({level}, '{UNKNOWN}') AS {factor}" for factor, level in FACTORS.items())
+    return (
+        lines.where("quantity > 0")
+        .dropna(subset=["unit_price", "discount_percent", "cost_price"])
+        .withColumn("profit", F.expr("double(revenue) - quantity * double(cost_price)"))
+        .groupBy(*map(F.expr, traits))
         .agg(
             F.expr("sum(quantity) AS units"),
             F.expr("sum(profit) AS profit"),
             F.expr("sum(profit * profit / quantity) AS squares"),
         )
+        .selectExpr(*levels, "held_out", "units", "profit", "squares")
     )
+
+
+def _pool_rare_levels(cells: DataFrame) -> DataFrame:
     common = (
         cells.unpivot("units", list(FACTORS), "factor", "level")
         .groupBy("factor", "level")
@@ -140,8 +144,10 @@ def profit_driver_attribution(
     share of the variance that the model explains on orders that it has not seen.
     """
     subsets = [["held_out", *subset] for size in (1, 2) for subset in combinations(FACTORS, size)]
+    costs = products.select("product_id", "category", "cost_price")
+    lines = sold_lines(orders, order_items, costs, customers.select("customer_id", "country"))
     cross_tables = (
-        _cells(customers, products, orders, order_items)
+        _pool_rare_levels(materialize(_cells(lines)))
         .groupingSets(subsets, "held_out", *FACTORS)
         .agg(*(F.sum(name).alias(name) for name in ("units", "profit", "squares")))
         .collect()
@@ -158,8 +164,8 @@ def profit_driver_attribution(
     for index, (factor, level) in enumerate(levels):
         peers = factor_of == factor
         effect = float(effects[index] - np.average(effects[peers], weights=units[peers]))
-        sold = int(units[index])
-        rows.append((factor, level, sold, float(profit[index]) / sold, effect, effect * sold, shares[factor], holdout_r2))
+        sold, earned = int(units[index]), float(profit[index])
+        rows.append((factor, level, sold, earned / sold, effect, effect * sold, shares[factor], holdout_r2))
     return orders.sparkSession.createDataFrame(
         rows,
         "factor string, level string, units bigint, profit_per_unit double, effect_per_unit double,"

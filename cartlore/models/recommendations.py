@@ -9,6 +9,7 @@ that they have bought, plus a prior from its number of buyers.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,11 +32,15 @@ _DAMPING = 10
 _MIN_STRENGTH = 0.02
 _PRIOR_WEIGHT = 0.5
 
+# Strengths are whole millionths, so their sums do not depend on the order in which tasks add them.
+_UNIT = 1_000_000
+
+# A large account's list of popular candidates is generated in pieces of this length.
 _RANKS_PER_ROW = 4096
 
 
 def _relations(history: DataFrame) -> DataFrame:
-    """Per product, the ``related`` ones. Strengths sum to under 1, so there are fewer than 50."""
+    """Each product's neighbours with their ``strength``. Strengths sum to under 1, so fewer than 50 qualify."""
     in_sequence = SlicedWindow(history, ["customer_id"], ["order_date", "order_id", "order_item_id"])
     counts = materialize(
         in_sequence.with_columns(following=windows.lead("product_id"))
@@ -47,10 +52,8 @@ def _relations(history: DataFrame) -> DataFrame:
     totals = counts.groupBy("product_id").agg(F.sum("count").alias("total"))
     return materialize(
         join_lookup(counts, totals, "product_id", spread_by="neighbour")
-        .withColumn("strength", F.expr(f"count / (total + {_DAMPING})"))
-        .where(F.col("strength") >= _MIN_STRENGTH)
-        .groupBy("product_id")
-        .agg(F.expr("collect_list(struct(neighbour, strength)) AS related"))
+        .selectExpr("product_id", "neighbour", f"count * {_UNIT} DIV (total + {_DAMPING}) AS strength")
+        .where(F.col("strength") >= _MIN_STRENGTH * _UNIT)
     )
 
 
@@ -60,28 +63,36 @@ def _popularity(bought: DataFrame) -> DataFrame:
     return materialize(
         SlicedWindow(buyers, [], [descending("buyers"), "product_id"])
         .with_columns(popularity_rank=windows.row_number(), overall=windows.group_sum("buyers"))
-        .selectExpr("product_id", "popularity_rank", f"{_PRIOR_WEIGHT}D * buyers / overall AS prior")
+        .selectExpr("product_id", "popularity_rank", f"{_PRIOR_WEIGHT * _UNIT}D * buyers / overall AS prior")
+    )
+
+
+def _related_candidates(bought: DataFrame, sizes: DataFrame, relations: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The neighbours of what each customer bought. They stay packed in arrays until all joins are done."""
+    priors = popularity.selectExpr("product_id AS neighbour", "prior")
+    packed = (
+        join_lookup(relations, priors, "neighbour", spread_by="product_id")
+        .groupBy("product_id")
+        .agg(F.expr("collect_list(struct(neighbour, strength, prior)) AS related"))
+    )
+    sized = join_lookup(bought, sizes, "customer_id", spread_by="product_id")
+    return join_lookup(sized, materialize(packed), "product_id", spread_by="customer_id", keys_like=bought).selectExpr(
+        "customer_id", "owned", "inline(related) AS (product_id, strength, prior)"
     )
 
 
-def _popular_candidates(bought: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+def _popular_candidates(sizes: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     """Per customer, enough of the most popular products that ``count`` remain without their own.
 
     No other unrelated product can outscore those, so the search for the best is exhaustive.
     """
-    width = shuffle_width(bought.sparkSession)
+    last = f"owned + {count}"
     ranks = (
-        bought.groupBy("customer_id")
-        .agg(F.count("*").alias("owned"))
-        .selectExpr("*", f"explode(sequence(1, owned + {count}, {_RANKS_PER_ROW})) AS start")
-        .repartition(width, "customer_id", "start")
-        .selectExpr(
-            "customer_id",
-            f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, owned + {count}))) AS popularity_rank",
-        )
+        sizes.selectExpr("*", f"explode(sequence(1, {last}, {_RANKS_PER_ROW})) AS start")
+        .repartition(shuffle_width(sizes.sparkSession), "customer_id", "start")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, {last}))) AS popularity_rank")
     )
-    ranked = popularity.select("popularity_rank", "product_id")
-    return join_lookup(ranks, ranked, "popularity_rank", spread_by="customer_id").drop("popularity_rank")
+    return join_lookup(ranks, popularity, "popularity_rank", spread_by="customer_id").drop("start", "popularity_rank")
 
 
 def product_recommendations(orders: DataFrame, order_items: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -90,26 +101,26 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, cutoff: d
     history = sold_lines(earlier, order_items.where("product_id IS NOT NULL"))
     history = materialize(history.select("customer_id", "order_date", "order_id", "order_item_id", "product_id"))
     bought = materialize(history.select("customer_id", "product_id").distinct())
-    relations, popularity = run_together(orders.sparkSession, [lambda: _relations(history), lambda: _popularity(bought)])
+    steps = [
+        partial(_relations, history),
+        partial(_popularity, bought),
+        partial(materialize, bought.groupBy("customer_id").agg(F.count("*").alias("owned"))),
+    ]
+    relations, popularity, sizes = run_together(orders.sparkSession, steps)
 
-    related = (
-        join_lookup(bought, relations, "product_id", spread_by="customer_id")
-        .selectExpr("customer_id", "inline(related) AS (product_id, strength)")
-    )
-    candidates = (
-        related.unionByName(_popular_candidates(bought, popularity, count), allowMissingColumns=True)
-        .unionByName(bought.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr("coalesce(sum(strength), 0) AS strength"), F.count("is_owned").alias("is_owned"))
-        .where("is_owned = 0")
-    )
-    sizes = bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    scored = join_lookup(candidates, popularity, "product_id", spread_by="customer_id", keys_like=bought)
-    scored = join_lookup(scored, sizes, "customer_id", spread_by="product_id", keys_like=bought)
     # Spark applies the limit within each task first, so a large account sends on only its best few.
-    best_first = Window.partitionBy("customer_id").orderBy(F.expr("strength / owned + prior").desc(), "product_id")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        scored.select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
+        _related_candidates(bought, sizes, relations, popularity)
+        .unionByName(_popular_candidates(sizes, popularity, count), allowMissingColumns=True)
+        .unionByName(bought.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+        .groupBy("customer_id", "product_id")
+        .agg(
+            F.expr("coalesce(sum(strength), 0) / max(owned) + max(prior) AS score"),
+            F.expr("count(is_owned) > 0 AS is_owned"),
+        )
+        .where("NOT is_owned")
+        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= count)
     )
 

@@ -36,7 +36,8 @@ def near_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Narrow a stored table to the few id ranges in which the wanted rows lie.
 
     The ranges reach the Parquet reader, which skips the row groups outside them. Ids grow with time,
-    so a batch reads the recent end of the table and little more for its stragglers.
+    so a batch reads the recent end of the table and little more for its stragglers. The wanted rows
+    are read twice to find the ranges, so they should be cheap to produce.
     """
     if fits_broadcast(stored):
         return stored

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, NumericType, StructType
 
@@ -101,17 +101,18 @@ def _search(rows: DataFrame, points: list[str], spread_ties_by: str | None) -> D
     When ties are to be spread, the rows equal to a cut point form an odd-numbered slice of their own.
     They get the same rank however they are divided, so they can be salted freely.
     """
-    kind = ArrayType(rows.schema["_key"].dataType)
-    key, number = F.col("_key"), F.col("_slice")
+    kind = ArrayType(rows.schema["_key"].dataType).simpleString()
 
-    def point_among(candidates: list[str]) -> Column:
-        return F.get(F.from_json(F.lit(f"[{','.join(candidates)}]"), kind), number)
+    def point_among(candidates: list[str]) -> str:
+        # A binary literal needs no escaping, whatever text the keys hold.
+        listed = f"[{','.join(candidates)}]".encode().hex()
+        return f"get(from_json(string(X'{listed}'), '{kind}'), _slice)"
 
     for level in reversed(range(len(points).bit_length())):
-        is_above = key > point_among(points[2**level - 1 :: 2 ** (level + 1)])
-        rows = rows.withColumn("_slice", 2 * number + is_above.eqNullSafe(True).cast("int"))
+        pivot = point_among(points[2**level - 1 :: 2 ** (level + 1)])
+        rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if(_key > {pivot}, 1, 0)"))
     if spread_ties_by is None:
         return rows.selectExpr("*", "0 AS _tie_salt")
-    return rows.withColumn("_slice", 2 * number + key.eqNullSafe(point_among(points)).cast("int")).selectExpr(
+    return rows.withColumn("_slice", F.expr(f"2 * _slice + if(_key = {point_among(points)}, 1, 0)")).selectExpr(
         "*", f"if(_slice % 2 = 1, pmod(hash({spread_ties_by}), {2 * len(points)}), 0) AS _tie_salt"
     )

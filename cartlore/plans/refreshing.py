@@ -44,7 +44,8 @@ class FeedChanges:
         """The stored orders that were sent again, or that gained or lost a line."""
         replaced_lines = rows_with_keys(self.order_items, self._item_feed, "order_item_id")
         ids = (rows.select("order_id") for rows in (self._order_feed, self._item_feed, replaced_lines))
-        return materialize(rows_with_keys(self.orders, reduce(DataFrame.union, ids), "order_id"))
+        touched = materialize(reduce(DataFrame.union, ids).distinct())
+        return materialize(rows_with_keys(self.orders, touched, "order_id"))
 
     def touched_visits(self) -> DataFrame:
         """``touched_orders``, and the stored orders with the same customer and day as any version of one."""
