@@ -140,20 +140,25 @@ def category_performance(
 
 
 def category_paths_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each reachable catalogue node's parent, path and level, as for breadcrumbs."""
     return category_paths(read_table(spark, data_dir, CATEGORIES))
 
 
 def category_tree_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the catalogue out as an indented outline with full paths."""
     return category_tree(read_table(spark, data_dir, CATEGORIES))
 
 
 def category_ancestors_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each catalogue node with all nodes above it, so that reports can filter on a subtree."""
     return category_ancestors(read_table(spark, data_dir, CATEGORIES))
 
 
 def unreachable_categories_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the catalogue nodes that the tree leaves out, with the broken link to repair."""
     return unreachable_categories(read_table(spark, data_dir, CATEGORIES))
 
 
 def category_performance_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll sales up the catalogue, so that each node shows the figures of its whole subtree."""
     return category_performance(*read_tables(spark, data_dir, CATEGORIES, PRODUCTS, ORDERS, ORDER_ITEMS))

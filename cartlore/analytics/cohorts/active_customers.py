@@ -102,10 +102,12 @@ def approx_active_customers(sketches: DataFrame, spans: Sequence[int] = (1, 3, 1
 
 
 def monthly_customer_flows_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each month's buyers were won, kept, won back or lost."""
     return monthly_customer_flows(read_table(spark, data_dir, ORDERS))
 
 
 def rolling_active_customers_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count daily, weekly and monthly active buyers exactly, for every day."""
     return rolling_active_customers(read_table(spark, data_dir, ORDERS))
 
 

@@ -68,8 +68,10 @@ def repurchase_survival(customers: DataFrame, orders: DataFrame, as_of: date | N
 
 
 def signup_conversion_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many sign-ups turn into buyers and how soon, by month and segment."""
     return signup_conversion(*read_tables(spark, data_dir, CUSTOMERS, ORDERS))
 
 
 def repurchase_survival_query(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Show how long first-time buyers take to order again, to time follow-up offers."""
     return repurchase_survival(*read_tables(spark, data_dir, CUSTOMERS, ORDERS), as_of)

@@ -112,20 +112,30 @@ def cohort_value_curve(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 
 def customer_cohorts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each customer id's first-purchase month, for joining to other customer data."""
     return customer_cohorts(read_table(spark, data_dir, ORDERS))
 
 
 def cohort_sizes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the customers that each month acquired."""
     return cohort_sizes(customer_cohorts_query(spark, data_dir))
 
 
 def cohort_activity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag each completed order with its cohort and age, to drill into a retention figure."""
     return cohort_activity(read_table(spark, data_dir, ORDERS))
 
 
+def cohort_active_customers_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each cohort's active customers at every age."""
+    return cohort_active_customers(_activity(read_table(spark, data_dir, ORDERS)))
+
+
 def cohort_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of each month's new customers orders again in later months."""
     return cohort_retention(read_table(spark, data_dir, ORDERS))
 
 
 def cohort_value_curve_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what a customer of each cohort has been worth at every age."""
     return cohort_value_curve(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))

@@ -150,12 +150,15 @@ def approx_sales_cube(
 
 
 def sales_cube_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report sales by category, country and month, with every subtotal in one table."""
     return sales_cube(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def sales_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report sales as a drill-down from category to country to month."""
     return sales_rollup(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def approx_sales_cube_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the sales cube more cheaply for dashboards, estimating its distinct counts."""
     return approx_sales_cube(*read_tables(spark, data_dir, *_INPUTS))

@@ -220,27 +220,38 @@ def next_purchase_backtest(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_sequence_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number every customer id's completed orders, as a base for first-order and repeat analyses."""
+    return order_sequence(read_table(spark, data_dir, ORDERS))
+
+
 def purchase_intervals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each completed order with the gap since the customer's previous one."""
     return purchase_intervals(*read_tables(spark, data_dir, CUSTOMERS, ORDERS))
 
 
 def purchase_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each customer id's reorder rhythm, for joining to other customer data."""
     return purchase_stats(read_table(spark, data_dir, ORDERS))
 
 
 def next_purchase_prediction_query(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
+    """Predict each repeat customer's next order, and flag those who are due or at risk of leaving."""
     return next_purchase_prediction(*read_tables(spark, data_dir, CUSTOMERS, ORDERS), as_of)
 
 
 def winback_targets_query(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """List overdue customers, most valuable first in each country, for a win-back campaign."""
     return winback_targets(*read_tables(spark, data_dir, CUSTOMERS, ORDERS, ORDER_ITEMS), as_of)
 
 
 def purchase_gap_anomalies_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders with which customers came back after an unusually long pause."""
     return purchase_gap_anomalies(read_table(spark, data_dir, ORDERS))
 
 
 def next_purchase_backtest_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the next-order prediction over past orders, to see how far it can be trusted."""
     return next_purchase_backtest(read_table(spark, data_dir, ORDERS))

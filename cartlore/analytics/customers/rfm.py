@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.analytics.sales import customer_totals, dated, purchases, sold_orders
 from cartlore.functions.dates import as_of_date
 from cartlore.functions.money import cents, or_zero
+from cartlore.functions.rules import first_match
+from cartlore.operators.concurrency import run_together
 from cartlore.operators.lineage import materialize
 from cartlore.operators.quantiles import with_tiles
 from cartlore.operators.slices import SortKey
@@ -56,15 +59,19 @@ def rfm_metrics(
     )
 
 
+def _score_stored(metrics: DataFrame, best_is_high: bool) -> DataFrame:
+    best_first = (SortKey("days_since_last_order"), descending("total_orders"), descending("total_spent"))
+    scored = with_tiles(metrics, 5, "customer_id", dict(zip(_SCORES, best_first)))
+    return scored.withColumns({name: 6 - F.col(name) for name in _SCORES}) if best_is_high else scored
+
+
 def rfm_scores(metrics: DataFrame, best_is_high: bool = False) -> DataFrame:
-    """Add the exact quintile of each measure; equal customers go by id.
+    """Add to ``rfm_metrics`` the exact quintile of each measure; equal customers go by id.
 
     The best fifth scores 1, or 5 with ``best_is_high``. A null spend counts as the largest, and an
     unknown recency as the longest.
     """
-    best_first = (SortKey("days_since_last_order"), descending("total_orders"), descending("total_spent"))
-    scored = with_tiles(materialize(metrics), 5, "customer_id", dict(zip(_SCORES, best_first)))
-    return scored.withColumns({name: 6 - F.col(name) for name in _SCORES}) if best_is_high else scored
+    return _score_stored(materialize(metrics), best_is_high)
 
 
 def rfm_labels(scores: DataFrame) -> DataFrame:
@@ -73,10 +80,8 @@ def rfm_labels(scores: DataFrame) -> DataFrame:
     def covers(ranges: tuple[tuple[int, int], ...]) -> str:
         return " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, (low, high) in zip(_SCORES, ranges))
 
-    cases = " ".join(f"WHEN {covers(ranges)} THEN '{segment}'" for segment, ranges in SEGMENTS.items())
-    return scores.selectExpr(
-        "*", f"{' + '.join(_SCORES)} AS rfm_total_score", f"CASE {cases} END AS rfm_segment"
-    )
+    segment = first_match({name: covers(ranges) for name, ranges in SEGMENTS.items()})
+    return scores.withColumns({"rfm_total_score": F.expr(" + ".join(_SCORES)), "rfm_segment": segment})
 
 
 def rfm_segmentation(
@@ -126,6 +131,16 @@ def rfm_best_is_high(
     )
 
 
+def _measures_before(day: date) -> Column:
+    """Aggregate a customer's sold orders before a day into a struct of the three measures."""
+    counts = F.col("order_date") < as_of_date(day)
+    return F.struct(
+        F.datediff(as_of_date(day), F.max(F.when(counts, F.col("order_date")))).alias("days_since_last_order"),
+        F.count_if(counts).alias("total_orders"),
+        or_zero(F.sum(F.when(counts, F.col("revenue")))).alias("total_spent"),
+    )
+
+
 def rfm_segment_migration(
     customers: DataFrame, orders: DataFrame, order_items: DataFrame, earlier: date, later: date
 ) -> DataFrame:
@@ -134,28 +149,21 @@ def rfm_segment_migration(
     Each day's segments use only the orders before it. One pass over the lines measures both.
     """
     moments = {"from_segment": earlier, "to_segment": later}
-    measures = (
-        F.expr(
-            f"""struct(
-                datediff(DATE '{day}', max(order_date) FILTER (WHERE order_date < DATE '{day}'))
-                    AS days_since_last_order,
-                count_if(order_date < DATE '{day}') AS total_orders,
-                coalesce(sum(revenue) FILTER (WHERE order_date < DATE '{day}'), 0) AS total_spent
-            ) AS {name}"""
-        )
-        for name, day in moments.items()
+    both = materialize(
+        sold_orders(purchases(orders).where(F.col("order_date") < as_of_date(later)), order_items)
+        .groupBy("customer_id")
+        .agg(*(_measures_before(day).alias(name) for name, day in moments.items()))
+        .join(customers, "customer_id", "left_semi")
     )
-    sold = sold_orders(purchases(orders).where(F.col("order_date") < as_of_date(later)), order_items)
-    both = materialize(sold.groupBy("customer_id").agg(*measures).join(customers, "customer_id", "left_semi"))
 
     def segments(name: str) -> DataFrame:
         metrics = both.select("customer_id", f"{name}.*").where("total_orders > 0")
-        labelled = rfm_labels(rfm_scores(metrics, best_is_high=True))
+        labelled = rfm_labels(_score_stored(metrics, best_is_high=True))
         return labelled.select("customer_id", F.col("rfm_segment").alias(name))
 
+    before, after = run_together(orders.sparkSession, (partial(segments, name) for name in moments))
     return (
-        segments("to_segment")
-        .join(segments("from_segment"), "customer_id", "left")
+        after.join(before, "customer_id", "left")
         .fillna({"from_segment": NOT_YET_BUYING})
         .groupBy(*moments)
         .agg(F.count("*").alias("customer_count"))
@@ -181,38 +189,43 @@ def approx_rfm_scores(
     """
     measures = dated_rfm_measures(orders, order_items, as_of)
     measures = materialize(measures.join(customers, "customer_id", "left_semi"))
-    merit = dict(zip(_SCORES, ("-days_since_last_order", "total_orders", "double(total_spent)")))
-    sketches = (
-        f"percentile_approx({value}, array(0.2, 0.4, 0.6, 0.8), 2000) AS {name}"
-        for name, value in merit.items()
-    )
-    boundaries = measures.selectExpr(f"struct({', '.join(sketches)})").scalar()
-    return measures.withColumn("boundaries", boundaries).selectExpr(
-        *measures.columns,
-        *(
-            f"1 + {' + '.join(f'int({value} > boundaries.{name}[{i}])' for i in range(4))} AS {name}"
-            for name, value in merit.items()
-        ),
-    )
+    merits = (F.negative("days_since_last_order"), F.col("total_orders"), F.col("total_spent").cast("double"))
+    quintiles = measures.agg(*(F.percentile_approx(merit, [0.2, 0.4, 0.6, 0.8], 2000) for merit in merits)).first()
+    scores = {
+        name: sum(((merit > boundary).cast("int") for boundary in boundaries or ()), start=F.lit(1))
+        for name, merit, boundaries in zip(_SCORES, merits, quintiles)
+    }
+    return measures.withColumns(scores)
 
 
 def rfm_metrics_query(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Measure each buyer's recency, frequency and spend, as input for scoring schemes of your own."""
     return rfm_metrics(*read_tables(spark, data_dir, *_INPUTS), as_of)
 
 
+def rfm_scores_query(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Give the RFM report's scores and segment by customer id, for joining to other customer data."""
+    metrics = rfm_metrics_query(spark, data_dir, as_of).drop("customer_name", "customer_segment")
+    return rfm_labels(rfm_scores(metrics)).select("customer_id", *_SCORES, "rfm_total_score", "rfm_segment")
+
+
 def rfm_segmentation_query(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Sort buyers into seven RFM segments for marketing, with 1 as the best score."""
     return rfm_segmentation(*read_tables(spark, data_dir, *_INPUTS), as_of)
 
 
 def rfm_best_is_high_query(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Sort buyers into seven RFM segments with 5 as the best score, so that Champions are the best."""
     return rfm_best_is_high(*read_tables(spark, data_dir, *_INPUTS), as_of)
 
 
 def rfm_segment_migration_query(
     spark: SparkSession, data_dir: str, since: date = PREVIOUS_REPORT_DATE, as_of: date = REPORT_DATE
 ) -> DataFrame:
+    """Count how customers moved between RFM segments, to see whether the customer base improves."""
     return rfm_segment_migration(*read_tables(spark, data_dir, *_INPUTS), since, as_of)
 
 
 def approx_rfm_scores_query(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Score buyers against approximate quintiles, which is cheaper and treats equals alike."""
     return approx_rfm_scores(*read_tables(spark, data_dir, *_INPUTS), as_of)

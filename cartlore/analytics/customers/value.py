@@ -122,24 +122,30 @@ def order_value_percentiles(
 
 
 def order_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each completed order of a known customer with its exact revenue."""
     return order_revenue(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def customer_lifetime_value_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank customers by all that they have spent, to find the most valuable ones."""
     return customer_lifetime_value(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def clv_running_total_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each customer's lifetime value grew from order to order."""
     return clv_running_total(order_revenue_query(spark, data_dir))
 
 
 def customers_above_average_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers who have spent more than the average buyer."""
     return customers_above_average(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def orders_above_customer_average_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that are large by their own customer's standard."""
     return orders_above_customer_average(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def order_value_percentiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe order values per country exactly, as for setting a free-shipping threshold."""
     return order_value_percentiles(*read_tables(spark, data_dir, *_INPUTS))

@@ -108,16 +108,20 @@ def next_order_categories(products: DataFrame, orders: DataFrame, order_items: D
 
 
 def market_basket_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how strongly every two products that share an order go together, for cross-selling."""
     return market_basket(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))
 
 
 def frequent_product_sets_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets of products that are often bought together, as candidates for bundles."""
     return frequent_product_sets(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))
 
 
 def product_affinity_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the products that strong co-purchase links, to present and stock them together."""
     return product_affinity_groups(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))
 
 
 def next_order_categories_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which categories follow which from one order to the next, for follow-up offers."""
     return next_order_categories(*read_tables(spark, data_dir, PRODUCTS, ORDERS, ORDER_ITEMS))

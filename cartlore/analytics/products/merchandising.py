@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlore.analytics.sales import dated, sold_lines
+from cartlore.analytics.sales import dated, priced, sold_lines
 from cartlore.functions.dates import month_start
 from cartlore.functions.money import EXACT_MONEY, RATE, cents, line_revenue, or_zero, percent, share
 from cartlore.operators.joins import join_groups, join_lookup
@@ -27,8 +27,9 @@ def top_products_by_market(
     sends only its leaders to the task that ranks it.
     """
     market = ["country", "order_month"]
+    countries = customers.select("customer_id", "country")
     revenues = (
-        sold_lines(dated(orders), order_items, products.select("product_id"), customers.select("customer_id", "country"))
+        sold_lines(dated(orders), order_items, products.select("product_id"), countries)
         .groupBy("country", month_start("order_date").alias("order_month"), "product_id")
         .agg(or_zero(F.sum("revenue")).alias("revenue"))
     )
@@ -79,10 +80,9 @@ def discount_margins(products: DataFrame, orders: DataFrame, order_items: DataFr
 
     Only lines with both a revenue and a cost count, so that the two cover the same sales.
     """
-    priced = order_items.where("quantity IS NOT NULL AND unit_price IS NOT NULL AND discount_percent IS NOT NULL")
     profit = F.expr("revenue - cost")
     return (
-        sold_lines(orders, priced)
+        sold_lines(orders, priced(order_items))
         .groupBy("product_id", "discount_percent")
         .agg(
             F.expr("count(*) AS line_count"),
@@ -137,16 +137,17 @@ def approx_line_revenue_percentiles(
     The sketch holds doubles, which keep every digit of a line below a billion.
     """
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    # A freak line beyond that could come back rounded, so the largest is kept exactly as well.
+    restored = F.expr("transform(estimates, each -> if(double(each) = double(largest), largest, each))")
     return (
-        sold_lines(orders, order_items, products.select("product_id", "category"))
-        .dropna(subset="revenue")
+        sold_lines(orders, priced(order_items), products.select("product_id", "category"))
         .groupBy("category")
         .agg(
             F.count("*").alias("line_count"),
             F.percentile_approx("revenue", list(fractions.values()), 1000).alias("estimates"),
             F.max("revenue").alias("largest"),
         )
-        .withColumn("estimates", F.expr("transform(estimates, each -> if(double(each) = double(largest), largest, each))"))
+        .withColumn("estimates", restored)
         .selectExpr(
             "category",
             "line_count",
@@ -156,20 +157,25 @@ def approx_line_revenue_percentiles(
 
 
 def top_products_by_market_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten products with the most revenue in each country and month."""
     return top_products_by_market(*read_tables(spark, data_dir, CUSTOMERS, *_INPUTS))
 
 
 def product_return_rates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each product's returns and cancellations, and the revenue that they cost."""
     return product_return_rates(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def discount_margins_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each discount level costs and what margin it leaves, per category."""
     return discount_margins(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def approx_best_sellers_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the products that are on a large share of all lines, without counting every product."""
     return approx_best_sellers(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))
 
 
 def approx_line_revenue_percentiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median and upper percentiles of line revenue per category in one pass."""
     return approx_line_revenue_percentiles(*read_tables(spark, data_dir, *_INPUTS))

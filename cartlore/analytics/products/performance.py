@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.analytics.sales import sold_lines
@@ -11,7 +13,6 @@ from cartlore.operators import windows
 from cartlore.operators.concurrency import run_together
 from cartlore.operators.joins import join_lookup
 from cartlore.operators.lineage import materialize
-from cartlore.operators.quantiles import percentiles
 from cartlore.operators.windows import SlicedWindow, descending
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
@@ -79,22 +80,37 @@ def product_margins(sales: DataFrame) -> DataFrame:
     )
 
 
-def product_rankings(sales: DataFrame) -> DataFrame:
-    """Add to ``product_sales`` its revenue ranks, overall and by category, and the category's median."""
-    sales = materialize(sales)
+def _category_medians(ranked: DataFrame) -> DataFrame:
+    """Each category's exact median revenue, read off its ranks so that it need not be sorted again.
 
-    def ranks() -> DataFrame:
-        by_revenue = [descending("total_revenue")]
-        ranked = SlicedWindow(sales, [], by_revenue, "product_id").with_columns(revenue_rank=windows.rank())
-        in_category = SlicedWindow(materialize(ranked), ["category"], by_revenue, "product_id")
-        return in_category.with_columns(category_rank=windows.rank())
+    Null revenues take the first places, and tied products all have the rank of the first of them.
+    The revenue at a place is therefore the lowest among the products ranked up to that place.
+    """
 
-    def medians() -> DataFrame:
-        middle = percentiles(sales, ["category"], "total_revenue", "product_id", {"category_median_revenue": 50})
-        return materialize(middle.drop("group_size"))
+    def revenue_at(place: str) -> Column:
+        return F.expr(f"min(total_revenue) FILTER (WHERE category_rank <= products - priced + {place})")
 
-    ranked, middle = run_together(sales.sparkSession, [ranks, medians])
-    return join_lookup(ranked, middle, "category", "left", spread_by="product_id", keys_like=sales, null_matches=True)
+    middle_two = revenue_at("(priced + 1) DIV 2") + revenue_at("priced DIV 2 + 1")
+    # Narrowed first, so that the half can take one more place without being rounded.
+    median = middle_two.cast("decimal(36,6)") * F.expr("0.5BD")
+    return ranked.groupBy("category").agg(median.alias("category_median_revenue"))
+
+
+def product_rankings(sales: DataFrame) -> DataFrame:
+    """Add to ``product_sales`` its revenue ranks, by category and overall, and the category's median."""
+    by_revenue = [descending("total_revenue")]
+    in_category = SlicedWindow(materialize(sales), ["category"], by_revenue, spread_ties_by="product_id")
+    ranked = materialize(
+        in_category.with_columns(
+            category_rank=windows.rank(), products=windows.group_size(), priced=windows.group_size("total_revenue")
+        )
+    )
+    overall = SlicedWindow(ranked.drop("products", "priced"), [], by_revenue, spread_ties_by="product_id")
+    both_ranks, medians = run_together(
+        sales.sparkSession,
+        [partial(overall.with_columns, revenue_rank=windows.rank()), partial(materialize, _category_medians(ranked))],
+    )
+    return join_lookup(both_ranks, medians, "category", spread_by="product_id", keys_like=ranked, null_matches=True)
 
 
 def product_performance(products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -133,7 +149,7 @@ def product_revenue_neighbours(sales: DataFrame) -> DataFrame:
 def product_units_dense_rank(sales: DataFrame) -> DataFrame:
     """A gapless rank of the products of each category by units sold."""
     units = materialize(sales.select("product_id", "category", "total_units_sold"))
-    by_units = SlicedWindow(units, ["category"], [descending("total_units_sold")], "product_id")
+    by_units = SlicedWindow(units, ["category"], [descending("total_units_sold")], spread_ties_by="product_id")
     return by_units.with_columns(units_rank=windows.dense_rank())
 
 
@@ -160,24 +176,36 @@ def product_revenue_concentration(sales: DataFrame) -> DataFrame:
 
 
 def product_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each sold product's orders, units, revenue and cost, with revenue unrounded."""
     return product_sales(*read_tables(spark, data_dir, PRODUCTS, ORDERS, ORDER_ITEMS))
 
 
 def product_margins_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each sold product's unit economics, to find those that sell but do not earn."""
     return product_margins(product_sales_query(spark, data_dir))
 
 
+def product_rankings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the revenue ranks and category median by product id, for joining to other product data."""
+    sales = product_sales_query(spark, data_dir).select("product_id", "category", "total_revenue")
+    return product_rankings(sales)
+
+
 def product_performance_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank products by revenue, show their profit, and compare each with its category's median."""
     return product_performance(*read_tables(spark, data_dir, PRODUCTS, ORDERS, ORDER_ITEMS))
 
 
 def product_revenue_neighbours_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each product's revenue is from the places above and below it in its category."""
     return product_revenue_neighbours(product_sales_query(spark, data_dir))
 
 
 def product_units_dense_rank_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the products of each category by units sold, without gaps after ties."""
     return product_units_dense_rank(product_sales_query(spark, data_dir))
 
 
 def product_revenue_concentration_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the cumulative revenue curve, to see how few products earn most of it."""
     return product_revenue_concentration(product_sales_query(spark, data_dir))

@@ -15,13 +15,20 @@ from cartlore.sources.schemas import COMPLETED
 
 
 def completed(orders: DataFrame) -> DataFrame:
+    """The orders that count as sales. Case and spaces in the status matter."""
     return orders.where(f"order_status = '{COMPLETED}'")
 
 
 def dated(orders: DataFrame) -> DataFrame:
+    """The orders that can be placed on a calendar."""
     return orders.where("order_date IS NOT NULL")
 
 
+def priced(order_items: DataFrame) -> DataFrame:
+    """The lines that have a revenue, as a filter that reaches the file reader."""
+    return order_items.where("quantity IS NOT NULL AND unit_price IS NOT NULL AND discount_percent IS NOT NULL")
+
+
 def purchases(orders: DataFrame) -> DataFrame:
     """Completed orders that have both a customer and a date, with or without lines."""
     return dated(completed(orders)).where("customer_id IS NOT NULL")

@@ -114,12 +114,15 @@ def category_revenue_anomalies(
 
 
 def seasonality_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each weekday and month runs above or below average revenue."""
     return seasonality_index(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))
 
 
 def sales_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the straight-line trend of daily revenue 30 days ahead."""
     return sales_forecast(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))
 
 
 def category_revenue_anomalies_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which a category's revenue broke sharply from its previous 30 days."""
     return category_revenue_anomalies(*read_tables(spark, data_dir, PRODUCTS, ORDERS, ORDER_ITEMS))

@@ -42,55 +42,54 @@ def daily_sales(totals: DataFrame) -> DataFrame:
     )
 
 
-def daily_trend_windows(day: str, compared: Column, short: int, long: int, lag: int) -> list[Column]:
-    """Columns for a daily ``revenue``: rounded, two moving averages, month to date, and growth of ``compared``."""
+def daily_trend_windows(
+    days: DataFrame, day: str = "order_date", short: int = 7, long: int = 30, lag: int = 7
+) -> DataFrame:
+    """Add to a daily ``revenue`` two moving averages, the month to date, and the ``earlier_revenue``.
+
+    The spans and the lag count rows. The windows read unrounded revenue; only their results are rounded.
+    """
     by_day = Window.orderBy(F.asc_nulls_last(day))
-    earlier = F.lag("revenue", lag).over(by_day)
 
     def moving_average(rows: int) -> Column:
         frame = by_day.rowsBetween(1 - rows, 0)
         return quotient(F.sum("revenue").over(frame), F.count("revenue").over(frame))
 
     month_so_far = F.sum("revenue").over(Window.partitionBy(month_start(day)).orderBy(day))
-    return [
+    return days.select(
+        "*",
         cents("revenue").alias("daily_revenue"),
         *(moving_average(rows).alias(f"moving_avg_{rows}day") for rows in (short, long)),
         cents(month_so_far).alias("month_running_total"),
-        percent(compared - earlier, earlier).alias("week_over_week_growth_pct"),
-    ]
+        F.lag("revenue", lag).over(by_day).alias("earlier_revenue"),
+    )
 
 
-def sales_trends(
-    orders: DataFrame, order_items: DataFrame, short: int = 7, long: int = 30, lag: int = 7
-) -> DataFrame:
+def _with_growth(trends: DataFrame, compared: str) -> DataFrame:
+    growth = percent(F.expr(f"{compared} - earlier_revenue"), "earlier_revenue")
+    return trends.withColumn("week_over_week_growth_pct", growth).drop("revenue", "earlier_revenue")
+
+
+def sales_trends(orders: DataFrame, order_items: DataFrame, short: int = 7, long: int = 30, lag: int = 7) -> DataFrame:
     """Daily sales with moving averages, a month-to-date total and weekly growth, newest first.
 
     The spans count days with sales, so a quiet day stretches them; ``sales_trends_calendar`` counts
     calendar days. Growth compares the revenue as shown with the earlier day's unrounded revenue.
     """
-    return (
-        daily_totals(orders, order_items)
-        .select(
-            "order_date",
-            weekday_name("order_date").alias("day_of_week"),
-            "orders_count",
-            "unique_customers",
-            *daily_trend_windows("order_date", cents("revenue"), short, long, lag),
-        )
-        .orderBy(F.desc_nulls_first("order_date"))
+    days = daily_totals(orders, order_items).select(
+        "order_date", weekday_name("order_date").alias("day_of_week"), "orders_count", "unique_customers", "revenue"
     )
+    trends = daily_trend_windows(days, "order_date", short, long, lag)
+    return _with_growth(trends, "daily_revenue").orderBy(F.desc_nulls_first("order_date"))
 
 
 def sales_trends_calendar(
     orders: DataFrame, order_items: DataFrame, short: int = 7, long: int = 30, lag: int = 7
 ) -> DataFrame:
     """Sales trends over true calendar days, where a day without sales counts as zero."""
-    days = daily_totals(dated(orders), order_items).selectExpr(
-        "order_date AS sales_date", "orders_count", "revenue"
-    )
-    return fill_calendar(days, "sales_date").select(
-        "sales_date", "orders_count", *daily_trend_windows("sales_date", F.col("revenue"), short, long, lag)
-    )
+    days = daily_totals(dated(orders), order_items).selectExpr("order_date AS sales_date", "orders_count", "revenue")
+    trends = daily_trend_windows(fill_calendar(days, "sales_date"), "sales_date", short, long, lag)
+    return _with_growth(trends, "revenue")
 
 
 def month_over_month(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -113,16 +112,26 @@ def month_over_month(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 
 def daily_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report orders, customers and revenue for each day with a sale."""
     return daily_sales(daily_totals(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS)))
 
 
+def daily_trend_windows_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the smoothed daily revenue beside the unrounded figures from which growth is computed."""
+    days = daily_totals(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))
+    return daily_trend_windows(days.select("order_date", "revenue"))
+
+
 def sales_trends_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report daily sales with moving averages and weekly growth, to tell trend from noise."""
     return sales_trends(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))
 
 
 def sales_trends_calendar_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report sales trends over true calendar days, counting quiet days as zero."""
     return sales_trends_calendar(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))
 
 
 def month_over_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each month's revenue and its growth over the month before."""
     return month_over_month(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 
 import cartlore
 from cartlore.session import build_session
+from cartlore.sources.formats import FORMATS, export
 
 _SUFFIX = "_query"
 
@@ -38,20 +40,17 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _summary(name: str, query: Callable[..., DataFrame]) -> str:
-    """The first line of the query's docstring, or of that of the function which it runs."""
-    return (query.__doc__ or getattr(inspect.getmodule(query), name).__doc__).splitlines()[0].replace("``", "")
-
-
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per query, with an option for each of its optional parameters."""
     parser = argparse.ArgumentParser(prog="cartlore", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for name, query in find_queries().items():
-        summary = _summary(name, query)
-        command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
+        description = inspect.getdoc(query).replace("``", "")
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
+        command.add_argument("data_dir", help="folder holding the input tables as <name>.<format>")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
+        command.add_argument("--format", choices=FORMATS, default="parquet", help="format in which to save the result")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
@@ -60,10 +59,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the chosen query, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    query, save_to = options.pop("query"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cartlore").setLevel(logging.INFO)
+    query, save_to, file_format = options.pop("query"), options.pop("save"), options.pop("format")
     result = query(build_session(options.pop("local")), **options)
     if save_to:
-        result.write.parquet(save_to)
+        export(result, save_to, file_format)
     else:
         result.show(truncate=40)

@@ -43,4 +43,5 @@ def customer_clusters(
 
 
 def customer_clusters_query(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Learn seven customer segments from the data, as an alternative to the fixed RFM rules."""
     return customer_clusters(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS), as_of)

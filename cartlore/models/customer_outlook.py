@@ -140,8 +140,10 @@ def future_value_prediction(
 
 
 def churn_probability_query(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+    """Estimate each buyer's risk of not ordering in the quarter from the cutoff, beside the outcome."""
     return churn_probability(*read_tables(spark, data_dir, *_INPUTS), cutoff)
 
 
 def future_value_prediction_query(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+    """Estimate each buyer's revenue in the quarter from the cutoff, beside what they really spent."""
     return future_value_prediction(*read_tables(spark, data_dir, *_INPUTS), cutoff)

@@ -174,4 +174,5 @@ def profit_driver_attribution(
 
 
 def profit_driver_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute profit per unit to discounts, prices, product mix, country and season."""
     return profit_driver_attribution(*read_tables(spark, data_dir, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS))

@@ -126,4 +126,5 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, cutoff: d
 
 
 def product_recommendations_query(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+    """Pick ten products for each buyer that they have not bought yet and are likely to buy next."""
     return product_recommendations(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS), cutoff)

@@ -122,4 +122,5 @@ def seasonal_sales_forecast(
 
 
 def seasonal_sales_forecast_query(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+    """Forecast each category's daily revenue for the quarter from the cutoff, beside the outcome."""
     return seasonal_sales_forecast(*read_tables(spark, data_dir, PRODUCTS, ORDERS, ORDER_ITEMS), cutoff)

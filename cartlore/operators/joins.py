@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from math import ceil
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.operators.sizing import estimated_bytes, fits_broadcast, shuffle_width
@@ -18,24 +19,29 @@ _MIN_SAMPLE_FRACTION = 0.001
 _SALTS_PER_TASK = 8
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Find the keys with over half a task's share of the rows: their hashes and salt counts.
+def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash of each key with over half a task's share of the rows, and how many tasks it would fill.
 
-    The counts come from a sample, so they only ever steer the distribution of work. Fewer than two
+    The shares come from a sample, so they only ever steer the distribution of work. Fewer than two
     keys per shuffle task can qualify, whatever the size of the data.
     """
     values = rows.select(*keys)
     width = shuffle_width(rows.sparkSession)
     fraction = max(_SAMPLE_BYTES_PER_TASK * width / max(estimated_bytes(values), 1), _MIN_SAMPLE_FRACTION)
     hashes = values.sample(min(fraction, 1.0), seed=0).select(F.xxhash64(*keys).alias("hash"))
-    counts = hashes.rollup("hash").count().orderBy(F.desc("count"))
-    commonest = dict(counts.limit(2 * width + 1).collect())
+    # The rollup adds the size of the whole sample under a null hash, which no key has.
+    commonest = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).limit(2 * width + 1).collect())
     sampled = commonest.pop(None, 0)
-    return {
-        value: ceil(_SALTS_PER_TASK * width * count / sampled)
-        for value, count in commonest.items()
-        if 2 * width * count > sampled
-    }
+    return {value: width * count / sampled for value, count in commonest.items() if 2 * width * count > sampled}
+
+
+def _salt_count(keys: Sequence[str], shares: Mapping[int, float]) -> Column:
+    """Over how many salts a row's key is spread. As powers of two, the counts need only a few set lookups."""
+    hashes_by_count = defaultdict(list)
+    for value, tasks in shares.items():
+        hashes_by_count[2 ** ceil(log2(_SALTS_PER_TASK * tasks))].append(value)
+    counts = (F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in hashes_by_count.items())
+    return F.coalesce(*counts, F.lit(1))
 
 
 def join_lookup(
@@ -61,16 +67,18 @@ def join_lookup(
         null_matches: whether null is a key like any other.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    join = join_groups if null_matches else lambda left, right, *rest: left.join(right, *rest)
-    salts = {} if fits_broadcast(lookup) else hot_keys(facts if keys_like is None else keys_like, keys)
-    if not salts:
-        return join(facts, lookup, keys, how)
-
-    entries = ", ".join(f"{value}L, {count}" for value, count in salts.items())
-    salt_count = f"coalesce(try_element_at(map({entries}), xxhash64({', '.join(keys)})), 1)"
-    salted = facts.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salt_count})"))
-    replicated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salt_count} - 1))"))
-    return join(salted, replicated, [*keys, "_salt"], how).drop("_salt")
+
+    def join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        return join_groups(left, right, columns, how) if null_matches else left.join(right, columns, how)
+
+    hot = {} if fits_broadcast(lookup) else _hot_key_shares(facts if keys_like is None else keys_like, keys)
+    if not hot:
+        return join(facts, lookup, keys)
+
+    salts = _salt_count(keys, hot)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(salted, replicated, [*keys, "_salt"]).drop("_salt")
 
 
 def flag_known(

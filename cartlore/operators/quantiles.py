@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.money import EXACT_MONEY
 from cartlore.operators.slices import SortKey
 from cartlore.operators.windows import SlicedWindow
 
+# A row's place in a sort order. It holds no nulls and compares ascending, whichever way the order runs.
+_PLACE_TYPE = f"missing int, amount {EXACT_MONEY}, id bigint"
+_PLACE_FIELDS = ("missing", "amount", "id")
+
 
 def percentiles(
     rows: DataFrame, groups: Sequence[str], value: str, row_id: str, wanted: Mapping[str, int]
@@ -30,19 +34,29 @@ def percentiles(
     """
     # Each percentile's place among positions counted from 1, in hundredths of a position.
     places = {name: f"((group_size - 1) * {percentage} + 100)" for name, percentage in wanted.items()}
-    neighbours = [f"{place} DIV 100 + {step}" for place in places.values() for step in (0, 1)]
+    neighbours = F.array(*(F.expr(f"{place} DIV 100 + {step}") for place in places.values() for step in (0, 1)))
 
-    def interpolated(place: str) -> str:
-        weighted = f"CAST({value} AS {EXACT_MONEY}) * greatest(100 - abs(position * 100 - {place}), 0)"
+    def interpolated(place: str) -> Column:
+        weight_in_percent = F.expr(f"greatest(100 - abs(position * 100 - {place}), 0)")
+        weighted = F.sum(F.col(value).cast(EXACT_MONEY) * weight_in_percent)
         # Narrowed first, so that the product can take two more places without being rounded.
-        return f"CAST(sum({weighted}) AS decimal(33,6)) * 0.01BD"
+        return weighted.cast("decimal(33,6)") * F.expr("0.01BD")
 
     values = rows.select(*groups, value, row_id).dropna(subset=value)
     return (
         SlicedWindow(values, groups, [value, row_id])
         .rows_at(neighbours)
         .groupBy(*groups, "group_size")
-        .agg(*(F.expr(f"{interpolated(place)} AS {name}") for name, place in places.items()))
+        .agg(*(interpolated(place).alias(name) for name, place in places.items()))
+    )
+
+
+def _place(key: SortKey, row_id: str) -> Column:
+    sign = "-" if key.descending else ""
+    return F.struct(
+        F.expr(f"{sign}int({key.column} IS NULL) AS missing"),
+        F.expr(f"{sign}CAST(coalesce({key.column}, 0) AS {EXACT_MONEY}) AS amount"),
+        F.expr(f"bigint({row_id}) AS id"),
     )
 
 
@@ -50,29 +64,22 @@ def with_tiles(rows: DataFrame, tiles: int, row_id: str, orders: Mapping[str, So
     """Add ``ntile(tiles)`` over the whole table for several numeric columns at once.
 
     Ties go by ascending ``row_id``, and the earlier tiles take one leftover row each. Only the row
-    that opens each tile is searched for; all others are compared with those few, so the table itself
-    is not shuffled.
+    that follows each tile is searched for and collected. All others are compared with those few, so
+    the table itself is not shuffled.
 
     Args:
         rows: a stored or materialized table.
         orders: output column names with the sort key of each.
     """
-
-    def place(missing: object, amount: object, identity: object) -> str:
-        """A place in one of the orders, as a struct that compares ascending and holds no nulls."""
-        return f"struct({missing} AS missing, CAST({amount} AS {EXACT_MONEY}) AS amount, bigint({identity}) AS id)"
-
-    def own_place(key: SortKey) -> str:
-        sign = "-" if key.descending else ""
-        return place(f"{sign}int({key.column} IS NULL)", f"{sign}coalesce({key.column}, 0)", row_id)
-
-    places = [own_place(key) for key in orders.values()]
-    stacked = rows.selectExpr(f"posexplode(array({', '.join(places)}))").select("pos", "col.*")
-    openings = [f"1 + {n} * (group_size DIV {tiles}) + least(group_size % {tiles}, {n})" for n in range(1, tiles)]
-    window = SlicedWindow(stacked, ["pos"], ["missing", "amount", "id"])
-
-    numbers = ["1"] * len(places)
-    for first in window.rows_at(openings).collect() if openings else ():
-        opening = place(first.missing, f"'{first.amount}'", f"{first.id}L")
-        numbers[first.pos] += f" + int({places[first.pos]} >= {opening})"
-    return rows.selectExpr("*", *(f"{number} AS {name}" for name, number in zip(orders, numbers)))
+    places = [_place(key, row_id) for key in orders.values()]
+    stacked = rows.select(F.posexplode(F.array(*places)).alias("which", "place")).select("which", "place.*")
+    rows_in_tiles = (f"{n} * (group_size DIV {tiles}) + least(group_size % {tiles}, {n})" for n in range(1, tiles + 1))
+    boundaries = (
+        SlicedWindow(stacked, ["which"], _PLACE_FIELDS)
+        .rows_at(F.array(*(F.expr(f"{count} + 1") for count in rows_in_tiles)))
+        .select("which", F.to_json(F.struct(*_PLACE_FIELDS)))
+    )
+    numbers = [F.lit(1)] * len(places)
+    for which, boundary in boundaries.collect():
+        numbers[which] += (places[which] >= F.from_json(F.lit(boundary), _PLACE_TYPE)).cast("int")
+    return rows.withColumns(dict(zip(orders, numbers)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, NumericType, StructType
 
@@ -23,17 +23,19 @@ class SortKey:
     column: str
     descending: bool = False
 
-    def __str__(self) -> str:
-        return f"{self.column} {'DESC NULLS FIRST' if self.descending else 'ASC NULLS LAST'}"
+    def ordering(self) -> Column:
+        """This order as an argument of ``orderBy``."""
+        return F.desc_nulls_first(self.column) if self.descending else F.asc_nulls_last(self.column)
 
-    def ascending_terms(self, schema: StructType) -> list[str]:
-        """Expressions that give this order under Spark's plain ascending comparison of structs."""
+    def ascending_terms(self, schema: StructType) -> list[Column]:
+        """Fields that give this order inside a struct, which Spark compares ascending with nulls first."""
         if not self.descending:
-            return [f"{self.column} IS NULL", self.column]
+            return [F.isnull(self.column), F.col(self.column)]
         kind = schema[self.column].dataType
         if not isinstance(kind, NumericType):
             raise TypeError(f"cannot slice {self.column} in descending order: it is not numeric")
-        return [f"~{self.column}" if isinstance(kind, IntegralType) else f"-{self.column}"]
+        # The lowest integer has no negative, but it has a complement.
+        return [F.bitwise_not(self.column) if isinstance(kind, IntegralType) else F.negative(self.column)]
 
 
 @dataclass(frozen=True)
@@ -59,26 +61,27 @@ def cut_into_slices(
     """Slice the groups that are too large for a balanced shuffle, or return None if there are none.
 
     The cut points are fixed as literals, so every branch of a plan and every retried task agrees on
-    them. Their number follows the width of a shuffle, not the number of rows or groups.
+    them. There is one for each slice, and none for the groups that are small enough as they are.
     """
     # Groups whose hashes collide merely share their cut points.
-    terms = [f"xxhash64({', '.join(groups) or 0})"]
-    terms += [term for key in order for term in key.ascending_terms(rows.schema)]
-    fields = ", ".join(f"{term} AS k{index}" for index, term in enumerate(terms))
-    keyed = rows.selectExpr("*", f"struct({fields}) AS _key")
+    group_hash = F.xxhash64(*groups) if groups else F.lit(0)
+    terms = [term for key in order for term in key.ascending_terms(rows.schema)]
+    fields = (term.alias(f"term_{index}") for index, term in enumerate(terms))
+    keyed = rows.withColumn("_key", F.struct(group_hash.alias("group_hash"), *fields))
     cuts = _choose_cuts(keyed, slices_per_task)
     if not cuts:
         return None
-    is_cut = f"_key.k0 IN ({', '.join(sorted({f'{cut.group_hash}L' for cut in cuts}))})"
-    points = [cut.key_json for cut in cuts]
-    return Slicing(
-        all_rows=_search(keyed.selectExpr("*", f"if({is_cut}, 0, NULL) AS _slice"), points, spread_ties_by),
-        cut_groups=_search(keyed.where(is_cut).selectExpr("*", "0 AS _slice"), points, spread_ties_by),
-    )
+
+    is_cut = F.col("_key.group_hash").isin({cut.group_hash for cut in cuts})
+    all_rows = keyed.withColumn("_slice", F.when(is_cut, 0))
+    cut_groups = all_rows.where(is_cut)
+    for step in _search_steps([cut.key_json for cut in cuts], keyed.schema["_key"].dataType, spread_ties_by):
+        all_rows, cut_groups = all_rows.withColumn(*step), cut_groups.withColumn(*step)
+    return Slicing(all_rows, cut_groups)
 
 
 def _choose_cuts(keyed: DataFrame, slices_per_task: int) -> list[Row]:
-    """Pick one sort key for each slice's worth of rows in a group, in ascending order."""
+    """From a sample, pick one sort key for each slice's worth of rows in a group, in ascending order."""
     total = keyed.count()
     even_share = total // (slices_per_task * shuffle_width(keyed.sparkSession))
     slice_rows = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
@@ -86,33 +89,33 @@ def _choose_cuts(keyed: DataFrame, slices_per_task: int) -> list[Row]:
         return []
     return (
         keyed.sample(_SAMPLES_PER_SLICE / slice_rows, seed=0)
-        .selectExpr("_key", "row_number() OVER (PARTITION BY _key.k0 ORDER BY _key) AS place")
-        .where(f"place % {_SAMPLES_PER_SLICE} = 0")
+        .withColumn("_place", F.row_number().over(Window.partitionBy("_key.group_hash").orderBy("_key")))
+        .where(F.col("_place") % _SAMPLES_PER_SLICE == 0)
         .coalesce(1)
         .sortWithinPartitions("_key")
-        .selectExpr("_key.k0 AS group_hash", "to_json(_key) AS key_json")
+        .select("_key.group_hash", F.to_json("_key").alias("key_json"))
         .collect()
     )
 
 
-def _search(rows: DataFrame, points: list[str], spread_ties_by: str | None) -> DataFrame:
-    """Count into ``_slice`` the cut points below each key, by a binary search unrolled into projections.
+def _search_steps(cuts: list[str], key_type: StructType, spread_ties_by: str | None) -> list[tuple[str, Column]]:
+    """Column updates that count into ``_slice`` the cut points below each key, by binary search.
 
-    When ties are to be spread, the rows equal to a cut point form an odd-numbered slice of their own.
-    They get the same rank however they are divided, so they can be salted freely.
+    Each step compares the key with one cut point and appends one bit to the slice number. When ties
+    are to be spread, a last bit gives the rows equal to a cut point a slice of their own. They get the
+    same rank however they are divided, so that slice can be salted.
     """
-    kind = ArrayType(rows.schema["_key"].dataType).simpleString()
+    key = F.col("_key")
 
-    def point_among(candidates: list[str]) -> str:
-        # A binary literal needs no escaping, whatever text the keys hold.
-        listed = f"[{','.join(candidates)}]".encode().hex()
-        return f"get(from_json(string(X'{listed}'), '{kind}'), _slice)"
+    def cut_among(candidates: list[str]) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(candidates)}]"), ArrayType(key_type)), "_slice")
 
-    for level in reversed(range(len(points).bit_length())):
-        pivot = point_among(points[2**level - 1 :: 2 ** (level + 1)])
-        rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if(_key > {pivot}, 1, 0)"))
+    def append_bit(is_set: Column) -> tuple[str, Column]:
+        return "_slice", F.when(is_set, F.expr("2 * _slice + 1")).otherwise(F.expr("2 * _slice"))
+
+    strides = [2**level for level in reversed(range(len(cuts).bit_length()))]
+    steps = [append_bit(key > cut_among(cuts[stride - 1 :: 2 * stride])) for stride in strides]
     if spread_ties_by is None:
-        return rows.selectExpr("*", "0 AS _tie_salt")
-    return rows.withColumn("_slice", F.expr(f"2 * _slice + if(_key = {point_among(points)}, 1, 0)")).selectExpr(
-        "*", f"if(_slice % 2 = 1, pmod(hash({spread_ties_by}), {2 * len(points)}), 0) AS _tie_salt"
-    )
+        return [*steps, ("_tie_salt", F.lit(0))]
+    salt = F.expr(f"if(_slice % 2 = 1, pmod(hash({spread_ties_by}), {2 * len(cuts)}), 0)")
+    return [*steps, append_bit(key == cut_among(cuts)), ("_tie_salt", salt)]

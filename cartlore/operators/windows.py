@@ -6,119 +6,148 @@ from its neighbours, such as the number of rows before it, is carried in from a
 per slice. Small groups are not cut. The sample affects only the balance of the tasks, never a result.
 
 Null sorts as the largest value throughout: last when ascending and first when descending.
+
+    SlicedWindow(orders, ["customer_id"], ["order_date", "order_id"]).with_columns(
+        order_number=row_number(), spent_so_far=running_sum("revenue")
+    )
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartlore.functions.money import or_zero
 from cartlore.operators.joins import join_groups
 from cartlore.operators.slices import SortKey, cut_into_slices
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_SUM_BEFORE = f"sum($summary) OVER ($slices {_BEFORE})"
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+# Slices are hashed to tasks, so it takes several per task to even the tasks out. A search for a few
+# rows sorts only the slices that hold them, and gains from smaller ones.
+_SLICES_PER_TASK, _SEARCH_SLICES_PER_TASK = 4, 16
 
 
 @dataclass(frozen=True)
 class WindowFunction:
-    """A window function as three SQL expressions.
+    """A window function split into what happens within a slice and what passes between slices.
 
     Attributes:
         summary: aggregates the rows of one slice, whose sort order is ``_key``.
-        carry: what a slice inherits, from the ``$summary`` of its group's ``$slices``.
-        finish: the result, from the ``$carry`` and the window over the slice's ``$rows``. The carry
-            is null in a group that was not cut.
+        carry: what a slice inherits, given that summary and a window over the group's slices.
+        finish: the result, given that carry and a window over the slice's rows. The carry is null in
+            a group that was not cut.
     """
 
-    summary: str
-    carry: str
-    finish: str
+    summary: Column
+    carry: Callable[[Column, WindowSpec], Column]
+    finish: Callable[[Column, WindowSpec], Column]
+
+
+def _sum_of_earlier(summary: Column, slices: WindowSpec) -> Column:
+    return F.sum(summary).over(slices.rowsBetween(*_EARLIER))
+
+
+def _numbering(numbers_used: Column, number: Column) -> WindowFunction:
+    return WindowFunction(
+        summary=numbers_used,
+        carry=_sum_of_earlier,
+        finish=lambda earlier, rows: or_zero(earlier.cast("long")) + number.over(rows),
+    )
 
 
 def row_number() -> WindowFunction:
-    return WindowFunction("count(*)", _SUM_BEFORE, "coalesce($carry, 0L) + row_number() OVER ($rows)")
+    """The row's place in its group, from 1."""
+    return _numbering(F.count("*"), F.row_number())
 
 
 def rank() -> WindowFunction:
     """Ties share a rank and leave a gap after it."""
-    return WindowFunction("count(*)", _SUM_BEFORE, "coalesce($carry, 0L) + rank() OVER ($rows)")
+    return _numbering(F.count("*"), F.rank())
 
 
 def dense_rank() -> WindowFunction:
     """Ties share a rank and leave no gap."""
-    return WindowFunction("count(DISTINCT _key)", _SUM_BEFORE, "coalesce($carry, 0L) + dense_rank() OVER ($rows)")
+    return _numbering(F.count_distinct("_key"), F.dense_rank())
 
 
 def running_sum(column: str) -> WindowFunction:
     """The sum up to and including this row; null until the first value."""
-    local = f"sum({column}) OVER ($rows {_SO_FAR})"
-    return WindowFunction(f"sum({column})", _SUM_BEFORE, f"coalesce(coalesce($carry, 0) + {local}, $carry)")
+
+    def finish(earlier: Column, rows: WindowSpec) -> Column:
+        return F.coalesce(or_zero(earlier) + F.sum(column).over(rows.rowsBetween(*_SO_FAR)), earlier)
+
+    return WindowFunction(F.sum(column), _sum_of_earlier, finish)
 
 
 def last_known(column: str) -> WindowFunction:
     """The last non-null value up to and including this row."""
     return WindowFunction(
-        f"max_by({column}, _key) FILTER (WHERE {column} IS NOT NULL)",
-        f"last($summary, true) OVER ($slices {_BEFORE})",
-        f"coalesce(last({column}, true) OVER ($rows {_SO_FAR}), $carry)",
+        summary=F.max_by(column, F.when(F.isnotnull(column), F.col("_key"))),
+        carry=lambda summary, slices: F.last(summary, True).over(slices.rowsBetween(*_EARLIER)),
+        finish=lambda earlier, rows: F.coalesce(F.last(column, True).over(rows.rowsBetween(*_SO_FAR)), earlier),
     )
 
 
+def _neighbour(column: str, shift: Callable[[Column | str], Column], at_edge: Column) -> WindowFunction:
+    def finish(across_edge: Column, rows: WindowSpec) -> Column:
+        is_in_slice = shift(F.lit(True)).over(rows)
+        return F.when(is_in_slice, shift(column).over(rows)).otherwise(across_edge)
+
+    return WindowFunction(at_edge, lambda summary, slices: shift(summary).over(slices), finish)
+
+
 def lag(column: str) -> WindowFunction:
-    return WindowFunction(
-        f"max_by({column}, _key)", "lag($summary) OVER ($slices)", f"lag({column}, 1, $carry) OVER ($rows)"
-    )
+    """The value in the row before; null in the group's first row."""
+    return _neighbour(column, F.lag, F.max_by(column, "_key"))
 
 
 def lead(column: str) -> WindowFunction:
-    return WindowFunction(
-        f"min_by({column}, _key)", "lead($summary) OVER ($slices)", f"lead({column}, 1, $carry) OVER ($rows)"
-    )
+    """The value in the row after; null in the group's last row."""
+    return _neighbour(column, F.lead, F.min_by(column, "_key"))
 
 
-def _over_group(aggregate: str, combine: str) -> WindowFunction:
+def _over_group(aggregate: Column, combine: Callable[[Column], Column]) -> WindowFunction:
     return WindowFunction(
-        aggregate,
-        f"{combine}($summary) OVER ($slices {_WHOLE})",
-        f"coalesce($carry, {aggregate} OVER ($rows {_WHOLE}))",
+        summary=aggregate,
+        carry=lambda summary, slices: combine(summary).over(slices.rowsBetween(*_WHOLE)),
+        finish=lambda combined, rows: F.coalesce(combined, aggregate.over(rows.rowsBetween(*_WHOLE))),
     )
 
 
-def group_size() -> WindowFunction:
-    return _over_group("count(*)", "sum")
+def group_size(column: str = "*") -> WindowFunction:
+    """How many rows the whole group has, or how many non-null values in a column."""
+    return _over_group(F.count(column), F.sum)
 
 
 def group_sum(column: str) -> WindowFunction:
-    return _over_group(f"sum({column})", "sum")
+    """The sum over the whole group."""
+    return _over_group(F.sum(column), F.sum)
 
 
 def group_min(column: str) -> WindowFunction:
-    return _over_group(f"min({column})", "min")
+    """The smallest value in the whole group."""
+    return _over_group(F.min(column), F.min)
 
 
 def descending(column: str) -> SortKey:
+    """A numeric column from largest to smallest, nulls first."""
     return SortKey(column, descending=True)
 
 
-def _window(partition_by: Sequence[str], order_by: Sequence[object]) -> str:
-    order = f"ORDER BY {', '.join(map(str, order_by))}"
-    return f"PARTITION BY {', '.join(partition_by)} {order}" if partition_by else order
-
-
 class SlicedWindow:
     """Rows grouped and ordered for window functions, with large groups cut into slices.
 
     The rows are read several times, so pass a stored or materialized table.
 
     Args:
-        order_by: must tell all rows of a group apart, unless only ranks are wanted.
-        spread_ties_by: for ranks only, a column that varies among tied rows. It lets a value that
+        order_by: must tell all rows of a group apart, unless only ranks and group totals are wanted.
+        spread_ties_by: for those only, a column that varies among tied rows. It lets a value that
             very many rows share be spread over several tasks.
     """
 
@@ -136,46 +165,51 @@ class SlicedWindow:
 
     def with_columns(self, **functions: WindowFunction) -> DataFrame:
         """The rows with one more column for each named function."""
-        return self._evaluate(functions, slices_per_task=4)
+        return self._evaluate(functions, _SLICES_PER_TASK)
 
-    def rows_at(self, positions: Sequence[str]) -> DataFrame:
+    def rows_at(self, positions: Column) -> DataFrame:
         """Only the rows at given places of each group, with their ``position`` and ``group_size``.
 
-        The places are SQL expressions of ``group_size``, counted from 1. Slices that hold none of
-        them are dropped before the shuffle, so little of a large group is ever sorted.
+        The places are an array computed from ``group_size``, and count from 1. Slices that hold none
+        of them are dropped before the shuffle, so little of a large group is ever sorted.
         """
-        listed = ", ".join(positions)
-        holds_one = (
-            f"exists(array({listed.replace('group_size', '_carry_group_size')}),"
-            " place -> place - coalesce(_carry_position, 0) BETWEEN 1 AND _summary_position)"
-        )
         functions = {"position": row_number(), "group_size": group_size()}
-        return self._evaluate(functions, slices_per_task=16, is_needed=holds_one).where(f"position IN ({listed})")
+        numbered = self._evaluate(functions, _SEARCH_SLICES_PER_TASK, positions)
+        return numbered.where(F.array_contains(positions, F.col("position")))
 
     def _evaluate(
-        self, functions: Mapping[str, WindowFunction], slices_per_task: int, is_needed: str = "true"
+        self, functions: Mapping[str, WindowFunction], slices_per_task: int, positions: Column | None = None
     ) -> DataFrame:
         slicing = cut_into_slices(self._rows, self._groups, self._order, slices_per_task, self._spread_ties_by)
         if slicing is None:
-            rows = self._rows.selectExpr("*", *(f"NULL AS _carry_{name}" for name in functions))
-            window = _window(self._groups, self._order)
+            rows = self._rows.withColumns({f"_carry_{name}": F.lit(None) for name in functions})
+            window = Window.partitionBy(*self._groups)
         else:
-            carries = self._carries(slicing.cut_groups, functions).selectExpr("*", f"{is_needed} AS _is_needed")
+            carries = self._carries(slicing.cut_groups, functions)
+            if positions is not None:
+                carries = _flag_slices_holding(carries, positions)
             # At most three carry rows for each cut point, however many rows and groups there are.
             rows = join_groups(slicing.all_rows, F.broadcast(carries), [*self._groups, "_slice"], "left")
-            rows = rows.where("_is_needed IS NOT FALSE")
-            window = _window([*self._groups, "_slice", "_tie_salt"], self._order)
-        results = (
-            f"{function.finish} AS {name}".replace("$carry", f"_carry_{name}").replace("$rows", window)
-            for name, function in functions.items()
-        )
-        return rows.selectExpr(*(f"`{name}`" for name in self._rows.columns), *results)
+            if positions is not None:
+                rows = rows.where("_holds_position IS NOT FALSE")
+            window = Window.partitionBy(*self._groups, "_slice", "_tie_salt")
+        window = window.orderBy(*(key.ordering() for key in self._order))
+        results = {name: function.finish(F.col(f"_carry_{name}"), window) for name, function in functions.items()}
+        return rows.withColumns(results).select(*self._rows.columns, *results)
 
     def _carries(self, sliced: DataFrame, functions: Mapping[str, WindowFunction]) -> DataFrame:
-        slices = _window(self._groups, ["_slice"])
-        summaries = (F.expr(f"{function.summary} AS _summary_{name}") for name, function in functions.items())
-        carries = (
-            f"{function.carry} AS _carry_{name}".replace("$summary", f"_summary_{name}").replace("$slices", slices)
-            for name, function in functions.items()
-        )
-        return sliced.groupBy(*self._groups, "_slice").agg(*summaries).selectExpr("*", *carries)
+        slices = Window.partitionBy(*self._groups).orderBy("_slice")
+        summaries = (function.summary.alias(f"_summary_{name}") for name, function in functions.items())
+        carries = {
+            f"_carry_{name}": function.carry(F.col(f"_summary_{name}"), slices) for name, function in functions.items()
+        }
+        return sliced.groupBy(*self._groups, "_slice").agg(*summaries).withColumns(carries)
+
+
+def _flag_slices_holding(carries: DataFrame, positions: Column) -> DataFrame:
+    rows_before, rows_within = or_zero("_carry_position"), F.col("_summary_position")
+    return (
+        carries.withColumn("group_size", F.col("_carry_group_size"))
+        .withColumn("_holds_position", F.exists(positions, lambda place: (place - rows_before).between(1, rows_within)))
+        .drop("group_size")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.parsing import parse_date, parse_price
+from cartlore.functions.rules import first_match
 from cartlore.operators import windows
 from cartlore.operators.forest import MISSING, trace_parents
 from cartlore.operators.joins import flag_known
@@ -29,12 +30,10 @@ IS_LOADED = f"outcome = '{LOADED}'"
 
 def _reject(messages: DataFrame, **rules: Column) -> DataFrame:
     """Give messages that have passed so far the name of the first of these rules that they break."""
-    if "outcome" not in messages.columns:
-        messages = messages.withColumn("outcome", F.lit(LOADED))
-    outcome = F.when(~F.expr(IS_LOADED), F.col("outcome"))
-    for name, breach in rules.items():
-        outcome = outcome.when(breach, name)
-    return messages.withColumn("outcome", outcome.otherwise(LOADED))
+    outcome = first_match(rules, otherwise=LOADED)
+    if "outcome" in messages.columns:
+        outcome = F.when(F.expr(IS_LOADED), outcome).otherwise(F.col("outcome"))
+    return messages.withColumn("outcome", outcome)
 
 
 def _too_long(messages: DataFrame) -> Column:
@@ -65,7 +64,8 @@ def _convert_and_number(
 ) -> DataFrame:
     unreadable = reduce(or_, (F.isnotnull(name) & value.isNull() for name, value in converted.items()))
     judged = _reject(messages, too_long=_too_long(messages), **{rule: unreadable})
-    judged = materialize(judged.withColumns({name: F.when(F.expr(IS_LOADED), value) for name, value in converted.items()}))
+    typed = {name: F.when(F.expr(IS_LOADED), value) for name, value in converted.items()}
+    judged = materialize(judged.withColumns(typed))
     highest = stored.agg(F.max(key)).first()[0] or 0
     numbered = assign_surrogate_keys(judged.where(IS_LOADED), key, "message_id", highest + 1)
     return numbered.unionByName(judged.where(f"NOT {IS_LOADED}"), allowMissingColumns=True)

@@ -14,6 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cartlore.functions.checksums import rows_checksum
 from cartlore.operators.concurrency import run_together
 from cartlore.operators.lineage import scratch_path
 from cartlore.sources.readers import read_tables
@@ -34,10 +35,8 @@ class ReadBackError(RuntimeError):
 
 
 def fingerprint(rows: DataFrame) -> Row:
-    """The row count and a 64-bit-per-row checksum, both independent of order and free of shuffles."""
-    # The hash passes over nulls, so their places are hashed too.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
-    return rows.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS decimal(19,0)))").first()
+    """The row count and a checksum, both independent of the order of the rows."""
+    return rows.agg(F.count("*"), rows_checksum(*rows.columns)).first()
 
 
 def write_clustered(rows: DataFrame, table: Table, sort_by: Sequence[str], marks: Marks | None = None) -> None:

@@ -101,26 +101,31 @@ def load_order_items(store: Store, messages: Messages) -> DataFrame:
 
 
 def load_customers_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Insert incoming customers into the store under new ids, and return each message's outcome."""
     store = open_store(spark, data_dir, output_dir, CUSTOMERS)
     return load_customers(store, read_table(spark, data_dir, NEW_CUSTOMERS))
 
 
 def load_products_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Insert incoming products into the store under new ids, and return each message's outcome."""
     store = open_store(spark, data_dir, output_dir, PRODUCTS)
     return load_products(store, read_table(spark, data_dir, NEW_PRODUCTS))
 
 
 def load_categories_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Insert incoming catalogue nodes into the store, and return each message's outcome."""
     store = open_store(spark, data_dir, output_dir, CATEGORIES)
     return load_categories(store, read_table(spark, data_dir, NEW_CATEGORIES))
 
 
 def load_orders_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Insert incoming orders into the store, and return each message's outcome."""
     store = open_store(spark, data_dir, output_dir, CUSTOMERS, ORDERS)
     return load_orders(store, read_table(spark, data_dir, ORDER_FEED))
 
 
 def load_order_items_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Insert incoming orders and then their lines, and return the outcome of each line message."""
     store = open_store(spark, data_dir, output_dir, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
     load_orders(store, read_table(spark, data_dir, ORDER_FEED))
     return load_order_items(store, read_table(spark, data_dir, ORDER_ITEM_FEED))

@@ -2,32 +2,43 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlore.operators.concurrency import run_together
 from cartlore.operators.lineage import materialize, scratch_scope
-from cartlore.operators.messages import distinct_messages, latest_versions, unseen
+from cartlore.operators.messages import distinct_messages, latest_versions, rows_with_keys, unseen
 from cartlore.plans.admission import IS_LOADED, judge_order_versions
 from cartlore.plans.store import Store, open_store
 from cartlore.sources.readers import conform_schema, read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_FEED, ORDERS
+from cartlore.sources.tables import Table
+
+# The store's logs of the messages that merges have refused and accepted.
+REJECTS, VERSIONS = "order_merge_rejects", "order_merge_versions"
+
 
-REJECTS = "order_merge_rejects"
+def _log_once(log: Table, messages: DataFrame) -> None:
+    log.append(unseen(messages, log.read(), "message_id") if log.exists() else messages)
 
 
 def merge_order_feed(store: Store, feed: DataFrame) -> None:
     """Give every order in the feed its latest valid version, nulls included, in one atomic change.
 
-    Only those orders are written. Invalid messages go to the store's ``REJECTS`` log with a reason.
+    Only those orders are written. Versions from earlier merges compete too, so one that arrives late
+    never overwrites a newer one. Invalid messages go to the store's ``REJECTS`` log with a reason.
     """
     with scratch_scope(store.spark):
         messages = distinct_messages(conform_schema(feed, ORDER_FEED))
         judged = materialize(judge_order_versions(messages, store.read(CUSTOMERS.name)))
-        rejects = store.log(REJECTS)
+        accepted = judged.where(IS_LOADED).select(*ORDER_FEED.columns)
         rejected = judged.where(f"NOT {IS_LOADED}").selectExpr(*ORDER_FEED.columns, "outcome AS reason")
-        rejects.append(unseen(rejected, rejects.read(), "message_id") if rejects.exists() else rejected)
-        winners = latest_versions(judged.where(IS_LOADED).drop("outcome"), ORDERS.key)
-        store.table(ORDERS.name).upsert(winners, [ORDERS.key])
+        logs = {store.log(VERSIONS): accepted, store.log(REJECTS): rejected}
+        run_together(store.spark, (partial(_log_once, log, rows) for log, rows in logs.items()))
+        versions = rows_with_keys(store.log(VERSIONS).read(), accepted, ORDERS.key, spread_by="message_id")
+        store.table(ORDERS.name).upsert(latest_versions(versions, ORDERS.key), [ORDERS.key])
 
 
 def with_actions(after: DataFrame, before: DataFrame, key: str) -> DataFrame:

@@ -137,12 +137,14 @@ def refresh_customer_value(table: Table, customers: DataFrame, changes: FeedChan
 
 
 def refresh_daily_sales_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Update the days of a stored daily sales table that late orders, lines and returns affect."""
     table = Table(spark, f"{output_dir or scratch_path(spark)}/daily_sales")
     refresh_daily_sales(table, FeedChanges(*read_tables(spark, data_dir, *_INPUTS)))
     return table.read()
 
 
 def refresh_customer_value_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Update the stored lifetime values of the customers whom the feeds affect."""
     table = Table(spark, f"{output_dir or scratch_path(spark)}/customer_value")
     customers, *sales = read_tables(spark, data_dir, CUSTOMERS, *_INPUTS)
     refresh_customer_value(table, customers, FeedChanges(*sales))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -22,10 +23,12 @@ from cartlore.operators.concurrency import run_together
 from cartlore.operators.lineage import scratch_path, scratch_scope
 from cartlore.periods import REPORT_DATE
 from cartlore.sources.files import Folder
-from cartlore.sources.readers import read_tables, table_path
+from cartlore.sources.readers import locate_table, read_tables
 from cartlore.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORED_TABLES, TableSpec
 from cartlore.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -64,14 +67,25 @@ def publish_reports(
 
     def publish(report: Report) -> None:
         target = report.table(spark, output_dir)
-        if target.mark("made_from") != stamp:
-            arguments = [tables[spec] for spec in report.inputs] + ([as_of] if report.takes_date else [])
-            with scratch_scope(spark):
-                target.replace(report.analysis(*arguments), {"made_from": stamp})
+        if target.mark("made_from") == stamp:
+            logger.info("keeping %s, which is up to date", report.name)
+            return
+        arguments = [tables[spec] for spec in report.inputs] + ([as_of] if report.takes_date else [])
+        with scratch_scope(spark):
+            target.replace(report.analysis(*arguments), {"made_from": stamp})
 
     run_together(spark, (partial(publish, report) for report in REPORTS))
 
 
+def _edition_of_files(spark: SparkSession, data_dir: str, tables: Mapping[TableSpec, DataFrame]) -> str:
+    """A digest that changes whenever an input table gains, loses or replaces a file."""
+    digest = hashlib.sha256()
+    for spec, rows in tables.items():
+        path, _ = locate_table(spark, data_dir, spec)
+        digest.update(repr((Folder(spark, path).modified_at(), sorted(rows.inputFiles()))).encode())
+    return digest.hexdigest()
+
+
 def run_all_reports_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -81,11 +95,7 @@ def run_all_reports_query(
     """
     output_dir = output_dir or scratch_path(spark)
     tables = dict(zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES)))
-    files = [
-        (Folder(spark, table_path(data_dir, spec)).modified_at(), sorted(rows.inputFiles()))
-        for spec, rows in tables.items()
-    ]
-    publish_reports(spark, tables, output_dir, as_of, hashlib.sha256(repr(files).encode()).hexdigest())
+    publish_reports(spark, tables, output_dir, as_of, _edition_of_files(spark, data_dir, tables))
     summaries = (
         report.table(spark, output_dir)
         .read()

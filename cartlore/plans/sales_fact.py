@@ -55,6 +55,7 @@ def write_sales_fact(fact: DataFrame, table: Table, months: Sequence[str | None]
 def write_sales_fact_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[str | None] | None = None
 ) -> DataFrame:
+    """Publish sold lines as one wide table for analysts, all of it or only some months."""
     table = Table(spark, f"{output_dir or scratch_path(spark)}/sales_fact")
     write_sales_fact(sales_fact(*read_tables(spark, data_dir, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)), table, months)
     return table.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.functions.money import line_revenue, or_zero
+from cartlore.functions.rules import first_match
 from cartlore.operators.joins import flag_known
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import COMPLETED, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -32,7 +33,6 @@ def revenue_reconciliation(
     headers = flag_known(orders, customers, "customer_id", "has_customer", spread_by="order_id").selectExpr(
         "order_id", "has_customer", f"order_status <=> '{COMPLETED}' AS is_completed"
     )
-    cases = " ".join(f"WHEN {condition} THEN '{bucket}'" for bucket, condition in BUCKETS.items())
     measures = ("line_count", "unpriced_lines", "revenue")
     every_bucket = orders.sparkSession.range(0, 1, numPartitions=1).select(
         F.explode(F.lit(list(BUCKETS))).alias("bucket")
@@ -47,7 +47,7 @@ def revenue_reconciliation(
             F.expr("sum(revenue) AS revenue"),
         )
         .join(headers, "order_id", "left")
-        .selectExpr(f"CASE {cases} END AS bucket", *measures)
+        .select(first_match(BUCKETS).alias("bucket"), *measures)
         .unionByName(every_bucket, allowMissingColumns=True)
         .groupBy("bucket")
         .agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
@@ -55,4 +55,5 @@ def revenue_reconciliation(
 
 
 def revenue_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every order line, to explain why the reports show different revenue totals."""
     return revenue_reconciliation(*read_tables(spark, data_dir, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS))

@@ -15,6 +15,9 @@ class Folder:
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last entry that matches a glob pattern, if any does."""
         matches = self._files.globStatus(self._as_path(self._path, pattern))

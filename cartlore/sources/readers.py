@@ -1,4 +1,7 @@
-"""Bring Parquet files, literal rows or any DataFrame into a declared schema."""
+"""Bring files, literal rows or any DataFrame into a declared schema.
+
+An input table lies in a data folder as ``<name>.<format>``, which is one file or a folder of files.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +9,13 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, NullType, ShortType
+from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, NullType, ShortType, StructType
 
 from cartlore.operators.concurrency import run_together
+from cartlore.sources.files import Folder
+from cartlore.sources.formats import FORMATS, reader_options
 from cartlore.sources.schemas import TableSpec
 
 _INTEGERS_BY_WIDTH = (ByteType(), ShortType(), IntegerType(), LongType())
@@ -42,17 +48,38 @@ def conform_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(*selected)
 
 
-def table_path(data_dir: str, spec: TableSpec) -> str:
-    """Where an input table lies: ``<name>.parquet``, either one file or a folder of files."""
-    return f"{str(data_dir).rstrip('/')}/{spec.name}.parquet"
+def locate_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[str, str]:
+    """The path and the format of an input table."""
+    for file_format in FORMATS:
+        path = f"{str(data_dir).rstrip('/')}/{spec.name}.{file_format}"
+        if Folder(spark, path).exists():
+            return path, file_format
+    raise FileNotFoundError(f"{data_dir} holds no {spec.name} as {', '.join(FORMATS)}")
+
+
+def _read_files(spark: SparkSession, path: str, file_format: str, spec: TableSpec) -> DataFrame:
+    """The files with the columns that they really have. Text formats take their types from the spec."""
+    reader = spark.read.format(file_format).options(**reader_options(file_format, spec.schema))
+    if file_format == "json":
+        return reader.load(path, schema=spec.schema)
+    try:
+        rows = reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return reader.load(path, schema=spec.schema)
+    if file_format != "csv":
+        return rows
+    typed = [spec.schema[field.name] if field.name in spec.columns else field for field in rows.schema]
+    return reader.load(path, schema=StructType(typed))
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read one input table in its declared schema.
+    """Read one input table in its declared schema. A folder without files is an empty table.
 
-    The file's own schema is checked first, because Spark would fill a missing column with nulls.
+    A missing column is an error, where Spark would fill it with nulls. Only JSON may omit null values.
     """
-    return conform_schema(spark.read.parquet(table_path(data_dir, spec)), spec)
+    return conform_schema(_read_files(spark, *locate_table(spark, data_dir, spec), spec), spec)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
@@ -60,15 +87,23 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
     return run_together(spark, (partial(read_table, spark, data_dir, spec) for spec in specs))
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = 1000
-) -> DataFrame:
-    """Read an input table as a stream of its files, including those that arrive later."""
-    path = table_path(data_dir, spec)
+def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:
+    """Read an input table in its declared schema as a stream of its files, including those that arrive later.
+
+    The files that are there already are checked against the schema before the stream starts.
+    """
+    path, file_format = locate_table(spark, data_dir, spec)
+    present = _read_files(spark, path, file_format, spec)
+    conform_schema(present, spec)
     # The file source takes a plain path only if it is a folder; a pattern may also match a file.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", path.removesuffix(".parquet")) + ".{parquet}"
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    return conform_schema(reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern), spec)
+    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", path.removesuffix(file_format)) + "{" + file_format + "}"
+    return (
+        spark.readStream.format(file_format)
+        .schema(present.schema if file_format == "csv" else spec.schema)
+        .options(maxFilesPerTrigger=files_per_batch, **reader_options(file_format, spec.schema))
+        .load(pattern)
+        .select(*spec.columns)
+    )
 
 
 def literal_rows(

@@ -12,6 +12,7 @@ the rows, which is what lets a restarted job tell exactly which of its steps too
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from cartlore.operators.joins import join_groups
 from cartlore.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 Marks = Mapping[str, Any]
 
 # This many subfolders that hold equally many writes are merged into one. A stream thus leaves few
@@ -170,6 +173,7 @@ class Table:
         manifest.number += 1
         manifest.marks.update(marks or {})
         self._manifests.publish_text(f"{manifest.number:010d}.json", json.dumps(asdict(manifest)))
+        logger.info("published version %d of %s", manifest.number, self.path)
 
     def _fitted(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.functions.money import EXACT_MONEY, line_revenue
+from cartlore.functions.rules import first_match
 from cartlore.operators.joins import flag_known
 from cartlore.sources.readers import read_stream, read_table
 from cartlore.sources.schemas import ORDER_ITEM_FEED, PRODUCTS
@@ -34,9 +35,8 @@ class LineValidation(StreamJob):
 
     def apply(self, batch: DataFrame, writer: BatchWriter) -> None:
         messages = first_deliveries(batch, self.result())
-        cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in REASONS.items())
         judged = flag_known(messages, self._products, "product_id", "has_product", spread_by="message_id")
-        judged = judged.selectExpr(*ORDER_ITEM_FEED.columns, f"CASE {cases} END AS reason")
+        judged = judged.select(*ORDER_ITEM_FEED.columns, first_match(REASONS).alias("reason"))
         usable = judged.where("reason IS NULL").drop("reason")
         writer.append(self.accepted, usable.withColumn("line_revenue", line_revenue().cast(EXACT_MONEY)))
         writer.append(self.quarantine, judged.where("reason IS NOT NULL"))
