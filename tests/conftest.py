@@ -10,10 +10,17 @@ from cartlore.session import build_session
 from tests.comparison import session_settings
 from tests.shops import awkward_shop, write_shop
 
+# Jobs this short are over before the JVM's optimising compiler has paid for itself.
+SMALL_JOB_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(4, {"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"})
+    session = build_session(4, SMALL_JOB_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,13 +11,13 @@ import pytest
 from cartlore.analytics.customers.profile import customer_profile_query
 from cartlore.plans import layout, loading
 from cartlore.plans.full_build import build_store_and_reports_query
-from cartlore.plans.merging import REJECTS, merge_order_feed_query
+from cartlore.plans.merging import REJECTS, merge_order_feed, merge_order_feed_query
 from cartlore.plans.refreshing import refresh_customer_value_query, refresh_daily_sales_query
 from cartlore.plans.reports import REPORTS, run_all_reports_query
 from cartlore.plans.sales_fact import write_sales_fact_query
 from cartlore.plans.store import PrimaryKeyError, Store, create_store_tables_query, open_store
 from cartlore.sources.readers import literal_rows, read_table
-from cartlore.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORED_TABLES
+from cartlore.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_FEED, ORDER_ITEMS, ORDERS, PRODUCTS, STORED_TABLES
 from cartlore.sources.tables import Table
 from cartlore.sql import statement
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, run_sql, session_settings, tuples
@@ -174,6 +174,15 @@ def test_a_stopped_merge_leaves_the_old_orders_and_a_repeated_one_changes_nothin
     assert_same_rows(tuples(store.log(REJECTS).read().select("message_id", "reason")), refused)
 
 
+def test_a_version_that_arrives_after_a_newer_one_was_merged_does_not_win(spark, empty_dir, tmp_path):
+    store = open_store(spark, empty_dir, tmp_path, CUSTOMERS, ORDERS)
+    arrivals = [(5, "Returned", "Returned"), (3, "Completed", "Returned"), (9, None, None)]
+    for message_id, (day, status, expected) in enumerate(arrivals):
+        version = {"message_id": message_id, "sent_at": datetime(2025, 1, day), "order_id": 1, "order_status": status}
+        merge_order_feed(store, literal_rows(spark, [version], ORDER_FEED))
+        assert tuples(store.read(ORDERS.name).select("order_id", "order_status")) == [(1, expected)]
+
+
 @pytest.mark.parametrize(
     ("refresh", "name"), [(refresh_daily_sales_query, "daily_sales"), (refresh_customer_value_query, "customer_value")]
 )
