@@ -20,7 +20,7 @@ from cartlore.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
 
 
 def _baskets(orders: DataFrame, order_items: DataFrame) -> Baskets:
-    return Baskets(sold_lines(orders, order_items), "order_id", "product_id")
+    return Baskets(sold_lines(orders, order_items), "order_id", "product_id", sizes_like=order_items)
 
 
 def market_basket(orders: DataFrame, order_items: DataFrame, min_orders: int = 1) -> DataFrame:

@@ -62,6 +62,8 @@ def _snapshots(customers: DataFrame, placed: DataFrame, cutoff: date, horizon: i
     snapshots = materialize(
         placed.groupBy("customer_id", "order_date")
         .agg(or_zero(F.sum("revenue")).alias("revenue"))
+        # A customer's days, which the calendar bounds, are gathered before they are copied into each step.
+        .repartition("customer_id")
         .selectExpr("*", "greatest(double(revenue), 0) AS amount")
         .selectExpr("*", f"explode(sequence(0, {_TRAINING_SNAPSHOTS})) AS step")
         .selectExpr("*", f"datediff(DATE '{cutoff}', order_date) - step * {horizon} AS age")

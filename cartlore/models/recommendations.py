@@ -35,8 +35,8 @@ _PRIOR_WEIGHT = 0.5
 # Strengths are whole millionths, so their sums do not depend on the order in which tasks add them.
 _UNIT = 1_000_000
 
-# A large account's list of popular candidates is generated in pieces of this length.
-_RANKS_PER_ROW = 4096
+# A large account's candidates are generated and scored in one piece for so many products that it owns.
+_PRODUCTS_PER_PIECE = 1024
 
 
 def _relations(history: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def _popularity(bought: DataFrame) -> DataFrame:
     )
 
 
-def _related_candidates(bought: DataFrame, sizes: DataFrame, relations: DataFrame, popularity: DataFrame) -> DataFrame:
+def _related_candidates(owned: DataFrame, relations: DataFrame, popularity: DataFrame, bought: DataFrame) -> DataFrame:
     """The neighbours of what each customer bought. They stay packed in arrays until all joins are done."""
     priors = popularity.selectExpr("product_id AS neighbour", "prior")
     packed = (
@@ -75,8 +75,7 @@ def _related_candidates(bought: DataFrame, sizes: DataFrame, relations: DataFram
         .groupBy("product_id")
         .agg(F.expr("collect_list(struct(neighbour, strength, prior)) AS related"))
     )
-    sized = join_lookup(bought, sizes, "customer_id", spread_by="product_id")
-    return join_lookup(sized, materialize(packed), "product_id", spread_by="customer_id", keys_like=bought).selectExpr(
+    return join_lookup(owned, materialize(packed), "product_id", spread_by="customer_id", keys_like=bought).selectExpr(
         "customer_id", "owned", "inline(related) AS (product_id, strength, prior)"
     )
 
@@ -86,13 +85,18 @@ def _popular_candidates(sizes: DataFrame, popularity: DataFrame, count: int) ->
 
     No other unrelated product can outscore those, so the search for the best is exhaustive.
     """
-    last = f"owned + {count}"
     ranks = (
-        sizes.selectExpr("*", f"explode(sequence(1, {last}, {_RANKS_PER_ROW})) AS start")
+        sizes.withColumn("start", F.expr(f"explode(sequence(1, owned + {count}, {_PRODUCTS_PER_PIECE}))"))
         .repartition(shuffle_width(sizes.sparkSession), "customer_id", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, {last}))) AS popularity_rank")
+        .withColumn("end", F.expr(f"least(start + {_PRODUCTS_PER_PIECE - 1}, owned + {count})"))
+        .select("customer_id", "owned", F.explode(F.sequence("start", "end")).alias("popularity_rank"))
     )
-    return join_lookup(ranks, popularity, "popularity_rank", spread_by="customer_id").drop("start", "popularity_rank")
+    return join_lookup(ranks, popularity, "popularity_rank", spread_by="customer_id").drop("popularity_rank")
+
+
+def _best(scored: DataFrame, groups: list[str], count: int) -> DataFrame:
+    best_first = Window.partitionBy(*groups).orderBy(F.desc("score"), "product_id")
+    return scored.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= count)
 
 
 def product_recommendations(orders: DataFrame, order_items: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -108,21 +112,22 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, cutoff: d
     ]
     relations, popularity, sizes = run_together(orders.sparkSession, steps)
 
-    # Spark applies the limit within each task first, so a large account sends on only its best few.
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        _related_candidates(bought, sizes, relations, popularity)
+    owned = join_lookup(bought, sizes, "customer_id", spread_by="product_id")
+    scored = (
+        _related_candidates(owned, relations, popularity, bought)
         .unionByName(_popular_candidates(sizes, popularity, count), allowMissingColumns=True)
-        .unionByName(bought.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+        .withColumn("piece", F.expr(f"pmod(hash(product_id), owned DIV {_PRODUCTS_PER_PIECE} + 1)"))
+        .repartition("customer_id", "piece")
+        .groupBy("customer_id", "piece", "product_id")
         .agg(
             F.expr("coalesce(sum(strength), 0) / max(owned) + max(prior) AS score"),
             F.expr("count(is_owned) > 0 AS is_owned"),
         )
         .where("NOT is_owned")
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
-        .where(F.col("position") <= count)
     )
+    finalists = _best(scored, ["customer_id", "piece"], count)
+    return _best(finalists, ["customer_id"], count).select("customer_id", "position", "product_id")
 
 
 def product_recommendations_query(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:

@@ -1,163 +1,170 @@
-"""Count the items that occur together, exactly and for baskets of any size."""
+"""Count the items that occur together, exactly and for baskets of any size.
+
+A basket is kept as one row with a sorted array of its items. A large one is hashed into several such
+blocks, so that no row and no task grows with the size of a basket.
+"""
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.operators.joins import join_lookup
 from cartlore.operators.lineage import materialize
 from cartlore.operators.sizing import shuffle_width
 
+# Basket sizes are estimated from about this many of the items that fill a block.
+_SAMPLES_PER_BLOCK = 16
+
+# How many baskets a bit mask can tell apart.
+_MASK_BITS = 63
+
+
+def _block_counts(members: DataFrame, block_size: int) -> DataFrame:
+    """The baskets that need several ``blocks``. Sizes are estimates, and only steer the division of work."""
+    one_in = max(block_size // _SAMPLES_PER_BLOCK, 1)
+    # Sampling by hash gives an item one chance, however often its basket repeats it.
+    sample = members.where(F.pmod(F.xxhash64("basket", "item"), one_in) == 0)
+    blocks = F.ceil(F.count_distinct("item") * one_in / block_size)
+    return sample.groupBy("basket").agg(blocks.alias("blocks")).where("blocks > 1")
+
+
+def _pack(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket", "blocks", "block").agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+
+def _unpack(blocks: DataFrame) -> DataFrame:
+    return blocks.select("basket", "blocks", "block", F.explode("items").alias("item"))
+
+
+def _pairs_within(blocks: DataFrame) -> DataFrame:
+    firsts = blocks.selectExpr("items", "posexplode(items) AS (index, item_a)")
+    return firsts.selectExpr("item_a", "explode(slice(items, index + 2, size(items))) AS item_b")
+
+
+def _pairs_across(blocks: DataFrame) -> DataFrame:
+    """The pairs between different blocks of a basket. Every two blocks meet in a tile of their own."""
+
+    def tiles(side: str, other_side: str, partners: str) -> DataFrame:
+        # A tile is small in bytes but large in work, so the tasks must not be coalesced.
+        return (
+            blocks.withColumn(other_side, F.expr(f"explode({partners})"))
+            .selectExpr("basket", f"block AS {side}", other_side, f"items AS {side}_items")
+            .where("low < high")
+            .repartition(shuffle_width(blocks.sparkSession), "basket", "low", "high")
+        )
+
+    return (
+        tiles("low", "high", "sequence(block, blocks - 1)")
+        .join(tiles("high", "low", "sequence(0, block)").hint("merge"), ["basket", "low", "high"])
+        .selectExpr("explode(low_items) AS one", "high_items")
+        .selectExpr("one", "explode(high_items) AS other")
+        .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
+    )
+
 
 class Baskets:
     """Which items lie in which baskets. An item counts once per basket.
 
     Args:
         block_size: about how many of a basket's items one row may hold.
+        sizes_like: a stored table with the same large baskets, to sample in place of rows that are
+            themselves the result of a join.
+
+    Attributes:
+        count: the number of baskets that hold an item.
     """
 
-    def __init__(self, rows: DataFrame, basket: str, item: str, block_size: int = 256):
-        named = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-        self._members = materialize(named.dropna().distinct())
-        self._sizes = self._members.groupBy("basket").agg(F.count("*").alias("size"))
-        self._block_size = block_size
-        self.count, self._large_count = self._sizes.selectExpr(
-            "count(*)", f"count_if(size > {block_size})"
+    def __init__(
+        self, rows: DataFrame, basket: str, item: str, block_size: int = 1024, sizes_like: DataFrame | None = None
+    ):
+        def members_of(source: DataFrame) -> DataFrame:
+            return source.selectExpr(f"{basket} AS basket", f"{item} AS item").dropna()
+
+        stored = members_of(rows if sizes_like is None else sizes_like)
+        large = materialize(_block_counts(stored, block_size))
+        members = (
+            join_lookup(members_of(rows), large, "basket", "left", spread_by="item", keys_like=stored)
+            .fillna({"blocks": 1})
+            .withColumn("block", F.expr("pmod(xxhash64(item), blocks)"))
+        )
+        self._blocks = materialize(_pack(members))
+        small_count, self._large_count = self._blocks.selectExpr(
+            "count_if(blocks = 1)", "count(DISTINCT if(blocks > 1, basket, NULL))"
         ).first()
-
-    @cached_property
-    def _item_counts(self) -> DataFrame:
-        return self._members.groupBy("item").agg(F.count("*").alias("baskets"))
+        self.count = small_count + self._large_count
 
     def pairs(self, min_shared: int = 1, min_lift: int = 0) -> DataFrame:
         """The pairs ``item_a < item_b`` that reach both thresholds.
 
-        Both thresholds prune before any pair is formed, without changing the result. An item must
+        The thresholds spare large baskets most of their work without changing the result. An item must
         be in ``min_shared`` baskets itself, and cannot reach the lift if it is in more than one in
-        ``min_lift``. A qualifying pair must also occur outside the ``min_shared - 1`` largest
-        baskets, so those are never expanded and only add to the counts of pairs found elsewhere.
+        ``min_lift``. A qualifying pair must also occur outside the ``min_shared - 1`` largest baskets,
+        so those giants are never expanded and only add to the counts of pairs found elsewhere.
 
         Returns:
             ``item_a``, ``item_b``, the number of ``shared`` baskets, ``baskets_a``, ``baskets_b``.
         """
-        largest = self._sizes.orderBy(F.desc("size"), "basket")
-        unexpanded = largest.limit(max(min(min_shared - 1, self._large_count), 0)).collect()
-        is_unexpanded = F.col("basket").isin([row.basket for row in unexpanded])
-        items = (
-            self._members.groupBy("item")
-            .agg(
-                F.count("*").alias("baskets"),
-                F.collect_list(F.when(is_unexpanded, F.col("basket"))).alias("unexpanded"),
-            )
+        giant_bit = self._bit_for_each_largest(min_shared - 1)
+        items = materialize(
+            _unpack(self._blocks)
+            .groupBy("item")
+            .agg(F.count("*").alias("baskets"), F.bit_or(giant_bit).alias("giants"))
             .where(f"baskets >= {min_shared} AND baskets * {min_lift} <= {self.count}")
         )
-        items = materialize(items)
-        members = self._members.where(~is_unexpanded)
-        if min_shared > 1 or min_lift > 1:
-            members = join_lookup(members, items, "item", "left_semi", spread_by="basket")
-
-        pairs = self._expand(members).groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
-        for side, other in ("ab", "ba"):
+        occurrences = self._expand(self._blocks.where(giant_bit == 0), items)
+        pairs = occurrences.groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
+        for side, other_side in (("a", "b"), ("b", "a")):
             pairs = join_lookup(
                 pairs,
                 items.toDF(*(f"{name}_{side}" for name in items.columns)),
                 f"item_{side}",
-                spread_by=f"item_{other}",
-                keys_like=self._members.withColumnRenamed("item", f"item_{side}"),
+                spread_by=f"item_{other_side}",
+                keys_like=_unpack(self._blocks).withColumnRenamed("item", f"item_{side}"),
             )
-        wide = "CAST({} AS decimal(19,0))".format
-        return pairs.selectExpr(
-            "item_a",
-            "item_b",
-            "shared + size(array_intersect(unexpanded_a, unexpanded_b)) AS shared",
-            "baskets_a",
-            "baskets_b",
-        ).where(
-            f"shared >= {min_shared}"
-            f" AND {wide('shared')} * {self.count} >= {wide('baskets_a')} * baskets_b * {min_lift}"
+        # As decimals, since these products can exceed a bigint.
+        has_lift = f"shared * {self.count}BD >= baskets_a * {min_lift}BD * baskets_b" if min_lift else "true"
+        return (
+            pairs.withColumn("shared", F.expr("shared + bit_count(giants_a & giants_b)"))
+            .where(f"shared >= {min_shared} AND {has_lift}")
+            .select("item_a", "item_b", "shared", "baskets_a", "baskets_b")
         )
 
-    def _expand(self, members: DataFrame) -> DataFrame:
-        """One row per basket and pair. A large basket is hashed into blocks that meet in tiles."""
-        if self._large_count:
-            large = self._sizes.where(F.col("size") > self._block_size).select(
-                "basket", F.ceil(F.col("size") / self._block_size).alias("blocks")
-            )
-            members = join_lookup(
-                members, materialize(large), "basket", "left", spread_by="item", keys_like=self._members
-            ).fillna({"blocks": 1})
-        else:
-            members = members.withColumn("blocks", F.lit(1))
-
-        def blocks_of(rows: DataFrame) -> DataFrame:
-            block = F.expr("pmod(xxhash64(item), blocks)").alias("block")
-            return rows.groupBy("basket", "blocks", block).agg(
-                F.expr("sort_array(collect_list(item)) AS items")
-            )
+    def _bit_for_each_largest(self, how_many: int) -> Column:
+        """A different power of two for each of the largest baskets, and zero for all others."""
+        sizes = self._blocks.where("blocks > 1").select("basket", "blocks").distinct()
+        largest = sizes.orderBy(F.desc("blocks"), "basket").take(min(how_many, self._large_count, _MASK_BITS))
+        bits = (F.when(F.col("basket") == row.basket, 1 << place) for place, row in enumerate(largest))
+        return F.coalesce(*bits, F.lit(0)).cast("long")
 
-        within = (
-            blocks_of(members)
-            .selectExpr("items", "posexplode(items) AS (index, item_a)")
-            .selectExpr("item_a", "explode(slice(items, index + 2, size(items))) AS item_b")
-        )
+    def _expand(self, blocks: DataFrame, items: DataFrame) -> DataFrame:
+        """One row per basket and pair. Large baskets are first narrowed to the items that can qualify."""
         if not self._large_count:
-            return within
-
-        def tiles(name: str, own: str, partner: str, partners: str) -> DataFrame:
-            # A tile is small in bytes but large in work, so the tasks must not be coalesced.
-            return (
-                blocks_of(members.where("blocks > 1"))
-                .selectExpr(
-                    "basket", f"block AS {own}", f"explode({partners}) AS {partner}", f"items AS {name}"
-                )
-                .where("low < high")
-                .repartition(shuffle_width(members.sparkSession), "basket", "low", "high")
-            )
-
-        across = (
-            tiles("low_items", "low", "high", "sequence(block, blocks - 1)")
-            .join(
-                tiles("high_items", "high", "low", "sequence(0, block)").hint("merge"),
-                ["basket", "low", "high"],
-            )
-            .selectExpr("explode(low_items) AS one", "high_items")
-            .selectExpr("one", "explode(high_items) AS other")
-            .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
-        )
-        return within.unionByName(across)
+            return _pairs_within(blocks)
+        members = _unpack(blocks.where("blocks > 1"))
+        large = _pack(join_lookup(members, items, "item", "left_semi", spread_by="basket"))
+        return _pairs_within(blocks.where("blocks = 1").unionByName(large)).unionByName(_pairs_across(large))
 
     def frequent_sets(self, min_baskets: int) -> DataFrame:
         """All sets of two or more ``items`` (ascending) that lie in at least so many ``baskets``.
 
         Sets grow by one item per pass, and only frequent ones grow further. A row stands for all
-        baskets that hold a set and have the same frequent items after it, so its size is bounded by
-        the number of frequent items. Everything is a spillable aggregation, where an FP-tree would
-        have to fit in memory.
+        baskets that hold a set and have the same frequent items after it (its ``rest``), so its size
+        is bounded by the number of frequent items. Everything is a spillable aggregation, where an
+        FP-tree would have to fit in memory.
         """
-        frequent = materialize(self._item_counts.where(F.col("baskets") >= min_baskets))
-        growing = (
-            join_lookup(self._members, frequent, "item", "left_semi", spread_by="basket")
-            .groupBy("basket")
-            .agg(F.expr("sort_array(collect_list(item)) AS rest"))
-            .where("size(rest) > 1")
-            .groupBy("rest")
-            .agg(F.count("*").alias("baskets"))
-        )
-        after_item = "slice(rest, index + 2, size(rest)) AS rest"
+        each_of_rest, after_it = "posexplode(rest) AS (index, item)", "slice(rest, index + 2, size(rest)) AS rest"
         growing = (
-            materialize(growing)
-            .selectExpr("*", "posexplode(rest) AS (index, item)")
-            .selectExpr("array(item) AS items", after_item, "baskets")
+            materialize(self._frequent_contents(min_baskets))
+            .selectExpr("*", each_of_rest)
+            .selectExpr("array(item) AS items", after_it, "baskets")
         )
         levels = []
         for size in count(2):
-            grown = growing.selectExpr("*", "posexplode(rest) AS (index, item)").withColumn(
-                "items", F.expr("array_append(items, item)")
-            )
+            grown = growing.selectExpr("*", each_of_rest).withColumn("items", F.expr("array_append(items, item)"))
             totals = grown.groupBy("items").agg(F.sum("baskets").alias("baskets"))
             levels.append(materialize(totals.where(F.col("baskets") >= min_baskets)))
             # A frequent set of the next size would have size + 1 frequent subsets of this one.
@@ -165,8 +172,21 @@ class Baskets:
                 return reduce(DataFrame.unionByName, levels)
             growing = materialize(
                 join_lookup(grown, levels[-1], "items", "left_semi", spread_by="rest")
-                .selectExpr("items", after_item, "baskets")
+                .selectExpr("items", after_it, "baskets")
                 .where("size(rest) > 0")
                 .groupBy("items", "rest")
                 .agg(F.sum("baskets").alias("baskets"))
             )
+
+    def _frequent_contents(self, min_baskets: int) -> DataFrame:
+        """Each different ``rest`` of two or more items that is left of a basket without its rare ones."""
+        members = _unpack(self._blocks)
+        frequent = materialize(members.groupBy("item").count().where(F.col("count") >= min_baskets))
+        return (
+            join_lookup(members, frequent, "item", "left_semi", spread_by="basket")
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+            .where("size(rest) > 1")
+            .groupBy("rest")
+            .agg(F.count("*").alias("baskets"))
+        )

@@ -1,8 +1,8 @@
 """Follow parent links to their end by pointer jumping.
 
 Every pass joins each node to the ancestor that it has reached and inherits that ancestor's progress,
-so the distance covered doubles. A chain of a million nodes takes twenty joins rather than a million,
-there is no depth limit, and cycles need no special care.
+so the distance covered at least doubles. A chain of a million nodes takes at most twenty passes rather
+than a million, there is no depth limit, and cycles need no special care.
 """
 
 from __future__ import annotations
@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 from cartlore.operators.joins import join_lookup
 from cartlore.operators.lineage import materialize
+from cartlore.operators.sizing import fits_broadcast
 
 ROOT, MISSING, CYCLE = "root", "missing", "cycle"
 
+# While the nodes fit in a broadcast, further hops cost no shuffle and save whole passes.
+_HOPS_WHEN_BROADCAST = 3
+
 
 @dataclass(frozen=True)
 class Trail:
@@ -40,6 +44,7 @@ def trace_parents(nodes: DataFrame, key: str, parent: str, trail: Trail | None =
         is no node; its id is in ``above``) or ``CYCLE``. Unless it is a cycle, ``top`` is the last
         node of the chain, and ``depth`` and ``trail`` cover the chain from there down to the node.
     """
+    # A chain counts as a cycle until an end is found for it.
     state = nodes.select(
         F.col(key).alias("node"),
         F.col(key).alias("top"),
@@ -50,8 +55,8 @@ def trace_parents(nodes: DataFrame, key: str, parent: str, trail: Trail | None =
     )
     reach = 1
     while True:
-        state = _jump(state, trail)
-        reach *= 2
+        state, growth = _jump(state, trail)
+        reach *= growth
         unfinished, longest = state.selectExpr(
             f"count_if(ending = '{CYCLE}')",
             f"max(depth + int(ending = '{MISSING}')) FILTER (WHERE ending != '{CYCLE}')",
@@ -61,9 +66,17 @@ def trace_parents(nodes: DataFrame, key: str, parent: str, trail: Trail | None =
             return state
 
 
-def _jump(state: DataFrame, trail: Trail | None) -> DataFrame:
-    """Double the stretch of every node whose end is still unknown."""
+def _jump(state: DataFrame, trail: Trail | None) -> tuple[DataFrame, int]:
+    """Lengthen the stretch of every node whose end is still unknown, and say by what factor."""
     upper = state.select(F.col("node").alias("target"), F.struct("*").alias("upper"))
+    hops = _HOPS_WHEN_BROADCAST if fits_broadcast(upper) else 1
+    for _ in range(hops):
+        state = _hop(state, upper, trail)
+    return materialize(state), 1 + hops
+
+
+def _hop(state: DataFrame, upper: DataFrame, trail: Trail | None) -> DataFrame:
+    """Extend each unfinished stretch by that of the node just above it."""
     lower = state.withColumn("target", F.expr(f"if(ending = '{CYCLE}', above, NULL)"))
     joined = join_lookup(lower, upper, "target", "left", spread_by="node")
     columns = [
@@ -76,7 +89,7 @@ def _jump(state: DataFrame, trail: Trail | None) -> DataFrame:
     if trail:
         longer = trail.combine(F.col("upper.trail"), F.col("trail"))
         columns.append(F.when(F.isnull("upper"), F.col("trail")).otherwise(longer).alias("trail"))
-    return materialize(joined.select(*columns))
+    return joined.select(*columns)
 
 
 def trace_dead_ends(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -106,4 +119,4 @@ def trace_dead_ends(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         if settled.first()[0]:
             cyclic = verdicts.fillna({"on_cycle": False}).select(*broken.columns)
             return broken.unionByName(cyclic)
-        state = _jump(state, smallest)
+        state, _ = _jump(state, smallest)

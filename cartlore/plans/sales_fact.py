@@ -42,10 +42,10 @@ def sales_fact(customers: DataFrame, products: DataFrame, orders: DataFrame, ord
 def write_sales_fact(fact: DataFrame, table: Table, months: Sequence[str | None] | None = None) -> None:
     """Publish ``sales_fact`` with a folder per month: all of it, or only the given YYYY-MM months.
 
-    None stands for the undated lines. Ranges of month and line id give every task an equal share and
-    only a file or two to write, however unequal the months are.
+    None stands for the undated lines. Rebalancing splits a large month over several tasks and gathers
+    small ones, so the files have a similar size however unequal the months are.
     """
-    balanced = fact.repartitionByRange("order_month", "order_item_id")
+    balanced = fact.hint("rebalance", "order_month")
     if months is None:
         table.replace(balanced, partition_by="order_month")
     else:
