@@ -79,16 +79,18 @@ def _product_nodes(products: DataFrame, tree: DataFrame) -> DataFrame:
 
     Among namesakes the lowest id wins. Products whose category names no root are left out.
     """
-    roots = tree.where("level = 1").groupBy(F.col("category_name").alias("category"))
-    branches = tree.where("level > 1").groupBy("root_id", F.col("category_name").alias("subcategory"))
-    roots = materialize(roots.agg(F.min("category_id").alias("root_id")))
-    branches = join_lookup(
-        branches.agg(F.min("category_id").alias("branch_id")), roots, "root_id", spread_by="branch_id", keys_like=tree
+    roots = materialize(
+        tree.where("level = 1")
+        .groupBy(F.col("category_name").alias("category"))
+        .agg(F.min("category_id").alias("root_id"))
     )
-    placed = join_lookup(products, roots, "category", spread_by="product_id")
-    placed = join_lookup(
-        placed, branches.drop("root_id"), ["category", "subcategory"], "left", spread_by="product_id", keys_like=products
+    branches = (
+        join_lookup(tree.where("level > 1"), roots, "root_id", spread_by="category_id")
+        .groupBy("category", F.col("category_name").alias("subcategory"))
+        .agg(F.min("category_id").alias("branch_id"))
     )
+    placed = join_lookup(products, materialize(branches), ["category", "subcategory"], "left", spread_by="product_id")
+    placed = join_lookup(placed, roots, "category", spread_by="product_id", keys_like=products)
     return placed.select("product_id", F.coalesce("branch_id", "root_id").alias("category_id"))
 
 

@@ -13,7 +13,6 @@ from cartlore.functions.gaps import gap_deviation, mean_gap
 from cartlore.functions.money import cents, or_zero
 from cartlore.operators import windows
 from cartlore.operators.joins import join_lookup
-from cartlore.operators.lineage import materialize
 from cartlore.operators.windows import SlicedWindow, descending
 from cartlore.periods import REPORT_DATE
 from cartlore.sources.readers import read_table, read_tables
@@ -143,7 +142,7 @@ def winback_targets(
         .join(customers, "customer_id")
         .select("customer_id", "email", "country", "days_overdue", or_zero("revenue").alias("lifetime_value"))
     )
-    by_value = SlicedWindow(materialize(targets), ["country"], [descending("lifetime_value"), "customer_id"])
+    by_value = SlicedWindow(targets, ["country"], [descending("lifetime_value"), "customer_id"])
     return by_value.with_columns(priority=windows.row_number()).withColumn(
         "lifetime_value", cents("lifetime_value")
     )

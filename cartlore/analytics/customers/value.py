@@ -40,7 +40,7 @@ def customer_lifetime_value(
     discount has a null value, which ranks first.
     """
     totals = customer_totals(orders, order_items).join(customers, "customer_id")
-    totals = materialize(totals.select(*_IDENTITY, "total_orders", "revenue"))
+    totals = totals.select(*_IDENTITY, "total_orders", "revenue")
     by_value = SlicedWindow(totals, [], [descending("revenue")], spread_ties_by="customer_id")
     return (
         by_value.with_columns(clv_rank=windows.rank())
@@ -51,7 +51,7 @@ def customer_lifetime_value(
 
 def clv_running_total(revenues: DataFrame) -> DataFrame:
     """Add to ``order_revenue`` the customer's value so far, order by order; undated orders last."""
-    history = SlicedWindow(materialize(revenues), ["customer_id"], ["order_date", "order_id"])
+    history = SlicedWindow(revenues, ["customer_id"], ["order_date", "order_id"])
     return history.with_columns(
         running_total_clv=windows.running_sum("order_revenue"),
         order_number=windows.row_number(),

@@ -90,7 +90,7 @@ def next_order_categories(products: DataFrame, orders: DataFrame, order_items: D
         .groupBy("order_id", "customer_id", "order_date")
         .agg(F.collect_set("category").alias("categories"))
     )
-    history = SlicedWindow(materialize(contents), ["customer_id"], ["order_date", "order_id"])
+    history = SlicedWindow(contents, ["customer_id"], ["order_date", "order_id"])
     steps_from = F.sum("first_of_step").over(Window.partitionBy("from_category"))
     return (
         history.with_columns(following=windows.lead("categories"))

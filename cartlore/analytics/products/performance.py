@@ -99,18 +99,14 @@ def _category_medians(ranked: DataFrame) -> DataFrame:
 def product_rankings(sales: DataFrame) -> DataFrame:
     """Add to ``product_sales`` its revenue ranks, by category and overall, and the category's median."""
     by_revenue = [descending("total_revenue")]
-    in_category = SlicedWindow(materialize(sales), ["category"], by_revenue, spread_ties_by="product_id")
-    ranked = materialize(
-        in_category.with_columns(
-            category_rank=windows.rank(), products=windows.group_size(), priced=windows.group_size("total_revenue")
-        )
-    )
-    overall = SlicedWindow(ranked.drop("products", "priced"), [], by_revenue, spread_ties_by="product_id")
-    both_ranks, medians = run_together(
-        sales.sparkSession,
-        [partial(overall.with_columns, revenue_rank=windows.rank()), partial(materialize, _category_medians(ranked))],
+    in_category = SlicedWindow(sales, ["category"], by_revenue, spread_ties_by="product_id").with_columns(
+        category_rank=windows.rank(), products=windows.group_size(), priced=windows.group_size("total_revenue")
     )
-    return join_lookup(both_ranks, medians, "category", spread_by="product_id", keys_like=ranked, null_matches=True)
+    overall = SlicedWindow(in_category.drop("products", "priced"), [], by_revenue, spread_ties_by="product_id")
+    rank_overall = partial(overall.with_columns, revenue_rank=windows.rank())
+    find_medians = partial(materialize, _category_medians(in_category))
+    ranked, medians = run_together(sales.sparkSession, [rank_overall, find_medians])
+    return join_lookup(ranked, medians, "category", spread_by="product_id", null_matches=True)
 
 
 def product_performance(products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -138,7 +134,7 @@ def product_performance(products: DataFrame, orders: DataFrame, order_items: Dat
 
 def product_revenue_neighbours(sales: DataFrame) -> DataFrame:
     """Each product's revenue beside that of the products just above and below it in its category."""
-    revenues = materialize(sales.select("product_id", "category", "total_revenue"))
+    revenues = sales.select("product_id", "category", "total_revenue")
     return SlicedWindow(revenues, ["category"], [descending("total_revenue"), "product_id"]).with_columns(
         category_position=windows.row_number(),
         prev_product_revenue=windows.lag("total_revenue"),
@@ -148,14 +144,14 @@ def product_revenue_neighbours(sales: DataFrame) -> DataFrame:
 
 def product_units_dense_rank(sales: DataFrame) -> DataFrame:
     """A gapless rank of the products of each category by units sold."""
-    units = materialize(sales.select("product_id", "category", "total_units_sold"))
+    units = sales.select("product_id", "category", "total_units_sold")
     by_units = SlicedWindow(units, ["category"], [descending("total_units_sold")], spread_ties_by="product_id")
     return by_units.with_columns(units_rank=windows.dense_rank())
 
 
 def product_revenue_concentration(sales: DataFrame) -> DataFrame:
     """The cumulative revenue curve of the products that earn anything, showing how few earn most."""
-    revenues = materialize(sales.select("product_id", "total_revenue").where("total_revenue > 0"))
+    revenues = sales.select("product_id", "total_revenue").where("total_revenue > 0")
     return (
         SlicedWindow(revenues, [], [descending("total_revenue"), "product_id"])
         .with_columns(

@@ -8,14 +8,15 @@ scale, and the 32 fits behind the attribution need no further pass over the data
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cache
 from itertools import combinations, permutations
 from statistics import fmean
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlore.analytics.sales import sold_lines
@@ -101,14 +102,17 @@ def _cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def _pool_rare_levels(cells: DataFrame) -> DataFrame:
-    common = (
-        cells.unpivot("units", list(FACTORS), "factor", "level")
+def _level_totals(cells: DataFrame) -> DataFrame:
+    return (
+        cells.unpivot(["units", "profit"], list(FACTORS), "factor", "level")
         .groupBy("factor", "level")
-        .agg(F.sum("units").alias("units"))
-        .where(F.col("units") >= _MIN_LEVEL_SHARE * cells.agg(F.sum("units")).scalar())
-        .collect()
+        .agg(F.sum("units").alias("units"), F.sum("profit").alias("profit"))
     )
+
+
+def _pool_rare_levels(cells: DataFrame) -> DataFrame:
+    all_units = cells.agg(F.sum("units")).scalar()
+    common = _level_totals(cells).where(F.col("units") >= _MIN_LEVEL_SHARE * all_units).collect()
     kept = {factor: [row.level for row in common if row.factor == factor] for factor in FACTORS}
     return cells.withColumns(
         {factor: F.when(F.col(factor).isin(kept[factor]), F.col(factor)).otherwise(POOLED) for factor in FACTORS}
@@ -133,6 +137,38 @@ def _shapley_shares(training: _Moments, factor_of: np.ndarray) -> dict[str, floa
     }
 
 
+@dataclass(frozen=True)
+class _Model:
+    """The fitted effects by factor and level, each factor's share, and the accuracy on unseen orders."""
+
+    effects: dict[str, dict[str, float]]
+    shares: dict[str, float | None]
+    holdout_r2: float | None
+
+    def as_column(self) -> Column:
+        fields = "effects map<string, map<string, double>>, shares map<string, double>, holdout_r2 double"
+        return F.from_json(F.lit(json.dumps(asdict(self))), fields)
+
+
+def _fit(cells: DataFrame) -> _Model:
+    subsets = [["held_out", *subset] for size in (1, 2) for subset in combinations(FACTORS, size)]
+    cross_tables = (
+        cells.groupingSets(subsets, "held_out", *FACTORS)
+        .agg(*(F.sum(name).alias(name) for name in ("units", "profit", "squares")))
+        .collect()
+    )
+    levels = sorted({(factor, row[factor]) for row in cross_tables for factor in FACTORS if row[factor] is not None})
+    training = _Moments.from_cross_tables((row for row in cross_tables if not row.held_out), levels)
+    holdout = _Moments.from_cross_tables((row for row in cross_tables if row.held_out), levels)
+
+    fitted = training.fit(np.ones(len(levels), dtype=bool))
+    effects = {factor: {} for factor in FACTORS}
+    for (factor, level), effect in zip(levels, fitted):
+        effects[factor][level] = float(effect)
+    factor_of = np.array([factor for factor, _ in levels], dtype=str)
+    return _Model(effects, _shapley_shares(training, factor_of), holdout.explained(fitted))
+
+
 def profit_driver_attribution(
     customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame
 ) -> DataFrame:
@@ -143,33 +179,26 @@ def profit_driver_attribution(
     units. ``factor_share`` is the factor's part in the explained variance, and ``holdout_r2`` is the
     share of the variance that the model explains on orders that it has not seen.
     """
-    subsets = [["held_out", *subset] for size in (1, 2) for subset in combinations(FACTORS, size)]
     costs = products.select("product_id", "category", "cost_price")
     lines = sold_lines(orders, order_items, costs, customers.select("customer_id", "country"))
-    cross_tables = (
-        _pool_rare_levels(materialize(_cells(lines)))
-        .groupingSets(subsets, "held_out", *FACTORS)
-        .agg(*(F.sum(name).alias(name) for name in ("units", "profit", "squares")))
-        .collect()
-    )
-    levels = sorted({(factor, row[factor]) for row in cross_tables for factor in FACTORS if row[factor] is not None})
-    factor_of = np.array([factor for factor, _ in levels], dtype=str)
-    training = _Moments.from_cross_tables((row for row in cross_tables if not row.held_out), levels)
-    holdout = _Moments.from_cross_tables((row for row in cross_tables if row.held_out), levels)
-
-    effects = training.fit(np.ones(len(levels), dtype=bool))
-    shares, holdout_r2 = _shapley_shares(training, factor_of), holdout.explained(effects)
-    units, profit = np.diag(training.shared_units + holdout.shared_units), training.profit + holdout.profit
-    rows = []
-    for index, (factor, level) in enumerate(levels):
-        peers = factor_of == factor
-        effect = float(effects[index] - np.average(effects[peers], weights=units[peers]))
-        sold, earned = int(units[index]), float(profit[index])
-        rows.append((factor, level, sold, earned / sold, effect, effect * sold, shares[factor], holdout_r2))
-    return orders.sparkSession.createDataFrame(
-        rows,
-        "factor string, level string, units bigint, profit_per_unit double, effect_per_unit double,"
-        " profit_impact double, factor_share double, holdout_r2 double",
+    cells = _pool_rare_levels(materialize(_cells(lines)))
+    peers = Window.partitionBy("factor")
+    average_effect = F.sum(F.expr("effect * units")).over(peers) / F.sum("units").over(peers)
+    return (
+        _level_totals(cells)
+        .withColumn("model", _fit(cells).as_column())
+        .withColumn("effect", F.expr("model.effects[factor][level]"))
+        .withColumn("effect_per_unit", F.col("effect") - average_effect)
+        .selectExpr(
+            "factor",
+            "level",
+            "units",
+            "profit / units AS profit_per_unit",
+            "effect_per_unit",
+            "effect_per_unit * units AS profit_impact",
+            "model.shares[factor] AS factor_share",
+            "model.holdout_r2",
+        )
     )
 
 

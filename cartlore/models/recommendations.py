@@ -59,7 +59,7 @@ def _relations(history: DataFrame) -> DataFrame:
 
 def _popularity(bought: DataFrame) -> DataFrame:
     """Every product's ``prior``, and its ``popularity_rank`` by distinct buyers."""
-    buyers = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     return materialize(
         SlicedWindow(buyers, [], [descending("buyers"), "product_id"])
         .with_columns(popularity_rank=windows.row_number(), overall=windows.group_sum("buyers"))

@@ -6,14 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.operators import windows
-from cartlore.operators.lineage import materialize
 from cartlore.operators.windows import SlicedWindow, descending
 
 
-def _seconds(time: Column) -> Column:
-    return (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(19,6)")
-
-
 def with_next_event(
     rows: DataFrame, events: DataFrame, key: str, since: Column, row_id: str, event_time: str, event_id: str
 ) -> DataFrame:
@@ -25,13 +20,13 @@ def with_next_event(
     """
     markers = events.dropna(subset=key).select(
         key,
-        _seconds(F.col(event_time)).alias("_time"),
+        F.col(event_time).alias("_time"),
         F.lit(False).alias("_is_row"),
         F.col(event_id).alias("_id"),
         F.struct("*").alias("_event"),
     )
-    probes = rows.withColumns({"_time": _seconds(since), "_is_row": F.lit(True), "_id": F.col(row_id)})
-    timeline = materialize(probes.unionByName(markers, allowMissingColumns=True))
+    probes = rows.withColumns({"_time": since, "_is_row": F.lit(True), "_id": F.col(row_id)})
+    timeline = probes.unionByName(markers, allowMissingColumns=True)
     return (
         SlicedWindow(timeline, [key], [descending("_time"), "_is_row", descending("_id")])
         .with_columns(event=windows.last_known("_event"))

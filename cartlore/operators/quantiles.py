@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.money import EXACT_MONEY
-from cartlore.operators.slices import SortKey
-from cartlore.operators.windows import SlicedWindow
+from cartlore.operators import windows
+from cartlore.operators.windows import SlicedWindow, SortKey
 
 # A row's place in a sort order. It holds no nulls and compares ascending, whichever way the order runs.
 _PLACE_TYPE = f"missing int, amount {EXACT_MONEY}, id bigint"
 _PLACE_FIELDS = ("missing", "amount", "id")
 
 
+def _rows_at(ordered: SlicedWindow, positions: Iterable[str]) -> DataFrame:
+    """The rows at given places of each group, which are SQL expressions of ``group_size`` counted from 1."""
+    numbered = ordered.with_columns(position=windows.row_number(), group_size=windows.group_size())
+    return numbered.where(f"position IN ({', '.join(positions)})")
+
+
 def percentiles(
     rows: DataFrame, groups: Sequence[str], value: str, row_id: str, wanted: Mapping[str, int]
 ) -> DataFrame:
     """Interpolated percentiles of each group's non-null values, as exact decimals.
 
     Spark's ``percentile`` gathers a group's values in one task and answers in floating point. This
-    finds just the one or two rows around each percentile and weighs them.
+    numbers them in slices, and weighs the one or two rows around each percentile.
 
     Args:
-        rows: a stored or materialized table.
         row_id: a column that tells equal values apart.
         wanted: output column names with their whole percentages, such as ``{"median": 50}``.
 
@@ -34,7 +39,7 @@ def percentiles(
     """
     # Each percentile's place among positions counted from 1, in hundredths of a position.
     places = {name: f"((group_size - 1) * {percentage} + 100)" for name, percentage in wanted.items()}
-    neighbours = F.array(*(F.expr(f"{place} DIV 100 + {step}") for place in places.values() for step in (0, 1)))
+    neighbours = [f"{place} DIV 100 + {step}" for place in places.values() for step in (0, 1)]
 
     def interpolated(place: str) -> Column:
         weight_in_percent = F.expr(f"greatest(100 - abs(position * 100 - {place}), 0)")
@@ -44,8 +49,7 @@ def percentiles(
 
     values = rows.select(*groups, value, row_id).dropna(subset=value)
     return (
-        SlicedWindow(values, groups, [value, row_id])
-        .rows_at(neighbours)
+        _rows_at(SlicedWindow(values, groups, [value, row_id]), neighbours)
         .groupBy(*groups, "group_size")
         .agg(*(interpolated(place).alias(name) for name, place in places.items()))
     )
@@ -63,9 +67,9 @@ def _place(key: SortKey, row_id: str) -> Column:
 def with_tiles(rows: DataFrame, tiles: int, row_id: str, orders: Mapping[str, SortKey]) -> DataFrame:
     """Add ``ntile(tiles)`` over the whole table for several numeric columns at once.
 
-    Ties go by ascending ``row_id``, and the earlier tiles take one leftover row each. Only the row
-    that follows each tile is searched for and collected. All others are compared with those few, so
-    the table itself is not shuffled.
+    Ties go by ascending ``row_id``, and the earlier tiles take one leftover row each. Only the sort
+    keys are shuffled, to find the row that follows each tile. Those few boundaries are collected, and
+    the table's rows are compared with them where they lie.
 
     Args:
         rows: a stored or materialized table.
@@ -73,13 +77,9 @@ def with_tiles(rows: DataFrame, tiles: int, row_id: str, orders: Mapping[str, So
     """
     places = [_place(key, row_id) for key in orders.values()]
     stacked = rows.select(F.posexplode(F.array(*places)).alias("which", "place")).select("which", "place.*")
-    rows_in_tiles = (f"{n} * (group_size DIV {tiles}) + least(group_size % {tiles}, {n})" for n in range(1, tiles + 1))
-    boundaries = (
-        SlicedWindow(stacked, ["which"], _PLACE_FIELDS)
-        .rows_at(F.array(*(F.expr(f"{count} + 1") for count in rows_in_tiles)))
-        .select("which", F.to_json(F.struct(*_PLACE_FIELDS)))
-    )
+    tile_ends = (f"{n} * (group_size DIV {tiles}) + least(group_size % {tiles}, {n})" for n in range(1, tiles + 1))
+    boundaries = _rows_at(SlicedWindow(stacked, ["which"], _PLACE_FIELDS), (f"{end} + 1" for end in tile_ends))
     numbers = [F.lit(1)] * len(places)
-    for which, boundary in boundaries.collect():
+    for which, boundary in boundaries.select("which", F.to_json(F.struct(*_PLACE_FIELDS))).collect():
         numbers[which] += (places[which] >= F.from_json(F.lit(boundary), _PLACE_TYPE)).cast("int")
     return rows.withColumns(dict(zip(orders, numbers)))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _settings(spark: SparkSession) -> JavaObject:
+    """The settings as Spark has resolved them, with units such as "10MB" parsed and fallbacks applied."""
+    return spark._jsparkSession.sessionState().conf()
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a shuffle is spread over, before adaptive execution merges the small ones."""
+    return _settings(spark).numShufflePartitions()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,5 +23,4 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are under the size at which Spark broadcasts one side of a join."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()

@@ -1,9 +1,9 @@
 """Exact window functions over groups too large for one task, up to the whole table.
 
-Spark's ``Window`` sorts each group in a single task. Here a sample picks cut points that divide
-every large group into slices of similar size. Each slice is windowed on its own, and what it needs
-from its neighbours, such as the number of rows before it, is carried in from a table with one row
-per slice. Small groups are not cut. The sample affects only the balance of the tasks, never a result.
+Spark's ``Window`` sorts each group in a single task. Here the rows are range-partitioned into slices
+of similar size, which cuts large groups apart, and each slice is windowed on its own. What a slice
+lacks from its neighbours, such as the number of rows before it, is then carried in from a table with
+a row or two per slice. Where the cuts fall affects the balance of the tasks, never a result.
 
 Null sorts as the largest value throughout: last when ascending and first when descending.
 
@@ -22,101 +22,134 @@ from pyspark.sql import functions as F
 
 from cartlore.functions.money import or_zero
 from cartlore.operators.joins import join_groups
-from cartlore.operators.slices import SortKey, cut_into_slices
+from cartlore.operators.lineage import materialize
+from cartlore.operators.sizing import shuffle_width
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-# Slices are hashed to tasks, so it takes several per task to even the tasks out. A search for a few
-# rows sorts only the slices that hold them, and gains from smaller ones.
-_SLICES_PER_TASK, _SEARCH_SLICES_PER_TASK = 4, 16
+
+@dataclass(frozen=True)
+class SortKey:
+    """One column of a sort order in which null is the largest value."""
+
+    column: str
+    descending: bool = False
+
+    def ordering(self) -> Column:
+        return F.desc_nulls_first(self.column) if self.descending else F.asc_nulls_last(self.column)
+
+
+def descending(column: str) -> SortKey:
+    """A column from largest to smallest, nulls first."""
+    return SortKey(column, descending=True)
 
 
 @dataclass(frozen=True)
 class WindowFunction:
-    """A window function split into what happens within a slice and what passes between slices.
+    """A window function in three steps. The later two may use a row's ``_position`` in its slice.
 
     Attributes:
-        summary: aggregates the rows of one slice, whose sort order is ``_key``.
-        carry: what a slice inherits, given that summary and a window over the group's slices.
-        finish: the result, given that carry and a window over the slice's rows. The carry is null in
-            a group that was not cut.
+        local: the function within one slice, given a window over a group's rows there.
+        carry: what a slice inherits, given the local result and a window over a group's slices. It
+            aggregates each slice's rows, whose sort ``_key`` it may use, and windows those aggregates.
+        finish: combines the local result with the carry, which is null in a group that was not cut.
     """
 
-    summary: Column
+    local: Callable[[WindowSpec], Column]
     carry: Callable[[Column, WindowSpec], Column]
-    finish: Callable[[Column, WindowSpec], Column]
+    finish: Callable[[Column, Column], Column]
 
 
-def _sum_of_earlier(summary: Column, slices: WindowSpec) -> Column:
-    return F.sum(summary).over(slices.rowsBetween(*_EARLIER))
+def _rows_before(slices: WindowSpec) -> Column:
+    return or_zero(F.sum(F.count("*")).over(slices.rowsBetween(*_EARLIER)))
 
 
-def _numbering(numbers_used: Column, number: Column) -> WindowFunction:
-    return WindowFunction(
-        summary=numbers_used,
-        carry=_sum_of_earlier,
-        finish=lambda earlier, rows: or_zero(earlier.cast("long")) + number.over(rows),
-    )
+def _continues_a_tie(slices: WindowSpec) -> Column:
+    """Whether a slice begins with the sort key on which the one before it ends."""
+    return F.equal_null(F.min_by("_key", "_position"), F.lag(F.max_by("_key", "_position")).over(slices))
+
+
+def _shifted(local: Column, offset: Column) -> Column:
+    return local + or_zero(offset)
+
+
+def _as_bigint(numbering: Column) -> Callable[[WindowSpec], Column]:
+    return lambda rows: numbering.over(rows).cast("long")
 
 
 def row_number() -> WindowFunction:
     """The row's place in its group, from 1."""
-    return _numbering(F.count("*"), F.row_number())
+    return WindowFunction(_as_bigint(F.row_number()), lambda _, slices: _rows_before(slices), _shifted)
 
 
 def rank() -> WindowFunction:
     """Ties share a rank and leave a gap after it."""
-    return _numbering(F.count("*"), F.rank())
+
+    def carry(local: Column, slices: WindowSpec) -> Column:
+        offset, continues, last_local = _rows_before(slices), _continues_a_tie(slices), F.max(local)
+        last_new_rank = F.when((last_local > 1) | ~continues, offset + last_local)
+        tied_rank = F.when(continues, F.max(last_new_rank).over(slices.rowsBetween(*_EARLIER)))
+        return F.struct(offset.alias("offset"), tied_rank.alias("tied_rank"))
+
+    def finish(local: Column, carried: Column) -> Column:
+        return F.coalesce(F.when(local == 1, carried["tied_rank"]), _shifted(local, carried["offset"]))
+
+    return WindowFunction(_as_bigint(F.rank()), carry, finish)
 
 
 def dense_rank() -> WindowFunction:
     """Ties share a rank and leave no gap."""
-    return _numbering(F.count_distinct("_key"), F.dense_rank())
 
+    def carry(local: Column, slices: WindowSpec) -> Column:
+        counted_twice = F.count_if(_continues_a_tie(slices)).over(slices.rowsBetween(*_SO_FAR))
+        return F.sum(F.max(local)).over(slices.rowsBetween(*_EARLIER)) - counted_twice
 
-def running_sum(column: str) -> WindowFunction:
-    """The sum up to and including this row; null until the first value."""
+    return WindowFunction(_as_bigint(F.dense_rank()), carry, _shifted)
 
-    def finish(earlier: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(or_zero(earlier) + F.sum(column).over(rows.rowsBetween(*_SO_FAR)), earlier)
 
-    return WindowFunction(F.sum(column), _sum_of_earlier, finish)
+def running_sum(column: str) -> WindowFunction:
+    """The sum up to and including this row; null until the first value."""
+    return WindowFunction(
+        local=lambda rows: F.sum(column).over(rows.rowsBetween(*_SO_FAR)),
+        carry=lambda _, slices: F.sum(F.sum(column)).over(slices.rowsBetween(*_EARLIER)),
+        finish=lambda local, earlier: F.coalesce(_shifted(local, earlier), earlier),
+    )
 
 
 def last_known(column: str) -> WindowFunction:
     """The last non-null value up to and including this row."""
     return WindowFunction(
-        summary=F.max_by(column, F.when(F.isnotnull(column), F.col("_key"))),
-        carry=lambda summary, slices: F.last(summary, True).over(slices.rowsBetween(*_EARLIER)),
-        finish=lambda earlier, rows: F.coalesce(F.last(column, True).over(rows.rowsBetween(*_SO_FAR)), earlier),
+        local=lambda rows: F.last(column, True).over(rows.rowsBetween(*_SO_FAR)),
+        carry=lambda local, slices: F.last(F.max_by(local, "_position"), True).over(slices.rowsBetween(*_EARLIER)),
+        finish=F.coalesce,
     )
 
 
-def _neighbour(column: str, shift: Callable[[Column | str], Column], at_edge: Column) -> WindowFunction:
-    def finish(across_edge: Column, rows: WindowSpec) -> Column:
-        is_in_slice = shift(F.lit(True)).over(rows)
-        return F.when(is_in_slice, shift(column).over(rows)).otherwise(across_edge)
-
-    return WindowFunction(at_edge, lambda summary, slices: shift(summary).over(slices), finish)
-
-
 def lag(column: str) -> WindowFunction:
     """The value in the row before; null in the group's first row."""
-    return _neighbour(column, F.lag, F.max_by(column, "_key"))
+    return WindowFunction(
+        local=F.lag(column).over,
+        carry=lambda _, slices: F.lag(F.max_by(column, "_position")).over(slices),
+        finish=lambda local, across: F.when(F.expr("_position = 1"), across).otherwise(local),
+    )
 
 
 def lead(column: str) -> WindowFunction:
     """The value in the row after; null in the group's last row."""
-    return _neighbour(column, F.lead, F.min_by(column, "_key"))
+    return WindowFunction(
+        local=F.lead(column).over,
+        carry=lambda _, slices: F.lead(F.min_by(column, "_position")).over(slices),
+        finish=lambda local, across: F.when(F.expr("_position = _last_position"), across).otherwise(local),
+    )
 
 
 def _over_group(aggregate: Column, combine: Callable[[Column], Column]) -> WindowFunction:
     return WindowFunction(
-        summary=aggregate,
-        carry=lambda summary, slices: combine(summary).over(slices.rowsBetween(*_WHOLE)),
-        finish=lambda combined, rows: F.coalesce(combined, aggregate.over(rows.rowsBetween(*_WHOLE))),
+        local=lambda rows: aggregate.over(rows.rowsBetween(*_WHOLE)),
+        carry=lambda _, slices: combine(aggregate).over(slices.rowsBetween(*_WHOLE)),
+        finish=lambda local, combined: F.coalesce(combined, local),
     )
 
 
@@ -135,20 +168,13 @@ def group_min(column: str) -> WindowFunction:
     return _over_group(F.min(column), F.min)
 
 
-def descending(column: str) -> SortKey:
-    """A numeric column from largest to smallest, nulls first."""
-    return SortKey(column, descending=True)
-
-
 class SlicedWindow:
     """Rows grouped and ordered for window functions, with large groups cut into slices.
 
-    The rows are read several times, so pass a stored or materialized table.
-
     Args:
         order_by: must tell all rows of a group apart, unless only ranks and group totals are wanted.
-        spread_ties_by: for those only, a column that varies among tied rows. It lets a value that
-            very many rows share be spread over several tasks.
+        spread_ties_by: for those, a column that varies among tied rows. It lets a value that very
+            many rows share be spread over several slices.
     """
 
     def __init__(
@@ -161,55 +187,46 @@ class SlicedWindow:
         self._rows = rows
         self._groups = list(partition_by)
         self._order = [SortKey(key) if isinstance(key, str) else key for key in order_by]
-        self._spread_ties_by = spread_ties_by
+        self._tie_breakers = [spread_ties_by] if spread_ties_by else []
 
     def with_columns(self, **functions: WindowFunction) -> DataFrame:
         """The rows with one more column for each named function."""
-        return self._evaluate(functions, _SLICES_PER_TASK)
-
-    def rows_at(self, positions: Column) -> DataFrame:
-        """Only the rows at given places of each group, with their ``position`` and ``group_size``.
-
-        The places are an array computed from ``group_size``, and count from 1. Slices that hold none
-        of them are dropped before the shuffle, so little of a large group is ever sorted.
-        """
-        functions = {"position": row_number(), "group_size": group_size()}
-        numbered = self._evaluate(functions, _SEARCH_SLICES_PER_TASK, positions)
-        return numbered.where(F.array_contains(positions, F.col("position")))
-
-    def _evaluate(
-        self, functions: Mapping[str, WindowFunction], slices_per_task: int, positions: Column | None = None
-    ) -> DataFrame:
-        slicing = cut_into_slices(self._rows, self._groups, self._order, slices_per_task, self._spread_ties_by)
-        if slicing is None:
-            rows = self._rows.withColumns({f"_carry_{name}": F.lit(None) for name in functions})
-            window = Window.partitionBy(*self._groups)
-        else:
-            carries = self._carries(slicing.cut_groups, functions)
-            if positions is not None:
-                carries = _flag_slices_holding(carries, positions)
-            # At most three carry rows for each cut point, however many rows and groups there are.
-            rows = join_groups(slicing.all_rows, F.broadcast(carries), [*self._groups, "_slice"], "left")
-            if positions is not None:
-                rows = rows.where("_holds_position IS NOT FALSE")
-            window = Window.partitionBy(*self._groups, "_slice", "_tie_salt")
-        window = window.orderBy(*(key.ordering() for key in self._order))
-        results = {name: function.finish(F.col(f"_carry_{name}"), window) for name, function in functions.items()}
-        return rows.withColumns(results).select(*self._rows.columns, *results)
+        sliced = self._window_each_slice(functions)
+        results = {name: F.col(f"_local_{name}") for name in functions}
+        # Each slice has its own file. Spark makes a single slice of a small table, and that is final.
+        if len(sliced.inputFiles()) > 1:
+            # Every cut divides at most one group, so there are fewer than two carries per slice.
+            carries = F.broadcast(self._carries(sliced, functions))
+            for name, function in functions.items():
+                finished = function.finish(results[name], F.col(f"_carry_{name}"))
+                results[name] = finished.cast(sliced.schema[f"_local_{name}"].dataType)
+            sliced = join_groups(sliced, carries, ["_slice", *self._groups], "left")
+        return sliced.select(*self._rows.columns, *(result.alias(name) for name, result in results.items()))
+
+    def _window_each_slice(self, functions: Mapping[str, WindowFunction]) -> DataFrame:
+        """Spark draws the ranges from a sample, so the slices are written down for all readers to agree on."""
+        ordering = [key.ordering() for key in self._order]
+        window = Window.partitionBy("_slice", *self._groups).orderBy(*ordering)
+        local = {f"_local_{name}": function.local(window) for name, function in functions.items()}
+        return materialize(
+            self._rows.repartitionByRange(*self._groups, *ordering, *self._tie_breakers)
+            .withColumn("_slice", F.spark_partition_id())
+            # Left to itself, the window would hash the slices and give some tasks several.
+            .repartitionById(shuffle_width(self._rows.sparkSession), "_slice")
+            .withColumns({"_position": F.row_number().over(window), **local})
+        )
 
     def _carries(self, sliced: DataFrame, functions: Mapping[str, WindowFunction]) -> DataFrame:
+        """One row for each slice of each group that was cut."""
         slices = Window.partitionBy(*self._groups).orderBy("_slice")
-        summaries = (function.summary.alias(f"_summary_{name}") for name, function in functions.items())
-        carries = {
-            f"_carry_{name}": function.carry(F.col(f"_summary_{name}"), slices) for name, function in functions.items()
-        }
-        return sliced.groupBy(*self._groups, "_slice").agg(*summaries).withColumns(carries)
-
-
-def _flag_slices_holding(carries: DataFrame, positions: Column) -> DataFrame:
-    rows_before, rows_within = or_zero("_carry_position"), F.col("_summary_position")
-    return (
-        carries.withColumn("group_size", F.col("_carry_group_size"))
-        .withColumn("_holds_position", F.exists(positions, lambda place: (place - rows_before).between(1, rows_within)))
-        .drop("group_size")
-    )
+        carries = (
+            function.carry(F.col(f"_local_{name}"), slices).alias(f"_carry_{name}")
+            for name, function in functions.items()
+        )
+        slice_count = F.count("_slice").over(slices.rowsBetween(*_WHOLE))
+        return (
+            sliced.withColumn("_key", F.struct(*(key.column for key in self._order)))
+            .groupBy(*self._groups, "_slice")
+            .agg(F.count("*").alias("_last_position"), slice_count.alias("_slice_count"), *carries)
+            .where("_slice_count > 1")
+        )

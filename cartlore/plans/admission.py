@@ -54,7 +54,7 @@ def _reject_duplicates(messages: DataFrame, stored: DataFrame, key: str) -> Data
 
 
 def assign_surrogate_keys(rows: DataFrame, key: str, order_by: str, start: int = 1) -> DataFrame:
-    """Number stored or materialized rows consecutively from ``start``, in the order of a unique column."""
+    """Number rows consecutively from ``start``, in the order of a unique column."""
     numbered = SlicedWindow(rows, [], [order_by]).with_columns(**{key: windows.row_number()})
     return numbered.withColumn(key, F.col(key) + (start - 1))
 

@@ -22,10 +22,14 @@ WITH described(table_name, column_name, position, data_type, row_count, filled)
     SELECT 'order_items', 'product_id', 3, 'bigint', count(*), count(product_id) FROM order_items UNION ALL
     SELECT 'order_items', 'quantity', 4, 'int', count(*), count(quantity) FROM order_items UNION ALL
     SELECT 'order_items', 'unit_price', 5, 'decimal(10,2)', count(*), count(unit_price) FROM order_items UNION ALL
-    SELECT 'order_items', 'discount_percent', 6, 'decimal(5,2)', count(*), count(discount_percent) FROM order_items UNION ALL
-    SELECT 'category_hierarchy', 'category_id', 1, 'bigint', count(*), count(category_id) FROM category_hierarchy UNION ALL
-    SELECT 'category_hierarchy', 'category_name', 2, 'string', count(*), count(category_name) FROM category_hierarchy UNION ALL
-    SELECT 'category_hierarchy', 'parent_category_id', 3, 'bigint', count(*), count(parent_category_id) FROM category_hierarchy
+    SELECT 'order_items', 'discount_percent', 6, 'decimal(5,2)', count(*), count(discount_percent)
+    FROM order_items UNION ALL
+    SELECT 'category_hierarchy', 'category_id', 1, 'bigint', count(*), count(category_id)
+    FROM category_hierarchy UNION ALL
+    SELECT 'category_hierarchy', 'category_name', 2, 'string', count(*), count(category_name)
+    FROM category_hierarchy UNION ALL
+    SELECT 'category_hierarchy', 'parent_category_id', 3, 'bigint', count(*), count(parent_category_id)
+    FROM category_hierarchy
 )
 SELECT table_name, column_name, position, data_type, position = 1 AS is_primary_key,
        row_count, row_count - filled AS null_count

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlore.functions.money import EXACT_MONEY, line_revenue
 from cartlore.functions.rules import first_match

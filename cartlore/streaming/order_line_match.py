@@ -60,9 +60,8 @@ class OrderLineMatch(StreamJob):
         writer.append(self._order_messages, new_orders)
 
     def result(self) -> DataFrame:
-        return self.lines.read().selectExpr(
-            "message_id AS line_message_id", "order_id", "order_message_id", "customer_id", "order_status", "line_revenue"
-        )
+        match = ("order_message_id", "customer_id", "order_status")
+        return self.lines.read().selectExpr("message_id AS line_message_id", "order_id", *match, "line_revenue")
 
 
 def stream_order_line_match_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

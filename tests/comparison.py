@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlore.sources.schemas import FEEDS, STORED_TABLES
 
+# Makes small tables take the paths meant for those too large to broadcast or to merge into one task.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""

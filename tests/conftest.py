@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cartlore.session import build_session
-from tests.comparison import session_settings
+from tests.comparison import AS_IF_LARGE, session_settings
 from tests.shops import awkward_shop, write_shop
 
 # Jobs this short are over before the JVM's optimising compiler has paid for itself.
@@ -26,9 +26,8 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Take the paths that are meant for tables too large to broadcast."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -69,6 +69,10 @@ def awkward_shop(seed: int, orders: int = 900) -> dict[str, list[tuple]]:
     prices = [Decimal(text) for text in ("0", "0.01", "2.01", "10", "10", "19.99", "333.33", "-4.50")]
     discounts = [Decimal(text) for text in ("0", "0", "0", "50", "33.33", "12.5", "100", "150", "-5")]
 
+    def address(key: int) -> str:
+        """Many accounts share an address, some in another case or padded, and some have a blank one."""
+        return ["front@shop.example", f"{key % 40}@shop.example", f" {key % 40}@SHOP.example ", " "][key % 7 // 2]
+
     def order(order_id: int | None, status: str) -> tuple:
         return (order_id, *blanked(refer(customer_ids), skewed(days), pick(days), status))
 
@@ -94,12 +98,13 @@ def awkward_shop(seed: int, orders: int = 900) -> dict[str, list[tuple]]:
     fed_nodes = forest(list(range(orders, orders + 80)), node_ids[:6])
     fed_nodes += [blanked(pick([orders + 9, *node_ids[:2]]), pick(["x", "x" * 101]), 0) for _ in range(20)]
     date_texts = ["2025-01-05", " 2024-02-29  ", "0001-01-01", "9999-12-31", "1582-10-10"] * 3
-    date_texts += ["2025-02-29", "0000-01-01", "2025-1-5", "2025-01", "", "2025-01-05\n", "\t2025-01-05", "２０２５-01-05"]
+    date_texts += ["2025-02-29", "0000-01-01", "2025-1-5", "2025-01", ""]
+    date_texts += ["2025-01-05\n", "\t2025-01-05", "２０２５-01-05"]
     price_texts = ["12", " +1.005 ", "-1.005", "0.004999", "0" * 60 + "7.5", "99999999.994" + "9" * 60] * 4
     price_texts += ["99999999.995", "123456789", "1.", ".5", "1e3", "1,50", "", " ", "5\n", "--1", "١٢", "NaN"]
     return {
         "customers": [
-            (key, *blanked(pick(names), f"{key}@shop.example", pick(days), skewed(countries), pick(segments)))
+            (key, *blanked(pick(names), address(key), pick(days), skewed(countries), pick(segments)))
             for key in customer_ids
         ],
         "products": [
@@ -111,7 +116,7 @@ def awkward_shop(seed: int, orders: int = 900) -> dict[str, list[tuple]]:
         "category_hierarchy": nodes,
         "new_customers": delivered(
             [
-                blanked(pick([*names, "🙂" * 101]), "new@shop.example", pick(date_texts), pick(countries), pick(segments))
+                blanked(pick([*names, "🙂" * 101]), "n@shop.example", pick(date_texts), pick(countries), pick(segments))
                 for _ in range(200)
             ]
         ),

@@ -27,7 +27,8 @@ def test_a_report_is_saved_for_the_given_day(spark, small_dir, tmp_path):
 @pytest.mark.usefixtures("spark")
 def test_other_tools_can_read_a_result_saved_as_csv(small_dir, tmp_path):
     main(["cohort_sizes", small_dir, "--save", str(tmp_path / "sizes"), "--format", "csv"])
-    assert_same_rows(run_sql(small_dir, f"FROM '{tmp_path}/sizes/*.csv'"), run_sql(small_dir, statement("cohort_sizes")))
+    saved = run_sql(small_dir, f"FROM '{tmp_path}/sizes/*.csv'")
+    assert_same_rows(saved, run_sql(small_dir, statement("cohort_sizes")))
 
 
 def test_a_job_needs_an_output_folder_and_writes_to_it(spark, small_dir, tmp_path, capsys):

@@ -32,7 +32,8 @@ def assert_close_counts(estimates_and_truths: list[tuple[int, int]]) -> None:
 
 def test_cube_has_exact_cells_and_revenue_and_close_counts(spark, data_dir):
     found = sorted((repr((row[:3], row[5:])), *row[3:5]) for row in tuples(approx_sales_cube_query(spark, data_dir)))
-    exact = sorted((repr((row[:3], (row[6], *row[8:]))), *row[3:5]) for row in run_sql(data_dir, statement("sales_cube")))
+    cube = run_sql(data_dir, statement("sales_cube"))
+    exact = sorted((repr((row[:3], (row[6], *row[8:]))), *row[3:5]) for row in cube)
     assert [row[0] for row in found] == [row[0] for row in exact]
     assert_close_counts([pair for got, wanted in zip(found, exact) for pair in zip(got[1:], wanted[1:])])
 
@@ -58,7 +59,7 @@ def test_trailing_buyers_are_close(spark, data_dir):
 
 
 def test_best_sellers_are_all_found(spark, data_dir):
-    lines = dict(run_sql(data_dir, f"SELECT product_id, count(*) FROM {SOLD} WHERE product_id IS NOT NULL GROUP BY ALL"))
+    lines = dict(run_sql(data_dir, f"SELECT product_id, count(*) FROM {SOLD} WHERE product_id IS NOT NULL GROUP BY 1"))
     total = sum(lines.values())
     found = tuples(approx_best_sellers_query(spark, data_dir))
     assert {row[0] for row in found} >= {product for product, count in lines.items() if count >= 0.005 * total}

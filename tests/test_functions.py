@@ -69,7 +69,8 @@ def test_calendar_expressions(spark):
 
 
 def parsed(spark, parser, texts) -> dict:
-    return dict(tuples(spark.createDataFrame([(text,) for text in texts], "text string").select("text", parser("text"))))
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    return dict(tuples(rows.select("text", parser("text"))))
 
 
 def test_only_real_iso_dates_are_parsed(spark):

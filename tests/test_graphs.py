@@ -10,7 +10,14 @@ import pytest
 from cartlore.operators.components import connected_components
 from cartlore.operators.forest import CYCLE, MISSING, ROOT, trace_dead_ends, trace_parents
 from cartlore.operators.lineage import materialize
-from tests.comparison import tuples
+from tests.comparison import AS_IF_LARGE, session_settings, tuples
+
+
+@pytest.fixture(autouse=True, params=[{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def each_join_strategy(request, spark):
+    """A pass takes several hops while the nodes can be broadcast, and one otherwise."""
+    with session_settings(spark, request.param):
+        yield
 
 
 def chain(keys: list[int], top_parent: int | None) -> dict[int, int | None]:

@@ -16,7 +16,7 @@ from cartlore.plans.refreshing import refresh_customer_value_query, refresh_dail
 from cartlore.plans.reports import REPORTS, run_all_reports_query
 from cartlore.plans.sales_fact import write_sales_fact_query
 from cartlore.plans.store import PrimaryKeyError, Store, create_store_tables_query, open_store
-from cartlore.sources.readers import literal_rows, read_table
+from cartlore.sources.readers import literal_rows
 from cartlore.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_FEED, ORDER_ITEMS, ORDERS, PRODUCTS, STORED_TABLES
 from cartlore.sources.tables import Table
 from cartlore.sql import statement
@@ -68,7 +68,8 @@ def test_reports_resume_after_a_stop_and_follow_the_date(spark, small_dir, tmp_p
         table, sql = report.table(spark, tmp_path), statement(report.name)
         assert table.version() == 1
         assert_matches_sql(table.read(), small_dir, sql)
-        assert [summary[report.name]] == run_sql(small_dir, f"SELECT count(*), sum({report.control_column}) FROM ({sql})")
+        totals = run_sql(small_dir, f"SELECT count(*), sum({report.control_column}) FROM ({sql})")
+        assert [summary[report.name]] == totals
 
     run_all_reports_query(spark, small_dir, tmp_path, date(2025, 6, 1))
     later = statement("rfm_segmentation").replace("2025-01-01", "2025-06-01")
@@ -82,14 +83,16 @@ def test_empty_reports_are_still_published(spark, empty_dir):
 
 def test_the_full_build_survives_a_stop_in_every_phase(spark, awkward_dir, tmp_path):
     output = tmp_path / "output"
-    for suffix, version in [("tables/products", 0), ("tables/shop_orders", 1), ("logs/order_items", 0), ("sales_trends", 0)]:
+    stops = [("tables/products", 0), ("tables/shop_orders", 1), ("logs/order_items", 0), ("sales_trends", 0)]
+    for suffix, version in stops:
         with stopped_at(lambda table: table.path.endswith(suffix) and table.version() == version):
             build_store_and_reports_query(spark, awkward_dir, output)
     summary = tuples(build_store_and_reports_query(spark, awkward_dir, output))
 
     # The same loads in SQL, each seeing the tables as the ones before it left them.
     tables = {path.stem: run_sql(awkward_dir, f"FROM {path.stem}") for path in Path(awkward_dir).iterdir()}
-    loads = {CUSTOMERS: "customer", PRODUCTS: "product", CATEGORIES: "category", ORDERS: "order", ORDER_ITEMS: "order_item"}
+    loads = {CUSTOMERS: "customer", PRODUCTS: "product", CATEGORIES: "category"}
+    loads |= {ORDERS: "order", ORDER_ITEMS: "order_item"}
     expected, enlarged = [], awkward_dir
     for spec, subject in loads.items():
         outcomes = run_sql(enlarged, statement(f"{subject}_load_outcomes"))
@@ -168,7 +171,8 @@ def test_a_stopped_merge_leaves_the_old_orders_and_a_repeated_one_changes_nothin
     assert_matches_sql(store.read("shop_orders"), awkward_dir, "FROM shop_orders")
 
     for _ in range(2):
-        assert_matches_sql(merge_order_feed_query(spark, awkward_dir, tmp_path), awkward_dir, statement("merged_orders"))
+        merged = merge_order_feed_query(spark, awkward_dir, tmp_path)
+        assert_matches_sql(merged, awkward_dir, statement("merged_orders"))
     outcomes = run_sql(awkward_dir, statement("order_load_outcomes"))
     refused = [row[:2] for row in outcomes if row[1] not in ("loaded", "duplicate_key")]
     assert_same_rows(tuples(store.log(REJECTS).read().select("message_id", "reason")), refused)

@@ -26,7 +26,7 @@ def lookup(spark):
     return materialize(spark.range(-1, 400).selectExpr("nullif(id, -1) AS key", "id * 2 AS payload"))
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(facts, lookup, how):
     salted = join_lookup(facts, lookup, "key", how, spread_by="id")
@@ -36,7 +36,7 @@ def test_salting_does_not_change_a_join(facts, lookup, how):
     assert_same_rows(tuples(null_safe), tuples(join_groups(facts, lookup, ["key"], how)))
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, lookup):
     with session_settings(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}):
         assert largest_task_share(facts.join(lookup, "key", "left")) > 0.33
@@ -48,7 +48,7 @@ def test_a_small_lookup_is_broadcast_without_salt(facts, lookup):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 def test_a_straggler_does_not_make_a_batch_read_the_whole_table(spark):
     stored = materialize(spark.range(100_000))
     batch = spark.range(99_990, 100_010).union(spark.range(5, 6))
@@ -58,7 +58,7 @@ def test_a_straggler_does_not_make_a_batch_read_the_whole_table(spark):
     assert sorted(tuples(unseen(batch, stored, "id"))) == [(key,) for key in range(100_000, 100_010)]
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 def test_ranges_cover_the_extreme_ids_and_no_ids(spark):
     extremes = materialize(spark.createDataFrame([(-(2**63),), (0,), (2**63 - 1,)], "id long"))
     assert near_keys(extremes, extremes, "id").count() == 3

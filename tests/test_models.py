@@ -76,7 +76,8 @@ def test_churn_model_beats_recency_and_the_base_rate(spark, medium_dir):
     rows = churn_probability_query(spark, medium_dir).toPandas()
     truth = run_sql(
         medium_dir,
-        f"""SELECT customer_id, DATE '{HOLDOUT_START}' - max(order_date) FILTER (order_date < '{HOLDOUT_START}') AS days,
+        f"""SELECT customer_id,
+                   DATE '{HOLDOUT_START}' - max(order_date) FILTER (order_date < '{HOLDOUT_START}') AS days,
                    NOT bool_or(order_date BETWEEN '{HOLDOUT_START}' AND '2024-12-31')
             FROM shop_orders JOIN customers USING (customer_id) WHERE order_status = 'Completed'
             GROUP BY customer_id HAVING days IS NOT NULL""",
@@ -92,7 +93,8 @@ def test_value_model_is_calibrated_and_beats_the_mean(spark, medium_dir):
     rows = future_value_prediction_query(spark, medium_dir).toPandas()
     truth = run_sql(
         medium_dir,
-        f"""SELECT customer_id, round(coalesce(sum(quantity::DECIMAL(19, 0) * unit_price * (100 - discount_percent) * 0.01)
+        f"""SELECT customer_id,
+                   round(coalesce(sum(quantity::DECIMAL(19, 0) * unit_price * (100 - discount_percent) * 0.01)
                    FILTER (order_date BETWEEN '{HOLDOUT_START}' AND '2024-12-31'), 0), 2)
             {SOLD} AND customer_id IN (SELECT customer_id FROM customers)
             GROUP BY customer_id HAVING min(order_date) < '{HOLDOUT_START}'""",
@@ -114,12 +116,13 @@ def test_recommendations_beat_the_best_sellers(spark, medium_dir):
     hits = baseline_hits = 0
     for customer in history.keys() & later.keys():
         hits += not later[customer].isdisjoint(recommended[customer])
-        eligible = [product for product in best_sellers[: len(history[customer]) + 10] if product not in history[customer]]
+        owned = history[customer]
+        eligible = [product for product in best_sellers[: len(owned) + 10] if product not in owned]
         baseline_hits += not later[customer].isdisjoint(eligible[:10])
     assert hits > 1.1 * baseline_hits
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 def test_every_customer_gets_ten_new_products_or_all_that_remain(spark, awkward_dir):
     history = purchases_by_customer(awkward_dir, f"< '{HOLDOUT_START}'")
     catalogue = set().union(*history.values())
@@ -133,12 +136,13 @@ def test_every_customer_gets_ten_new_products_or_all_that_remain(spark, awkward_
 
 def test_seasonal_forecast_beats_a_straight_line(spark, medium_dir):
     rows = seasonal_sales_forecast_query(spark, medium_dir).toPandas()
-    totals = rows.astype({"actual_revenue": float}).groupby("forecast_date")[["actual_revenue", "forecast_revenue"]].sum()
+    totals = rows.astype({"actual_revenue": float}).groupby("forecast_date").sum(numeric_only=True)
     history = run_sql(
         medium_dir,
         f"""SELECT order_date - DATE '{HOLDOUT_START}',
                    coalesce(sum(quantity * unit_price * (1 - discount_percent / 100)), 0)::DOUBLE
-            {SOLD} AND product_id IN (SELECT product_id FROM products) AND order_date < '{HOLDOUT_START}' GROUP BY ALL""",
+            {SOLD} AND product_id IN (SELECT product_id FROM products) AND order_date < '{HOLDOUT_START}'
+            GROUP BY ALL""",
     )
     line = np.polyval(np.polyfit(*zip(*history), 1), np.arange(HOLDOUT_DAYS))
 

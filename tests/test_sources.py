@@ -30,7 +30,9 @@ def pairs(spark):
 
 
 def test_conforming_reorders_widens_and_drops_extra_columns(spark):
-    rows = spark.sql("SELECT 1 extra, 2.5 discount_percent, NULL unit_price, 3S quantity, 4 product_id, 5 order_id, 6 order_item_id")
+    rows = spark.sql(
+        "SELECT 1 extra, 2.5 discount_percent, NULL unit_price, 3S quantity, 4 product_id, 5 order_id, 6 order_item_id"
+    )
     conformed = conform_schema(rows, ORDER_ITEMS)
     assert conformed.schema.simpleString() == ORDER_ITEMS.schema.simpleString()
     assert tuples(conformed) == [(6, 5, 4, 3, None, 2.5)]
@@ -48,7 +50,8 @@ def test_a_type_that_could_lose_information_is_refused(spark, column, kind):
 
 @pytest.mark.parametrize("read", [read_table, read_stream])
 def test_a_missing_column_is_an_error_rather_than_nulls(spark, tmp_path, read):
-    literal_rows(spark, [{"order_id": 1}], ORDERS).drop("ship_date").write.parquet(str(tmp_path / "shop_orders.parquet"))
+    incomplete = literal_rows(spark, [{"order_id": 1}], ORDERS).drop("ship_date")
+    incomplete.write.parquet(str(tmp_path / "shop_orders.parquet"))
     with pytest.raises(SchemaError, match="ship_date"):
         read(spark, tmp_path, ORDERS)
 

@@ -45,7 +45,7 @@ def deliver(folder: Path, streamed: list, third: int) -> str:
     return str(folder)
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_is_right_after_every_delivery_despite_a_stop(spark, tmp_path, name):
     query, streamed, last_table = STREAMS[name]
@@ -74,7 +74,8 @@ def test_a_running_stream_picks_up_new_files_and_keeps_keyless_messages(spark, t
     try:
         running.processAllAvailable()
         prepared = Path(deliver(tmp_path / "prepared", [ORDER_FEED], 1))
-        (Path(data_dir) / "order_feed.parquet/part-1.parquet").hardlink_to(prepared / "order_feed.parquet/part-1.parquet")
+        new_file = "order_feed.parquet/part-1.parquet"
+        Path(data_dir, new_file).hardlink_to(prepared / new_file)
         running.processAllAvailable()
     finally:
         running.stop()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from cartlore.operators import windows
 from cartlore.operators.lineage import materialize
 from cartlore.operators.quantiles import percentiles, with_tiles
-from cartlore.operators.slices import SortKey
-from cartlore.operators.windows import SlicedWindow, descending
-from tests.comparison import assert_same_rows, largest_task_share, session_settings, tuples
+from cartlore.operators.windows import SlicedWindow, SortKey, descending
+from tests.comparison import assert_same_rows, session_settings, tuples
+
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +31,12 @@ def rows(spark):
     )
 
 
+def largest_sorted_share(windowed) -> float:
+    """The share of the rows that the busiest task has sorted; each such task wrote one file."""
+    sizes = [pq.read_metadata(file).num_rows for file in windowed.inputFiles()]
+    return max(sizes) / sum(sizes)
+
+
 def built_in_order(key: SortKey):
     return F.desc_nulls_first(key.column) if key.descending else F.asc_nulls_last(key.column)
 
@@ -67,20 +75,22 @@ def test_neither_a_large_group_nor_a_common_value_lands_in_one_task(spark, rows)
     with session_settings(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}):
         numbered = SlicedWindow(rows, ["team"], ["value", "id"]).with_columns(place=windows.row_number())
         ranked = SlicedWindow(rows, [], ["value"], spread_ties_by="id").with_columns(place=windows.rank())
-        assert largest_task_share(numbered) < 0.12
-        assert largest_task_share(ranked) < 0.12
+        assert largest_sorted_share(numbered) < 0.12
+        assert largest_sorted_share(ranked) < 0.12
 
 
-def test_text_cannot_be_sliced_in_descending_order(rows):
-    with pytest.raises(TypeError):
-        SlicedWindow(rows, [], [descending("team")]).with_columns(place=windows.rank())
+def test_text_is_ranked_in_descending_order(rows):
+    found = SlicedWindow(rows, [], [descending("team")], spread_ties_by="id").with_columns(place=windows.rank())
+    expected = rows.select("*", F.rank().over(Window.orderBy(F.desc_nulls_first("team"))))
+    assert_same_rows(tuples(found), tuples(expected))
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 5, 7, 64, 5999])
 def test_tiles_equal_ntile(rows, size):
     some = rows.where(F.col("id") < size - 3000)
     orders = {"rising": SortKey("value"), "falling": descending("value")}
-    expected = some.select("*", *(F.ntile(5).over(Window.orderBy(built_in_order(key), "id")) for key in orders.values()))
+    tiles = (F.ntile(5).over(Window.orderBy(built_in_order(key), "id")) for key in orders.values())
+    expected = some.select("*", *tiles)
     assert_same_rows(tuples(with_tiles(some, 5, "id", orders)), tuples(expected))
 
 
