@@ -108,14 +108,14 @@ def with_outlook(stats: DataFrame, as_of: date | None = None) -> DataFrame:
 
 
 def next_purchase_prediction(
-    customers: DataFrame, orders: DataFrame, as_of: date | None = None
+    customers: DataFrame, orders: DataFrame, as_of: date | None = None, min_orders: int = 2
 ) -> DataFrame:
     """Each repeat customer's rhythm, predicted next order and churn status, longest silence first.
 
     ``as_of`` (today by default) is the day up to which the silence is counted. It filters no orders.
     """
     return (
-        with_outlook(purchase_stats(orders).where("total_orders >= 2"), as_of)
+        with_outlook(purchase_stats(orders).where(F.col("total_orders") >= min_orders), as_of)
         .join(customers, "customer_id")
         .orderBy(F.desc_nulls_first("days_since_last_order"), "customer_id")
         .select(

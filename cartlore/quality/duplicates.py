@@ -10,6 +10,7 @@ from cartlore.functions.checksums import rows_checksum
 from cartlore.functions.money import cents, line_revenue
 from cartlore.operators.joins import join_lookup
 from cartlore.operators.lineage import materialize
+from cartlore.operators.messages import rows_with_keys
 from cartlore.sources.readers import read_table, read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 
@@ -21,7 +22,7 @@ def _later_copies(rows: DataFrame, alike: list[str], key: str) -> DataFrame:
     """
     original = f"original_{key}"
     repeated = rows.groupBy(*alike).agg(F.min(key).alias(original), F.count("*").alias("copies")).where("copies > 1")
-    matched = join_lookup(rows, materialize(repeated.drop("copies")), alike, spread_by=key)
+    matched = join_lookup(rows, materialize(repeated.drop("copies")), alike, spread_by=key, null_matches=True)
     return matched.where(F.col(key) != F.col(original))
 
 
@@ -32,19 +33,27 @@ def duplicate_accounts(customers: DataFrame) -> DataFrame:
 
 
 def duplicate_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Completed orders with the same customer, day and lines as one with a lower id, and their revenue.
+    """Completed orders with the same customer, order date and ship date as one with a lower id.
 
-    Lines are compared by a checksum of their products, quantities, prices and discounts, in any order.
-    Guest orders, undated orders and orders without lines give too little evidence and are left out.
+    A busy account may well order twice in a day, so ``same_lines`` says whether the contents agree too.
+    They are compared by a checksum. Guest and undated orders give too little evidence and are left out.
     """
-    contents = order_items.groupBy("order_id").agg(
-        F.count("*").alias("line_count"),
-        rows_checksum("product_id", "quantity", "unit_price", "discount_percent").alias("checksum"),
-        cents(F.sum(line_revenue())).alias("order_revenue"),
+    copies = materialize(_later_copies(purchases(orders), ["customer_id", "order_date", "ship_date"], "order_id"))
+    involved = copies.selectExpr("explode(array(order_id, original_order_id)) AS order_id")
+    contents = materialize(
+        rows_with_keys(order_items, involved, "order_id", spread_by="order_item_id")
+        .groupBy("order_id")
+        .agg(
+            rows_checksum("product_id", "quantity", "unit_price", "discount_percent").alias("checksum"),
+            cents(F.sum(line_revenue())).alias("order_revenue"),
+        )
     )
-    placed = materialize(purchases(orders).select("order_id", "customer_id", "order_date").join(contents, "order_id"))
-    return _later_copies(placed, ["customer_id", "order_date", "line_count", "checksum"], "order_id").select(
-        "order_id", "original_order_id", "customer_id", "order_date", "line_count", "order_revenue"
+    originals = contents.selectExpr("order_id AS original_order_id", "checksum AS original_checksum")
+    return (
+        join_lookup(copies, originals, "original_order_id", "left", spread_by="order_id")
+        .join(contents, "order_id", "left")
+        .withColumn("same_lines", F.equal_null("checksum", "original_checksum"))
+        .select("order_id", "original_order_id", "customer_id", "order_date", "order_revenue", "same_lines")
     )
 
 
@@ -54,5 +63,5 @@ def duplicate_accounts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_orders_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List orders that seem to have been submitted twice, to see how much revenue is overstated."""
+    """List orders that seem to have been submitted twice, with the revenue that they may overstate."""
     return duplicate_orders(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))

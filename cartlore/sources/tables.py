@@ -189,7 +189,8 @@ class Table:
     def _merge_newest(
         self, writes: dict[str, int], read: Callable[[list[str]], DataFrame], partition_by: str | None = None
     ) -> None:
-        while len(writes) >= _MERGE_WIDTH:
+        """Merge runs of similar subfolders. The oldest may hold nearly the whole table, so it is left alone."""
+        while len(writes) > _MERGE_WIDTH:
             newest = list(writes)[-_MERGE_WIDTH:]
             if writes[newest[0]] > writes[newest[-1]]:
                 return

@@ -10,17 +10,19 @@ from cartlore.session import build_session
 from tests.comparison import AS_IF_LARGE, session_settings
 from tests.shops import awkward_shop, write_shop
 
-# Jobs this short are over before the JVM's optimising compiler has paid for itself.
-SMALL_JOB_SETTINGS = {
+TEST_SETTINGS = {
     "spark.driver.memory": "4g",
+    # Jobs this short are over before the JVM's optimising compiler has paid for itself.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Some tests lose shuffles far more often than any cluster would.
+    "spark.stage.maxConsecutiveAttempts": "100",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(4, SMALL_JOB_SETTINGS)
+    session = build_session(4, TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -95,6 +95,15 @@ def test_the_latest_upsert_wins_through_merging_and_compaction(table, pairs):
     assert_same_rows(tuples(table.read()), [*remaining, ("gone", 9)])
 
 
+def test_small_appends_are_merged_without_rewriting_the_first_rows(table, pairs):
+    table.replace(pairs(("first", 0)))
+    first_folder = table.folders()[0]
+    for value in range(9):
+        table.append(pairs(("later", value)))
+    assert len(table.folders()) == 3 and table.folders()[0] == first_folder
+    assert_same_rows(tuples(table.read()), [("first", 0), *(("later", value) for value in range(9))])
+
+
 def test_partitions_are_replaced_or_emptied_one_at_a_time(table, pairs):
     table.replace(pairs(("a", 1), ("b", 1), ("c", 1), (None, 1)), partition_by="key")
     table.replace_partitions(pairs(("a", 2), ("c", 2)), ["a", "b"])

@@ -1,4 +1,4 @@
-"""The eight standard reports on a shop small enough to work out by hand.
+"""The eight standard reports, and two others, on shops small enough to work out by hand.
 
 This catches a misreading that the Spark code and the SQL statements might share.
 """
@@ -19,7 +19,9 @@ from cartlore.analytics.customers.cadence import next_purchase_prediction, next_
 from cartlore.analytics.customers.rfm import rfm_best_is_high_query, rfm_labels, rfm_segmentation_query
 from cartlore.analytics.customers.value import customer_lifetime_value_query
 from cartlore.analytics.products.performance import product_performance_query
+from cartlore.analytics.products.pricing import revenue_bridge_query
 from cartlore.analytics.trends.series import sales_trends_query
+from cartlore.quality.duplicates import duplicate_orders_query
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDERS
 from tests.shops import write_shop
@@ -166,3 +168,27 @@ def test_cube_flags_tell_a_null_country_from_all_countries(spark, shop):
     assert len(cells) == 27
     assert cells[-1] == "ALL CATEGORIES|ALL COUNTRIES|ALL MONTHS|9|5|12|771.01|77.10|1|1|1"
     assert "ALL CATEGORIES|ALL COUNTRIES|ALL MONTHS|1|1|1|1.01|1.01|1|0|1" in cells
+
+
+def test_a_resent_order_is_found_whatever_the_order_of_its_lines(spark, tmp_path):
+    products_of_order = {1: [7, 8], 2: [8, 7], 3: [7, 8, 8], 4: [7, 8]}
+    lines = [(order, item) for order, items in products_of_order.items() for item in items]
+    data_dir = write_shop(
+        tmp_path,
+        shop_orders=[(order, 2 if order == 4 else 1, AS_OF, None, "Completed") for order in products_of_order],
+        order_items=[(key, *line, 1, Decimal(5), Decimal(0)) for key, line in enumerate(lines)],
+    )
+    found = duplicate_orders_query(spark, data_dir)
+    assert sorted(shown(found)) == ["2|1|1|2024-06-01|10.00|True", "3|1|1|2024-06-01|15.00|False"]
+
+
+def test_growth_is_split_into_volume_price_and_assortment(spark, tmp_path):
+    """Lamps go from 2 at 10 to 3 at 12, rugs worth 5 are dropped, and pens worth 7 are launched."""
+    lines = [(2023, 1, 2, 10), (2024, 1, 3, 12), (2023, 2, 1, 5), (2024, 3, 1, 7)]
+    data_dir = write_shop(
+        tmp_path,
+        products=[(key, None, "Home", None, None, None) for key in (1, 2, 3)],
+        shop_orders=[(year, None, date(year, 1, 1), None, "Completed") for year in (2023, 2024)],
+        order_items=[(key, *line, Decimal(price), Decimal(0)) for key, (*line, price) in enumerate(lines)],
+    )
+    assert shown(revenue_bridge_query(spark, data_dir)) == ["Home|25.00|10.00|6.00|2.00|43.00"]
