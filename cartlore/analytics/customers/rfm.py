@@ -93,8 +93,8 @@ def rfm_segmentation(
     """The RFM report by customer name, highest total score first.
 
     By default the best fifth scores 1 while the segment names take 5 to be best, so "Champions" are
-    the least recent, least frequent and lowest-spending customers. That matches the established
-    report; pass ``best_is_high`` for names that mean what they say.
+    the least recent, least frequent and lowest-spending customers. Pass ``best_is_high`` for
+    names that mean what they say.
     """
     metrics = rfm_metrics(customers, orders, order_items, as_of)
     return (

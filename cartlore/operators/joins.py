@@ -19,16 +19,15 @@ _MIN_SAMPLE_FRACTION = 0.001
 _SALTS_PER_TASK = 8
 
 
-def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+def _hot_key_shares(keys: DataFrame) -> dict[int, float]:
     """The hash of each key with over half a task's share of the rows, and how many tasks it would fill.
 
     The shares come from a sample, so they only ever steer the distribution of work. Fewer than two
     keys per shuffle task can qualify, whatever the size of the data.
     """
-    values = rows.select(*keys)
-    width = shuffle_width(rows.sparkSession)
-    fraction = max(_SAMPLE_BYTES_PER_TASK * width / max(estimated_bytes(values), 1), _MIN_SAMPLE_FRACTION)
-    hashes = values.sample(min(fraction, 1.0), seed=0).select(F.xxhash64(*keys).alias("hash"))
+    width = shuffle_width(keys.sparkSession)
+    fraction = max(_SAMPLE_BYTES_PER_TASK * width / max(estimated_bytes(keys), 1), _MIN_SAMPLE_FRACTION)
+    hashes = keys.sample(min(fraction, 1.0), seed=0).select(F.xxhash64(*keys.columns).alias("hash"))
     # The rollup adds the size of the whole sample under a null hash, which no key has.
     commonest = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).limit(2 * width + 1).collect())
     sampled = commonest.pop(None, 0)
@@ -62,23 +61,30 @@ def join_lookup(
     Args:
         spread_by: a fact column that varies within a key. The salt is its hash, so a task that is
             run again after losing an executor sends every row to the same place.
-        keys_like: a stored table with the same hot keys, to sample in place of facts that are
-            themselves the result of a join.
+        keys_like: a stored table that holds all the facts' keys, about as often. It is examined in
+            place of facts that are themselves the result of a join.
         null_matches: whether null is a key like any other.
     """
     keys = [on] if isinstance(on, str) else list(on)
 
-    def join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
-        return join_groups(left, right, columns, how) if null_matches else left.join(right, columns, how)
+    def join(left: DataFrame, right: DataFrame, columns: list[str], kind: str) -> DataFrame:
+        return join_groups(left, right, columns, kind) if null_matches else left.join(right, columns, kind)
 
-    hot = {} if fits_broadcast(lookup) else _hot_key_shares(facts if keys_like is None else keys_like, keys)
+    if fits_broadcast(lookup):
+        return join(facts, lookup, keys, how)
+
+    fact_keys = (facts if keys_like is None else keys_like).select(*keys)
+    if how != "inner" and fits_broadcast(fact_keys):
+        # Spark cannot broadcast the left side of a left join, and would shuffle the whole lookup for a few facts.
+        lookup = join(lookup, fact_keys.distinct(), keys, "left_semi")
+    hot = _hot_key_shares(fact_keys)
     if not hot:
-        return join(facts, lookup, keys)
+        return join(facts, lookup, keys, how)
 
     salts = _salt_count(keys, hot)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join(salted, replicated, [*keys, "_salt"]).drop("_salt")
+    return join(salted, replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def flag_known(

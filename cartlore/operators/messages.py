@@ -50,6 +50,15 @@ def near_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return stored.where(" OR ".join(f"{key} BETWEEN {low}L AND {high}L" for _, low, high in ranges))
 
 
+def near_days(stored: DataFrame, wanted: DataFrame, day: str) -> DataFrame:
+    """Narrow a stored table to the undated rows and those from the wanted rows' first day on.
+
+    That day reaches the Parquet reader, which skips the older history.
+    """
+    first_day = wanted.agg(F.min(day).cast("string")).first()[0]
+    return stored.where(F.isnull(day) | (F.col(day) >= F.lit(first_day).cast("date")))
+
+
 def rows_with_keys(
     stored: DataFrame, wanted: DataFrame, key: str, spread_by: str | None = None
 ) -> DataFrame:

@@ -18,9 +18,9 @@ from cartlore.analytics.sales import customer_totals
 from cartlore.analytics.trends.series import daily_totals
 from cartlore.functions.money import cents, or_zero
 from cartlore.operators.concurrency import run_together
-from cartlore.operators.joins import join_groups, join_lookup
+from cartlore.operators.joins import join_lookup
 from cartlore.operators.lineage import materialize, scratch_path, scratch_scope
-from cartlore.operators.messages import apply_versions, latest_versions, rows_with_keys
+from cartlore.operators.messages import apply_versions, latest_versions, near_days, rows_with_keys
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_FEED, ORDER_ITEM_FEED, ORDER_ITEMS, ORDERS
 from cartlore.sources.tables import Table
@@ -52,8 +52,9 @@ class FeedChanges:
         visit = ["customer_id", "order_date"]
         touched = self.touched_orders()
         visits = touched.select(*visit).union(self._order_feed.select(*visit))
-        visits = visits.dropna(subset="customer_id").distinct()
-        others = join_lookup(self.orders, visits, visit, "left_semi", spread_by="order_id", null_matches=True)
+        visits = materialize(visits.dropna(subset="customer_id").distinct())
+        recent = near_days(self.orders, visits, "order_date")
+        others = join_lookup(recent, visits, visit, "left_semi", spread_by="order_id", null_matches=True)
         return materialize(others.union(touched).distinct())
 
     def difference(self, totals: Totals, orders: DataFrame) -> DataFrame:
@@ -84,7 +85,14 @@ def _refresh(
     present: Callable[[DataFrame], DataFrame],
     is_empty: str,
 ) -> None:
-    """``present`` makes the table's rows from the current sums and a struct of the ``baseline`` ones."""
+    """Build a summary table and its baseline if they are missing, then upsert the keys that the feeds move.
+
+    Args:
+        totals: sums orders and lines up by the summary's key.
+        find_orders: gives the stored orders on which the moved sums depend.
+        present: makes the table's rows from the current sums and a struct of the ``baseline`` ones.
+        is_empty: the condition under which such a row leaves the table.
+    """
     spark = changes.orders.sparkSession
     baseline = Table(spark, f"{table.path}_baseline")
 
@@ -94,10 +102,14 @@ def _refresh(
         if not table.exists():
             table.replace(present(baseline.read().withColumn("baseline", F.struct("*"))))
 
+    def find_moves() -> DataFrame:
+        return materialize(changes.difference(totals, find_orders()))
+
     with scratch_scope(spark):
-        _, moves = run_together(spark, [build, lambda: changes.difference(totals, find_orders())])
+        _, moves = run_together(spark, [build, find_moves])
         key, *sums = moves.columns
-        current = join_groups(moves, baseline.read().select(key, F.struct("*").alias("baseline")), [key], "left")
+        before = baseline.read().select(key, F.struct("*").alias("baseline"))
+        current = join_lookup(moves, before, key, "left", spread_by=key, null_matches=True)
         current = current.withColumns({name: F.col(name) + or_zero(f"baseline.{name}") for name in sums})
         table.upsert(present(current), [key], remove_when=F.expr(is_empty))
 

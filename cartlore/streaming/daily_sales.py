@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlore.analytics.sales import sold_orders
 from cartlore.analytics.trends.series import daily_sales
 from cartlore.functions.money import EXACT_MONEY
 from cartlore.operators.joins import join_groups
 from cartlore.operators.lineage import materialize
-from cartlore.operators.messages import near_keys, unseen
+from cartlore.operators.messages import near_days, near_keys, unseen
 from cartlore.sources.readers import read_stream, read_table
 from cartlore.sources.schemas import ORDER_ITEMS, ORDERS
 from cartlore.streaming.job import BatchWriter, StreamJob
@@ -19,14 +18,10 @@ _VISIT = ("order_date", "customer_id")
 
 
 def _new_visits(sold: DataFrame, counted: DataFrame) -> DataFrame:
-    """The days and customers of a batch that no order counted earlier has.
-
-    The batch's first day reaches the file reader, which skips the orders counted for older days.
-    """
-    first_day = sold.selectExpr("string(min(order_date))").first()[0]
-    earlier = counted.where(F.isnull("order_date") | (F.col("order_date") >= F.lit(first_day).cast("date")))
+    """The days and customers of a batch that no order counted earlier has."""
     visits = sold.select(*_VISIT).dropna(subset="customer_id").distinct()
-    return join_groups(visits, earlier.select(*_VISIT).distinct(), _VISIT, "left_anti")
+    earlier = near_days(counted, sold, "order_date").select(*_VISIT).distinct()
+    return join_groups(visits, earlier, _VISIT, "left_anti")
 
 
 class DailySales(StreamJob):

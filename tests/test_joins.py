@@ -48,6 +48,17 @@ def test_a_small_lookup_is_broadcast_without_salt(facts, lookup):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_large_lookup_is_narrowed_to_the_keys_of_a_few_facts(spark, facts, how):
+    large = materialize(spark.range(-1, 300_000, 2).selectExpr("nullif(id, -1) AS key", "xxhash64(id) AS payload"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        narrowed = join_lookup(facts, large, "key", how, spread_by="id")
+        null_safe = join_lookup(facts, large, "key", how, spread_by="id", null_matches=True)
+        assert "BroadcastHashJoin LeftSemi" in plan_of(narrowed)
+        assert_same_rows(tuples(narrowed), tuples(facts.join(large, "key", how)))
+        assert_same_rows(tuples(null_safe), tuples(join_groups(facts, large, ["key"], how)))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_straggler_does_not_make_a_batch_read_the_whole_table(spark):
     stored = materialize(spark.range(100_000))

@@ -6,6 +6,8 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,13 @@ from cartlore.operators import windows
 from cartlore.operators.lineage import materialize
 from cartlore.operators.quantiles import percentiles, with_tiles
 from cartlore.operators.windows import SlicedWindow, SortKey, descending
-from tests.comparison import assert_same_rows, session_settings, tuples
+from tests.comparison import AS_IF_LARGE, assert_same_rows, session_settings, tuples
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
+
+@pytest.fixture(scope="module", autouse=True)
+def several_slices(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +77,18 @@ def test_ranks_are_exact_for_any_number_of_slices(spark, rows, groups, width):
     assert_same_rows(found, tuples(rows.select("*", F.rank().over(window), F.dense_rank().over(window))))
 
 
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.sampled_from([None, "a"]), st.sampled_from([None, 0, 1, 2])), min_size=4, max_size=24))
+def test_slices_of_a_row_or_two_are_stitched_together_exactly(spark, entries):
+    numbered = [(*entry, key) for key, entry in enumerate(entries)]
+    tiny = spark.createDataFrame(numbered, "team string, value int, id int").coalesce(1)
+    window = Window.partitionBy("team").orderBy(F.asc_nulls_last("value"))
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 9}):
+        sliced = SlicedWindow(tiny, ["team"], ["value"], spread_ties_by="id")
+        found = tuples(sliced.with_columns(rank=windows.rank(), dense_rank=windows.dense_rank()))
+    assert_same_rows(found, tuples(tiny.select("*", F.rank().over(window), F.dense_rank().over(window))))
+
+
 def test_neither_a_large_group_nor_a_common_value_lands_in_one_task(spark, rows):
     with session_settings(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}):
         numbered = SlicedWindow(rows, ["team"], ["value", "id"]).with_columns(place=windows.row_number())
