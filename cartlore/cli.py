@@ -24,6 +24,7 @@ _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "day up to which recency is counted (default: %(default)s)"},
     "since": {"type": date.fromisoformat, "help": "earlier day to compare with (default: %(default)s)"},
     "cutoff": {"type": date.fromisoformat, "help": "first day that the model may not see (default: %(default)s)"},
+    "every": {"metavar": "INTERVAL", "help": "keep running, and look for new files at an interval such as '5 minutes'"},
     "months": {"nargs": "+", "metavar": "YYYY-MM", "help": "rewrite only these months"},
 }
 

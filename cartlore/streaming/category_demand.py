@@ -51,7 +51,9 @@ class CategoryDemand(StreamJob):
         return self.demand.read().withColumn("revenue", cents("revenue"))
 
 
-def stream_category_demand_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_category_demand_query(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the line feed into a table of moving 24-hour demand per category."""
     job = CategoryDemand(read_table(spark, data_dir, PRODUCTS), output_dir)
-    return job.catch_up(read_stream(spark, data_dir, ORDER_ITEM_FEED))
+    return job.run(read_stream(spark, data_dir, ORDER_ITEM_FEED), every=every)

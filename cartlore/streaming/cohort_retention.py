@@ -49,6 +49,8 @@ class CohortRetention(StreamJob):
         return retention_rates(self.cells.read().where("active_customers > 0"))
 
 
-def stream_cohort_retention_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cohort_retention_query(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the orders into a retention matrix that late orders can still rearrange."""
-    return CohortRetention(spark, output_dir).catch_up(read_stream(spark, data_dir, ORDERS))
+    return CohortRetention(spark, output_dir).run(read_stream(spark, data_dir, ORDERS), every=every)

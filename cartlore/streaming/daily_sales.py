@@ -56,7 +56,9 @@ class DailySales(StreamJob):
         return daily_sales(self.days.read())
 
 
-def stream_daily_sales_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_sales_query(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the order lines into a daily sales table with exact distinct counts."""
     job = DailySales(read_table(spark, data_dir, ORDERS), output_dir)
-    return job.catch_up(read_stream(spark, data_dir, ORDER_ITEMS))
+    return job.run(read_stream(spark, data_dir, ORDER_ITEMS), every=every)

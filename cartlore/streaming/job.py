@@ -89,9 +89,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process everything that has arrived since the last run, and return the result."""
-        self.start(*streams).awaitTermination()
+    def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+        """``start`` the job, wait until it has caught up or is stopped, and return its result."""
+        self.start(*streams, every=every).awaitTermination()
         return self.result()
 
 

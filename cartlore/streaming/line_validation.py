@@ -55,7 +55,9 @@ class LineValidation(StreamJob):
         )
 
 
-def stream_line_validation_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_line_validation_query(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the line feed into a table of accepted lines and a quarantine."""
     job = LineValidation(read_table(spark, data_dir, PRODUCTS), output_dir)
-    return job.catch_up(read_stream(spark, data_dir, ORDER_ITEM_FEED))
+    return job.run(read_stream(spark, data_dir, ORDER_ITEM_FEED), every=every)

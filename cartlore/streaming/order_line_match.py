@@ -64,7 +64,9 @@ class OrderLineMatch(StreamJob):
         return self.lines.read().selectExpr("message_id AS line_message_id", "order_id", *match, "line_revenue")
 
 
-def stream_order_line_match_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_order_line_match_query(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream both feeds into a table of lines, each with its order message or none."""
     feeds = (read_stream(spark, data_dir, spec) for spec in (ORDER_FEED, ORDER_ITEM_FEED))
-    return OrderLineMatch(spark, output_dir).catch_up(*feeds)
+    return OrderLineMatch(spark, output_dir).run(*feeds, every=every)

@@ -49,6 +49,8 @@ class OrderState(StreamJob):
         return self.current.read().drop("message_id")
 
 
-def stream_order_state_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_order_state_query(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the order feed into a table of each order's current version."""
-    return OrderState(spark, output_dir).catch_up(read_stream(spark, data_dir, ORDER_FEED))
+    return OrderState(spark, output_dir).run(read_stream(spark, data_dir, ORDER_FEED), every=every)

@@ -49,7 +49,11 @@ class ReorderCadence(StreamJob):
 
 
 def stream_reorder_cadence_query(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORT_DATE,
+    every: str | None = None,
 ) -> DataFrame:
     """Stream the orders into a table of each repeat customer's rhythm and outlook."""
-    return ReorderCadence(spark, output_dir, as_of).catch_up(read_stream(spark, data_dir, ORDERS))
+    return ReorderCadence(spark, output_dir, as_of).run(read_stream(spark, data_dir, ORDERS), every=every)
