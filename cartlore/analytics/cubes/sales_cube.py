@@ -24,9 +24,12 @@ _DIMENSIONS = tuple(SUBTOTAL_LABELS)
 _FLAGS = ("category_grouping", "country_grouping", "month_grouping")
 
 
-def _lines(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    categories, countries = products.select("product_id", "category"), customers.select("customer_id", "country")
-    return sold_lines(orders, order_items, categories, countries).withColumn("order_month", month_start("order_date"))
+def _lines(
+    products: DataFrame, orders: DataFrame, order_items: DataFrame, countries: DataFrame | None = None
+) -> DataFrame:
+    categories = products.select("product_id", "category")
+    lines = sold_lines(orders.where("customer_id IS NOT NULL"), order_items, categories, countries)
+    return lines.withColumn("order_month", month_start("order_date"))
 
 
 def _sums(*names: str) -> list[Column]:
@@ -38,25 +41,27 @@ def _once_per(group: list[str], among: list[str]) -> Column:
     return (F.row_number().over(Window.partitionBy(*group).orderBy(*among)) == 1).cast("int")
 
 
-def _additive_cells(lines: DataFrame) -> DataFrame:
+def _additive_cells(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The finest cells, with a separate distinct count for every way of adding them up.
 
     An order has one country and month, and a customer one country, so their counts add up along
     those dimensions. Along the others, each is counted in just one of the cells that it touches.
-    The windows that pick that cell see at most one row per category and month.
+    The windows that pick that cell see at most one row per category and month. Countries are joined
+    only then, on the shuffle by customer that those windows need anyway.
     """
     measures = ("units", "revenue", "priced_lines")
     customer, category, month = "customer_id", "category", "order_month"
     return (
-        lines.groupBy("order_id", customer, *_DIMENSIONS)
+        lines.groupBy("order_id", customer, category, month)
         .agg(
             F.sum("quantity").alias("units"),
             F.sum("revenue").alias("revenue"),
             F.count("revenue").alias("priced_lines"),
         )
         .withColumn("orders_any_category", _once_per(["order_id"], [category]))
-        .groupBy(customer, *_DIMENSIONS)
+        .groupBy(customer, category, month)
         .agg(F.count("*").alias("orders"), *_sums("orders_any_category", *measures))
+        .join(customers.select(customer, "country"), customer)
         .withColumn("customers_any_cell", _once_per([customer], [category, month]))
         .withColumn("customers_any_month", _once_per([customer, category], [month]))
         .withColumn("customers_any_category", _once_per([customer, month], [category]))
@@ -114,14 +119,14 @@ def sales_cube(customers: DataFrame, products: DataFrame, orders: DataFrame, ord
 
     ``avg_order_value`` is a mean per line, not per order.
     """
-    cells = _padded(_additive_cells(_lines(customers, products, orders, order_items)))
+    cells = _padded(_additive_cells(_lines(products, orders, order_items), customers))
     report = _exact_report(cells.cube(*_DIMENSIONS))
     return report.orderBy(*_FLAGS, *report.drop(*_FLAGS).columns)
 
 
 def sales_rollup(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """The cube's measures as a drill-down: by category, then country, then month."""
-    cells = _padded(_additive_cells(_lines(customers, products, orders, order_items)))
+    cells = _padded(_additive_cells(_lines(products, orders, order_items), customers))
     return _exact_report(cells.rollup(*_DIMENSIONS))
 
 
@@ -133,7 +138,7 @@ def approx_sales_cube(
     After the joins, only sketches of the finest cells are shuffled.
     """
     cells = (
-        _lines(customers, products, orders, order_items)
+        _lines(products, orders, order_items, customers.select("customer_id", "country"))
         .groupBy(*_DIMENSIONS)
         .agg(
             distinct_sketch("order_id").alias("orders"),
