@@ -33,13 +33,6 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-@pytest.fixture
-def uncompiled(spark: SparkSession) -> Iterator[None]:
-    """For tests that run hundreds of tiny jobs, where compiling each stage takes longer than running it."""
-    with session_settings(spark, {"spark.sql.codegen.wholeStage": False}):
-        yield
-
-
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

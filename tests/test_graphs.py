@@ -12,8 +12,6 @@ from cartlore.operators.forest import CYCLE, MISSING, ROOT, trace_dead_ends, tra
 from cartlore.operators.lineage import materialize
 from tests.comparison import AS_IF_LARGE, session_settings, tuples
 
-pytestmark = pytest.mark.usefixtures("uncompiled")
-
 
 @pytest.fixture(autouse=True, params=[{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
 def each_join_strategy(request, spark):

@@ -24,8 +24,6 @@ from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, run_
 from tests.shops import write_shop
 from tests.stops import stopped_at
 
-pytestmark = pytest.mark.usefixtures("uncompiled")
-
 
 def commits(folder: Path) -> set[Path]:
     return set(folder.rglob("_manifests/*.json"))

@@ -21,8 +21,6 @@ from tests.comparison import assert_matches_sql, session_settings
 from tests.shops import awkward_shop, write_rows
 from tests.stops import stopped_at
 
-pytestmark = pytest.mark.usefixtures("uncompiled")
-
 # Each statement's job, the tables that it streams, and the table that it commits last in a batch.
 STREAMS = {
     "current_order_state": (stream_order_state_query, [ORDER_FEED], "seen_messages"),
