@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlore.operators.forest import trace_parents
 from cartlore.operators.joins import join_lookup
-from cartlore.operators.lineage import materialize
+from cartlore.operators.lineage import materialize, release, scratch_scope
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -18,31 +18,37 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     passes is logarithmic even when the graph is one long chain.
     """
     edges = edges.select(F.col(one_end).alias("a"), F.col(other_end).alias("b"))
-    labels = None
-    while True:
-        attachments = (
-            edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-            .groupBy("node")
-            .agg(F.expr("min(neighbour) FILTER (WHERE neighbour < node) AS parent"))
-        )
-        tops = trace_parents(materialize(attachments), "node", "parent").select("node", "top")
-        if labels is None:
-            labels = tops.withColumnRenamed("top", "component")
-        else:
-            labels = materialize(_rename(labels, "component", tops, "node", labels))
-        marked = edges.withColumn("edge", F.xxhash64("a", "b"))
-        contracted = _rename(_rename(marked, "a", tops, "edge", edges), "b", tops, "edge", edges)
-        edges = materialize(
-            contracted.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-        if edges.isEmpty():
-            return labels.select("node", "component")
+    tops, remaining = _contract(edges)
+    labels = tops.select("node", F.col("top").alias("component"))
+    if remaining.isEmpty():
+        release(remaining)
+        return labels
+    with scratch_scope(edges.sparkSession) as keep:
+        merged = connected_components(remaining, "a", "b").withColumnRenamed("component", "top")
+        labels = keep(_rename(labels, "component", merged, "node", labels).select("node", "component"))
+    release(tops, remaining)
+    return labels
+
+
+def _contract(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``top`` of the tree that each ``node`` joins, and the edges that remain between the trees."""
+    attachments = materialize(
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.expr("min(neighbour) FILTER (WHERE neighbour < node) AS parent"))
+    )
+    tops = trace_parents(attachments, "node", "parent")
+    release(attachments)
+    marked = edges.withColumn("edge", F.xxhash64("a", "b"))
+    contracted = _rename(_rename(marked, "a", tops, "edge", edges), "b", tops, "edge", edges)
+    remaining = contracted.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return tops, materialize(remaining)
 
 
 def _rename(
     rows: DataFrame, column: str, tops: DataFrame, spread_by: str, keys_like: DataFrame
 ) -> DataFrame:
     """Replace the nodes in a column with the tops of their trees."""
-    lookup = tops.withColumnRenamed("node", column)
+    lookup = tops.select(F.col("node").alias(column), "top")
     joined = join_lookup(rows, lookup, column, "left", spread_by=spread_by, keys_like=keys_like)
     return joined.withColumn(column, F.coalesce("top", column)).drop("top")

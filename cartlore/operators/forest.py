@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.operators.joins import join_lookup
-from cartlore.operators.lineage import materialize
+from cartlore.operators.lineage import materialize, release
 from cartlore.operators.sizing import fits_broadcast
 
 ROOT, MISSING, CYCLE = "root", "missing", "cycle"
@@ -67,12 +67,15 @@ def trace_parents(nodes: DataFrame, key: str, parent: str, trail: Trail | None =
 
 
 def _jump(state: DataFrame, trail: Trail | None) -> tuple[DataFrame, int]:
-    """Lengthen the stretch of every node whose end is still unknown, and say by what factor."""
+    """Replace the state with one in which every unfinished stretch is longer, and say by what factor."""
     upper = state.select(F.col("node").alias("target"), F.struct("*").alias("upper"))
     hops = _HOPS_WHEN_BROADCAST if fits_broadcast(upper) else 1
+    longer = state
     for _ in range(hops):
-        state = _hop(state, upper, trail)
-    return materialize(state), 1 + hops
+        longer = _hop(longer, upper, trail)
+    longer = materialize(longer)
+    release(state)
+    return longer, 1 + hops
 
 
 def _hop(state: DataFrame, upper: DataFrame, trail: Trail | None) -> DataFrame:
@@ -119,4 +122,5 @@ def trace_dead_ends(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         if settled.first()[0]:
             cyclic = verdicts.fillna({"on_cycle": False}).select(*broken.columns)
             return broken.unionByName(cyclic)
+        release(verdicts)
         state, _ = _jump(state, smallest)

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlore.sources.files import TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+_copies: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,34 +33,65 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path on shared storage that lasts until its scope or the application ends."""
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         _application_folders[application] = TemporaryFolder(spark, shared_folder(spark))
-    folder = _scope_folder.get() or _application_folders[application]
-    return f"{folder.uri}/{uuid4().hex}"
+    return _scope_folder.get() or _application_folders[application]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path on shared storage that lasts until its scope or the application ends."""
+    return f"{_current_folder(spark).uri}/{uuid4().hex}"
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove on exit what was materialized inside, so that a long-running job does not pile it up."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove on exit what was materialized inside, so that a long-running job does not pile it up.
+
+    Yields a function that materializes a result which is to outlive the scope.
+    """
+    keep = partial(_write_copy, _current_folder(spark))
     folder = TemporaryFolder(spark, shared_folder(spark))
     outer = _scope_folder.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scope_folder.reset(outer)
         folder.remove()
 
 
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, rather than at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from the written copy, cutting the lineage.
 
     Unlike ``checkpoint()``, a Parquet copy tells the optimizer its true size, which the choice of
     join depends on, and lets each later reader skip the columns that it does not need.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_copy(_current_folder(rows.sparkSession), rows)
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again. Others are left alone."""
+    for copy in copies:
+        if copy in _copies:
+            folder, name = _copies.pop(copy)
+            folder.remove_entry(name)
+
+
+def _write_copy(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    name = uuid4().hex
+    rows.write.parquet(f"{folder.uri}/{name}")
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.uri}/{name}")
+    _copies[copy] = folder, name
+    return copy

@@ -56,6 +56,9 @@ class TemporaryFolder(Folder):
         self._files.deleteOnExit(self._path)
         self.uri = self._files.makeQualified(self._path).toString()
 
+    def remove_entry(self, name: str) -> None:
+        self._files.delete(self._as_path(self._path, name), True)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
