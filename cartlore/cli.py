@@ -12,10 +12,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-import cartlore
 from cartlore.session import build_session
 from cartlore.sources.formats import FORMATS, export
 
+RETAIL_PACKAGES = ("cartlore.analytics", "cartlore.models", "cartlore.plans", "cartlore.quality", "cartlore.streaming")
+
 _SUFFIX = "_query"
 
 # How to read the optional parameters of the ``*_query`` functions.
@@ -29,10 +30,14 @@ _OPTIONS = {
 }
 
 
-def find_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every ``<name>_query`` function in the package, by name."""
-    packages = pkgutil.walk_packages(cartlore.__path__, "cartlore.")
-    modules = (importlib.import_module(info.name) for info in packages if not info.name.endswith("__main__"))
+def find_queries(packages: Sequence[str] = RETAIL_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every ``<name>_query`` function in the packages, by name."""
+    modules = (
+        importlib.import_module(info.name)
+        for package in packages
+        for info in pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}.")
+        if not info.name.endswith("__main__")
+    )
     return {
         name.removesuffix(_SUFFIX): function
         for module in modules
@@ -41,11 +46,11 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = RETAIL_PACKAGES) -> argparse.ArgumentParser:
     """One subcommand per query, with an option for each of its optional parameters."""
     parser = argparse.ArgumentParser(prog="cartlore", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in find_queries().items():
+    for name, query in find_queries(packages).items():
         description = inspect.getdoc(query).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
@@ -59,9 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = RETAIL_PACKAGES) -> None:
     """Run the chosen query, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cartlore").setLevel(logging.INFO)
     query, save_to, file_format = options.pop("query"), options.pop("save"), options.pop("format")
