@@ -72,3 +72,10 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = parts.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
     return words.filter(is_word), run_sums(is_word, parts.value_lengths().to_numpy())
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Mix unsigned 64-bit integers one-to-one, so that every bit depends on all others (SplitMix64's finaliser)."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
