@@ -16,7 +16,7 @@ from __future__ import annotations
 from itertools import count
 from math import exp, lgamma, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartlore.operators.joins import join_lookup
@@ -75,8 +75,10 @@ class MinimumCovarianceDeterminant:
         with scratch_scope(points.sparkSession) as keep:
             fits = materialize(self._starts(points))
             for _ in range(self._max_steps):
-                earlier, fits = fits, materialize(self._concentrate(points, fits, spread_by))
-                if _has_converged(earlier, fits):
+                progress = Observation()
+                refitted = self._concentrate(points, fits, spread_by).observe(progress, F.max("gain").alias("gain"))
+                fits = materialize(refitted.drop("gain"))
+                if (progress.get["gain"] or 0) <= _TOLERANCE:
                     break
             # A last fit on all the points that the best one finds ordinary wins back most of the efficiency.
             best = fits.select("peer_group", F.array_min("fits").alias("fit"))
@@ -106,24 +108,29 @@ class MinimumCovarianceDeterminant:
         return self._solve(sums, 1).selectExpr("peer_group", f"array({classical}, {spherical}) AS fits")
 
     def _concentrate(self, points: DataFrame, fits: DataFrame, spread_by: str) -> DataFrame:
-        """Refit on the nearest points. The shell in which the support ends counts in part."""
+        """Refit on the nearest points, and say what the ``gain`` is. The shell where the support ends counts in part."""
+        fit_keys = ("peer_group", "start", "earlier")
         tried = join_lookup(points, fits, "peer_group", spread_by=spread_by).select(
             "peer_group", "point", F.posexplode("fits").alias("start", "fit")
         )
         shell = F.floor(_SHELLS_PER_LOG_UNIT * F.log1p("squared_distance"))
-        shells = self._sums(self.with_distance(tried).withColumn("shell", shell), "peer_group", "start", "shell")
+        measured = self.with_distance(tried).withColumns({"shell": shell, "earlier": F.col("fit.log_determinant")})
         wanted = f"ceil({self._support} * sum(n) OVER (PARTITION BY peer_group, start))"
         further_in = "(sum(n) OVER (PARTITION BY peer_group, start ORDER BY shell) - n)"
         nearest = (
-            shells.repartition("peer_group")
+            self._sums(measured, *fit_keys, "shell")
+            .repartition("peer_group")
             .selectExpr("*", f"greatest(0, least(1, ({wanted} - {further_in}) / double(n))) AS share")
-            .groupBy("peer_group", "start")
+            .groupBy(*fit_keys)
             .agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in ("n", *self._moments)))
         )
         return (
             self._solve(nearest, self._support)
             .groupBy("peer_group")
-            .agg(F.expr("sort_array(collect_list(struct(start, fit))).fit AS fits"))
+            .agg(
+                F.expr("sort_array(collect_list(struct(start, fit))).fit AS fits"),
+                F.expr("max(earlier - fit.log_determinant) AS gain"),
+            )
         )
 
     def _sums(self, points: DataFrame, *keys: str, **others: str) -> DataFrame:
@@ -148,9 +155,3 @@ class MinimumCovarianceDeterminant:
         factor = ", ".join(f"factor_{row}_{column}" for row, column in self._cells)
         fit = f"struct(2 * ({logs}) AS log_determinant, array({centre}) AS centre, array({factor}) AS factor) AS fit"
         return sums.selectExpr("*", *steps).selectExpr(*sums.columns, fit)
-
-
-def _has_converged(earlier: DataFrame, later: DataFrame) -> bool:
-    both = later.join(earlier.withColumnRenamed("fits", "earlier"), "peer_group")
-    gains = "zip_with(earlier.log_determinant, fits.log_determinant, (before, now) -> before - now)"
-    return both.where(f"array_max({gains}) > {_TOLERANCE}").isEmpty()
