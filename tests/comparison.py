@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlore.sources.schemas import FEEDS, STORED_TABLES
-
 # Makes small tables take the paths meant for those too large to broadcast or to merge into one task.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -20,10 +19,9 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.c
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
     connection = duckdb.connect()
-    for spec in (*STORED_TABLES, *FEEDS):
-        path = Path(data_dir) / f"{spec.name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
@@ -75,6 +73,30 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+class Work(NamedTuple):
+    """How many rows were read from files, shuffled and written to files."""
+
+    read: int
+    shuffled: int
+    written: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """What all the stages did that an action started."""
+    context = spark.sparkContext._jsc.sc()
+    next_stage = context.dagScheduler().nextStageId
+    first = next_stage()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = [context.statusStore().lastStageAttempt(number) for number in range(first, next_stage())]
+    counts = ((stage.inputRecords(), stage.shuffleWriteRecords(), stage.outputRecords()) for stage in stages)
+    return Work(*map(sum, zip((0, 0, 0), *counts)))
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    return work_of(rows.sparkSession, rows.collect).read
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name) for name in settings}
