@@ -24,6 +24,9 @@ ENCODING_SLICE_BYTES = 6 << 20
 # The bytes with which a white space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3")
 
+# A word in itself, before and after which any stretch of text is tokenized as it would be alone.
+_SEPARATOR = " x"
+
 _ID_LISTS = pa.list_(pa.int32())
 _CACHE_BYTES = 48 << 20
 _WORDS_PER_STRING = 64
@@ -88,17 +91,21 @@ class Encoder:
     def _split(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
         """What precedes each text's first cut, the words that begin at the cuts, and how many each text has.
 
-        Byte-level BPE starts anew at a space that no white space follows, whatever stands before it.
+        Byte-level BPE starts anew at a space that no white space follows, and where an ASCII letter
+        is followed by an ASCII character that is none. Words are thus cached without their punctuation.
         """
         data, sizes = utf8_bytes(texts)
         divisible = np.full(len(texts), self._by_word)
         for name in self._added:
             divisible &= ~pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
         starts = offsets_of(sizes)
-        spaces = (data == ord(" ")) & np.repeat(divisible, sizes)
-        spaces[starts[starts > 0] - 1] = False
-        cuts = np.flatnonzero(spaces)
-        cuts = cuts[np.isin(data[cuts + 1], _WHITE_SPACE_LEADS, invert=True, kind="table")]
+        is_letter = (data | 0x20) - ord("a") < 26
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut[spaces] = np.isin(data[spaces + 1], _WHITE_SPACE_LEADS, invert=True, kind="table")
+        is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+        is_cut[starts] = is_cut[starts - 1] = False
+        cuts = np.flatnonzero(is_cut[:-1] & np.repeat(divisible, sizes))
         first_cut = np.searchsorted(cuts, starts)
         bounds = np.insert(cuts, first_cut, starts).astype(np.int32)
         is_head = np.insert(np.zeros(len(cuts), bool), first_cut[:-1], True)
@@ -119,11 +126,13 @@ class Encoder:
 
     def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
         """Many words go in one string. Every token covers a known number of bytes, which shows where each ends."""
-        strings = words.to_numpy(zero_copy_only=False)
+        separators = pc.if_else(pc.match_substring_regex(words, r"^ [\pL\pN]"), "", _SEPARATOR)
+        strings = pc.binary_join_element_wise(separators, words, "").to_numpy(zero_copy_only=False)
         joined = ["".join(strings[at : at + _WORDS_PER_STRING]) for at in range(0, len(strings), _WORDS_PER_STRING)]
         ids = self._tokenize(joined).values.to_numpy()
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(words).to_numpy()))
-        return as_lists(ids, np.diff(bounds))
+        sizes = np.column_stack([pc.binary_length(separators), pc.binary_length(words)]).ravel()
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes))
+        return as_lists(ids, np.diff(bounds)).take(np.arange(1, len(sizes), 2))
 
     def _tokenize(self, texts: list[str]) -> pa.ListArray:
         calls = (texts[at : at + _STRINGS_PER_CALL] for at in range(0, len(texts), _STRINGS_PER_CALL))
