@@ -1,8 +1,9 @@
 """Whether each customer will order in the coming quarter, and for how much.
 
-The history supplies its own labels. Every customer is described as they stood one to four quarters
-before the cutoff, and labelled with what they did in the quarter that followed. A model fitted to
-those snapshots is then applied to the customers as they stand at the cutoff.
+The history supplies its own labels. Every customer is described as they stood at snapshots throughout
+the history, and labelled with what they did in the quarter that followed, or in as much of it as
+lies before the cutoff. A model fitted to those snapshots is then applied to the customers as they stand
+at the cutoff.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlore.analytics.sales import order_totals, purchases
@@ -23,20 +24,23 @@ from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 
 _INPUTS = (CUSTOMERS, ORDERS, ORDER_ITEMS)
-_TRAINING_SNAPSHOTS = 4
 
-# With fewer labelled snapshots than this, everyone is given their plain average.
-_MIN_TRAINING_ROWS = 50
+# A day with more than this many times the buyers of the days around it is a rush that says little about any of them.
+_RUSH_FACTOR = 4
 
-# What is known of a customer at a snapshot. A visit is a day with orders, and its age is in days.
+# A snapshot this many days old counts half.
+_HALF_LIFE = 365
+
+# What is known of a customer at a snapshot. A visit is a day with orders, its age is in days, and it has a
+# credit of 1 unless it fell in a rush.
 _PAST = {
-    "silence": "min(age)",
+    "silence": "max_by(age, struct(credit > 0.5, -age))",
     "tenure": "max(age)",
-    "visits": "count(*)",
-    "recent_visits": "sum(pow(0.5, age / 45))",
-    "midterm_visits": "sum(pow(0.5, age / 180))",
-    "midterm_spend": "sum(pow(0.5, age / 180) * amount)",
-    "log_spend": "sum(log1p(amount))",
+    "visits": "sum(credit)",
+    "recent_visits": "sum(credit * pow(0.5, age / 45))",
+    "midterm_visits": "sum(credit * pow(0.5, age / 180))",
+    "midterm_spend": "sum(credit * pow(0.5, age / 180) * amount)",
+    "log_spend": "sum(credit * log1p(amount))",
 }
 
 _CHURN_FEATURES = (
@@ -54,24 +58,47 @@ _CHURN_FEATURES = (
 _REVENUE_FEATURES = ("visit_rate", "visit_rate * visit_value", "recent_visits", "recent_visits * visit_value")
 
 
+def _day_credits(visits: DataFrame) -> DataFrame:
+    """For each past day, how much a visit counts: so little in a rush that its buyers add up to a usual day's."""
+    usual = F.percentile_approx("count", 0.5).over(Window.orderBy("days_back").rowsBetween(-14, 14))
+    credit = F.when(F.col("count") > _RUSH_FACTOR * (usual + 1), usual / F.col("count")).otherwise(1.0)
+    return visits.where("days_back > 0").groupBy("days_back").count().select("days_back", credit.alias("credit"))
+
+
+def _lookbacks(history_days: int, horizon: int) -> list[int]:
+    """How many days before the cutoff the snapshots lie: one per horizon, and three within the latest.
+
+    Those three see only part of a horizon, but they give labels however short the history is.
+    """
+    latest = min(history_days, horizon)
+    return sorted({*range(0, history_days, horizon), *(latest * quarter // 4 for quarter in range(4))})
+
+
 def _snapshots(customers: DataFrame, placed: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """One row per customer and ``step`` back from the cutoff: their past, and what came next.
+    """One row per customer and ``lookback``: their past, and what came next in the ``observed`` share of a horizon.
 
-    The ``next_`` columns of step 0 lie beyond the cutoff. They are reported but never learned from.
+    The ``next_`` columns of lookback 0 lie beyond the cutoff. They are reported but never learned from.
     """
-    snapshots = materialize(
-        placed.groupBy("customer_id", "order_date")
+    visits = materialize(
+        placed.groupBy("customer_id", F.expr(f"datediff(DATE '{cutoff}', order_date) AS days_back"))
         .agg(or_zero(F.sum("revenue")).alias("revenue"))
-        # A customer's days, which the calendar bounds, are gathered before they are copied into each step.
+        .where(f"days_back > -{horizon}")
+    )
+    credits = materialize(_day_credits(visits))
+    lookbacks = ", ".join(map(str, _lookbacks(credits.agg(F.max("days_back")).first()[0] or 0, horizon)))
+    snapshots = materialize(
+        visits.join(F.broadcast(credits), "days_back", "left")
+        .fillna({"credit": 1.0})
+        # A customer's days, which the calendar bounds, are gathered before they are copied into each snapshot.
         .repartition("customer_id")
-        .selectExpr("*", "greatest(double(revenue), 0) AS amount")
-        .selectExpr("*", f"explode(sequence(0, {_TRAINING_SNAPSHOTS})) AS step")
-        .selectExpr("*", f"datediff(DATE '{cutoff}', order_date) - step * {horizon} AS age")
-        .where(f"age > -{horizon}")
-        .groupBy("customer_id", "step")
+        .selectExpr("*", "greatest(double(revenue), 0) AS amount", f"explode(array({lookbacks})) AS lookback")
+        .selectExpr("*", "days_back - lookback AS age")
+        .where(f"age > -{horizon} AND (lookback = 0 OR days_back > 0)")
+        .groupBy("customer_id", "lookback")
         .agg(
             *(F.expr(f"{measure} FILTER (WHERE age > 0) AS {name}") for name, measure in _PAST.items()),
-            F.expr("count_if(age <= 0) AS next_visits"),
+            F.expr("sum(if(age <= 0, credit, 0)) AS next_visits"),
+            F.expr("sum(if(age <= 0, credit * amount, 0)) AS next_amount"),
             F.expr("sum(if(age <= 0, revenue, 0)) AS next_revenue"),
         )
         .where("visits > 0")
@@ -79,33 +106,43 @@ def _snapshots(customers: DataFrame, placed: DataFrame, cutoff: date, horizon: i
     )
     # A visit counts for at most five times the customer's geometric mean, which two imagined visits
     # of the shop's typical size steady. One freak order is thus not expected to repeat.
-    typical = snapshots.where("step = 0").selectExpr("sum(log_spend) / sum(visits)").first()[0] or 0.0
+    typical = snapshots.where("lookback = 0").selectExpr("sum(log_spend) / sum(visits)").first()[0] or 0.0
     return snapshots.selectExpr("*", f"5 * exp((log_spend + 2 * {typical}D) / (visits + 2)) AS ceiling").selectExpr(
         "*",
         "least(try_divide(midterm_spend, midterm_visits), ceiling) AS visit_value",
         f"visits * {horizon} / (tenure + {horizon}) AS visit_rate",
-        f"(step * {horizon} + 15) % 365 <= 30 AS same_season",
+        f"lookback = 0 OR lookback >= 350 AND (lookback + 15) % 365 <= 30 AS same_season",
+        f"if(lookback = 0, 1, least(lookback / {horizon}, 1)) AS observed",
+        f"greatest(pow(0.5, lookback / {_HALF_LIFE}), 1e-9) AS relevance",
     )
 
 
 def _with_estimate(
     snapshots: DataFrame, name: str, family: str, features: Sequence[str], training: DataFrame, default: float
 ) -> DataFrame:
-    """Fit a linear model to the training rows' ``label`` and ``weight``, and add its estimate."""
+    """Fit a ridge model to the training rows' ``label``, ``weight`` and ``offset``, and add its estimate.
+
+    The penalty is that of one further row, so few rows give a cautious fit. Only where no two labels differ is
+    there nothing to fit.
+    """
     rows, mean, varies = training.selectExpr("count(*)", "avg(label)", "min(label) < max(label)").first()
-    if rows < _MIN_TRAINING_ROWS or not varies:
+    if not varies:
         return snapshots.withColumn(name, F.lit(mean if rows else default))
     vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
     regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", predictionCol=name, regParam=1e-3, tol=1e-2
+        family=family, weightCol="weight", offsetCol="offset", predictionCol=name, regParam=1e-3 + 1 / rows, tol=1e-2
     )
     model = regression.fit(training.withColumn("features", vector))
-    return model.transform(snapshots.withColumn("features", vector)).drop("features")
+    return model.transform(snapshots.withColumns({"features": vector, "offset": F.lit(0.0)})).drop("features")
 
 
 def _with_churn_probability(snapshots: DataFrame) -> DataFrame:
-    training = snapshots.where("step > 0").selectExpr("*", "double(next_visits = 0) AS label", "1D AS weight")
-    return _with_estimate(snapshots.where("step = 0"), "churn_probability", "binomial", _CHURN_FEATURES, training, 0.5)
+    """The odds of an order grow in proportion to the days watched, as they do when customers' paces vary widely."""
+    training = snapshots.where("lookback > 0").selectExpr(
+        "*", "greatest(1 - next_visits, 0) AS label", "observed * relevance AS weight", "-ln(observed) AS offset"
+    )
+    current = snapshots.where("lookback = 0")
+    return _with_estimate(current, "churn_probability", "binomial", _CHURN_FEATURES, training, 0.5)
 
 
 def churn_probability(
@@ -128,10 +165,12 @@ def future_value_prediction(
     """
     placed = purchases(orders).join(order_totals(order_items), "order_id")
     snapshots = _snapshots(customers, placed, cutoff, horizon)
-    returned = snapshots.where("step > 0 AND next_visits > 0").selectExpr(
+    # Visits after the first grow in proportion to the days watched.
+    returned = snapshots.where("lookback > 0 AND next_visits > 0").selectExpr(
         "*",
-        "least(greatest(next_revenue, 0), 2 * ceiling * next_visits) AS label",
-        "1 / ((1 + visit_rate) * ceiling) AS weight",
+        "least(next_amount / next_visits, 2 * ceiling) * (1 + greatest(next_visits - 1, 0) / observed) AS label",
+        "least(next_visits, 1) * observed * relevance / ((1 + visit_rate) * ceiling) AS weight",
+        "0D AS offset",
     )
     current = _with_churn_probability(snapshots)
     return _with_estimate(current, "spend_if_active", "gaussian", _REVENUE_FEATURES, returned, 0.0).select(

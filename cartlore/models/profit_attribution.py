@@ -1,26 +1,23 @@
 """How much discounts, prices, product mix, country and season each contribute to profit.
 
 Profit per unit is modelled as a sum of one effect per factor, fitted by least squares, so each effect
-holds the other factors fixed. Spark reduces the lines to cross tables of the factors, which is all
-that least squares needs. A factor has at most about 200 levels, so those tables stay small at any
-scale, and the 32 fits behind the attribution need no further pass over the data.
+holds the other factors fixed. Spark reduces the lines to cells, one for each combination of levels, and
+``additive_effects`` fits those. Every level keeps its own effect, however many there are.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
 from functools import cache
-from itertools import combinations, permutations
+from itertools import permutations
 from statistics import fmean
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.analytics.sales import sold_lines
-from cartlore.operators.lineage import materialize
+from cartlore.models.additive_effects import AdditiveModel
+from cartlore.operators.concurrency import run_together
+from cartlore.operators.lineage import materialize, scratch_scope
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
@@ -32,53 +29,17 @@ FACTORS = {
     "country": "country",
     "season": "monthname(make_date(2000, month, 1))",
 }
-UNKNOWN, POOLED = "(unknown)", "(other)"
+UNKNOWN = "(unknown)"
 
-# Levels with a smaller share of the units are pooled, as they give too little evidence of their own.
-_MIN_LEVEL_SHARE = 0.005
+# These are free text. The types of the other factors' columns allow them about 250 levels together.
+_OPEN_FACTORS = ("product_mix", "country")
 
-# One order in this many is kept out of the fit, to measure it on.
+# To measure the model, it is fitted a second time without one order in this many.
 _HOLDOUT_EVERY = 5
 
-Level = tuple[str, str]
-
-
-@dataclass(frozen=True)
-class _Moments:
-    """The sums that least squares needs, over indicator columns for the levels and weighted by units."""
-
-    shared_units: np.ndarray
-    profit: np.ndarray
-    squares: float
-
-    @classmethod
-    def from_cross_tables(cls, rows: Iterable[Row], levels: Sequence[Level]) -> _Moments:
-        place = {level: index for index, level in enumerate(levels)}
-        shared, profit, squares = np.zeros((len(levels), len(levels))), np.zeros(len(levels)), 0.0
-        for row in rows:
-            named = [place[factor, row[factor]] for factor in FACTORS if row[factor] is not None]
-            shared[named[0], named[-1]] = shared[named[-1], named[0]] = row.units
-            if len(named) == 1:
-                profit[named[0]] = row.profit
-                squares += row.squares / len(FACTORS)
-        return cls(shared, profit, squares)
-
-    def fit(self, used: np.ndarray) -> np.ndarray:
-        """Least-squares effects of the used levels, and zero for the others."""
-        effects = np.zeros(len(used))
-        effects[used] = np.linalg.lstsq(self.shared_units[np.ix_(used, used)], self.profit[used], rcond=1e-10)[0]
-        return effects
-
-    def explained(self, effects: np.ndarray) -> float | None:
-        """The share of the variance in profit per unit that the effects explain, if it varies."""
-        units, profit = np.trace(self.shared_units) / len(FACTORS), self.profit.sum() / len(FACTORS)
-        variation = self.squares - profit**2 / units if units else 0.0
-        residual = self.squares - 2 * effects @ self.profit + effects @ self.shared_units @ effects
-        return float(1 - residual / variation) if variation > 1e-9 * self.squares else None
-
 
 def _cells(lines: DataFrame) -> DataFrame:
-    """Units, profit and its squares for each combination of levels."""
+    """For each combination of levels, its units as ``weight``, its profit as ``total``, and the ``squares``."""
     traits = (
         "int(ceil(double(discount_percent) / 5)) * 5 AS discount_band",
         "if(unit_price < 1, 0, bigint(pow(2, floor(log2(unit_price))))) AS price_tier",
@@ -98,33 +59,13 @@ def _cells(lines: DataFrame) -> DataFrame:
             F.expr("sum(profit) AS profit"),
             F.expr("sum(profit * profit / quantity) AS squares"),
         )
-        .selectExpr(*levels, "held_out", "units", "profit", "squares")
-    )
-
-
-def _level_totals(cells: DataFrame) -> DataFrame:
-    return (
-        cells.unpivot(["units", "profit"], list(FACTORS), "factor", "level")
-        .groupBy("factor", "level")
-        .agg(F.sum("units").alias("units"), F.sum("profit").alias("profit"))
-    )
-
-
-def _pool_rare_levels(cells: DataFrame) -> DataFrame:
-    all_units = cells.agg(F.sum("units")).scalar()
-    common = _level_totals(cells).where(F.col("units") >= _MIN_LEVEL_SHARE * all_units).collect()
-    kept = {factor: [row.level for row in common if row.factor == factor] for factor in FACTORS}
-    return cells.withColumns(
-        {factor: F.when(F.col(factor).isin(kept[factor]), F.col(factor)).otherwise(POOLED) for factor in FACTORS}
+        .selectExpr(*levels, "held_out", "units AS weight", "profit AS total", "squares")
     )
 
 
-def _shapley_shares(training: _Moments, factor_of: np.ndarray) -> dict[str, float | None]:
+def _shapley_shares(model: AdditiveModel) -> dict[str, float | None]:
     """Each factor's part in what the model explains: its mean gain over all orders of adding them."""
-
-    @cache
-    def explained(factors: frozenset[str]) -> float:
-        return (training.explained(training.fit(np.isin(factor_of, list(factors)))) or 0.0) if factors else 0.0
+    explained = cache(model.explained)
 
     def gain(factor: str, order: tuple[str, ...]) -> float:
         earlier = frozenset(order[: order.index(factor)])
@@ -137,36 +78,8 @@ def _shapley_shares(training: _Moments, factor_of: np.ndarray) -> dict[str, floa
     }
 
 
-@dataclass(frozen=True)
-class _Model:
-    """The fitted effects by factor and level, each factor's share, and the accuracy on unseen orders."""
-
-    effects: dict[str, dict[str, float]]
-    shares: dict[str, float | None]
-    holdout_r2: float | None
-
-    def as_column(self) -> Column:
-        fields = "effects map<string, map<string, double>>, shares map<string, double>, holdout_r2 double"
-        return F.from_json(F.lit(json.dumps(asdict(self))), fields)
-
-
-def _fit(cells: DataFrame) -> _Model:
-    subsets = [["held_out", *subset] for size in (1, 2) for subset in combinations(FACTORS, size)]
-    cross_tables = (
-        cells.groupingSets(subsets, "held_out", *FACTORS)
-        .agg(*(F.sum(name).alias(name) for name in ("units", "profit", "squares")))
-        .collect()
-    )
-    levels = sorted({(factor, row[factor]) for row in cross_tables for factor in FACTORS if row[factor] is not None})
-    training = _Moments.from_cross_tables((row for row in cross_tables if not row.held_out), levels)
-    holdout = _Moments.from_cross_tables((row for row in cross_tables if row.held_out), levels)
-
-    fitted = training.fit(np.ones(len(levels), dtype=bool))
-    effects = {factor: {} for factor in FACTORS}
-    for (factor, level), effect in zip(levels, fitted):
-        effects[factor][level] = float(effect)
-    factor_of = np.array([factor for factor, _ in levels], dtype=str)
-    return _Model(effects, _shapley_shares(training, factor_of), holdout.explained(fitted))
+def _fit(cells: DataFrame) -> AdditiveModel:
+    return AdditiveModel(cells, [factor for factor in FACTORS if factor not in _OPEN_FACTORS], _OPEN_FACTORS)
 
 
 def profit_driver_attribution(
@@ -176,30 +89,35 @@ def profit_driver_attribution(
 
     ``profit_per_unit`` is what the level earned. ``effect_per_unit`` is what the level itself adds to
     an average unit's profit, other things being equal, and ``profit_impact`` is that over all its
-    units. ``factor_share`` is the factor's part in the explained variance, and ``holdout_r2`` is the
-    share of the variance that the model explains on orders that it has not seen.
+    units. An effect is shrunk towards zero as far as chance could explain it, which matters for rare levels.
+    ``factor_share`` is the factor's part in the explained variance. All of these rest on every order.
+    ``holdout_r2`` is the share of the variance that such a model explains on orders that it has not seen.
     """
+    spark = orders.sparkSession
     costs = products.select("product_id", "category", "cost_price")
     lines = sold_lines(orders, order_items, costs, customers.select("customer_id", "country"))
-    cells = _pool_rare_levels(materialize(_cells(lines)))
-    peers = Window.partitionBy("factor")
-    average_effect = F.sum(F.expr("effect * units")).over(peers) / F.sum("units").over(peers)
-    return (
-        _level_totals(cells)
-        .withColumn("model", _fit(cells).as_column())
-        .withColumn("effect", F.expr("model.effects[factor][level]"))
-        .withColumn("effect_per_unit", F.col("effect") - average_effect)
-        .selectExpr(
-            "factor",
-            "level",
-            "units",
-            "profit / units AS profit_per_unit",
-            "effect_per_unit",
-            "effect_per_unit * units AS profit_impact",
-            "model.shares[factor] AS factor_share",
-            "model.holdout_r2",
+    with scratch_scope(spark) as keep:
+        cells = materialize(_cells(lines))
+        model, holdout_r2 = run_together(
+            spark, [lambda: _fit(cells), lambda: _fit(cells.where("NOT held_out")).accuracy(cells.where("held_out"))]
+        )
+        shares = {factor: F.lit(share).cast("double") for factor, share in _shapley_shares(model).items()}
+        share = F.coalesce(*(F.when(F.col("factor") == factor, value) for factor, value in shares.items()))
+        explained = model.explained(FACTORS)
+        signal = F.col("weight") * explained * F.greatest(share, F.lit(0.0))
+        effect = F.col("effect") * F.zeroifnull(F.try_divide(signal, signal + max(1 - explained, 0)))
+        return keep(
+            model.effects().select(
+                "factor",
+                "level",
+                F.col("weight").cast("long").alias("units"),
+                F.expr("total / weight AS profit_per_unit"),
+                effect.alias("effect_per_unit"),
+                (effect * F.col("weight")).alias("profit_impact"),
+                share.alias("factor_share"),
+                F.lit(holdout_r2).cast("double").alias("holdout_r2"),
+            )
         )
-    )
 
 
 def profit_driver_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:

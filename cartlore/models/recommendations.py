@@ -2,8 +2,11 @@
 
 Two products are related if customers buy one right after the other, in the same order or the next.
 Counting only such neighbours takes time in proportion to the lines, however large an order or an
-account is. A product's score for a customer is the mean strength of its relations to the products
-that they have bought, plus a prior from its number of buyers.
+account is. A product's score for a customer is its best reason: a relation to one of the products that they
+have bought, shared among all of those, or else its number of buyers.
+
+Every relation counts, however weak. Yet the best few for a customer must lie near the top of some product's ranked
+relations or of the best sellers, so only that far need each list be read, and the search is exact.
 """
 
 from __future__ import annotations
@@ -26,73 +29,63 @@ from cartlore.periods import HOLDOUT_START
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import ORDER_ITEMS, ORDERS
 
-# A relation's strength is its share of a product's neighbours, damped as if the product had this many
-# more. Weaker relations than the minimum are taken for chance, and the prior speaks for those products.
+# A relation's strength is its share of a product's neighbours, damped as if the product had this many more.
 _DAMPING = 10
-_MIN_STRENGTH = 0.02
-_PRIOR_WEIGHT = 0.5
 
-# Strengths are whole millionths, so their sums do not depend on the order in which tasks add them.
-_UNIT = 1_000_000
+# What a product's share of all buyers is worth as a reason, compared with a relation of the same strength.
+_PRIOR_WEIGHT = 1.0
 
-# A large account's list of popular candidates is generated in pieces of this length.
+# A large account's list of candidates is generated in pieces of this length.
 _RANKS_PER_ROW = 4096
 
 
 def _relations(history: DataFrame) -> DataFrame:
-    """Each product's neighbours with their ``strength``. Strengths sum to under 1, so fewer than 50 qualify."""
+    """Each product's neighbours as a ``candidate``, with its ``strength`` and its ``rank`` among them."""
     in_sequence = SlicedWindow(history, ["customer_id"], ["order_date", "order_id", "order_item_id"])
-    counts = materialize(
+    counts = (
         in_sequence.with_columns(following=windows.lead("product_id"))
         .where("following != product_id")
-        .selectExpr("stack(2, product_id, following, following, product_id) AS (product_id, neighbour)")
-        .groupBy("product_id", "neighbour")
+        .selectExpr("stack(2, product_id, following, following, product_id) AS (product_id, candidate)")
+        .groupBy("product_id", "candidate")
         .count()
     )
-    totals = counts.groupBy("product_id").agg(F.sum("count").alias("total"))
-    return materialize(
-        join_lookup(counts, totals, "product_id", spread_by="neighbour")
-        .selectExpr("product_id", "neighbour", f"count * {_UNIT} DIV (total + {_DAMPING}) AS strength")
-        .where(F.col("strength") >= _MIN_STRENGTH * _UNIT)
-    )
+    return _ranked(counts, ["product_id"], f"count / (total + {_DAMPING})")
 
 
 def _popularity(bought: DataFrame) -> DataFrame:
-    """Every product's ``prior``, and its ``popularity_rank`` by distinct buyers."""
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    return materialize(
-        SlicedWindow(buyers, [], [descending("buyers"), "product_id"])
-        .with_columns(popularity_rank=windows.row_number(), overall=windows.group_sum("buyers"))
-        .selectExpr("product_id", "popularity_rank", f"{_PRIOR_WEIGHT * _UNIT}D * buyers / overall AS prior")
-    )
+    """Every product as a ``candidate``, with its ``strength`` and its ``rank`` by distinct buyers."""
+    buyers = bought.groupBy(F.col("product_id").alias("candidate")).count()
+    return _ranked(buyers, [], f"{_PRIOR_WEIGHT}D * count / total")
 
 
-def _related_candidates(bought: DataFrame, sizes: DataFrame, relations: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The neighbours of what each customer bought. They stay packed in arrays until all joins are done."""
-    priors = popularity.selectExpr("product_id AS neighbour", "prior")
-    packed = (
-        join_lookup(relations, priors, "neighbour", spread_by="product_id")
-        .groupBy("product_id")
-        .agg(F.expr("collect_list(struct(neighbour, strength, prior)) AS related"))
-    )
-    sized = join_lookup(bought, sizes, "customer_id", spread_by="product_id")
-    return join_lookup(sized, materialize(packed), "product_id", spread_by="customer_id", keys_like=bought).selectExpr(
-        "customer_id", "owned", "inline(related) AS (product_id, strength, prior)"
+def _ranked(counts: DataFrame, lists: list[str], strength: str) -> DataFrame:
+    return materialize(
+        SlicedWindow(counts, lists, [descending("count"), "candidate"])
+        .with_columns(rank=windows.row_number(), total=windows.group_sum("count"))
+        .selectExpr(*lists, "rank", "candidate", f"{strength} AS strength")
     )
 
 
-def _popular_candidates(sizes: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Per customer, enough of the most popular products that ``count`` remain without their own.
-
-    No other unrelated product can outscore those, so the search for the best is exhaustive.
-    """
-    last = f"owned + {count}"
+def _read_lists(readers: DataFrame, ranked: DataFrame, lists: list[str]) -> DataFrame:
+    """Give each reader the candidates of its list down to its ``depth``."""
     ranks = (
-        sizes.selectExpr("*", f"explode(sequence(1, {last}, {_RANKS_PER_ROW})) AS start")
-        .repartition(shuffle_width(sizes.sparkSession), "customer_id", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, {last}))) AS popularity_rank")
+        readers.selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_ROW})) AS start")
+        .repartition(shuffle_width(readers.sparkSession), "customer_id", *lists, "start")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank")
     )
-    return join_lookup(ranks, popularity, "popularity_rank", spread_by="customer_id").drop("start", "popularity_rank")
+    return join_lookup(ranks, ranked, [*lists, "rank"], spread_by="customer_id")
+
+
+def _reasons(bought: DataFrame, sizes: DataFrame, relations: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """Scored candidates from the top of each list: enough that ``count`` remain without the customer's own."""
+    sizes = sizes.withColumn("depth", F.col("owned") + count)
+    lengths = relations.groupBy("product_id").agg(F.max("rank").alias("length"))
+    sized = join_lookup(bought, sizes, "customer_id", spread_by="product_id")
+    readers = join_lookup(sized, lengths, "product_id", spread_by="customer_id", keys_like=bought)
+    readers = materialize(readers.withColumn("depth", F.least("depth", "length")))
+    related = _read_lists(readers, relations, ["product_id"]).selectExpr("customer_id", "candidate", "strength / owned")
+    popular = _read_lists(sizes, popularity, []).select("customer_id", "candidate", "strength")
+    return related.union(popular).toDF("customer_id", "product_id", "score")
 
 
 def product_recommendations(orders: DataFrame, order_items: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -111,14 +104,10 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, cutoff: d
     # Spark applies the limit within each task first, so a large account sends on only its best few.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        _related_candidates(bought, sizes, relations, popularity)
-        .unionByName(_popular_candidates(sizes, popularity, count), allowMissingColumns=True)
+        _reasons(bought, sizes, relations, popularity, count)
         .unionByName(bought.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(
-            F.expr("coalesce(sum(strength), 0) / max(owned) + max(prior) AS score"),
-            F.expr("count(is_owned) > 0 AS is_owned"),
-        )
+        .agg(F.expr("max(score) AS score"), F.expr("count(is_owned) > 0 AS is_owned"))
         .where("NOT is_owned")
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= count)

@@ -26,9 +26,6 @@ from cartlore.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
 # The ages in days at which a day counts half: for the shape of the year, and for a category's level.
 _SHAPE_HALF_LIFE, _LEVEL_HALF_LIFE = 365, 45
 
-# With fewer ordinary days of sales than this, the forecast is flat.
-_MIN_TRAINING_DAYS = 28
-
 _DAY_OF_YEAR = "month(order_date) * 100 + day(order_date) AS day_of_year"
 
 
@@ -51,19 +48,23 @@ def _classified_days(totals: DataFrame) -> DataFrame:
 
 
 def _expected_orders(days: DataFrame, future: DataFrame, cutoff: date) -> DataFrame:
-    """Fit a Poisson regression to the ordinary days; return past and future days with ``expected``."""
+    """Fit a Poisson regression to the ordinary days; return past and future days with ``expected``.
+
+    The penalty is that of one further order, so a thin history gives a cautious fit.
+    """
     calendar = days.unionByName(future, allowMissingColumns=True)
     ordinary = days.where("NOT is_peak")
-    selling_days, opening = ordinary.selectExpr("count_if(orders > 0)", "min(unix_date(order_date))").first()
-    if selling_days < _MIN_TRAINING_DAYS:
+    orders, opening = ordinary.selectExpr("sum(orders)", "min(unix_date(order_date))").first()
+    if not orders:
         return calendar.withColumn("expected", F.lit(1.0))
     terms = [f"ln(unix_date(order_date) - {opening} + 30)"]
     terms += [f"double(weekday(order_date) = {weekday})" for weekday in range(7)]
     terms += [f"double(month(order_date) = {month})" for month in range(1, 13)]
     features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
     weight = F.expr(f"greatest(pow(0.5, datediff(DATE '{cutoff}', order_date) / {_SHAPE_HALF_LIFE}), 1e-9)")
+    penalty = 1e-3 + 1 / orders
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="orders", weightCol="weight", predictionCol="expected", regParam=1e-3, tol=1e-2
+        family="poisson", labelCol="orders", weightCol="weight", predictionCol="expected", regParam=penalty, tol=1e-2
     )
     model = regression.fit(ordinary.withColumns({"features": features, "weight": weight}))
     since_opening = calendar.where(f"unix_date(order_date) >= {opening}")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartlore.models.additive_effects import AdditiveModel
 from cartlore.models.clusters import customer_clusters_query
 from cartlore.models.customer_outlook import (
     churn_probability,
@@ -20,6 +21,7 @@ from cartlore.models.customer_outlook import (
 from cartlore.models.profit_attribution import FACTORS, profit_driver_attribution_query
 from cartlore.models.recommendations import product_recommendations, product_recommendations_query
 from cartlore.models.seasonal_forecast import seasonal_sales_forecast, seasonal_sales_forecast_query
+from cartlore.operators.lineage import materialize
 from cartlore.periods import HOLDOUT_DAYS, HOLDOUT_START
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -166,6 +168,90 @@ def test_predictions_do_not_depend_on_the_held_out_orders(spark, small_dir, mode
     assert_same_rows(tuples(model(*tables.values(), HOLDOUT_START).drop(outcome)), with_future)
 
 
+@pytest.mark.parametrize("history", ["one quarter", "a rush in spring", "a rush just before the cutoff"])
+def test_outlook_models_keep_their_accuracy_on_short_and_spiky_histories(spark, large_dir, history):
+    customers, orders, order_items = read_tables(spark, large_dir, CUSTOMERS, ORDERS, ORDER_ITEMS)
+    orders = orders.where("pmod(hash(customer_id), 3) = 0")
+    if history == "one quarter":
+        orders = orders.where("order_date >= '2024-07-01'")
+    else:
+        rush = "2024-05-15" if "spring" in history else "2024-09-20"
+        orders = orders.withColumn("order_date", F.expr(f"if(pmod(hash(order_id), 3) = 0, DATE '{rush}', order_date)"))
+    earlier = orders.where(f"order_status = 'Completed' AND order_date < '{HOLDOUT_START}'")
+    silences = earlier.groupBy("customer_id").agg((-F.unix_date(F.max("order_date"))).alias("silence"))
+    churn = churn_probability(customers, orders, order_items, HOLDOUT_START).join(silences, "customer_id").toPandas()
+    value = future_value_prediction(customers, orders, order_items, HOLDOUT_START).toPandas()
+    actual = value.actual_revenue.astype(float)
+
+    assert len(value) >= 1000
+    recency = area_under_curve(churn.churned, churn.silence)
+    assert area_under_curve(churn.churned, churn.churn_probability) + 0.03 >= recency
+    assert ((churn.churn_probability - churn.churned) ** 2).mean() < churn.churned.var(ddof=0)
+    assert 0.5 < value.predicted_revenue.sum() / actual.sum() < 1.5
+    assert (value.predicted_revenue - actual).abs().mean() < (actual - actual.mean()).abs().mean()
+
+
+def test_three_weeks_of_sales_are_enough_to_learn_the_weekend(spark, tmp_path):
+    days = [HOLDOUT_START - timedelta(back) for back in range(1, 22)]
+    dates = [day for day in days for _ in range(10 if day.weekday() >= 5 else 30)]
+    data_dir = write_shop(
+        tmp_path,
+        products=[(1, None, None, None, None, None)],
+        shop_orders=[(key, 1, day, None, "Completed") for key, day in enumerate(dates)],
+        order_items=[(key, key, 1, 1, Decimal(1), Decimal(0)) for key in range(len(dates))],
+    )
+    for row in seasonal_sales_forecast_query(spark, data_dir).collect():
+        assert row.forecast_revenue == pytest.approx(10 if row.forecast_date.weekday() >= 5 else 30, rel=0.1)
+
+
+def test_a_product_with_sixty_equal_partners_keeps_them_all(spark, tmp_path):
+    """Each partner is bought twice with product 0. Two hundred unrelated products each have three buyers."""
+    baskets = [[0], *([0, 1000 + partner % 60] for partner in range(120)), *([1 + other % 200] for other in range(600))]
+    lines = [(key, product) for key, basket in enumerate(baskets) for product in basket]
+    data_dir = write_shop(
+        tmp_path,
+        shop_orders=[(key, key, date(2024, 1, 1), None, "Completed") for key in range(len(baskets))],
+        order_items=[(number, *line, 1, None, None) for number, line in enumerate(lines)],
+    )
+    assert recommendations_by_customer(spark, data_dir)[0] == list(range(1000, 1010))
+
+
+def test_attribution_keeps_each_of_250_categories(spark, tmp_path):
+    """Every unit sells at 100. Every other category costs 30 more, and half of all lines get 10 off."""
+    price = Decimal(100)
+    data_dir = write_shop(
+        tmp_path,
+        customers=[(key, None, None, None, country, None) for key, country in enumerate("ABC")],
+        products=[(key, None, str(key), None, price, Decimal(20 + key % 2 * 30)) for key in range(250)],
+        shop_orders=[(key, key % 3, date(2024, 1, 1) + timedelta(key % 300), None, "Completed") for key in range(1000)],
+        order_items=[(key, key // 2, key // 2 % 250, 2, price, Decimal(key % 2 * 10)) for key in range(2000)],
+    )
+    rows = profit_driver_attribution_query(spark, data_dir).collect()
+
+    mix = {row.level: row.effect_per_unit for row in rows if row.factor == "product_mix"}
+    assert mix == pytest.approx({str(key): 15 - key % 2 * 30 for key in range(250)}, abs=0.01)
+    assert {row.factor: row.factor_share for row in rows} == pytest.approx(
+        {"product_mix": 0.9, "discount": 0.1, "price": 0, "country": 0, "season": 0}, abs=0.001
+    )
+
+
+def test_absorbing_two_correlated_factors_gives_ordinary_least_squares(spark):
+    random = np.random.default_rng(0)
+    shop = random.integers(12, size=400)
+    levels = np.column_stack([(shop + random.integers(9, size=400)) // 7, shop, (shop // 6 + random.integers(4, size=400))])
+    outcome = np.sin(levels).sum(axis=1) + random.normal(0, 0.3, 400)
+    rows = [(*map(str, level), 1, value, value**2) for level, value in zip(levels, outcome.tolist())]
+    cells = spark.createDataFrame(rows, "size string, shop string, town string, weight long, total double, squares double")
+    model = AdditiveModel(materialize(cells), ["size"], ("shop", "town"))
+
+    indicators = np.hstack([column[:, None] == np.unique(column) for column in levels.T]).astype(float)
+    fitted = indicators @ np.linalg.lstsq(indicators, outcome)[0]
+    effects = {(row.factor, row.level): row.effect for row in model.effects().collect()}
+    found = [outcome.mean() + sum(map(effects.get, zip(("size", "shop", "town"), row))) for row in rows]
+    assert found == pytest.approx(fitted, abs=1e-4)
+    assert model.explained(["size", "shop", "town"]) == pytest.approx(fitted.var() / outcome.var())
+
+
 def test_attribution_recovers_planted_effects(spark, tmp_path):
     """Every unit sells at 100. Gadgets cost 30 more than widgets, and half of all lines get 10 off."""
     price = Decimal(100)
