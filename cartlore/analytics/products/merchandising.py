@@ -29,9 +29,10 @@ def top_products_by_market(
     market = ["country", "order_month"]
     countries = customers.select("customer_id", "country")
     revenues = (
-        sold_lines(dated(orders), order_items, products.select("product_id"), countries)
+        sold_lines(dated(orders), order_items, customers=countries)
         .groupBy("country", month_start("order_date").alias("order_month"), "product_id")
         .agg(or_zero(F.sum("revenue")).alias("revenue"))
+        .join(products.select("product_id"), "product_id")
     )
     by_revenue = Window.partitionBy(*market).orderBy(F.desc("revenue"), "product_id")
     leaders = revenues.withColumn("position", F.row_number().over(by_revenue)).where(F.col("position") <= top)

@@ -114,9 +114,12 @@ def product_performance(products: DataFrame, orders: DataFrame, order_items: Dat
 
     Unsold products are absent and do not move the median. Zero revenue gives a null margin.
     """
-    sales = product_sales(products, orders, order_items).drop("times_ordered", "avg_discount_rate")
+    # The names are joined on afterwards, so that they do not travel through both sorts.
+    names = ("product_name", "subcategory")
+    sales = product_sales(products, orders, order_items).drop("times_ordered", "avg_discount_rate", *names)
     standing = F.when(F.expr("total_revenue > category_median_revenue"), ABOVE_MEDIAN).otherwise(BELOW_MEDIAN)
-    ranked = product_rankings(sales).orderBy("revenue_rank", "product_id")
+    named = product_rankings(sales).join(products.select("product_id", *names), "product_id")
+    ranked = named.orderBy("revenue_rank", "product_id")
     return _with_profit(ranked.withColumn("performance_vs_category", standing)).select(
         "product_name",
         "category",

@@ -25,13 +25,20 @@ def price_realisation(products: DataFrame, orders: DataFrame, order_items: DataF
     """
     listed = products.selectExpr("product_id", "category", "unit_price AS list_price").dropna(subset="list_price")
     return (
-        sold_lines(dated(orders), priced(order_items), listed)
-        .groupBy("category", month_start("order_date").alias("order_month"))
+        sold_lines(dated(orders), priced(order_items))
+        .groupBy("product_id", month_start("order_date").alias("order_month"))
         .agg(
-            F.expr("sum(quantity * list_price) AS list_value"),
+            F.expr("sum(quantity) AS units"),
             F.expr("sum(quantity * unit_price) AS charged"),
             F.expr("sum(revenue) AS revenue"),
         )
+        .join(listed, "product_id")
+        .groupBy("category", "order_month")
+        .agg(
+            F.expr("sum(units * list_price) AS list_value"),
+            F.expr("sum(charged) AS charged"),
+            F.expr("sum(revenue) AS revenue"),
+        )
         .select(
             "category",
             "order_month",

@@ -68,7 +68,10 @@ def sales_forecast(orders: DataFrame, order_items: DataFrame, horizon: int = 30)
 def category_daily_revenue(products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """The exact revenue of each category on each day on which it sold; unpriced lines add zero."""
     return (
-        sold_lines(dated(orders), order_items, products.select("product_id", "category"))
+        sold_lines(dated(orders), order_items)
+        .groupBy("product_id", "order_date")
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(products, "product_id")
         .groupBy("category", "order_date")
         .agg(or_zero(F.sum("revenue")).alias("revenue"))
     )

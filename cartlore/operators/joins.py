@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -19,19 +20,36 @@ _MIN_SAMPLE_FRACTION = 0.001
 _SALTS_PER_TASK = 8
 
 
-def _hot_key_shares(keys: DataFrame) -> dict[int, float]:
-    """The hash of each key with over half a task's share of the rows, and how many tasks it would fill.
+class KeyProfile:
+    """Finds the hot values of several keys of one stored table in a single pass, when first asked for any.
 
-    The shares come from a sample, so they only ever steer the distribution of work. Fewer than two
-    keys per shuffle task can qualify, whatever the size of the data.
+    The shares come from a sample, so they only ever steer the distribution of work.
     """
-    width = shuffle_width(keys.sparkSession)
-    fraction = max(_SAMPLE_BYTES_PER_TASK * width / max(estimated_bytes(keys), 1), _MIN_SAMPLE_FRACTION)
-    hashes = keys.sample(min(fraction, 1.0), seed=0).select(F.xxhash64(*keys.columns).alias("hash"))
-    # The rollup adds the size of the whole sample under a null hash, which no key has.
-    commonest = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).limit(2 * width + 1).collect())
-    sampled = commonest.pop(None, 0)
-    return {value: width * count / sampled for value, count in commonest.items() if 2 * width * count > sampled}
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self.rows = rows
+        self._keys = [list(key) for key in keys]
+
+    def hot_shares(self, key: Sequence[str]) -> dict[int, float]:
+        """The hash of each value with over half a task's share of the rows, and how many tasks it would fill."""
+        return self._hot[self._keys.index(list(key))]
+
+    @cached_property
+    def _hot(self) -> list[dict[int, float]]:
+        """Fewer than two values of a key per shuffle task can qualify, whatever the size of the data."""
+        width = shuffle_width(self.rows.sparkSession)
+        size = min(estimated_bytes(self.rows.select(*key)) for key in self._keys)
+        fraction = max(_SAMPLE_BYTES_PER_TASK * width / max(size, 1), _MIN_SAMPLE_FRACTION)
+        # A null hash, which no value has, counts the whole sample.
+        hashes = F.array(*(F.xxhash64(*key) for key in self._keys), F.lit(None))
+        sample = self.rows.sample(min(fraction, 1.0), seed=0).select(F.posexplode(hashes).alias("key", "hash"))
+        counts = sample.groupBy("key", "hash").count().orderBy(F.desc("count"))
+        commonest = counts.limit(2 * width * len(self._keys) + 1).collect()
+        hot = [{} for _ in self._keys]
+        for key, value, count in commonest:
+            if value is not None and (tasks := width * count / commonest[0]["count"]) > 0.5:
+                hot[key][value] = tasks
+        return hot
 
 
 def _salt_count(keys: Sequence[str], shares: Mapping[int, float]) -> Column:
@@ -50,7 +68,7 @@ def join_lookup(
     how: str = "inner",
     *,
     spread_by: str,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeyProfile | None = None,
     null_matches: bool = False,
 ) -> DataFrame:
     """Join facts to a table that holds each key once. ``how`` is inner or one of the left joins.
@@ -61,8 +79,8 @@ def join_lookup(
     Args:
         spread_by: a fact column that varies within a key. The salt is its hash, so a task that is
             run again after losing an executor sends every row to the same place.
-        keys_like: a stored table that holds all the facts' keys, about as often. It is examined in
-            place of facts that are themselves the result of a join.
+        keys_like: a stored table that holds all the facts' keys, about as often, or its profile. It is
+            examined in place of facts that are themselves the result of a join.
         null_matches: whether null is a key like any other.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -73,11 +91,13 @@ def join_lookup(
     if fits_broadcast(lookup):
         return join(facts, lookup, keys, how)
 
-    fact_keys = (facts if keys_like is None else keys_like).select(*keys)
+    if not isinstance(keys_like, KeyProfile):
+        keys_like = KeyProfile(facts if keys_like is None else keys_like, keys)
+    fact_keys = keys_like.rows.select(*keys)
     if how != "inner" and fits_broadcast(fact_keys):
         # Spark cannot broadcast the left side of a left join, and would shuffle the whole lookup for a few facts.
         lookup = join(lookup, fact_keys.distinct(), keys, "left_semi")
-    hot = _hot_key_shares(fact_keys)
+    hot = keys_like.hot_shares(keys)
     if not hot:
         return join(facts, lookup, keys, how)
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlore.functions.money import or_zero
@@ -191,10 +191,13 @@ class SlicedWindow:
 
     def with_columns(self, **functions: WindowFunction) -> DataFrame:
         """The rows with one more column for each named function."""
-        sliced = self._window_each_slice(functions)
+        # Spark draws the ranges from a sample, so the slices are written down for all readers to agree on.
+        extent = Observation()
+        several = F.expr("min(_slice) < max(_slice) AS several")
+        sliced = materialize(self._window_each_slice(functions).observe(extent, several))
         results = {name: F.col(f"_local_{name}") for name in functions}
-        # Each slice has its own file. Spark makes a single slice of a small table, and that is final.
-        if len(sliced.inputFiles()) > 1:
+        # Spark makes a single slice of a small table, and that is final.
+        if extent.get["several"]:
             # Every cut divides at most one group, so there are fewer than two carries per slice.
             carries = F.broadcast(self._carries(sliced, functions))
             for name, function in functions.items():
@@ -204,11 +207,10 @@ class SlicedWindow:
         return sliced.select(*self._rows.columns, *(result.alias(name) for name, result in results.items()))
 
     def _window_each_slice(self, functions: Mapping[str, WindowFunction]) -> DataFrame:
-        """Spark draws the ranges from a sample, so the slices are written down for all readers to agree on."""
         ordering = [key.ordering() for key in self._order]
         window = Window.partitionBy("_slice", *self._groups).orderBy(*ordering)
         local = {f"_local_{name}": function.local(window) for name, function in functions.items()}
-        return materialize(
+        return (
             self._rows.repartitionByRange(*self._groups, *ordering, *self._tie_breakers)
             .withColumn("_slice", F.spark_partition_id())
             # Left to itself, the window would hash the slices and give some tasks several.

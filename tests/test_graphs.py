@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
 from cartlore.operators.components import connected_components
 from cartlore.operators.forest import CYCLE, MISSING, ROOT, trace_dead_ends, trace_parents
-from cartlore.operators.lineage import materialize
+from cartlore.operators.lineage import materialize, scratch_scope
 from tests.comparison import AS_IF_LARGE, session_settings, tuples
 
 
@@ -57,3 +59,10 @@ def test_components_of_a_long_path_a_star_and_a_pair(spark):
     edges = [*pairwise(path), *((star[-1], leaf) for leaf in star[:-1]), tuple(pair)]
     found = connected_components(materialize(spark.createDataFrame(edges, "x long, y long")), "x", "y")
     assert sorted(tuples(found)) == sorted((key, min(part)) for part in (path, star, pair) for key in part)
+
+
+def test_a_deep_walk_leaves_only_its_result_behind(spark):
+    nodes = frame(spark, chain(list(range(40)), None))
+    with scratch_scope(spark):
+        result = Path(urlparse(trace_parents(nodes, "id", "parent").inputFiles()[0]).path).parent
+        assert list(result.parent.iterdir()) == [result]
