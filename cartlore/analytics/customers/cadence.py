@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlore.analytics.sales import completed, customer_totals, dated, purchase_days, purchases
+from cartlore.analytics.sales import completed, customer_totals, dated, purchase_days, purchases, sold_orders
 from cartlore.functions.dates import as_of_date, month_start
 from cartlore.functions.gaps import gap_deviation, mean_gap
 from cartlore.functions.money import cents, or_zero
@@ -85,7 +85,7 @@ def purchase_stats(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_outlook(stats: DataFrame, as_of: date | None = None) -> DataFrame:
+def with_outlook(stats: DataFrame, as_of: date | Column | None = None) -> DataFrame:
     """Add to ``purchase_stats`` the predicted next order and the churn status on a given day.
 
     A customer is due once the silence exceeds their mean gap, and overdue once it exceeds the mean
@@ -138,7 +138,7 @@ def winback_targets(
     targets = (
         with_outlook(purchase_stats(purchases(orders)), as_of)
         .where("days_overdue > 0")
-        .join(customer_totals(dated(orders), order_items), "customer_id", "left")
+        .join(customer_totals(sold_orders(dated(orders), order_items)), "customer_id", "left")
         .join(customers, "customer_id")
         .select("customer_id", "email", "country", "days_overdue", or_zero("revenue").alias("lifetime_value"))
     )

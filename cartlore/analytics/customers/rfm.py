@@ -43,8 +43,12 @@ def rfm_metrics(
 
     ``as_of`` (today by default) is the day up to which recency is counted. It filters no orders.
     """
+    return _metrics(customers, sold_orders(orders, order_items), as_of)
+
+
+def _metrics(customers: DataFrame, sold: DataFrame, as_of: date | None) -> DataFrame:
     return (
-        customer_totals(orders, order_items)
+        customer_totals(sold)
         .join(customers, "customer_id")
         .select(
             "customer_id",
@@ -96,9 +100,13 @@ def rfm_segmentation(
     the least recent, least frequent and lowest-spending customers. Pass ``best_is_high`` for
     names that mean what they say.
     """
-    metrics = rfm_metrics(customers, orders, order_items, as_of)
+    return segment_buyers(customers, sold_orders(orders, order_items), as_of, best_is_high)
+
+
+def segment_buyers(customers: DataFrame, sold: DataFrame, as_of: date | None, best_is_high: bool = False) -> DataFrame:
+    """``rfm_segmentation`` from ``sold_orders``."""
     return (
-        rfm_labels(rfm_scores(metrics, best_is_high))
+        rfm_labels(rfm_scores(_metrics(customers, sold, as_of), best_is_high))
         .orderBy(F.desc("rfm_total_score"), F.desc_nulls_first("total_spent"), "customer_id")
         .select(
             "customer_name",
@@ -171,7 +179,7 @@ def rfm_segment_migration(
 
 def dated_rfm_measures(orders: DataFrame, order_items: DataFrame, as_of: date | None) -> DataFrame:
     """The three measures over dated orders only, so that none is null; spend is in cents."""
-    return customer_totals(dated(orders), order_items).select(
+    return customer_totals(sold_orders(dated(orders), order_items)).select(
         "customer_id",
         F.datediff(as_of_date(as_of), "last_order_date").alias("days_since_last_order"),
         "total_orders",

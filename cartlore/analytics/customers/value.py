@@ -39,8 +39,12 @@ def customer_lifetime_value(
     The rank is taken on the unrounded sum. A customer whose lines all lack a price, quantity or
     discount has a null value, which ranks first.
     """
-    totals = customer_totals(orders, order_items).join(customers, "customer_id")
-    totals = totals.select(*_IDENTITY, "total_orders", "revenue")
+    return rank_by_value(customers, sold_orders(orders, order_items))
+
+
+def rank_by_value(customers: DataFrame, sold: DataFrame) -> DataFrame:
+    """``customer_lifetime_value`` from ``sold_orders``."""
+    totals = customer_totals(sold).join(customers, "customer_id").select(*_IDENTITY, "total_orders", "revenue")
     by_value = SlicedWindow(totals, [], [descending("revenue")], spread_ties_by="customer_id")
     return (
         by_value.with_columns(clv_rank=windows.rank())
@@ -63,7 +67,7 @@ def customers_above_average(
     customers: DataFrame, orders: DataFrame, order_items: DataFrame
 ) -> DataFrame:
     """Customers whose lifetime value is strictly above the mean of all buying customers."""
-    totals = customer_totals(orders, order_items).join(customers, "customer_id")
+    totals = customer_totals(sold_orders(orders, order_items)).join(customers, "customer_id")
     totals = materialize(totals.select("customer_id", "customer_name", "revenue"))
     overall = totals.selectExpr("struct(sum(revenue) AS revenue, count(revenue) AS buyers)").scalar()
     return (

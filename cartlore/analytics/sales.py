@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.money import line_revenue
-from cartlore.operators.joins import join_lookup
+from cartlore.operators.joins import KeyProfile, join_lookup
 from cartlore.operators.sizing import fits_broadcast
 from cartlore.sources.schemas import COMPLETED
 
@@ -64,10 +64,10 @@ def sold_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     return completed(orders).join(order_totals(order_items), "order_id")
 
 
-def customer_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per buying customer id: ``total_orders``, the sums of their totals, and ``last_order_date``."""
+def customer_totals(sold: DataFrame) -> DataFrame:
+    """Per customer id of ``sold_orders``: ``total_orders``, the sums of their totals, and ``last_order_date``."""
     return (
-        sold_orders(orders.where("customer_id IS NOT NULL"), order_items)
+        sold.where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("total_orders"),
@@ -91,14 +91,15 @@ def sold_lines(
     each order's lines together.
     """
     lines = order_items
+    line_keys = KeyProfile(order_items, ["order_id"], *([] if products is None else [["product_id"]]))
     headers = completed(orders).select("order_id", "customer_id", "order_date")
     if products is not None:
-        lines = join_lookup(lines, products, "product_id", spread_by="order_item_id")
+        lines = join_lookup(lines, products, "product_id", spread_by="order_item_id", keys_like=line_keys)
     # Customers that must be shuffled meet the orders, which are fewer than the lines.
     shuffle_customers = customers is not None and not fits_broadcast(customers)
     if shuffle_customers:
         headers = join_lookup(headers, customers, "customer_id", spread_by="order_id")
-    lines = join_lookup(lines, headers, "order_id", spread_by="order_item_id", keys_like=order_items)
+    lines = join_lookup(lines, headers, "order_id", spread_by="order_item_id", keys_like=line_keys)
     if customers is not None and not shuffle_customers:
         lines = lines.join(customers, "customer_id")
     return lines.withColumn("revenue", line_revenue())

@@ -19,15 +19,16 @@ from cartlore.sources.schemas import ORDER_ITEMS, ORDERS
 
 def daily_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Unrounded figures of each day with a sale. Undated orders form a day of their own."""
-    return (
-        sold_orders(orders, order_items)
-        .groupBy("order_date")
-        .agg(
-            F.count("*").alias("orders_count"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("priced_lines").alias("priced_lines"),
-        )
+    return totals_by_day(sold_orders(orders, order_items))
+
+
+def totals_by_day(sold: DataFrame) -> DataFrame:
+    """``daily_totals`` from ``sold_orders``."""
+    return sold.groupBy("order_date").agg(
+        F.count("*").alias("orders_count"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("priced_lines").alias("priced_lines"),
     )
 
 
@@ -76,7 +77,12 @@ def sales_trends(orders: DataFrame, order_items: DataFrame, short: int = 7, long
     The spans count days with sales, so a quiet day stretches them; ``sales_trends_calendar`` counts
     calendar days. Growth compares the revenue as shown with the earlier day's unrounded revenue.
     """
-    days = daily_totals(orders, order_items).select(
+    return trends_by_day(sold_orders(orders, order_items), short, long, lag)
+
+
+def trends_by_day(sold: DataFrame, short: int = 7, long: int = 30, lag: int = 7) -> DataFrame:
+    """``sales_trends`` from ``sold_orders``."""
+    days = totals_by_day(sold).select(
         "order_date", weekday_name("order_date").alias("day_of_week"), "orders_count", "unique_customers", "revenue"
     )
     trends = daily_trend_windows(days, "order_date", short, long, lag)

@@ -8,8 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_of_date(as_of: date | None) -> Column:
+def as_of_date(as_of: date | Column | None) -> Column:
     """The given day as a column, or today if there is none."""
+    if isinstance(as_of, Column):
+        return as_of
     return F.current_date() if as_of is None else F.lit(as_of.isoformat()).cast("date")
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.operators.joins import join_lookup
 from cartlore.operators.sizing import fits_broadcast
 
-_KEY_RANGES = 16
+# Wanted keys are located in a grid of so many cells, and then covered with so many ranges.
+_GRID_CELLS = 4096
+_KEY_RANGES = 64
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
@@ -27,36 +31,51 @@ def latest_versions(feed: DataFrame, key: str) -> DataFrame:
     )
 
 
-def apply_versions(stored: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    """The stored rows, with each version replacing the row of its key or being added."""
-    return stored.join(versions, key, "left_anti").unionByName(versions)
+def _covering_ranges(keys: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges that hold all the non-null integers of a column, and leave out the widest gaps between them.
+
+    The grid is laid anew over just its occupied cells for as long as that makes it much finer, so that
+    a few far-off keys do not blur all the others.
+    """
+    keys = keys.toDF("key").dropna()
+    low, high = keys.agg(F.min("key"), F.max("key")).first()
+    if low is None:
+        return []
+    ranges, width = [(low, high)], high - low + 1
+    while 4 * (finer := sum(last - first for first, last in ranges) // _GRID_CELLS + 1) <= width:
+        width = finer
+        cells = keys.groupBy(F.expr(f"key DIV {width}")).agg(F.min("key"), F.max("key")).collect()
+        ranges = sorted((first, last) for _, first, last in cells)
+    gaps = {at: ranges[at][0] - ranges[at - 1][1] for at in range(1, len(ranges))}
+    widest_first = sorted((at for at in gaps if gaps[at] > 1), key=gaps.get, reverse=True)
+    cuts = [0, *sorted(widest_first[: _KEY_RANGES - 1]), len(ranges)]
+    return [(ranges[start][0], ranges[end - 1][1]) for start, end in pairwise(cuts)]
 
 
 def near_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Narrow a stored table to the few id ranges in which the wanted rows lie.
+    """Narrow a stored table to the id ranges in which the wanted rows lie.
 
-    The ranges reach the Parquet reader, which skips the row groups outside them. Ids grow with time,
-    so a batch reads the recent end of the table and little more for its stragglers. The wanted rows
-    are read twice to find the ranges, so they should be cheap to produce.
+    The ranges reach the Parquet reader, which skips the row groups and pages outside them. Ids grow with
+    time, so a batch reads the recent end of a sorted table and a page or so for each straggler. The wanted
+    rows are read a few times to find the ranges, so they should be cheap to produce.
     """
     if fits_broadcast(stored):
         return stored
-    keys = wanted.select(key).dropna()
-    low, high = keys.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        return stored.limit(0)
-    zone = F.expr(f"{key} DIV {(high - low) // _KEY_RANGES + 1}")
-    ranges = keys.groupBy(zone).agg(F.min(key), F.max(key)).collect()
-    return stored.where(" OR ".join(f"{key} BETWEEN {low}L AND {high}L" for _, low, high in ranges))
+    ranges = [f"{key} BETWEEN {low}L AND {high}L" for low, high in _covering_ranges(wanted.select(key))]
+    return stored.where(" OR ".join(ranges) or "false")
 
 
 def near_days(stored: DataFrame, wanted: DataFrame, day: str) -> DataFrame:
-    """Narrow a stored table to the undated rows and those from the wanted rows' first day on.
-
-    That day reaches the Parquet reader, which skips the older history.
-    """
-    first_day = wanted.agg(F.min(day).cast("string")).first()[0]
-    return stored.where(F.isnull(day) | (F.col(day) >= F.lit(first_day).cast("date")))
+    """Narrow a stored table to the days of the wanted rows, null being one, in the same way."""
+    if fits_broadcast(stored):
+        return stored
+    ranges = [
+        f"{day} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+        for first, last in _covering_ranges(wanted.select(F.unix_date(day).cast("long")))
+    ]
+    if not wanted.where(F.isnull(day)).isEmpty():
+        ranges.append(f"{day} IS NULL")
+    return stored.where(" OR ".join(ranges) or "false")
 
 
 def rows_with_keys(

@@ -38,7 +38,7 @@ def load_all_feeds(store: Store, data_dir: str) -> None:
 def build_store_and_reports_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORT_DATE_AFTER_LOAD
 ) -> DataFrame:
-    """Create the tables, load the feeds, lay the tables out and publish the reports.
+    """Create the tables, load the feeds, lay the tables out and publish the reports from that layout.
 
     Finished steps are skipped on a rerun, and new messages are loaded and reported on. Returns the
     size of every table and report, and how many messages each table refused.
@@ -47,13 +47,9 @@ def build_store_and_reports_query(
     load_all_feeds(store, data_dir)
     tables = {spec: store.read(spec.name) for spec in STORED_TABLES}
     edition = ".".join(str(store.table(spec.name).version()) for spec in STORED_TABLES)
-    run_together(
-        spark,
-        [
-            partial(publish_reports, spark, tables, store.folder, as_of, edition),
-            partial(ClusteredTables(spark, store.folder).write, tables, edition),
-        ],
-    )
+    clustered = ClusteredTables(spark, store.folder)
+    clustered.write(tables, edition)
+    publish_reports(spark, tables | clustered.whole_tables(), store.folder, as_of, edition)
 
     def summary(name: str, kind: str, rows: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
         refused = F.lit(None).cast("long") if rejected is None else rejected.selectExpr("count(*)").scalar()

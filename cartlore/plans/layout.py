@@ -39,14 +39,14 @@ def fingerprint(rows: DataFrame) -> Row:
     return rows.agg(F.count("*"), rows_checksum(*rows.columns)).first()
 
 
-def write_clustered(rows: DataFrame, table: Table, sort_by: Sequence[str], marks: Marks | None = None) -> None:
-    """Replace a table with the rows in sorted files, once they have been read back and found equal."""
+def write_clustered(rows: DataFrame, table: Table, marks: Marks | None = None) -> None:
+    """Give each file of a sorted table its own range of the rows, and publish them if they read back equal."""
 
     def check(written: DataFrame) -> None:
         if fingerprint(written) != fingerprint(rows):
             raise ReadBackError(f"the rows written to {table.path} differ from their source")
 
-    table.replace(rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by), marks, check=check)
+    table.replace(rows.repartitionByRange(*table.sort_by), marks, check=check)
 
 
 def write_bucketed(rows: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
@@ -74,9 +74,16 @@ class ClusteredTables:
             for key in dict.fromkeys(_serving_key(spec, path) for path in paths):
                 copy = self._copy(spec, key)
                 if edition is None or copy.mark("made_from") != edition:
-                    steps.append(partial(write_clustered, tables[spec], copy, [*key, spec.key], {"made_from": edition}))
+                    steps.append(partial(write_clustered, tables[spec], copy, {"made_from": edition}))
         run_together(self._spark, steps)
 
+    def whole_tables(self) -> dict[TableSpec, DataFrame]:
+        """Each table from the copy that suits the reports, which is that of its first access path.
+
+        An order's lines and a customer's orders lie together there, so they are summed up before any shuffle.
+        """
+        return {spec: self._copy(spec, paths[0]).read() for spec, paths in ACCESS_PATHS.items()}
+
     def lookup(self, spec: TableSpec, **values: object) -> DataFrame:
         """The rows with the given key values, from the copy sorted by them. None finds nulls."""
         rows = self._copy(spec, list(values)).read()
@@ -108,8 +115,8 @@ class ClusteredTables:
         return reduce(DataFrame.union, summaries)
 
     def _copy(self, spec: TableSpec, columns: Sequence[str]) -> Table:
-        key = "_".join(_serving_key(spec, columns))
-        return Table(self._spark, f"{self._folder}/clustered/{spec.name}_by_{key}")
+        key = _serving_key(spec, columns)
+        return Table(self._spark, f"{self._folder}/clustered/{spec.name}_by_{'_'.join(key)}", sort_by=[*key, spec.key])
 
 
 def _serving_key(spec: TableSpec, columns: Sequence[str]) -> tuple[str, ...]:

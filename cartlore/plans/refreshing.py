@@ -1,117 +1,155 @@
 """Bring stored summaries up to date with the order and line feeds, touching only what they affect.
 
-A summary has a baseline: its exact sums over the stored rows, written once. A refresh takes what the
-touched orders contributed before the feeds out of that baseline and puts in what they contribute now.
-Its work therefore follows the feeds, even when they touch the busiest day or the largest account. As
-it always starts from the baseline, it can be repeated with the same feeds or with feeds that have grown.
+A summary has a baseline: its exact sums over the stored rows, with narrow sorted tables of what each line and
+order contributes to them. A refresh looks the touched orders up there, takes what they contributed out of the
+sums and puts in what they contribute now. It reads none of the stored tables, and no more of a huge order
+or a busy day than of any other. As it always starts from the baseline, it can be repeated with the same feeds or
+with feeds that have grown. When the stored tables change, the baseline and the summary are built anew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlore.analytics.sales import customer_totals
-from cartlore.analytics.trends.series import daily_totals
-from cartlore.functions.money import cents, or_zero
+from cartlore.analytics.sales import completed, customer_totals
+from cartlore.analytics.trends.series import totals_by_day
+from cartlore.functions.money import cents, line_revenue, or_zero
 from cartlore.operators.concurrency import run_together
-from cartlore.operators.joins import join_lookup
+from cartlore.operators.joins import join_groups, join_lookup
 from cartlore.operators.lineage import materialize, scratch_path, scratch_scope
-from cartlore.operators.messages import apply_versions, latest_versions, near_days, rows_with_keys
-from cartlore.sources.readers import read_tables
+from cartlore.operators.messages import latest_versions, near_days, near_keys, rows_with_keys
+from cartlore.sources.readers import edition_of, read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_FEED, ORDER_ITEM_FEED, ORDER_ITEMS, ORDERS
 from cartlore.sources.tables import Table
 
 _INPUTS = (ORDERS, ORDER_ITEMS, ORDER_FEED, ORDER_ITEM_FEED)
-
-# Turns orders and lines into one row per key, the first column, with sums in all other columns.
-Totals = Callable[[DataFrame, DataFrame], DataFrame]
+_HEADER = ("customer_id", "order_date", "order_status")
+_LINE_SUMS = ("lines", "priced_lines", "revenue")
+_VISIT = ["order_date", "customer_id"]
 
 
+@dataclass(frozen=True)
 class FeedChanges:
-    """Stored orders and lines, and all messages since. The latest version of an id replaces its row."""
-
-    def __init__(self, orders: DataFrame, order_items: DataFrame, order_feed: DataFrame, item_feed: DataFrame):
-        self.orders = orders
-        self.order_items = order_items
-        self._order_feed = order_feed.dropna(subset="order_id")
-        self._item_feed = item_feed.dropna(subset="order_item_id")
-
-    def touched_orders(self) -> DataFrame:
-        """The stored orders that were sent again, or that gained or lost a line."""
-        replaced_lines = rows_with_keys(self.order_items, self._item_feed, "order_item_id")
-        ids = (rows.select("order_id") for rows in (self._order_feed, self._item_feed, replaced_lines))
-        touched = materialize(reduce(DataFrame.union, ids).distinct())
-        return materialize(rows_with_keys(self.orders, touched, "order_id"))
-
-    def touched_visits(self) -> DataFrame:
-        """``touched_orders``, and the stored orders with the same customer and day as any version of one."""
-        visit = ["customer_id", "order_date"]
-        touched = self.touched_orders()
-        visits = touched.select(*visit).union(self._order_feed.select(*visit))
-        visits = materialize(visits.dropna(subset="customer_id").distinct())
-        recent = near_days(self.orders, visits, "order_date")
-        others = join_lookup(recent, visits, visit, "left_semi", spread_by="order_id", null_matches=True)
-        return materialize(others.union(touched).distinct())
-
-    def difference(self, totals: Totals, orders: DataFrame) -> DataFrame:
-        """By how much the feeds move the totals, given stored orders that include all touched ones.
-
-        Keys that only superseded versions had get a row too, as an earlier refresh may have moved them.
-        """
-        lines = materialize(rows_with_keys(self.order_items, orders, "order_id", spread_by="order_item_id"))
-        before = totals(orders, lines)
-        after = totals(
-            apply_versions(orders, latest_versions(self._order_feed, "order_id"), "order_id"),
-            apply_versions(lines, latest_versions(self._item_feed, "order_item_id"), "order_item_id"),
-        )
-        key, *sums = before.columns
-        return (
-            after.unionByName(before.withColumns({name: -F.col(name) for name in sums}))
-            .unionByName(self._order_feed.select(key), allowMissingColumns=True)
-            .groupBy(key)
-            .agg(*(or_zero(F.sum(name)).alias(name) for name in sums))
-        )
-
+    """Stored orders and lines, and all messages since. The latest version of an id replaces its row.
 
-def _refresh(
-    table: Table,
-    changes: FeedChanges,
-    totals: Totals,
-    find_orders: Callable[[], DataFrame],
-    present: Callable[[DataFrame], DataFrame],
-    is_empty: str,
-) -> None:
-    """Build a summary table and its baseline if they are missing, then upsert the keys that the feeds move.
-
-    Args:
-        totals: sums orders and lines up by the summary's key.
-        find_orders: gives the stored orders on which the moved sums depend.
-        present: makes the table's rows from the current sums and a struct of the ``baseline`` ones.
-        is_empty: the condition under which such a row leaves the table.
+    Attributes:
+        edition: a name for the state of the stored tables, which must change whenever they do.
     """
-    spark = changes.orders.sparkSession
-    baseline = Table(spark, f"{table.path}_baseline")
-
-    def build() -> None:
-        if not baseline.exists():
-            baseline.replace(totals(changes.orders, changes.order_items))
-        if not table.exists():
-            table.replace(present(baseline.read().withColumn("baseline", F.struct("*"))))
-
-    def find_moves() -> DataFrame:
-        return materialize(changes.difference(totals, find_orders()))
-
-    with scratch_scope(spark):
-        _, moves = run_together(spark, [build, find_moves])
-        key, *sums = moves.columns
-        before = baseline.read().select(key, F.struct("*").alias("baseline"))
-        current = join_lookup(moves, before, key, "left", spread_by=key, null_matches=True)
+
+    orders: DataFrame
+    order_items: DataFrame
+    order_feed: DataFrame
+    item_feed: DataFrame
+    edition: str
+
+
+def _contributions(lines: DataFrame) -> DataFrame:
+    return lines.select("order_item_id", "order_id", line_revenue().alias("revenue"))
+
+
+def _sums_by_order(contributions: DataFrame) -> DataFrame:
+    sums = F.count("*"), F.count("revenue"), F.sum("revenue")
+    return contributions.dropna(subset="order_id").groupBy("order_id").agg(*sums).toDF("order_id", *_LINE_SUMS)
+
+
+def _sold(orders: DataFrame) -> DataFrame:
+    return completed(orders).where("lines > 0")
+
+
+def _difference(after: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
+    """By how much all the other columns have moved for each key."""
+    sums = [name for name in before.columns if name not in keys]
+    both = after.unionByName(before.withColumns({name: -F.col(name) for name in sums}))
+    return both.groupBy(*keys).agg(*(or_zero(F.sum(name)).alias(name) for name in sums))
+
+
+class _Refresh:
+    """One run that brings a summary table up to date."""
+
+    def __init__(self, table: Table, changes: FeedChanges):
+        self._table, self._changes, self._spark = table, changes, changes.orders.sparkSession
+        lines = _contributions(changes.order_items)
+        # Lines whose order is not stored are kept too, as the feed may yet bring it.
+        orders = changes.orders.select("order_id", *_HEADER).join(_sums_by_order(lines), "order_id", "full")
+        parts = ("lines", lines, "order_item_id"), ("orders", orders, "order_id")
+        self._lines, self._orders = run_together(self._spark, (partial(self.baseline, *part) for part in parts))
+        self.stored_sales = _sold(self._orders)
+
+    def baseline(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
+        """Rows that follow from the stored tables, written in key order once for each edition of those."""
+        part = Table(self._spark, f"{self._table.path}_baseline/{name}", sort_by=key)
+        part.renew(self._changes.edition, partial(rows.repartitionByRange, *key))
+        return part.read()
+
+    def touched_orders(self) -> tuple[DataFrame, DataFrame]:
+        """The orders that were sent, or that gained or lost a line: as they were, and as they are now."""
+        order_feed, item_feed = self._changes.order_feed, self._changes.item_feed.dropna(subset="order_item_id")
+        replaced = rows_with_keys(self._lines, item_feed, "order_item_id")
+        arrived = _contributions(latest_versions(item_feed, "order_item_id"))
+        # Superseded versions count as touching an order too, as an earlier refresh may have applied them.
+        named = order_feed.select("order_id").union(item_feed.select("order_id")).dropna()
+        gains = _sums_by_order(arrived).unionByName(named, allowMissingColumns=True)
+        moves = materialize(_difference(gains, _sums_by_order(replaced), ["order_id"]))
+        before = materialize(rows_with_keys(self._orders, moves, "order_id"))
+        after = (
+            moves.unionByName(before.withColumn("version", F.lit(0)), allowMissingColumns=True)
+            .unionByName(latest_versions(order_feed, "order_id").withColumn("version", F.lit(1)), True)
+            .groupBy("order_id")
+            .agg(F.max_by(F.struct(*_HEADER), "version").alias("header"), *map(F.sum, _LINE_SUMS))
+            .toDF("order_id", "header", *_LINE_SUMS)
+        )
+        return before, materialize(after.select("order_id", "header.*", *_LINE_SUMS))
+
+    def publish(
+        self,
+        totals: Callable[[DataFrame], DataFrame],
+        present: Callable[[DataFrame], DataFrame],
+        is_empty: str,
+        find_moves: Callable[[DataFrame, DataFrame], DataFrame],
+        narrow: Callable[[DataFrame, DataFrame, str], DataFrame],
+    ) -> None:
+        """Build the summary from the stored rows if need be, then upsert the keys that the feeds move.
+
+        Args:
+            totals: sums sold orders up by the summary's key, which is its first column.
+            present: makes the table's rows from the current sums and a struct of the ``baseline`` ones.
+            is_empty: the condition under which such a row leaves the table.
+            find_moves: by how much the totals move, given the touched sales after and before the feeds.
+            narrow: skips the baseline's rows that are far from the moved keys.
+        """
+        key, *sums = totals(self.stored_sales).columns
+        baseline = self.baseline("totals", totals(self.stored_sales), key).withColumn("baseline", F.struct("*"))
+        self._table.renew(self._changes.edition, partial(present, baseline))
+
+        before, after = self.touched_orders()
+        ever_named = before.select(key).union(self._changes.order_feed.dropna(subset="order_id").select(key))
+        moves = find_moves(_sold(after), _sold(before)).unionByName(ever_named, allowMissingColumns=True)
+        moves = materialize(moves.groupBy(key).agg(*(or_zero(F.sum(name)).alias(name) for name in sums)))
+        earlier = narrow(baseline, moves, key).select(key, "baseline")
+        current = join_lookup(moves, earlier, key, "left", spread_by=key, null_matches=True)
         current = current.withColumns({name: F.col(name) + or_zero(f"baseline.{name}") for name in sums})
-        table.upsert(present(current), [key], remove_when=F.expr(is_empty))
+        self._table.upsert(present(current), [key], remove_when=F.expr(is_empty))
+
+
+def _visits(sold: DataFrame) -> DataFrame:
+    return sold.dropna(subset="customer_id").groupBy(*_VISIT).agg(F.count("*").alias("orders"))
+
+
+def _daily_moves(stored_visits: DataFrame, after: DataFrame, before: DataFrame) -> DataFrame:
+    """Whether a customer joins or leaves a day's count depends on how many other orders they have that day."""
+    changed = materialize(_difference(_visits(after), _visits(before), _VISIT).where("orders != 0"))
+    nearby = near_keys(near_days(stored_visits, changed, "order_date"), changed, "customer_id")
+    known = join_groups(nearby, changed, _VISIT, "left_semi").withColumnRenamed("orders", "stored")
+    customers = join_groups(changed, known, _VISIT, "left").selectExpr(
+        "order_date", "int(coalesce(stored, 0) + orders > 0) - int(stored IS NOT NULL) AS unique_customers"
+    )
+    others = _difference(totals_by_day(after), totals_by_day(before), ["order_date"]).drop("unique_customers")
+    return others.unionByName(customers, allowMissingColumns=True)
 
 
 def refresh_daily_sales(table: Table, changes: FeedChanges) -> None:
@@ -121,37 +159,46 @@ def refresh_daily_sales(table: Table, changes: FeedChanges) -> None:
         revenue = cents(F.expr("if(priced_lines > 0, revenue, NULL)"))
         return days.select("order_date", "orders_count", "unique_customers", revenue.alias("daily_revenue"))
 
-    # Whether a customer joins or leaves a day's count depends on all their orders of that day.
-    _refresh(table, changes, daily_totals, changes.touched_visits, present, "orders_count = 0")
+    with scratch_scope(changes.orders.sparkSession):
+        refresh = _Refresh(table, changes)
+        visits = refresh.baseline("visits", _visits(refresh.stored_sales), *_VISIT)
+        refresh.publish(totals_by_day, present, "orders_count = 0", partial(_daily_moves, visits), near_days)
 
 
-def _customer_sums(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    return customer_totals(orders, order_items).drop("last_order_date")
+def _customer_sums(sold: DataFrame) -> DataFrame:
+    return customer_totals(sold).drop("last_order_date")
 
 
-def _customer_values(customers: DataFrame, sums: DataFrame) -> DataFrame:
-    return sums.join(customers, "customer_id").select(
-        "customer_id",
-        or_zero("baseline.total_orders").alias("previous_orders"),
-        cents("baseline.revenue").alias("previous_value"),
-        "total_orders",
-        cents(F.expr("if(priced_lines > 0, revenue, NULL)")).alias("lifetime_value"),
-    )
+def _customer_moves(after: DataFrame, before: DataFrame) -> DataFrame:
+    return _difference(_customer_sums(after), _customer_sums(before), ["customer_id"])
 
 
 def refresh_customer_value(table: Table, customers: DataFrame, changes: FeedChanges) -> None:
     """Update the affected customers of a lifetime value table, building it first if need be.
 
-    The ``previous_`` columns keep each customer's figures from before the feeds.
+    The ``previous_`` columns keep each customer's figures from before the feeds. The edition must cover
+    the customers too.
     """
-    present = partial(_customer_values, customers)
-    _refresh(table, changes, _customer_sums, changes.touched_orders, present, "previous_orders + total_orders = 0")
+
+    def present(sums: DataFrame) -> DataFrame:
+        return sums.join(near_keys(customers.select("customer_id"), sums, "customer_id"), "customer_id").select(
+            "customer_id",
+            or_zero("baseline.total_orders").alias("previous_orders"),
+            cents("baseline.revenue").alias("previous_value"),
+            "total_orders",
+            cents(F.expr("if(priced_lines > 0, revenue, NULL)")).alias("lifetime_value"),
+        )
+
+    with scratch_scope(changes.orders.sparkSession):
+        is_empty = "previous_orders + total_orders = 0"
+        _Refresh(table, changes).publish(_customer_sums, present, is_empty, _customer_moves, near_keys)
 
 
 def refresh_daily_sales_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the days of a stored daily sales table that late orders, lines and returns affect."""
     table = Table(spark, f"{output_dir or scratch_path(spark)}/daily_sales")
-    refresh_daily_sales(table, FeedChanges(*read_tables(spark, data_dir, *_INPUTS)))
+    edition = edition_of(spark, data_dir, ORDERS, ORDER_ITEMS)
+    refresh_daily_sales(table, FeedChanges(*read_tables(spark, data_dir, *_INPUTS), edition))
     return table.read()
 
 
@@ -159,5 +206,6 @@ def refresh_customer_value_query(spark: SparkSession, data_dir: str, output_dir:
     """Update the stored lifetime values of the customers whom the feeds affect."""
     table = Table(spark, f"{output_dir or scratch_path(spark)}/customer_value")
     customers, *sales = read_tables(spark, data_dir, CUSTOMERS, *_INPUTS)
-    refresh_customer_value(table, customers, FeedChanges(*sales))
+    edition = edition_of(spark, data_dir, CUSTOMERS, ORDERS, ORDER_ITEMS)
+    refresh_customer_value(table, customers, FeedChanges(*sales, edition))
     return table.read()

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -15,15 +14,15 @@ from cartlore.analytics.catalogue.tree import category_tree
 from cartlore.analytics.cohorts.retention import cohort_retention
 from cartlore.analytics.cubes.sales_cube import sales_cube
 from cartlore.analytics.customers.cadence import next_purchase_prediction
-from cartlore.analytics.customers.rfm import rfm_segmentation
-from cartlore.analytics.customers.value import customer_lifetime_value
+from cartlore.analytics.customers.rfm import rfm_segmentation, segment_buyers
+from cartlore.analytics.customers.value import customer_lifetime_value, rank_by_value
 from cartlore.analytics.products.performance import product_performance
-from cartlore.analytics.trends.series import sales_trends
+from cartlore.analytics.sales import sold_orders
+from cartlore.analytics.trends.series import sales_trends, trends_by_day
 from cartlore.operators.concurrency import run_together
-from cartlore.operators.lineage import scratch_path, scratch_scope
+from cartlore.operators.lineage import materialize, scratch_path, scratch_scope
 from cartlore.periods import REPORT_DATE
-from cartlore.sources.files import Folder
-from cartlore.sources.readers import locate_table, read_tables
+from cartlore.sources.readers import edition_of, read_tables
 from cartlore.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORED_TABLES, TableSpec
 from cartlore.sources.tables import Table
 
@@ -32,12 +31,17 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Report:
-    """An analysis, its input tables, and the column whose sum serves as a control total."""
+    """An analysis, its input tables, and the column whose sum serves as a control total.
+
+    Attributes:
+        from_sold: the same analysis, taking ``sold_orders`` in place of the orders and their lines.
+    """
 
     analysis: Callable[..., DataFrame]
     inputs: tuple[TableSpec, ...]
     control_column: str
     takes_date: bool = False
+    from_sold: Callable[..., DataFrame] | None = None
 
     @property
     def name(self) -> str:
@@ -46,13 +50,19 @@ class Report:
     def table(self, spark: SparkSession, output_dir: str) -> Table:
         return Table(spark, f"{output_dir}/reports/{self.name}")
 
+    def compute(self, tables: Mapping[TableSpec, DataFrame], sold: DataFrame | None, as_of: date) -> DataFrame:
+        day = [as_of] if self.takes_date else []
+        if sold is None or self.from_sold is None:
+            return self.analysis(*(tables[spec] for spec in self.inputs), *day)
+        return self.from_sold(*(tables[spec] for spec in self.inputs if spec not in (ORDERS, ORDER_ITEMS)), sold, *day)
+
 
 REPORTS = (
-    Report(customer_lifetime_value, (CUSTOMERS, ORDERS, ORDER_ITEMS), "total_orders"),
+    Report(customer_lifetime_value, (CUSTOMERS, ORDERS, ORDER_ITEMS), "total_orders", from_sold=rank_by_value),
     Report(cohort_retention, (ORDERS,), "active_customers"),
     Report(product_performance, (PRODUCTS, ORDERS, ORDER_ITEMS), "total_units_sold"),
-    Report(rfm_segmentation, (CUSTOMERS, ORDERS, ORDER_ITEMS), "total_orders", takes_date=True),
-    Report(sales_trends, (ORDERS, ORDER_ITEMS), "orders_count"),
+    Report(rfm_segmentation, (CUSTOMERS, ORDERS, ORDER_ITEMS), "total_orders", True, from_sold=segment_buyers),
+    Report(sales_trends, (ORDERS, ORDER_ITEMS), "orders_count", from_sold=trends_by_day),
     Report(category_tree, (CATEGORIES,), "level"),
     Report(next_purchase_prediction, (CUSTOMERS, ORDERS), "total_orders", takes_date=True),
     Report(sales_cube, (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS), "total_orders"),
@@ -60,30 +70,40 @@ REPORTS = (
 
 
 def publish_reports(
-    spark: SparkSession, tables: Mapping[TableSpec, DataFrame], output_dir: str, as_of: date, edition: str
+    spark: SparkSession,
+    tables: Mapping[TableSpec, DataFrame],
+    output_dir: str,
+    as_of: date,
+    edition: str,
+    reports: Sequence[Report] = REPORTS,
 ) -> None:
-    """Write each report that has not yet been published for this day and edition of the tables."""
+    """Write each report that has not yet been published for this day and edition of the tables.
+
+    Summing the lines by order is the largest shuffle of several reports, so it is done once for all of them.
+    """
     stamp = f"{as_of} {edition}"
+    due = [report for report in reports if report.table(spark, output_dir).mark("made_from") != stamp]
+
+    def publish(report: Report, sold: DataFrame | None) -> None:
+        table = report.table(spark, output_dir)
+        table.renew(stamp, partial(report.compute, tables, sold, as_of))
+        logger.info("%s is plain Parquet in %s", report.name, table.folders()[0])
+
+    with scratch_scope(spark):
+        is_shared = sum(report.from_sold is not None for report in due) > 1
+        sold = materialize(sold_orders(tables[ORDERS], tables[ORDER_ITEMS]).drop("ship_date")) if is_shared else None
+        run_together(spark, (partial(publish, report, sold) for report in reports))
 
-    def publish(report: Report) -> None:
-        target = report.table(spark, output_dir)
-        if target.mark("made_from") == stamp:
-            logger.info("keeping %s, which is up to date", report.name)
-            return
-        arguments = [tables[spec] for spec in report.inputs] + ([as_of] if report.takes_date else [])
-        with scratch_scope(spark):
-            target.replace(report.analysis(*arguments), {"made_from": stamp})
 
-    run_together(spark, (partial(publish, report) for report in REPORTS))
+def report_folders(spark: SparkSession, output_dir: str) -> dict[str, str]:
+    """Each published report's current folder, which any tool can read as plain Parquet."""
+    return {report.name: folder for report in REPORTS for folder in report.table(spark, output_dir).folders()}
 
 
-def _edition_of_files(spark: SparkSession, data_dir: str, tables: Mapping[TableSpec, DataFrame]) -> str:
-    """A digest that changes whenever an input table gains, loses or replaces a file."""
-    digest = hashlib.sha256()
-    for spec, rows in tables.items():
-        path, _ = locate_table(spark, data_dir, spec)
-        digest.update(repr((Folder(spark, path).modified_at(), sorted(rows.inputFiles()))).encode())
-    return digest.hexdigest()
+def register_reports(spark: SparkSession, output_dir: str) -> None:
+    """Make the published reports, as they are now, available to ``spark.sql`` under their names."""
+    for name, folder in report_folders(spark, output_dir).items():
+        spark.read.parquet(folder).createOrReplaceTempView(name)
 
 
 def run_all_reports_query(
@@ -91,11 +111,11 @@ def run_all_reports_query(
 ) -> DataFrame:
     """Publish all eight reports under ``reports/<name>``, and return their row counts and control totals.
 
-    A report is kept if it was finished for the same day from the same input files.
+    A report is kept if it was finished for the same day from input files with the same names, sizes and times.
     """
     output_dir = output_dir or scratch_path(spark)
     tables = dict(zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES)))
-    publish_reports(spark, tables, output_dir, as_of, _edition_of_files(spark, data_dir, tables))
+    publish_reports(spark, tables, output_dir, as_of, edition_of(spark, data_dir, *STORED_TABLES))
     summaries = (
         report.table(spark, output_dir)
         .read()

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlore.analytics.sales import sold_lines
+from cartlore.analytics.sales import completed, sold_lines
 from cartlore.functions.dates import month_label
 from cartlore.functions.money import EXACT_MONEY, SHOWN_MONEY
-from cartlore.operators.lineage import scratch_path
+from cartlore.operators.joins import join_groups, join_lookup
+from cartlore.operators.lineage import materialize, scratch_path, scratch_scope
+from cartlore.operators.messages import near_keys
+from cartlore.operators.sizing import shuffle_width
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartlore.sources.tables import Table
@@ -18,12 +22,9 @@ from cartlore.sources.tables import Table
 
 def sales_fact(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """One row per sold line with a known product and customer. Revenue and cost are unrounded."""
-    return sold_lines(
-        orders,
-        order_items,
-        products.select("product_id", "category", "cost_price"),
-        customers.select("customer_id", "country", "customer_segment"),
-    ).select(
+    lines = sold_lines(orders, order_items, customers=customers.select("customer_id", "country", "customer_segment"))
+    costs = products.select("product_id", "category", "cost_price")
+    return join_lookup(lines, costs, "product_id", spread_by="order_item_id", keys_like=order_items).select(
         "order_item_id",
         "order_id",
         "order_date",
@@ -39,17 +40,43 @@ def sales_fact(customers: DataFrame, products: DataFrame, orders: DataFrame, ord
     )
 
 
-def write_sales_fact(fact: DataFrame, table: Table, months: Sequence[str | None] | None = None) -> None:
+def orders_in_months(orders: DataFrame, months: Sequence[str | None]) -> DataFrame:
+    """The orders of some YYYY-MM months, None being the undated ones, by date ranges that reach the file reader."""
+    firsts = (f"DATE '{date.fromisoformat(f'{month}-01')}'" for month in months if month is not None)
+    ranges = [f"(order_date >= {first} AND order_date < add_months({first}, 1))" for first in firsts]
+    return orders.where(" OR ".join([*ranges, "order_date IS NULL" if None in months else "false"]))
+
+
+def _spread_by_month(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give each month tasks in proportion to its orders. Spark splits any that a huge order still overfills."""
+    tasks = f"ceil({shuffle_width(fact.sparkSession)} * count / sum(count) OVER ()) AS tasks"
+    months = orders.groupBy(month_label("order_date").alias("order_month")).count().selectExpr("order_month", tasks)
+    dealt = join_groups(fact, F.broadcast(months), ["order_month"], "left")
+    dealt = dealt.withColumn("task", F.pmod(F.hash("order_item_id"), "tasks"))
+    return dealt.hint("rebalance", "order_month", "task").select(*fact.columns)
+
+
+def write_sales_fact(
+    table: Table,
+    customers: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    order_items: DataFrame,
+    months: Sequence[str | None] | None = None,
+) -> None:
     """Publish ``sales_fact`` with a folder per month: all of it, or only the given YYYY-MM months.
 
-    None stands for the undated lines. Ranges of month and line id give every task an equal share and
-    only a file or two to write, however unequal the months are.
+    For those, the orders are picked by date and the lines by the orders' id ranges, before any join.
     """
-    balanced = fact.repartitionByRange("order_month", "order_item_id")
+    orders = completed(orders)
     if months is None:
-        table.replace(balanced, partition_by="order_month")
-    else:
-        table.replace_partitions(balanced, months)
+        fact = sales_fact(customers, products, orders, order_items)
+        table.replace(_spread_by_month(fact, orders), partition_by="order_month")
+        return
+    with scratch_scope(orders.sparkSession):
+        orders = materialize(orders_in_months(orders, months))
+        fact = sales_fact(customers, products, orders, near_keys(order_items, orders, "order_id"))
+        table.replace_partitions(_spread_by_month(fact, orders), months)
 
 
 def write_sales_fact_query(
@@ -57,5 +84,5 @@ def write_sales_fact_query(
 ) -> DataFrame:
     """Publish sold lines as one wide table for analysts, all of it or only some months."""
     table = Table(spark, f"{output_dir or scratch_path(spark)}/sales_fact")
-    write_sales_fact(sales_fact(*read_tables(spark, data_dir, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)), table, months)
+    write_sales_fact(table, *read_tables(spark, data_dir, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS), months)
     return table.read()

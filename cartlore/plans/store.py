@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlore.operators.concurrency import run_together
 from cartlore.operators.lineage import scratch_path
+from cartlore.plans.reports import register_reports
 from cartlore.quality.keys import primary_key_violations
 from cartlore.sources.readers import conform_schema, read_tables
 from cartlore.sources.schemas import STORED_TABLES, TableSpec
@@ -47,7 +48,8 @@ class Store:
             table.replace(conform_schema(rows, spec), check=check_key)
 
     def register_views(self) -> None:
-        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+        """Make the tables and published reports, as they are now, available to ``spark.sql`` under their names."""
+        register_reports(self.spark, self.folder)
         for spec in STORED_TABLES:
             if self.table(spec.name).exists():
                 self.read(spec.name).createOrReplaceTempView(spec.name)

@@ -18,14 +18,8 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The alphabetically last entry that matches a glob pattern, if any does."""
-        matches = self._files.globStatus(self._as_path(self._path, pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def modified_at(self) -> int:
-        """When the path last changed, in milliseconds; 0 where the file system does not say."""
-        return self._files.getFileStatus(self._path).getModificationTime()
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._as_path(self._path, name))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._as_path(self._path, name))

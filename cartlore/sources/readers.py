@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, NullType, ShortType, StructType
 
+from cartlore.functions.checksums import rows_checksum
 from cartlore.operators.concurrency import run_together
 from cartlore.sources.files import Folder
 from cartlore.sources.formats import FORMATS, reader_options
@@ -87,6 +88,13 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
     return run_together(spark, (partial(read_table, spark, data_dir, spec) for spec in specs))
 
 
+def edition_of(spark: SparkSession, data_dir: str, *specs: TableSpec) -> str:
+    """A digest of the path, size and time of every file of some input tables. No file is opened for it."""
+    paths = [locate_table(spark, data_dir, spec)[0] for spec in specs]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(rows_checksum("path", "length", "modificationTime")).first()[0])
+
+
 def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:
     """Read an input table in its declared schema as a stream of its files, including those that arrive later.
 

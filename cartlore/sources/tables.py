@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlore.operators.joins import join_groups
+from cartlore.operators.lineage import scratch_scope
 from cartlore.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -34,6 +35,9 @@ Marks = Mapping[str, Any]
 # subfolders however long it runs, and rewrites each row only a few times.
 _MERGE_WIDTH = 8
 
+# Parquet skips whole pages, so those of a sorted table are kept short: a lookup reads about this many rows.
+SORTED_PAGE_ROWS = 1000
+
 
 @dataclass
 class _Manifest:
@@ -50,6 +54,10 @@ class _Manifest:
     marks: dict[str, Any] = field(default_factory=dict)
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _is_one_of(column: str, values: Sequence) -> Column:
     """Like ``isin``, but None among the values matches null, and the result is never null."""
     listed = F.col(column).isNotNull() & F.col(column).isin([v for v in values if v is not None])
@@ -61,20 +69,31 @@ class Table:
 
     Args:
         empty_schema: if given, the table reads as empty with these columns until it is written.
+        sort_by: columns by which every written file is sorted, so that a filter on them skips most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, empty_schema: StructType | str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, empty_schema: StructType | str | None = None, sort_by: Sequence[str] = ()
+    ):
         self.path = str(path).rstrip("/")
         self._spark = spark
         self._empty_schema = empty_schema
+        self.sort_by = list(sort_by)
         self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._known_version = 0
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def version(self) -> int:
-        """How many writes have been committed."""
-        return self._current().number
+        """How many writes have been committed. Manifests are numbered without gaps, so a few probes find the last."""
+        found, step = self._known_version, 1
+        while self._manifests.holds(_manifest_name(found + step)):
+            found, step = found + step, 2 * step
+        while step := step // 2:
+            found += step * self._manifests.holds(_manifest_name(found + step))
+        self._known_version = found
+        return found
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The value that the latest write to set this mark gave it."""
@@ -114,6 +133,14 @@ class Table:
             check(self._read_parts(manifest, list(manifest.parts)))
         self._commit(manifest, marks)
 
+    def renew(self, edition: str, make: Callable[[], DataFrame], partition_by: str | None = None) -> None:
+        """Replace the rows with new ones, unless they were already made from this edition of their inputs."""
+        if self.mark("made_from") == edition:
+            logger.info("keeping %s, which is up to date", self.path)
+            return
+        with scratch_scope(self._spark):
+            self.replace(make(), {"made_from": edition}, partition_by)
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, leaving the stored files as they are."""
         manifest = self._current()
@@ -166,13 +193,13 @@ class Table:
         self.replace(rows, partition_by=partition_by)
 
     def _current(self) -> _Manifest:
-        name = self._manifests.last_name("*.json")
-        return _Manifest(**json.loads(self._manifests.read_text(name))) if name else _Manifest()
+        version = self.version()
+        return _Manifest(**json.loads(self._manifests.read_text(_manifest_name(version)))) if version else _Manifest()
 
     def _commit(self, manifest: _Manifest, marks: Marks | None) -> None:
         manifest.number += 1
         manifest.marks.update(marks or {})
-        self._manifests.publish_text(f"{manifest.number:010d}.json", json.dumps(asdict(manifest)))
+        self._manifests.publish_text(_manifest_name(manifest.number), json.dumps(asdict(manifest)))
         logger.info("published version %d of %s", manifest.number, self.path)
 
     def _fitted(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
@@ -183,7 +210,11 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name = f"rows-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
+        writer = rows.write
+        if self.sort_by:
+            writer = rows.sortWithinPartitions(*self.sort_by).write
+            writer.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+        writer.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         return name
 
     def _merge_newest(

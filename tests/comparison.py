@@ -5,11 +5,12 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Makes small tables take the paths meant for those too large to broadcast or to merge into one task.
@@ -88,9 +89,13 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
     first = next_stage()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = [context.statusStore().lastStageAttempt(number) for number in range(first, next_stage())]
-    counts = ((stage.inputRecords(), stage.shuffleWriteRecords(), stage.outputRecords()) for stage in stages)
-    return Work(*map(sum, zip((0, 0, 0), *counts)))
+    counts = [(0, 0, 0)]
+    for number in range(first, next_stage()):
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(number)
+            counts.append((stage.inputRecords(), stage.shuffleWriteRecords(), stage.outputRecords()))
+    return Work(*map(sum, zip(*counts)))
 
 
 def rows_scanned(rows: DataFrame) -> int:

@@ -8,11 +8,12 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cartlore.sources.schemas import FEEDS, STORED_TABLES, TableSpec
+from cartlore.sources.schemas import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, STORED_TABLES, TableSpec
 
 
 def write_rows(path: Path, spec: TableSpec, rows: Sequence[Sequence]) -> None:
@@ -29,6 +30,27 @@ def write_shop(folder: Path, **tables: Sequence[Sequence]) -> str:
     return str(folder)
 
 
+def long_history(folder: Path, orders: int, **others: Sequence[Sequence]) -> str:
+    """A shop of many one-line orders over a thousand days, in order of id, as folders that can take more files."""
+    ids, price = np.arange(orders), Decimal(10)
+    days = np.datetime64("2022-01-01") + ids * 1000 // orders
+    envelope = {"message_id": ids, "sent_at": days.astype("datetime64[us]")}
+    headers = {"order_id": ids, "customer_id": ids // 4, "order_date": days, "order_status": ["Completed"] * orders}
+    lines = {"order_item_id": ids, "order_id": ids, "product_id": ids % 20, "quantity": 1 + ids % 3}
+    lines |= {"unit_price": pa.repeat(price, orders), "discount_percent": pa.repeat(price, orders)}
+    filled = {CUSTOMERS.name: {"customer_id": ids[: orders // 4]}, ORDERS.name: headers, ORDER_ITEMS.name: lines}
+    filled |= {"order_feed": envelope | headers, "order_item_feed": envelope | lines}
+    filled["products"] = {"product_id": ids[:20], "category": ids[:20].astype(str)}
+    for spec in (*STORED_TABLES, *FEEDS):
+        path = folder / f"{spec.name}.parquet/history.parquet"
+        write_rows(path, spec, others.get(spec.name, []))
+        if spec.name in filled.keys() - others.keys():
+            table = pa.table(filled[spec.name])
+            columns = [table[name] if name in table.column_names else pa.nulls(len(table)) for name in spec.columns]
+            pq.write_table(pa.table(columns, spec.columns).cast(to_arrow_schema(spec.schema)), path, 5000)
+    return str(folder)
+
+
 def awkward_shop(seed: int, orders: int = 900) -> dict[str, list[tuple]]:
     """A random shop full of nulls, ties, orphans, cycles, extreme values and redeliveries.
 

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlore.operators.asof import with_next_event
-from cartlore.operators.joins import join_groups, join_lookup
+from cartlore.operators.joins import KeyProfile, join_groups, join_lookup
 from cartlore.operators.lineage import materialize
 from cartlore.operators.messages import near_keys, unseen
-from tests.comparison import assert_same_rows, largest_task_share, plan_of, session_settings, tuples
+from tests.comparison import assert_same_rows, largest_task_share, plan_of, session_settings, tuples, work_of
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,12 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, lookup):
         assert largest_task_share(join_lookup(facts, lookup, "key", "left", spread_by="id")) < 0.08
 
 
+def test_one_pass_finds_the_hot_values_of_all_of_a_tables_keys(spark, facts):
+    profile, found = KeyProfile(facts, ["key"], ["id"]), []
+    assert work_of(spark, lambda: found.extend(map(profile.hot_shares, (["key"], ["id"])))).read == 9000
+    assert [len(hot) for hot in found] == [2, 0]
+
+
 def test_a_small_lookup_is_broadcast_without_salt(facts, lookup):
     plan = plan_of(join_lookup(facts, lookup, "key", spread_by="id"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
@@ -69,6 +75,12 @@ def test_a_straggler_does_not_make_a_batch_read_the_whole_table(spark):
     assert sorted(tuples(unseen(batch, stored, "id"))) == [(key,) for key in range(100_000, 100_010)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_many_stragglers_and_a_far_off_id_each_get_a_range_of_their_own(spark):
+    batch = spark.range(0, 100_000, 2000).union(spark.range(99_000, 100_000)).union(spark.range(2**50, 2**50 + 1))
+    assert near_keys(materialize(spark.range(100_000)), batch, "id").count() == 1050
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_ranges_cover_the_extreme_ids_and_no_ids(spark):
     extremes = materialize(spark.createDataFrame([(-(2**63),), (0,), (2**63 - 1,)], "id long"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cartlore.operators.lineage import materialize, scratch_scope, shared_folder
+from cartlore.operators.lineage import materialize, release, scratch_scope, shared_folder
 from cartlore.sources.files import Folder
 from cartlore.sources.readers import SchemaError, conform_schema, literal_rows, read_stream, read_table
 from cartlore.sources.schemas import ORDER_ITEMS, ORDERS
@@ -139,6 +139,26 @@ def test_a_scope_removes_only_what_was_materialized_in_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_kept_result_outlives_its_scope_and_only_own_copies_are_released(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    with scratch_scope(spark) as keep:
+        kept = keep(materialize(given))
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (given, kept)]
+    assert kept.count() == 1
+    release(given, kept)
+    assert [file.exists() for file in files] == [True, False]
+
+
+def test_the_latest_of_many_versions_is_found_with_few_probes(spark, tmp_path, monkeypatch):
+    (tmp_path / "_manifests").mkdir()
+    for version in range(1, 1001):
+        (tmp_path / f"_manifests/{version:010d}.json").touch()
+    probes, holds = [], Folder.holds
+    monkeypatch.setattr(Folder, "holds", lambda folder, name: probes.append(name) or holds(folder, name))
+    assert Table(spark, tmp_path).version() == 1000 and len(probes) <= 20
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
