@@ -24,10 +24,11 @@ class CategoryDemand(StreamJob):
         self._categories = products.select("product_id", "category")
         self.demand = self.table(
             "demand",
-            "window_start timestamp_ntz, window_end timestamp_ntz, category string,"
+            "day date, window_start timestamp_ntz, window_end timestamp_ntz, category string,"
             f" line_count bigint, units bigint, revenue {EXACT_MONEY}",
+            "day",
         )
-        self._seen = self.table("seen_messages", "message_id bigint")
+        self._seen = self.table("seen_messages", "message_id bigint", "message_id")
 
     def apply(self, batch: DataFrame, writer: BatchWriter) -> None:
         messages = first_deliveries(batch, self._seen.read())
@@ -36,6 +37,8 @@ class CategoryDemand(StreamJob):
             .withColumn("revenue", or_zero(line_revenue()))
             .withColumn("window", F.window("sent_at", WINDOW_LENGTH, WINDOW_STEP))
             .selectExpr(
+                # Parquet can skip by a date, but not by a timestamp without a time zone.
+                "date(window.start) AS day",
                 "window.start AS window_start",
                 "window.end AS window_end",
                 "category",
@@ -44,11 +47,11 @@ class CategoryDemand(StreamJob):
                 "revenue",
             )
         )
-        writer.add_up(self.demand, ["window_start", "window_end", "category"], changes)
+        writer.add_up(self.demand, ["day", "window_start", "window_end", "category"], changes)
         writer.append(self._seen, messages.select("message_id"))
 
     def result(self) -> DataFrame:
-        return self.demand.read().withColumn("revenue", cents("revenue"))
+        return self.demand.read().withColumn("revenue", cents("revenue")).drop("day")
 
 
 def stream_category_demand_query(

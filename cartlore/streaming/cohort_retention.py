@@ -9,7 +9,6 @@ from cartlore.analytics.cohorts.retention import cohort_active_customers, retent
 from cartlore.analytics.sales import purchases
 from cartlore.functions.dates import month_start
 from cartlore.operators.lineage import materialize
-from cartlore.operators.messages import rows_with_keys
 from cartlore.sources.readers import read_stream
 from cartlore.sources.schemas import ORDERS
 from cartlore.streaming.job import BatchWriter, StreamJob
@@ -18,32 +17,38 @@ from cartlore.streaming.job import BatchWriter, StreamJob
 class CohortRetention(StreamJob):
     """Each batch takes its customers' old cells out of the matrix and puts their new ones in.
 
-    That moves all of a customer's activity when a late order predates their cohort.
+    That moves all of a customer's activity when a late order predates their cohort. Spark's state store
+    holds the customers' months, so a batch touches only those of its own customers.
     """
 
     name = "live_cohort_retention"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.cells = self.table("retention", "cohort_month date, months_since_cohort int, active_customers bigint")
-        self._activity = self.table("active_months", "customer_id bigint, activity_month date")
+        schema = "cohort_month date, months_since_cohort int, active_customers bigint"
+        self.cells = self.table("retention", schema, "cohort_month")
 
     def prepare(self, orders: DataFrame) -> DataFrame:
-        return purchases(orders).select("customer_id", month_start("order_date").alias("activity_month"))
+        """A customer's entry without a ``month`` has all their ``months``. The others tell whether theirs is new."""
+        return (
+            purchases(orders)
+            .select("customer_id", month_start("order_date").alias("active"), F.current_timestamp().alias("batch_time"))
+            .withColumn("month", F.expr("explode(array(active, NULL))"))
+            .groupBy("customer_id", "month")
+            .agg(F.collect_set("active").alias("months"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        )
 
     def apply(self, batch: DataFrame, writer: BatchWriter) -> None:
-        known = rows_with_keys(self._activity.read(), batch, "customer_id")
         months = materialize(
-            batch.withColumn("is_new", F.lit(True))
-            .unionByName(known.withColumn("is_new", F.lit(False)))
-            .groupBy(*batch.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
+            batch.select("*", F.explode("months").alias("activity_month"))
+            .groupBy("customer_id", "activity_month")
+            .agg(F.expr("bool_or(is_new AND month IS NOT NULL) AS is_new"))
         )
         withdrawn = cohort_active_customers(months.where("NOT is_new")).withColumn(
             "active_customers", -F.col("active_customers")
         )
         writer.add_up(self.cells, ["cohort_month", "months_since_cohort"], cohort_active_customers(months), withdrawn)
-        writer.append(self._activity, months.where("is_new").drop("is_new"))
 
     def result(self) -> DataFrame:
         return retention_rates(self.cells.read().where("active_customers > 0"))

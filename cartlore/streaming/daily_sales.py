@@ -18,10 +18,10 @@ _VISIT = ("order_date", "customer_id")
 
 
 def _new_visits(sold: DataFrame, counted: DataFrame) -> DataFrame:
-    """The days and customers of a batch that no order counted earlier has."""
+    """The days and customers of a batch that were not counted earlier."""
     visits = sold.select(*_VISIT).dropna(subset="customer_id").distinct()
-    earlier = near_days(counted, sold, "order_date").select(*_VISIT).distinct()
-    return join_groups(visits, earlier, _VISIT, "left_anti")
+    nearby = near_keys(near_days(counted, sold, "order_date"), sold, "customer_id")
+    return join_groups(visits, join_groups(nearby, visits, _VISIT, "left_semi"), _VISIT, "left_anti")
 
 
 class DailySales(StreamJob):
@@ -36,21 +36,24 @@ class DailySales(StreamJob):
             "daily_totals",
             f"order_date date, orders_count bigint, unique_customers bigint, revenue {EXACT_MONEY},"
             " priced_lines bigint",
+            "order_date",
         )
-        self._counted = self.table("counted_orders", "order_id bigint, order_date date, customer_id bigint")
+        self._visits = self.table("counted_visits", "order_date date, customer_id bigint", *_VISIT)
+        self._counted = self.table("counted_orders", "order_id bigint", "order_id")
 
     def apply(self, batch: DataFrame, writer: BatchWriter) -> None:
         sold = sold_orders(near_keys(self._orders, batch, "order_id"), batch)
         sold = materialize(sold.select("order_id", *_VISIT, "revenue", "priced_lines"))
-        counted = self._counted.read()
-        new_orders = unseen(sold.select("order_id", *_VISIT), counted, "order_id")
+        new_orders = unseen(sold, self._counted.read(), "order_id")
+        new_visits = materialize(_new_visits(sold, self._visits.read()))
         changes = [
             sold.select("order_date", "revenue", "priced_lines"),
             new_orders.selectExpr("order_date", "1 AS orders_count", "0 AS unique_customers"),
-            _new_visits(sold, counted).selectExpr("order_date", "1 AS unique_customers"),
+            new_visits.selectExpr("order_date", "1 AS unique_customers"),
         ]
         writer.add_up(self.days, ["order_date"], *changes)
-        writer.append(self._counted, new_orders)
+        writer.append(self._visits, new_visits)
+        writer.append(self._counted, new_orders.select("order_id"))
 
     def result(self) -> DataFrame:
         return daily_sales(self.days.read())

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cartlore.operators.joins import join_groups
 from cartlore.operators.lineage import materialize, scratch_path, scratch_scope
-from cartlore.operators.messages import distinct_messages, unseen
+from cartlore.operators.messages import distinct_messages, near_days, unseen
+from cartlore.sources.files import Folder
 from cartlore.sources.tables import Table
 
 
+class LostCheckpointError(RuntimeError):
+    """A job's tables were written under another checkpoint, so nothing tells which input they already hold."""
+
+
 class BatchWriter:
     """Writes one micro-batch's changes, skipping each table that already has them.
 
@@ -22,11 +30,13 @@ class BatchWriter:
     the tables that are computed from it, so that the replay derives the same rows for those.
     """
 
-    def __init__(self, batch_id: int):
-        self._batch_id = batch_id
-        self._marks = {"batch": batch_id}
+    def __init__(self, stream_id: str, batch_id: int):
+        self._stream_id, self._batch_id = stream_id, batch_id
+        self._marks = {"stream": stream_id, "batch": batch_id}
 
     def is_due(self, table: Table) -> bool:
+        if table.mark("stream", self._stream_id) != self._stream_id:
+            raise LostCheckpointError(f"restore the checkpoint that {table.path} was written with, or use a new folder")
         return table.mark("batch", -1) < self._batch_id
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -38,13 +48,18 @@ class BatchWriter:
             table.upsert(rows, [key], self._marks)
 
     def add_up(self, table: Table, keys: Sequence[str], *changes: DataFrame) -> None:
-        """Add to some of the sums of a table that has few enough keys, such as days, to rewrite each time."""
-        if self.is_due(table):
-            rows = table.read()
-            for change in changes:
-                rows = rows.unionByName(change, allowMissingColumns=True)
-            sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
-            table.replace(rows.groupBy(*keys).agg(*sums), self._marks)
+        """Add to some of a table's sums, reading and writing only their keys, the first of which is a date."""
+        if not self.is_due(table):
+            return
+        stored = table.read()
+        sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+        added = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes, stored.limit(0))
+        added = added.groupBy(*keys).agg(*sums)
+        if table.exists():
+            added = materialize(added)
+            earlier = join_groups(near_days(stored, added, keys[0]), added.select(*keys), keys, "left_semi")
+            added = earlier.unionByName(added).groupBy(*keys).agg(*sums)
+        table.upsert(added, keys, self._marks)
 
 
 class StreamJob(ABC):
@@ -57,8 +72,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = f"{output_dir or scratch_path(spark)}/{self.name}"
 
-    def table(self, name: str, schema: StructType | str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema)
+    def table(self, name: str, schema: StructType | str, *sort_by: str) -> Table:
+        """One of the job's tables. Sorting by the key that batches look up lets them skip most of it."""
+        return Table(self.spark, f"{self.folder}/{name}", schema, sort_by)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan, whose output is handed to ``apply``."""
@@ -74,16 +90,18 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as "5 minutes"."""
+        checkpoint = f"{self.folder}/_checkpoint"
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            stream_id = json.loads(Folder(self.spark, checkpoint).read_text("metadata"))["id"]
             with scratch_scope(self.spark):
-                self.apply(batch, BatchWriter(batch_id))
+                self.apply(batch, BatchWriter(stream_id, batch_id))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(apply_batch)
             .start()

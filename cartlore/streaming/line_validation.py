@@ -29,8 +29,8 @@ class LineValidation(StreamJob):
         super().__init__(products.sparkSession, output_dir)
         self._products = products
         message = ORDER_ITEM_FEED.schema.toDDL()
-        self.accepted = self.table("accepted_lines", f"{message}, line_revenue {EXACT_MONEY}")
-        self.quarantine = self.table("quarantine", f"{message}, reason string")
+        self.accepted = self.table("accepted_lines", f"{message}, line_revenue {EXACT_MONEY}", "message_id")
+        self.quarantine = self.table("quarantine", f"{message}, reason string", "message_id")
 
     def apply(self, batch: DataFrame, writer: BatchWriter) -> None:
         messages = first_deliveries(batch, self.result())

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cartlore.functions.money import EXACT_MONEY, line_revenue
 from cartlore.operators.asof import with_next_event
-from cartlore.operators.messages import rows_with_keys
+from cartlore.operators.lineage import materialize
+from cartlore.operators.messages import distinct_messages, rows_with_keys
 from cartlore.sources.readers import read_stream
 from cartlore.sources.schemas import ORDER_FEED, ORDER_ITEM_FEED
-from cartlore.streaming.job import BatchWriter, StreamJob, first_deliveries
+from cartlore.streaming.job import BatchWriter, StreamJob
 
 TOLERANCE = "INTERVAL 1 HOUR"
 
@@ -24,6 +25,9 @@ class OrderLineMatch(StreamJob):
 
     A line is written at once, matched or not, and revised when a better match arrives. Spark's own
     outer join of two streams would need a watermark, and would drop whatever came after it.
+
+    The messages are only ever appended, sorted by order, so a batch reads just those of its own orders. It never
+    reads the result, and a redelivery merely writes the same match again.
     """
 
     name = "order_line_match"
@@ -33,7 +37,8 @@ class OrderLineMatch(StreamJob):
         envelope = "message_id bigint, sent_at timestamp_ntz, order_id bigint"
         order = "customer_id bigint, order_status string"
         self.lines = self.table("lines", f"{envelope}, line_revenue {EXACT_MONEY}, order_message_id bigint, {order}")
-        self._order_messages = self.table("order_messages", f"{envelope}, {order}")
+        self._line_messages = self.table("line_messages", f"{envelope}, line_revenue {EXACT_MONEY}", "order_id")
+        self._order_messages = self.table("order_messages", f"{envelope}, {order}", "order_id")
 
     def prepare(self, order_feed: DataFrame, item_feed: DataFrame) -> DataFrame:
         orders = order_feed.select(*_ORDER, F.lit(False).alias("is_line"))
@@ -43,12 +48,11 @@ class OrderLineMatch(StreamJob):
         return orders.unionByName(lines, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, writer: BatchWriter) -> None:
-        stored_lines, stored_orders = self.lines.read().select(*_LINE), self._order_messages.read()
-        new_lines = first_deliveries(batch.where("is_line").select(*_LINE), stored_lines)
-        new_orders = first_deliveries(batch.where("NOT is_line").select(*_ORDER), stored_orders)
-        touched = new_lines.select("order_id").union(new_orders.select("order_id"))
-        lines = new_lines.unionByName(rows_with_keys(stored_lines, new_orders, "order_id", "message_id"))
-        orders = new_orders.unionByName(rows_with_keys(stored_orders, touched, "order_id", "message_id"))
+        arrived = materialize(batch.dropDuplicates(["is_line", "message_id"]))
+        new_lines, new_orders = arrived.where("is_line").select(*_LINE), arrived.where("NOT is_line").select(*_ORDER)
+        earlier_lines = rows_with_keys(self._line_messages.read(), new_orders, "order_id", "message_id")
+        lines = distinct_messages(new_lines.unionByName(earlier_lines))
+        orders = new_orders.unionByName(rows_with_keys(self._order_messages.read(), arrived, "order_id", "message_id"))
 
         since = F.expr(f"sent_at - {TOLERANCE}")
         matched = (
@@ -57,7 +61,8 @@ class OrderLineMatch(StreamJob):
             .selectExpr(*_LINE, "event.message_id AS order_message_id", "event.customer_id", "event.order_status")
         )
         writer.upsert(self.lines, matched, "message_id")
-        writer.append(self._order_messages, new_orders)
+        writer.append(self._line_messages, new_lines.dropna(subset="order_id"))
+        writer.append(self._order_messages, new_orders.dropna(subset="order_id"))
 
     def result(self) -> DataFrame:
         match = ("order_message_id", "customer_id", "order_status")

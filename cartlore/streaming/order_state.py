@@ -22,9 +22,10 @@ class OrderState(StreamJob):
             "current_orders",
             f"{ORDERS.schema.toDDL()}, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz,"
             " version_count bigint, message_id bigint",
+            "order_id",
         )
         self.set_aside = self.table("set_aside", ORDER_FEED.schema)
-        self._seen = self.table("seen_messages", "message_id bigint")
+        self._seen = self.table("seen_messages", "message_id bigint", "message_id")
 
     def apply(self, batch: DataFrame, writer: BatchWriter) -> None:
         messages = first_deliveries(batch, self._seen.read())

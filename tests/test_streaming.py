@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 from random import Random
+from shutil import copytree, ignore_patterns
 
 import pytest
 
@@ -17,8 +20,8 @@ from cartlore.streaming.line_validation import stream_line_validation_query
 from cartlore.streaming.order_line_match import stream_order_line_match_query
 from cartlore.streaming.order_state import OrderState, stream_order_state_query
 from cartlore.streaming.reorder_cadence import stream_reorder_cadence_query
-from tests.comparison import assert_matches_sql, session_settings
-from tests.shops import awkward_shop, write_rows
+from tests.comparison import assert_matches_sql, session_settings, work_of
+from tests.shops import awkward_shop, long_history, write_rows
 from tests.stops import stopped_at
 
 # Each statement's job, the tables that it streams, and the table that it commits last in a batch.
@@ -26,7 +29,7 @@ STREAMS = {
     "current_order_state": (stream_order_state_query, [ORDER_FEED], "seen_messages"),
     "line_validation_outcomes": (stream_line_validation_query, [ORDER_ITEM_FEED], "quarantine"),
     "current_daily_sales": (stream_daily_sales_query, [ORDER_ITEMS], "counted_orders"),
-    "dated_cohort_retention": (stream_cohort_retention_query, [ORDERS], "active_months"),
+    "dated_cohort_retention": (stream_cohort_retention_query, [ORDERS], "retention"),
     "current_reorder_cadence": (stream_reorder_cadence_query, [ORDERS], "purchase_stats"),
     "order_line_matches": (stream_order_line_match_query, [ORDER_FEED, ORDER_ITEM_FEED], "order_messages"),
     "moving_category_demand": (stream_category_demand_query, [ORDER_ITEM_FEED], "seen_messages"),
@@ -87,3 +90,30 @@ def test_a_running_stream_picks_up_new_files_and_keeps_keyless_messages(spark, t
 def test_a_change_to_summer_time_in_the_session_zone_has_no_effect(spark, awkward_dir, name):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert_matches_sql(STREAMS[name][0](spark, awkward_dir), awkward_dir, statement(name))
+
+
+def test_tables_without_their_checkpoint_stop_the_stream_instead_of_skipping_input(spark, tmp_path):
+    stream_daily_sales_query(spark, deliver(tmp_path / "input", [ORDER_ITEMS], 0), tmp_path / "first")
+    copytree(tmp_path / "first", tmp_path / "copy", ignore=ignore_patterns("_checkpoint"))
+    data_dir = deliver(tmp_path / "input", [ORDER_ITEMS], 1)
+    for _ in range(2):
+        with pytest.raises(Exception, match="restore the checkpoint"):
+            stream_daily_sales_query(spark, data_dir, tmp_path / "copy")
+
+
+@pytest.mark.parametrize(
+    "name", ["current_daily_sales", "dated_cohort_retention", "order_line_matches", "moving_category_demand"]
+)
+def test_a_small_late_batch_costs_little_after_a_long_history(spark, tmp_path, name):
+    query, streamed, _ = STREAMS[name]
+    data_dir = long_history(tmp_path / "input", 60_000)
+    order, line = (90, 14_000, date(2022, 1, 2), None, "Completed"), (10**6, 90, 1, 1, Decimal(10), Decimal(0))
+    envelope = (-1, datetime(2022, 1, 2))
+    late = {ORDERS: order, ORDER_ITEMS: line, ORDER_FEED: envelope + order, ORDER_ITEM_FEED: envelope + line}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        query(spark, data_dir, tmp_path)
+        for spec in streamed:
+            write_rows(Path(data_dir, f"{spec.name}.parquet/late.parquet"), spec, [late[spec]])
+        work = work_of(spark, lambda: query(spark, data_dir, tmp_path))
+    assert work.read < 15_000 and work.shuffled < 200 and work.written < 50
+    assert_matches_sql(query(spark, data_dir, tmp_path), data_dir, statement(name))
