@@ -27,6 +27,9 @@ _OPTIONS = {
     "cutoff": {"type": date.fromisoformat, "help": "first day that the model may not see (default: %(default)s)"},
     "every": {"metavar": "INTERVAL", "help": "keep running, and look for new files at an interval such as '5 minutes'"},
     "months": {"nargs": "+", "metavar": "YYYY-MM", "help": "rewrite only these months"},
+    "period": {"nargs": 2, "type": date.fromisoformat, "metavar": "DAY", "help": "first and last day to report on"},
+    "segment": {"help": "customer segment to report on (default: %(default)s)"},
+    "category": {"help": "product category to report on (default: %(default)s)"},
 }
 
 

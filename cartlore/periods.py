@@ -5,6 +5,9 @@ from datetime import date
 # The first day after the books of 2024 closed; recency is measured up to this day.
 REPORT_DATE = date(2025, 1, 1)
 
+# The first and last day of the quarter that ended then.
+LAST_QUARTER = (date(2024, 10, 1), date(2024, 12, 31))
+
 # The same point one year earlier, for year-on-year comparisons.
 PREVIOUS_REPORT_DATE = date(2024, 1, 1)
 

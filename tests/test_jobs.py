@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,18 +10,40 @@ import pytest
 
 from cartlore.analytics.customers.profile import customer_profile_query
 from cartlore.plans import layout, loading
+from cartlore.plans.customer_snapshots import backfill_customer_snapshots_query
 from cartlore.plans.full_build import build_store_and_reports_query
 from cartlore.plans.merging import REJECTS, merge_order_feed, merge_order_feed_query
+from cartlore.plans.order_history import orders_as_of, write_order_history_query
 from cartlore.plans.refreshing import refresh_customer_value_query, refresh_daily_sales_query
-from cartlore.plans.reports import REPORTS, run_all_reports_query
-from cartlore.plans.sales_fact import write_sales_fact_query
+from cartlore.plans.reports import REPORTS, report_folders, run_all_reports_query
+from cartlore.plans.restatements import revenue_restatements_query
+from cartlore.plans.sales_fact import orders_in_months, write_sales_fact_query
+from cartlore.plans.scoped_reports import SCOPE_REPORTS, ReportLayout, reports_from_layout_query
 from cartlore.plans.store import PrimaryKeyError, Store, create_store_tables_query, open_store
-from cartlore.sources.readers import literal_rows
-from cartlore.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_FEED, ORDER_ITEMS, ORDERS, PRODUCTS, STORED_TABLES
+from cartlore.sources.readers import literal_rows, read_table
+from cartlore.sources.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    ORDER_FEED,
+    ORDER_ITEM_FEED,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    STORED_TABLES,
+)
 from cartlore.sources.tables import Table
 from cartlore.sql import statement
-from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, run_sql, session_settings, tuples
-from tests.shops import write_shop
+from tests.comparison import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_scanned,
+    run_sql,
+    session_settings,
+    tuples,
+    work_of,
+)
+from tests.shops import long_history, write_rows, write_shop
 from tests.stops import stopped_at
 
 
@@ -204,3 +226,143 @@ def test_a_refresh_writes_only_the_affected_days(spark, small_dir, tmp_path):
     refresh_daily_sales_query(spark, small_dir, tmp_path)
     built, changed = (spark.read.parquet(folder).count() for folder in Table(spark, tmp_path / "daily_sales").folders())
     assert 0 < changed < built / 5
+
+
+def overwritable_shop(folder: Path, lines: int) -> str:
+    """A shop whose lines lie in one part file, which each call overwrites. The third order is only in the feed."""
+    if not folder.exists():
+        orders = [(key, 1, date(2024, 1, key), None, "Completed") for key in (1, 2, 3)]
+        tables = {CUSTOMERS: [(1, *[None] * 5)], PRODUCTS: [(1, *[None] * 5)], CATEGORIES: [], ORDER_ITEM_FEED: []}
+        for spec, rows in (tables | {ORDERS: orders[:2], ORDER_FEED: [(1, datetime(2025, 1, 1), *orders[2])]}).items():
+            write_rows(folder / f"{spec.name}.parquet", spec, rows)
+    rows = [(key, key, 1, 1, Decimal(10), Decimal(0)) for key in range(1, lines + 1)]
+    write_rows(folder / "order_items.parquet/part-0.parquet", ORDER_ITEMS, rows)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("refresh", "name"), [(refresh_daily_sales_query, "daily_sales"), (refresh_customer_value_query, "customer_value")]
+)
+def test_a_refresh_follows_stored_tables_that_have_changed(spark, tmp_path, refresh, name):
+    for lines in (1, 3):
+        data_dir = overwritable_shop(tmp_path / "input", lines)
+        assert_matches_sql(refresh(spark, data_dir, tmp_path), data_dir, statement(f"refreshed_{name}"))
+
+
+def test_reports_follow_an_overwritten_file_and_can_be_read_without_the_library(spark, tmp_path):
+    for lines in (1, 2):
+        summary = run_all_reports_query(spark, overwritable_shop(tmp_path / "input", lines), tmp_path)
+        assert ("product_performance", 1, lines) in tuples(summary)
+    Store(spark, tmp_path).register_views()
+    assert tuples(spark.sql("SELECT lifetime_value FROM customer_lifetime_value")) == [(20,)]
+    assert len(run_sql(tmp_path, f"FROM '{report_folders(spark, tmp_path)['sales_trends']}/*.parquet'")) == 2
+
+
+@pytest.mark.parametrize(
+    ("refresh", "name"), [(refresh_daily_sales_query, "daily_sales"), (refresh_customer_value_query, "customer_value")]
+)
+def test_a_refresh_reads_little_despite_stragglers_all_over_the_history(spark, tmp_path, refresh, name):
+    sent, stragglers = datetime(2025, 1, 1), range(7, 400_000, 20_000)
+    data_dir = long_history(
+        tmp_path / "input",
+        400_000,
+        order_feed=[(key, sent, key, key // 4, None, None, "Returned") for key in stragglers[::2]],
+        order_item_feed=[(key, sent, key, key, 1, 5, Decimal(10), Decimal(0)) for key in stragglers[1::2]],
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        assert_matches_sql(refresh(spark, data_dir, tmp_path), data_dir, statement(f"refreshed_{name}"))
+        work = work_of(spark, lambda: refresh(spark, data_dir, tmp_path))
+    assert work.read < 80_000 and work.written < 200
+
+
+def test_rewriting_a_month_reads_little_more_than_that_month(spark, tmp_path):
+    data_dir = long_history(tmp_path / "input", 200_000)
+    march = orders_in_months(read_table(spark, data_dir, ORDERS), ["2022-03"])
+    assert "GreaterThanOrEqual(order_date,2022-03-01), LessThan(order_date,2022-04-01)" in plan_of(march)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        whole = work_of(spark, lambda: write_sales_fact_query(spark, data_dir, tmp_path))
+        month = work_of(spark, lambda: write_sales_fact_query(spark, data_dir, tmp_path, ["2022-03", None]))
+    assert month.read < whole.read / 8
+    assert Table(spark, tmp_path / "sales_fact").read().count() == 200_000
+
+
+def test_scoped_reports_equal_those_of_a_shop_cut_down_and_skip_the_rest(spark, medium_dir, tmp_path, monkeypatch):
+    # A shop this small would fit most of its combinations of segment and category on a single page.
+    monkeypatch.setattr("cartlore.sources.tables.SORTED_PAGE_ROWS", 100)
+    cuts = {
+        "all": {},
+        "period": {"shop_orders": "order_date BETWEEN '2024-10-01' AND '2024-12-31'"},
+        "segment": {"customers": "customer_segment = 'Premium'"},
+        "category": {"products": "category = 'Garden'"},
+    }
+    summary = {row[:2]: row[2:] for row in tuples(reports_from_layout_query(spark, medium_dir, tmp_path))}
+    assert len(summary) == 12
+    for scope, cut in cuts.items():
+        narrowed = "".join(f"WITH {name} AS (FROM main.{name} WHERE {condition}) " for name, condition in cut.items())
+        for report in (report for report in REPORTS if report.name in SCOPE_REPORTS[scope]):
+            rows, sql = report.table(spark, tmp_path / scope).read(), f"{narrowed}FROM ({statement(report.name)})"
+            assert_matches_sql(rows, medium_dir, sql)
+            money = min({"lifetime_value", "total_revenue", "total_spent", "daily_revenue"} & {*rows.columns}, default=0)
+            totals = f"SELECT count(*), sum({report.control_column}), sum({money}) FROM ({sql})"
+            assert [summary[scope, report.name]] == run_sql(medium_dir, totals)
+
+    laid_out = ReportLayout(spark, tmp_path)
+    all_lines = laid_out.whole_shop()[ORDER_ITEMS].count()
+    for tables in (laid_out.segment("Premium"), laid_out.category("Garden"), laid_out.period(*[date(2024, 3, 1)] * 2)):
+        assert rows_scanned(tables[ORDER_ITEMS]) < 0.7 * all_lines
+    finished = commits(tmp_path)
+    unknown = reports_from_layout_query(spark, medium_dir, tmp_path, category="No such")
+    assert tuples(unknown.where("scope = 'category'")) == [("category", "product_performance", 0, 0, 0)]
+    assert len(commits(tmp_path) - finished) == 1
+
+
+def test_the_history_shows_the_orders_as_they_stood_and_a_rerun_adds_nothing(spark, tmp_path):
+    noon, hour = datetime(2025, 1, 5, 12), timedelta(hours=1)
+    sent = [(noon, "Completed"), (noon + hour, "Cancelled"), (noon + hour, "Returned"), (noon + 2 * hour, "x" * 21)]
+    feed = [(key, time, 1, None, None, None, status) for key, (time, status) in enumerate(sent)]
+    data_dir = write_shop(
+        tmp_path / "input",
+        shop_orders=[(1, None, None, None, "Completed")],
+        order_feed=[*feed, *feed, (9, noon, 2, None, None, None, None)],
+    )
+    for _ in range(2):
+        history = write_order_history_query(spark, data_dir, tmp_path)
+
+    def statuses(moment: datetime) -> dict:
+        return dict(tuples(orders_as_of(history, moment).select("order_id", "order_status")))
+
+    assert history.count() == 3 and len(commits(tmp_path)) == 2
+    assert [statuses(noon + step * hour) for step in (-1, 0, 1)] == [
+        {1: "Completed"},
+        {1: "Completed", 2: None},
+        {1: "Returned", 2: None},
+    ]
+    assert tuples(Table(spark, tmp_path / "order_history_rejects").read()) == [(*feed[3], "too_long")]
+
+
+def test_the_ledger_books_a_late_line_a_new_date_and_a_return(spark, tmp_path):
+    may, june, days = date(2024, 5, 1), date(2024, 6, 1), [datetime(2025, 1, day, 23, 59) for day in (1, 2, 3)]
+    data_dir = write_shop(
+        tmp_path / "input",
+        shop_orders=[(key, None, may, None, "Completed") for key in (1, 2)],
+        order_items=[(key, key, 1, key, Decimal(100), Decimal(0)) for key in (1, 2)],
+        order_item_feed=[(1, days[0], 3, 1, 1, 1, Decimal(10), Decimal(50))],
+        order_feed=[(1, days[1], 1, None, june, None, "Completed"), (2, days[2], 2, None, may, None, "Returned")],
+    )
+    for _ in range(2):
+        ledger = revenue_restatements_query(spark, data_dir, tmp_path)
+    assert sorted(tuples(ledger)) == [
+        (days[0].date(), may, 1, 300, 5, 0, 305),
+        (days[1].date(), may, 1, 305, 0, 105, 200),
+        (days[1].date(), june, 1, 0, 105, 0, 105),
+        (days[2].date(), may, 1, 200, 0, 200, 0),
+    ]
+
+
+def test_snapshots_survive_a_stop_end_on_the_given_day_and_are_read_one_at_a_time(spark, small_dir, tmp_path):
+    with stopped_at(lambda table: True):
+        backfill_customer_snapshots_query(spark, small_dir, tmp_path, date(2023, 3, 15))
+    history = backfill_customer_snapshots_query(spark, small_dir, tmp_path, date(2023, 3, 15))
+    assert_matches_sql(history, small_dir, statement("customer_snapshots").replace("2025-01-01", "2023-03-01"))
+    february = history.where("snapshot_date = DATE '2023-02-01'")
+    assert rows_scanned(february) == february.count() > 0
