@@ -1,4 +1,4 @@
-"""The eight standard reports, and two others, on shops small enough to work out by hand.
+"""The eight standard reports, and several others, on shops small enough to work out by hand.
 
 This catches a misreading that the Spark code and the SQL statements might share.
 """
@@ -6,24 +6,34 @@ This catches a misreading that the Spark code and the SQL statements might share
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 
 import pytest
 
-from cartlore.analytics.catalogue.tree import category_tree_query
+from cartlore.analytics.catalogue.tree import category_performance_query, category_tree_query
+from cartlore.analytics.cohorts.conversion import repurchase_survival_query
 from cartlore.analytics.cohorts.retention import cohort_retention_query
 from cartlore.analytics.cubes.sales_cube import sales_cube_query
-from cartlore.analytics.customers.cadence import next_purchase_prediction, next_purchase_prediction_query
+from cartlore.analytics.customers.cadence import (
+    next_purchase_backtest_query,
+    next_purchase_prediction,
+    next_purchase_prediction_query,
+)
 from cartlore.analytics.customers.rfm import rfm_best_is_high_query, rfm_labels, rfm_segmentation_query
 from cartlore.analytics.customers.value import customer_lifetime_value_query
+from cartlore.analytics.products.affinity import market_basket_query
 from cartlore.analytics.products.performance import product_performance_query
 from cartlore.analytics.products.pricing import revenue_bridge_query
+from cartlore.analytics.trends.patterns import category_revenue_anomalies_query
 from cartlore.analytics.trends.series import sales_trends_query
+from cartlore.plans.loading import load_categories_query
 from cartlore.quality.duplicates import duplicate_orders_query
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDERS
+from cartlore.streaming.order_line_match import stream_order_line_match_query
+from tests.comparison import assert_same_rows, tuples
 from tests.shops import write_shop
 
 AS_OF = date(2024, 6, 1)
@@ -192,3 +202,86 @@ def test_growth_is_split_into_volume_price_and_assortment(spark, tmp_path):
         order_items=[(key, *line, Decimal(price), Decimal(0)) for key, (*line, price) in enumerate(lines)],
     )
     assert shown(revenue_bridge_query(spark, data_dir)) == ["Home|25.00|10.00|6.00|2.00|43.00"]
+
+
+def test_lamp_and_rug_share_one_of_nine_baskets(spark, shop):
+    assert_same_rows(tuples(market_basket_query(spark, shop)), [(1, 2, 1, 1 / 9, 1 / 4, 1 / 5, 9 / 20)])
+
+
+def test_a_subtree_counts_an_order_once_however_many_of_its_branches_it_touches(spark, tmp_path):
+    places = [("Home", "Reading"), ("Home", "Light"), ("Home", "Office"), ("Light", None), ("Office", None)]
+    data_dir = write_shop(
+        tmp_path,
+        category_hierarchy=[(1, "Home", None), (2, "Light", 1), (3, "Reading", 2), (4, "Office", None), (5, "Light", 3)],
+        products=[(key, None, *place, None, None) for key, place in enumerate(places)],
+        shop_orders=[(key, None, None, None, "Completed") for key in (0, 1)],
+        order_items=[(key, key // 2, key, 10**key, Decimal(1), Decimal(50)) for key in range(4)],
+    )
+    assert sorted(shown(category_performance_query(spark, data_dir))) == [
+        "1|1|3|2|111|55.50",
+        "2|2|2|1|11|5.50",
+        "3|3|1|1|1|0.50",
+        "4|1|1|0|0|0.00",
+        "5|4|0|0|0|0.00",
+    ]
+
+
+def test_survival_falls_with_each_second_order_but_not_with_a_censored_buyer(spark, shop):
+    steps = [(0, 5, 1, 0, 0.8), (1, 4, 1, 0, 0.6), (60, 3, 1, 0, 0.4), (157, 2, 1, 0, 0.2), (296, 1, 0, 1, 0.2)]
+    assert_same_rows(tuples(repurchase_survival_query(spark, shop)), [("Basic", *step) for step in steps])
+
+
+def test_the_backtest_rounds_the_mean_gap_up_and_never_uses_an_orders_own(spark, tmp_path):
+    """Gaps of 10, 1, 14 and 15 days are predicted as 10, 6 and 8, so the errors are -9, 8 and 7."""
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in (0, 10, 11, 25, 40)]
+    data_dir = write_shop(tmp_path, shop_orders=[(key, 1, day, None, "Completed") for key, day in enumerate(days)])
+    assert sorted(shown(next_purchase_backtest_query(spark, data_dir))) == [
+        "2024-01-01|2|-0.5|8.5|0",
+        "2024-02-01|1|7.0|7.0|1",
+    ]
+
+
+def test_a_silent_day_is_an_anomaly_but_no_jump_after_a_flat_month_is(spark, tmp_path):
+    """Tea alternates between 90 and 110 and then stops. Salt sells 5 every day and then 500."""
+    sales = [(day, 0, 90 + day % 2 * 20) for day in range(30)] + [(day, 1, 500 if day == 30 else 5) for day in range(31)]
+    data_dir = write_shop(
+        tmp_path,
+        products=[(key, None, name, None, None, None) for key, name in enumerate(["Tea", "Salt"])],
+        shop_orders=[(day, None, date(2024, 1, 1 + day), None, "Completed") for day in range(31)],
+        order_items=[(key, *sale, Decimal(1), Decimal(0)) for key, sale in enumerate(sales)],
+    )
+    expected = ("Tea", date(2024, 1, 31), 0, 100, -100 / (30 * 10**2 / 29) ** 0.5)
+    assert_same_rows(tuples(category_revenue_anomalies_query(spark, data_dir)), [expected])
+
+
+def test_a_rejected_node_takes_its_branch_along_but_a_cycle_loads(spark, tmp_path):
+    outcomes = [
+        ((3, "child first", 2), "loaded"),
+        ((2, None, 1), "loaded"),
+        ((2, "second claim", None), "duplicate_key"),
+        ((1, "stored already", None), "duplicate_key"),
+        ((None, "x" * 101, 1), "null_key"),
+        ((4, "x" * 101, 1), "too_long"),
+        ((5, "below the overlong one", 4), "unknown_parent"),
+        ((6, "further below", 5), "unknown_parent"),
+        ((7, "round", 8), "loaded"),
+        ((8, "and round", 7), "loaded"),
+    ]
+    messages = [(number, *node) for number, (node, _) in enumerate(outcomes)]
+    data_dir = write_shop(tmp_path, category_hierarchy=[(1, "Home", None)], new_categories=messages * 2)
+    expected = [(number, outcome, *node) for number, (node, outcome) in enumerate(outcomes)]
+    assert_same_rows(tuples(load_categories_query(spark, data_dir)), expected)
+
+
+def test_a_line_takes_the_earliest_order_message_within_an_hour_either_way(spark, tmp_path):
+    def at(minutes: float) -> datetime:
+        return datetime(2025, 1, 1, 12) + timedelta(minutes=minutes)
+
+    lines = [(-60.01, 1), (-60, 1), (60, 1), (60.01, 1), (0, None)]
+    data_dir = write_shop(
+        tmp_path,
+        order_feed=[(key, at(minutes), 1, key, None, None, None) for key, minutes in ((7, 30), (9, 0), (8, 0))],
+        order_item_feed=[(key, at(minutes), 1, order, 1, 1, None, None) for key, (minutes, order) in enumerate(lines)],
+    )
+    matches = stream_order_line_match_query(spark, data_dir).orderBy("line_message_id")
+    assert [row.order_message_id for row in matches.collect()] == [None, 8, 8, 7, None]
