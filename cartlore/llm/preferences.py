@@ -132,13 +132,10 @@ def _render(sections: pa.ListArray, template: ChatTemplate, encoder: Encoder) ->
     rendered = pc.binary_join_element_wise(template.start, roles, "\n", texts, f"{template.end}\n", "")
 
     start_id, end_id = template.marker_ids or (encoder.size, encoder.size + 1)
-    line_break = encoder.encode(pa.array(["\n"]))[0]
-    parts = [
-        pa.repeat(pa.scalar([start_id], line_break.type), len(turns)),
-        encoder.encode(roles, line_break.as_py()),
-        encoder.encode(texts, [end_id]),
-        pa.repeat(line_break, len(turns)),
-    ]
+    line_break = encoder.encode(pa.array(["\n"]))[0].as_py()
+    headers, bodies = encoder.encode(roles, line_break), encoder.encode(texts, [end_id])
+    opening, closing = (pa.array([ids] * len(turns), bodies.type) for ids in ([start_id], line_break))
+    parts = [opening, headers, bodies, closing]
     learned = np.zeros((len(turns), len(parts)), np.int8)
     learned[:, 2] = pc.equal(roles, template.trained_role).to_numpy(zero_copy_only=False)
     turn_by_turn = pa.concat_arrays(parts).take(np.arange(learned.size).reshape(len(parts), len(turns)).T.ravel())
