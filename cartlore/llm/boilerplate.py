@@ -27,25 +27,28 @@ _RELATIVE_MARGIN = 6 * 1.04 / sqrt(2**_SKETCH_BITS)
 _ABSOLUTE_MARGIN = 2
 
 
-def _hashed_lines(documents: DataFrame, carried: Column) -> DataFrame:
-    """The ``position`` and ``line_hash`` of every line that has a word, beside one column of its document."""
-    lines = documents.select(carried, F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(F.col("line").rlike(WORD)).withColumn("line_hash", F.unhex(F.md5("line"))).drop("line")
+def _hashed_lines(documents: DataFrame, site: str, *carried: Column) -> DataFrame:
+    """The ``position``, ``line_hash`` and hashed ``site`` of every line that has a word."""
+    known_site = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
+    lines = documents.select(*carried, known_site, "text").select(
+        "*", F.posexplode(F.split("text", "\n")).alias("position", "line")
+    )
+    return lines.where(F.col("line").rlike(WORD)).withColumn("line_hash", F.unhex(F.md5("line"))).drop("text", "line")
 
 
-def _sightings(documents: DataFrame, site: str) -> DataFrame:
-    known = documents.where(F.col(site).isNotNull())
-    return _hashed_lines(known, F.xxhash64(site).alias("site")).drop("position")
+def _stored_lines(documents: DataFrame, site: str, *carried: Column) -> DataFrame:
+    """The hashed lines, each with a ``serial`` number by which joins spread a common line over tasks."""
+    return materialize(_hashed_lines(documents, site, *carried).withColumn("serial", F.monotonically_increasing_id()))
 
 
-def _sketch(sightings: DataFrame) -> DataFrame:
+def _sketch(lines: DataFrame) -> DataFrame:
     """Each task sketches what it reads and the aggregation merges those, so a common line is one row per task."""
-    return sightings.groupBy("line_hash").agg(F.hll_sketch_agg("site", _SKETCH_BITS).alias("sites"))
+    return lines.groupBy("line_hash").agg(F.hll_sketch_agg("site", _SKETCH_BITS).alias("sites"))
 
 
 def site_sketches(documents: DataFrame, site: str = "source") -> DataFrame:
     """One row per ``line_hash``, the MD5 of a line, with the sketch of its ``sites``."""
-    return _sketch(_sightings(documents, site))
+    return _sketch(_hashed_lines(documents, site))
 
 
 def merge_site_sketches(*tables: DataFrame) -> DataFrame:
@@ -55,29 +58,32 @@ def merge_site_sketches(*tables: DataFrame) -> DataFrame:
 
 def widespread_lines(documents: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
     """The lines on at least ``min_sites`` sites: ``line_hash``, ``n_sites``, and whether that count is ``exact``."""
-    margin = _RELATIVE_MARGIN * min_sites + _ABSOLUTE_MARGIN
     with scratch_scope(documents.sparkSession) as keep:
-        sightings = materialize(_sightings(documents, site))
-        estimates = _sketch(sightings).select("line_hash", F.hll_sketch_estimate("sites").alias("n_sites"))
-        estimates = materialize(estimates.where(F.col("n_sites") >= min_sites - margin))
-        certain = F.col("n_sites") > min_sites + margin
-        near_threshold = estimates.where(~certain).select("line_hash")
-        counted = (
-            join_lookup(sightings.distinct(), near_threshold, "line_hash", spread_by="site", keys_like=sightings)
-            .groupBy("line_hash")
-            .agg(F.count("*").alias("n_sites"), F.lit(True).alias("exact"))
-            .where(F.col("n_sites") >= min_sites)
-        )
-        return keep(estimates.where(certain).withColumn("exact", F.lit(False)).unionByName(counted))
+        return keep(_widespread(_stored_lines(documents, site), min_sites))
+
+
+def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
+    margin = _RELATIVE_MARGIN * min_sites + _ABSOLUTE_MARGIN
+    estimates = _sketch(lines).select("line_hash", F.hll_sketch_estimate("sites").alias("n_sites"))
+    estimates = materialize(estimates.where(F.col("n_sites") >= min_sites - margin))
+    certain = F.col("n_sites") > min_sites + margin
+    counted = (
+        join_lookup(lines, estimates.where(~certain).select("line_hash"), "line_hash", spread_by="serial")
+        .groupBy("line_hash")
+        .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("exact"))
+        .where(F.col("n_sites") >= min_sites)
+    )
+    return estimates.where(certain).withColumn("exact", F.lit(False)).unionByName(counted)
 
 
-def _without_lines(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+def _without_boilerplate(documents: DataFrame, min_sites: int, site: str) -> DataFrame:
     """Each ``document`` with its remaining ``text``, its ``n_lines`` and the positions of its ``removed_lines``."""
     key = row_key("text")
     with scratch_scope(documents.sparkSession) as keep:
-        lines = materialize(_hashed_lines(documents, key)).withColumn("spread", F.xxhash64("row_key", "position"))
+        lines = _stored_lines(documents, site, key)
+        unwanted = materialize(_widespread(lines, min_sites).select("line_hash"))
         removals = keep(
-            join_lookup(lines, unwanted.select("line_hash"), "line_hash", spread_by="spread")
+            join_lookup(lines, unwanted, "line_hash", spread_by="serial")
             .groupBy("row_key")
             .agg(F.sort_array(F.collect_set("position")).alias("removed_lines"))
         )
@@ -106,7 +112,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "s
         ``doc_id``, the remaining ``text``, ``n_lines`` before, ``n_removed``, and the positions (from 0) of
         the ``removed_lines``.
     """
-    return _without_lines(documents, widespread_lines(documents, min_sites, site)).selectExpr(
+    return _without_boilerplate(documents, min_sites, site).selectExpr(
         "document.doc_id", "text", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines"
     )
 
@@ -117,7 +123,7 @@ def strip_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "so
     A column ``n_chars`` follows the new text. A document that was nothing but boilerplate goes; one that had
     no word to begin with stays.
     """
-    cleaned = _without_lines(documents, widespread_lines(documents, min_sites, site))
+    cleaned = _without_boilerplate(documents, min_sites, site)
     changed = F.size("removed_lines") > 0
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in documents.columns:

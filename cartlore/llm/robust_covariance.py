@@ -16,7 +16,7 @@ from __future__ import annotations
 from itertools import count
 from math import exp, lgamma, log
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.operators.joins import join_lookup
@@ -75,10 +75,8 @@ class MinimumCovarianceDeterminant:
         with scratch_scope(points.sparkSession) as keep:
             fits = materialize(self._starts(points))
             for _ in range(self._max_steps):
-                progress = Observation()
-                refitted = self._concentrate(points, fits, spread_by).observe(progress, F.max("gain").alias("gain"))
-                fits = materialize(refitted.drop("gain"))
-                if (progress.get["gain"] or 0) <= _TOLERANCE:
+                fits = materialize(self._concentrate(points, fits, spread_by))
+                if fits.where(F.col("gain") > _TOLERANCE).isEmpty():
                     break
             # A last fit on all the points that the best one finds ordinary wins back most of the efficiency.
             best = fits.select("peer_group", F.array_min("fits").alias("fit"))
@@ -108,7 +106,7 @@ class MinimumCovarianceDeterminant:
         return self._solve(sums, 1).selectExpr("peer_group", f"array({classical}, {spherical}) AS fits")
 
     def _concentrate(self, points: DataFrame, fits: DataFrame, spread_by: str) -> DataFrame:
-        """Refit on the nearest points, and say what the ``gain`` is. The shell where the support ends counts in part."""
+        """Refit on the nearest points, and note the ``gain``. The shell in which the support ends counts in part."""
         fit_keys = ("peer_group", "start", "earlier")
         tried = join_lookup(points, fits, "peer_group", spread_by=spread_by).select(
             "peer_group", "point", F.posexplode("fits").alias("start", "fit")

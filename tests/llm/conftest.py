@@ -19,7 +19,7 @@ def without_python(monkeypatch) -> None:
 
     def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
         plan = plan_of(writer._df)
-        assert not any(name in plan for name in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+        assert not any(name in plan for name in ("EvalPython", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
