@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlore.functions.money import or_zero
@@ -192,12 +192,10 @@ class SlicedWindow:
     def with_columns(self, **functions: WindowFunction) -> DataFrame:
         """The rows with one more column for each named function."""
         # Spark draws the ranges from a sample, so the slices are written down for all readers to agree on.
-        extent = Observation()
-        several = F.expr("min(_slice) < max(_slice) AS several")
-        sliced = materialize(self._window_each_slice(functions).observe(extent, several))
+        sliced = materialize(self._window_each_slice(functions))
         results = {name: F.col(f"_local_{name}") for name in functions}
         # Spark makes a single slice of a small table, and that is final.
-        if extent.get["several"]:
+        if not sliced.where("_slice > 0").isEmpty():
             # Every cut divides at most one group, so there are fewer than two carries per slice.
             carries = F.broadcast(self._carries(sliced, functions))
             for name, function in functions.items():
