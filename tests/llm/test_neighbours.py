@@ -37,7 +37,8 @@ def checked_recall(found, vectors: dict[int, np.ndarray], query_ids: list[int])
 
 def clustered_vectors(count: int) -> dict[int, np.ndarray]:
     random = np.random.default_rng(0)
-    return dict(enumerate(random.normal(0, 5, (40, 12))[random.integers(40, size=count)] + random.normal(size=(count, 12))))
+    centres = random.normal(0, 5, (40, 12))
+    return dict(enumerate(random.normal(centres[random.integers(40, size=count)])))
 
 
 def test_traversal_yields_every_leaf_once():

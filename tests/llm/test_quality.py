@@ -34,15 +34,16 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 def test_counts_equal_those_of_a_plain_loop(spark):
     random = Random(0)
-    texts = ["".join(random.choices(["a", "b", "ab", "#", "🙂", " ", " ", "\n", "\r"], k=size)) for size in range(300)]
+    fragments = ["a", "b", "ab", "#", "🙂", " ", " ", "\n", "\r"]
+    texts = ["".join(random.choices(fragments, k=size)) for size in range(300)]
     table = spark.createDataFrame([(text,) for text in texts], "text string")
     found = table.select("text", F.inline(F.array(text_statistics(F.col("text"))))).select("text", *COUNTS)
     assert bag(found) == bag((text, *plain_counts(text)) for text in texts)
 
 
-@pytest.mark.parametrize(("probability", "freedom", "value"), [(0.5, 2, 1.3863), (0.975, 1, 5.0239), (0.999, 6, 22.458)])
-def test_chi_square_quantiles_equal_the_published_ones(probability, freedom, value):
-    assert chi_square_quantile(probability, freedom) == pytest.approx(value, abs=1e-3)
+@pytest.mark.parametrize(("level", "freedom", "value"), [(0.5, 2, 1.3863), (0.975, 1, 5.0239), (0.999, 6, 22.458)])
+def test_chi_square_quantiles_equal_the_published_ones(level, freedom, value):
+    assert chi_square_quantile(level, freedom) == pytest.approx(value, abs=1e-3)
 
 
 def test_a_third_of_clustered_outliers_neither_moves_the_estimate_nor_hides_itself(spark):
@@ -70,7 +71,7 @@ def test_a_third_of_clustered_outliers_neither_moves_the_estimate_nor_hides_itse
 @pytest.mark.usefixtures("as_if_large")
 def test_what_is_junk_in_one_source_is_ordinary_in_another(spark):
     def table_like(seed: int) -> str:
-        return prose(seed).replace(" ", " | ")
+        return prose(seed).replace(" ", "| ")
 
     rows = [(key, prose(key), "en", "essays") for key in range(120)]
     rows += [(key, table_like(key), "en", "tables") for key in range(200, 240)]

@@ -15,6 +15,7 @@ from tests.llm.corpora import AWKWARD_TEXTS, plain_ids, prose, words_of
 
 TEXTS = [text or "" for text in AWKWARD_TEXTS]
 FRAGMENTS = [" ", " ", " ", "\n", "\t", "\x85", "\xa0", " ", " ", "　", "'", "s", "ll", "é", "7", "…"]
+ANY_TEXT = st.lists(st.sampled_from([*FRAGMENTS, "x", ".", "<|endoftext|>"]) | st.text(max_size=2)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,7 @@ def encoder() -> Encoder:
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)).map("".join), max_size=4))
+@given(st.lists(ANY_TEXT, max_size=4))
 def test_any_texts_get_the_ids_of_the_tokenizer(encoder, texts):
     assert encoder.encode(pa.array(texts, pa.string()), [2]).to_pylist() == [[*plain_ids(text), 2] for text in texts]
 
