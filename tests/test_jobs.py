@@ -302,7 +302,7 @@ def test_scoped_reports_equal_those_of_a_shop_cut_down_and_skip_the_rest(spark,
         for report in (report for report in REPORTS if report.name in SCOPE_REPORTS[scope]):
             rows, sql = report.table(spark, tmp_path / scope).read(), f"{narrowed}FROM ({statement(report.name)})"
             assert_matches_sql(rows, medium_dir, sql)
-            money = min({"lifetime_value", "total_revenue", "total_spent", "daily_revenue"} & {*rows.columns}, default=0)
+            (money,) = {"lifetime_value", "total_revenue", "total_spent", "daily_revenue"} & {*rows.columns} or {0}
             totals = f"SELECT count(*), sum({report.control_column}), sum({money}) FROM ({sql})"
             assert [summary[scope, report.name]] == run_sql(medium_dir, totals)
 

@@ -238,11 +238,12 @@ def test_attribution_keeps_each_of_250_categories(spark, tmp_path):
 def test_absorbing_two_correlated_factors_gives_ordinary_least_squares(spark):
     random = np.random.default_rng(0)
     shop = random.integers(12, size=400)
-    levels = np.column_stack([(shop + random.integers(9, size=400)) // 7, shop, (shop // 6 + random.integers(4, size=400))])
+    size, town = (shop + random.integers(9, size=400)) // 7, shop // 6 + random.integers(4, size=400)
+    levels = np.column_stack([size, shop, town])
     outcome = np.sin(levels).sum(axis=1) + random.normal(0, 0.3, 400)
     rows = [(*map(str, level), 1, value, value**2) for level, value in zip(levels, outcome.tolist())]
-    cells = spark.createDataFrame(rows, "size string, shop string, town string, weight long, total double, squares double")
-    model = AdditiveModel(materialize(cells), ["size"], ("shop", "town"))
+    schema = "size string, shop string, town string, weight long, total double, squares double"
+    model = AdditiveModel(materialize(spark.createDataFrame(rows, schema)), ["size"], ("shop", "town"))
 
     indicators = np.hstack([column[:, None] == np.unique(column) for column in levels.T]).astype(float)
     fitted = indicators @ np.linalg.lstsq(indicators, outcome)[0]

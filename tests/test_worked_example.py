@@ -210,9 +210,10 @@ def test_lamp_and_rug_share_one_of_nine_baskets(spark, shop):
 
 def test_a_subtree_counts_an_order_once_however_many_of_its_branches_it_touches(spark, tmp_path):
     places = [("Home", "Reading"), ("Home", "Light"), ("Home", "Office"), ("Light", None), ("Office", None)]
+    nodes = [(1, "Home", None), (2, "Light", 1), (3, "Reading", 2), (4, "Office", None), (5, "Light", 3)]
     data_dir = write_shop(
         tmp_path,
-        category_hierarchy=[(1, "Home", None), (2, "Light", 1), (3, "Reading", 2), (4, "Office", None), (5, "Light", 3)],
+        category_hierarchy=nodes,
         products=[(key, None, *place, None, None) for key, place in enumerate(places)],
         shop_orders=[(key, None, None, None, "Completed") for key in (0, 1)],
         order_items=[(key, key // 2, key, 10**key, Decimal(1), Decimal(50)) for key in range(4)],
@@ -243,7 +244,8 @@ def test_the_backtest_rounds_the_mean_gap_up_and_never_uses_an_orders_own(spark,
 
 def test_a_silent_day_is_an_anomaly_but_no_jump_after_a_flat_month_is(spark, tmp_path):
     """Tea alternates between 90 and 110 and then stops. Salt sells 5 every day and then 500."""
-    sales = [(day, 0, 90 + day % 2 * 20) for day in range(30)] + [(day, 1, 500 if day == 30 else 5) for day in range(31)]
+    sales = [(day, 0, 90 + day % 2 * 20) for day in range(30)]
+    sales += [(day, 1, 500 if day == 30 else 5) for day in range(31)]
     data_dir = write_shop(
         tmp_path,
         products=[(key, None, name, None, None, None) for key, name in enumerate(["Tea", "Salt"])],
