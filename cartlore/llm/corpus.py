@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A Bloom filter has at most so many 64-bit words, which bounds its broadcast. It sets three bits for a key.
+_FILTER_WORDS = 1 << 21
+_FILTER_BITS = "shiftleft(1L, hash(row_key)) | shiftleft(1L, hash(row_key, 1)) | shiftleft(1L, hash(row_key, 2))"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table that lies in a data folder as ``<name>.parquet``."""
@@ -34,3 +38,14 @@ def with_findings(documents: DataFrame, key: Column, findings: DataFrame, how: s
     A row's own columns are set aside in the struct ``document``, where no name can clash with them.
     """
     return documents.select(key, F.struct("*").alias("document")).join(findings, "row_key", how)
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is wanted, and few others, so that an exact join need not shuffle all the rest.
+
+    The filter's size is fixed. Beyond some ten million wanted keys it lets ever more others through.
+    """
+    word, bits = F.pmod(F.xxhash64("row_key"), F.lit(_FILTER_WORDS)), F.expr(_FILTER_BITS)
+    bloom = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    admitted = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.join(F.broadcast(bloom), admitted, "left_semi")

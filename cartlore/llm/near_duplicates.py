@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlore.llm.corpus import read_corpus_table, row_key, whole_text, with_findings
+from cartlore.llm.corpus import probably_among, read_corpus_table, row_key, whole_text, with_findings
 from cartlore.llm.set_join import SetJoin
 from cartlore.llm.shingles import count_lone_shingles, spell_out_sets, summarise_sets
 from cartlore.operators.joins import join_lookup
@@ -67,8 +67,9 @@ def _prepare(documents: DataFrame, width: int, threshold: float) -> _Prepared:
     lone = count_lone_shingles(texts, width, share, nodes.agg(F.sum("size")).first()[0] or 0)
     could_link = f"{exact.denominator} * (size - coalesce(lone, 0)) >= {exact.numerator} * size"
     suspects = materialize(nodes.join(lone, "tag", "left").where(could_link).select("row_key", "node"))
-    sets = spell_out_sets(texts.join(suspects, "row_key").dropDuplicates(["row_key"]).select("node", "text"), width)
-    return _Prepared(rows, nodes, SetJoin(materialize(sets), exact))
+    suspect_texts = probably_among(texts, suspects).join(suspects, "row_key").dropDuplicates(["row_key"])
+    sets = materialize(spell_out_sets(suspect_texts.select("node", "text"), width))
+    return _Prepared(rows, nodes, SetJoin(sets, exact))
 
 
 def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> SimilarPairs:
