@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A Bloom filter has at most so many 64-bit words, which bounds its broadcast. It sets three bits for a key.
-_FILTER_WORDS = 1 << 21
+_FILTER_WORDS = 1 << 20
 _FILTER_BITS = "shiftleft(1L, hash(row_key)) | shiftleft(1L, hash(row_key, 1)) | shiftleft(1L, hash(row_key, 2))"
 
 

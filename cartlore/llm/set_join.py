@@ -20,7 +20,7 @@ from cartlore.operators.components import connected_components
 from cartlore.operators.joins import join_lookup
 from cartlore.operators.lineage import materialize, release
 
-_POSTING = ("node", "size", "rest", "typicality")
+_POSTING = ("node", "size", "reach", "typicality")
 
 # A large bucket is compared in tiles of about this many members, each in a task of its own.
 _TILE_MEMBERS = 256
@@ -82,7 +82,8 @@ class SetJoin:
     def _prefix_postings(self) -> DataFrame:
         """The rarest shingles of each set, so many that any set linked to it has one of them among its own.
 
-        ``rest`` counts a set's shingles from this one on, and ``typicality`` is the share of them that others have.
+        Two sets that first meet at a shingle share at most those from it on. ``reach`` is the largest size of a set
+        with which so many would still link, and ``typicality`` is the share of the set that others have too.
         """
         postings = self._sets.select("node", "size", F.explode(F.flatten("segments")).alias("shingle"))
         shared = materialize(postings.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"))
@@ -93,6 +94,7 @@ class SetJoin:
             .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
             .where(f"{self._denominator} * rest >= {self._numerator} * size")
             .withColumn("typicality", F.max("rest").over(whole_set) / F.col("size"))
+            .withColumn("reach", F.expr(f"{self._denominator} * rest DIV {self._numerator} + rest - size"))
             .select("shingle", *_POSTING)
         )
         release(shared)
@@ -100,11 +102,10 @@ class SetJoin:
 
     def _candidates(self, members: DataFrame, by_parity: bool) -> DataFrame:
         """The distinct pairs of a ``pivot`` and a ``node`` of its bucket that no bound rules out."""
-        # At the first shingle that two sets share, their overlap is at most what the shorter has left.
         conditions = [
             "one.component != other.component",
             "(NOT other.is_pivot OR one.node < other.node)",
-            self._suffices("least(one.rest, other.rest)", "one.size + other.size"),
+            "one.size <= other.reach AND other.size <= one.reach",
         ]
         if by_parity:
             members = members.join(self._sets.select("node", "parity"), "node")
@@ -141,22 +142,26 @@ def _open_buckets(postings: DataFrame, wanted_pivots: int) -> DataFrame:
 
     Pivots are the most typical member and about ``wanted_pivots`` strays, which are the members outside the
     bucket's largest component. A set draws the same lot in all its buckets, which keeps the distinct pairs few.
-    If all strays are pivots, this is the bucket's ``last_round``.
+    If all strays are pivots, this is the bucket's ``last_round``. Members out of everyone's reach leave at once, which
+    empties the buckets of a passage that many otherwise different documents share.
     """
+    extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
     buckets = (
         postings.groupBy("shingle", "component")
-        .agg(F.count("*").alias("n"), F.max(F.struct("typicality", "node")).alias("best"))
+        .agg(F.count("*").alias("n"), F.max(F.struct("typicality", "node")).alias("best"), *extremes)
         .groupBy("shingle")
         .agg(
             F.sum("n").alias("members"),
             (F.sum("n") - F.max("n")).alias("strays"),
             F.max(F.struct("n", "component"))["component"].alias("largest"),
             F.max("best")["node"].alias("leader"),
+            F.struct(*extremes).alias("easiest"),
         )
         .where("strays > 0")
     )
     drawn = f"pmod(xxhash64(node), {2**30}) / {2**30}D * strays < {wanted_pivots}"
-    return join_lookup(postings, buckets, "shingle", spread_by="node").selectExpr(
+    members = join_lookup(postings, buckets, "shingle", spread_by="node")
+    return members.where("size <= easiest.reach AND easiest.size <= reach").selectExpr(
         *postings.columns,
         "members",
         f"node = leader OR (component != largest AND {drawn}) AS is_pivot",

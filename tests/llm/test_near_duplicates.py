@@ -92,6 +92,13 @@ def test_a_large_group_of_near_copies_is_connected_without_comparing_all_its_pai
     assert sum(compared) < 2000
 
 
+def test_documents_that_only_share_a_long_passage_are_never_compared(spark, monkeypatch):
+    monkeypatch.delattr(set_join.SetJoin, "_candidates")
+    endings = (" ".join(f"own{key}x{word}" for word in range(18)) for key in range(500))
+    rows = [(key, f"{prose('licence', 100)} {ending}", None, None) for key, ending in enumerate(endings)]
+    assert near_duplicate_groups(documents(spark, rows)).where("doc_id = component_id").count() == 500
+
+
 def test_the_sample_corpus_has_the_groups_from_all_pairs(spark, medium_dir):
     rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()]
     found = near_duplicate_groups_query(spark, medium_dir)
