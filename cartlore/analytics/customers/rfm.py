@@ -15,7 +15,8 @@ from cartlore.functions.rules import first_match
 from cartlore.operators.concurrency import run_together
 from cartlore.operators.lineage import materialize
 from cartlore.operators.quantiles import with_tiles
-from cartlore.operators.windows import SortKey, descending
+from cartlore.operators.slicing import SortKey
+from cartlore.operators.windows import descending
 from cartlore.periods import PREVIOUS_REPORT_DATE, REPORT_DATE
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS

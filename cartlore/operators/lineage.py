@@ -11,6 +11,7 @@ from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlore.sources.files import TemporaryFolder
 
@@ -72,6 +73,17 @@ def transient_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a few passes. What is lost with an executor is simply computed again."""
+    # Spark shares a cache among equal plans. A column that no other plan has keeps this one private.
+    private = rows.withColumn("_cache", F.lit(uuid4().hex[:8])).persist()
+    try:
+        yield private.drop("_cache")
+    finally:
+        private.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from the written copy, cutting the lineage.
 

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlore.functions.money import EXACT_MONEY
 from cartlore.operators import windows
-from cartlore.operators.windows import SlicedWindow, SortKey
+from cartlore.operators.slicing import SortKey, with_slices
+from cartlore.operators.windows import SlicedWindow
 
 # A row's place in a sort order. It holds no nulls and compares ascending, whichever way the order runs.
 _PLACE_TYPE = f"missing int, amount {EXACT_MONEY}, id bigint"
 _PLACE_FIELDS = ("missing", "amount", "id")
 
 
-def _rows_at(ordered: SlicedWindow, positions: Iterable[str]) -> DataFrame:
-    """The rows at given places of each group, which are SQL expressions of ``group_size`` counted from 1."""
-    numbered = ordered.with_columns(position=windows.row_number(), group_size=windows.group_size())
-    return numbered.where(f"position IN ({', '.join(positions)})")
-
-
 def percentiles(
     rows: DataFrame, groups: Sequence[str], value: str, row_id: str, wanted: Mapping[str, int]
 ) -> DataFrame:
@@ -49,7 +46,9 @@ def percentiles(
 
     values = rows.select(*groups, value, row_id).dropna(subset=value)
     return (
-        _rows_at(SlicedWindow(values, groups, [value, row_id]), neighbours)
+        SlicedWindow(values, groups, [value, row_id])
+        .with_columns(position=windows.row_number(), group_size=windows.group_size())
+        .where(f"position IN ({', '.join(neighbours)})")
         .groupBy(*groups, "group_size")
         .agg(*(interpolated(place).alias(name) for name, place in places.items()))
     )
@@ -64,12 +63,35 @@ def _place(key: SortKey, row_id: str) -> Column:
     )
 
 
+def _places_at(stacked: DataFrame, tiles: int, orders: int) -> list[tuple[int, str]]:
+    """For each of several orders of the same rows, the first place of every tile but the first, as JSON.
+
+    Counting the rows of each slice shows which slices hold those places, and only they are sorted.
+    """
+    order = [SortKey(name) for name in ("which", *_PLACE_FIELDS)]
+    sliced, slices = with_slices(stacked, order)
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    starts = [0, *accumulate(sizes.get(number, 0) for number in range(slices))]
+    size = starts[-1] // orders
+    tile_ends = {tile * (size // tiles) + min(size % tiles, tile) for tile in range(1, tiles)} - {size}
+    positions = [which * size + end for which in range(orders) for end in tile_ends]
+    holders = [bisect_right(starts, position) - 1 for position in positions]
+    wanted = [f"{holder}:{position - starts[holder] + 1}" for holder, position in zip(holders, positions)]
+    in_slice = Window.partitionBy("_slice").orderBy(*(key.ordering() for key in order))
+    return (
+        sliced.where(F.col("_slice").isin(holders))
+        .withColumn("address", F.concat_ws(":", "_slice", F.row_number().over(in_slice)))
+        .where(F.col("address").isin(wanted))
+        .select("which", F.to_json(F.struct(*_PLACE_FIELDS)))
+        .collect()
+    )
+
+
 def with_tiles(rows: DataFrame, tiles: int, row_id: str, orders: Mapping[str, SortKey]) -> DataFrame:
     """Add ``ntile(tiles)`` over the whole table for several numeric columns at once.
 
-    Ties go by ascending ``row_id``, and the earlier tiles take one leftover row each. Only the sort
-    keys are shuffled, to find the row that follows each tile. Those few boundaries are collected, and
-    the table's rows are compared with them where they lie.
+    Ties go by ascending ``row_id``, and the earlier tiles take one leftover row each. The few rows
+    with which tiles begin are found and collected, and all others are compared with them where they lie.
 
     Args:
         rows: a stored or materialized table.
@@ -77,9 +99,7 @@ def with_tiles(rows: DataFrame, tiles: int, row_id: str, orders: Mapping[str, So
     """
     places = [_place(key, row_id) for key in orders.values()]
     stacked = rows.select(F.posexplode(F.array(*places)).alias("which", "place")).select("which", "place.*")
-    tile_ends = (f"{n} * (group_size DIV {tiles}) + least(group_size % {tiles}, {n})" for n in range(1, tiles + 1))
-    boundaries = _rows_at(SlicedWindow(stacked, ["which"], _PLACE_FIELDS), (f"{end} + 1" for end in tile_ends))
     numbers = [F.lit(1)] * len(places)
-    for which, boundary in boundaries.select("which", F.to_json(F.struct(*_PLACE_FIELDS))).collect():
+    for which, boundary in _places_at(stacked, tiles, len(places)):
         numbers[which] += (places[which] >= F.from_json(F.lit(boundary), _PLACE_TYPE)).cast("int")
     return rows.withColumns(dict(zip(orders, numbers)))

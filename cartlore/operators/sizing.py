@@ -16,6 +16,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
+def merges_small_tasks(spark: SparkSession) -> bool:
+    """Whether adaptive execution is to merge the tasks of a shuffle that have little to do."""
+    settings = _settings(spark)
+    return settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: close for files, far too high for the result of a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

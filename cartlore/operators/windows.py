@@ -1,6 +1,6 @@
 """Exact window functions over groups too large for one task, up to the whole table.
 
-Spark's ``Window`` sorts each group in a single task. Here the rows are range-partitioned into slices
+Spark's ``Window`` sorts each group in a single task. Here the rows are shuffled once into slices
 of similar size, which cuts large groups apart, and each slice is windowed on its own. What a slice
 lacks from its neighbours, such as the number of rows before it, is then carried in from a table with
 a row or two per slice. Where the cuts fall affects the balance of the tasks, never a result.
@@ -22,25 +22,14 @@ from pyspark.sql import functions as F
 
 from cartlore.functions.money import or_zero
 from cartlore.operators.joins import join_groups
-from cartlore.operators.lineage import materialize
-from cartlore.operators.sizing import shuffle_width
+from cartlore.operators.lineage import cached, materialize
+from cartlore.operators.slicing import SortKey, with_slices
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-@dataclass(frozen=True)
-class SortKey:
-    """One column of a sort order in which null is the largest value."""
-
-    column: str
-    descending: bool = False
-
-    def ordering(self) -> Column:
-        return F.desc_nulls_first(self.column) if self.descending else F.asc_nulls_last(self.column)
-
-
 def descending(column: str) -> SortKey:
     """A column from largest to smallest, nulls first."""
     return SortKey(column, descending=True)
@@ -191,11 +180,12 @@ class SlicedWindow:
 
     def with_columns(self, **functions: WindowFunction) -> DataFrame:
         """The rows with one more column for each named function."""
-        # Spark draws the ranges from a sample, so the slices are written down for all readers to agree on.
-        sliced = materialize(self._window_each_slice(functions))
+        slice_order = [*map(SortKey, self._groups), *self._order, *map(SortKey, self._tie_breakers)]
+        with cached(self._rows) as rows:
+            numbered, slices = with_slices(rows, slice_order)
+            sliced = materialize(self._window_each_slice(numbered, slices, functions))
         results = {name: F.col(f"_local_{name}") for name in functions}
-        # Spark makes a single slice of a small table, and that is final.
-        if not sliced.where("_slice > 0").isEmpty():
+        if slices > 1:
             # Every cut divides at most one group, so there are fewer than two carries per slice.
             carries = F.broadcast(self._carries(sliced, functions))
             for name, function in functions.items():
@@ -204,17 +194,12 @@ class SlicedWindow:
             sliced = join_groups(sliced, carries, ["_slice", *self._groups], "left")
         return sliced.select(*self._rows.columns, *(result.alias(name) for name, result in results.items()))
 
-    def _window_each_slice(self, functions: Mapping[str, WindowFunction]) -> DataFrame:
+    def _window_each_slice(self, rows: DataFrame, slices: int, functions: Mapping[str, WindowFunction]) -> DataFrame:
         ordering = [key.ordering() for key in self._order]
         window = Window.partitionBy("_slice", *self._groups).orderBy(*ordering)
         local = {f"_local_{name}": function.local(window) for name, function in functions.items()}
-        return (
-            self._rows.repartitionByRange(*self._groups, *ordering, *self._tie_breakers)
-            .withColumn("_slice", F.spark_partition_id())
-            # Left to itself, the window would hash the slices and give some tasks several.
-            .repartitionById(shuffle_width(self._rows.sparkSession), "_slice")
-            .withColumns({"_position": F.row_number().over(window), **local})
-        )
+        # Left to itself, the window would hash the slices and give some tasks several.
+        return rows.repartitionById(slices, "_slice").withColumns({"_position": F.row_number().over(window), **local})
 
     def _carries(self, sliced: DataFrame, functions: Mapping[str, WindowFunction]) -> DataFrame:
         """One row for each slice of each group that was cut."""

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from cartlore.operators import windows
 from cartlore.operators.lineage import materialize
 from cartlore.operators.quantiles import percentiles, with_tiles
-from cartlore.operators.windows import SlicedWindow, SortKey, descending
-from tests.comparison import AS_IF_LARGE, assert_same_rows, session_settings, tuples
+from cartlore.operators.slicing import SortKey
+from cartlore.operators.windows import SlicedWindow, descending
+from tests.comparison import AS_IF_LARGE, assert_same_rows, session_settings, tuples, work_of
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -97,6 +98,15 @@ def test_neither_a_large_group_nor_a_common_value_lands_in_one_task(spark, rows)
         assert largest_sorted_share(ranked) < 0.12
 
 
+def test_a_window_shuffles_its_rows_once_and_tiles_only_a_few(spark, rows):
+    window = SlicedWindow(rows, ["team"], ["value", "id"])
+    assert work_of(spark, lambda: window.with_columns(place=windows.row_number())).shuffled < 1.1 * 6000
+    many = materialize(spark.range(100_000).selectExpr("id", "hash(id) AS value"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        tiling = work_of(spark, lambda: with_tiles(many, 5, "id", {"tile": SortKey("value")}))
+    assert tiling.shuffled < 20_000 and tiling.written == 0
+
+
 def test_text_is_ranked_in_descending_order(rows):
     found = SlicedWindow(rows, [], [descending("team")], spread_ties_by="id").with_columns(place=windows.rank())
     expected = rows.select("*", F.rank().over(Window.orderBy(F.desc_nulls_first("team"))))
