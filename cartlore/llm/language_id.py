@@ -14,7 +14,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlore.llm.corpus import read_corpus_table, row_key, whole_text, with_findings
+from cartlore.llm.corpus import document_id, read_corpus_table, row_key, whole_text, with_findings
 from cartlore.llm.language_profiles import UNDETERMINED, LanguageProfiles, language_code, learn_profiles
 from cartlore.llm.web_pages import declared_language, domain_of, host_of, suffix_of, visible_text
 from cartlore.operators.joins import join_lookup
@@ -188,23 +188,34 @@ def identify_web_pages(pages: DataFrame, profiles: LanguageProfiles, **options:
     return identify_languages(pages.select("page_id", *evidence, F.col("url").alias("address")), profiles, **options)
 
 
+def _identify_documents(documents: DataFrame, key: Column, profiles: LanguageProfiles, **options: object) -> DataFrame:
+    evidence = "text", F.col("lang").alias("declared"), F.col("source").alias("address")
+    return identify_languages(documents.select(key.alias("key"), *evidence), profiles, "key", **options)
+
+
+def identify_documents(documents: DataFrame, profiles: LanguageProfiles, **options: object) -> DataFrame:
+    """``identify_languages`` by ``doc_id``, with ``lang`` as the declaration and ``source`` as the address."""
+    return _identify_documents(documents, document_id(), profiles, **options).withColumnRenamed("key", "doc_id")
+
+
 def keep_identified(documents: DataFrame, profiles: LanguageProfiles, **options: object) -> DataFrame:
-    """The documents that ``identify_languages`` keeps, with all their columns and the language found as ``lang``.
+    """The documents that ``identify_documents`` keeps, with all their columns and the language found as ``lang``.
 
-    Their ``lang`` counts as the declaration and their ``source`` as the address. Without any profile there is
-    nothing to judge by, and all stay as they are.
+    Without any profile there is nothing to judge by, and all stay as they are.
     """
     if not profiles.languages:
         return documents
     key = row_key("text", "lang", "source")
-    evidence = documents.select(key, "text", F.col("lang").alias("declared"), F.col("source").alias("address"))
-    verdicts = identify_languages(evidence, profiles, "row_key", **options)
+    verdicts = _identify_documents(documents, key, profiles, **options).withColumnRenamed("key", "row_key")
     kept = materialize(verdicts.where("kept").groupBy("row_key").agg(F.min("language").alias("language")))
     relabelled = F.col("document").withField("lang", F.col("language")).alias("document")
     return with_findings(documents, key, kept, "inner").select(relabelled).select("document.*")
 
 
-def page_languages_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every web page, with profiles learned from the labelled documents."""
-    profiles = learn_profiles(read_corpus_table(spark, data_dir))
-    return identify_web_pages(read_corpus_table(spark, data_dir, "pages"), profiles)
+def corpus_languages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page and every document, with profiles learned from the documents' labels."""
+    documents = read_corpus_table(spark, data_dir)
+    profiles = learn_profiles(documents)
+    pages = identify_web_pages(read_corpus_table(spark, data_dir, "pages"), profiles)
+    both = identify_documents(documents, profiles).unionByName(pages, allowMissingColumns=True)
+    return both.select("doc_id", *pages.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlore.llm import web_pages
 from cartlore.llm.corpus import read_corpus_table
-from cartlore.llm.language_id import identify_languages, keep_identified, page_languages_query
+from cartlore.llm.language_id import corpus_languages_query, identify_languages, keep_identified
 from cartlore.llm.language_profiles import learn_profiles
 from tests.comparison import AS_IF_LARGE, session_settings, tuples
 from tests.llm.corpora import SYLLABLES, documents, prose
@@ -74,8 +74,10 @@ def test_held_out_documents_are_identified_from_their_text_alone(spark, medium_d
     assert ((found.lang == found.language) & found.kept).mean() > 0.98
 
 
-def test_the_sample_pages_read_as_the_language_that_they_declare(spark, small_dir):
-    found = page_languages_query(spark, small_dir).toPandas()
+def test_the_sample_pages_and_documents_read_as_the_language_that_they_declare(spark, small_dir):
+    found = corpus_languages_query(spark, small_dir).toPandas()
+    assert found.doc_id.nunique() == read_corpus_table(spark, small_dir).count()
+    assert found.page_id.nunique() == read_corpus_table(spark, small_dir, "pages").count()
     assert (found.text_language == found.declared).mean() > 0.95 and found.kept.mean() > 0.95
 
 
