@@ -133,7 +133,7 @@ class _Refresh:
         earlier = narrow(baseline, moves, key).select(key, "baseline")
         current = join_lookup(moves, earlier, key, "left", spread_by=key, null_matches=True)
         current = current.withColumns({name: F.col(name) + or_zero(f"baseline.{name}") for name in sums})
-        self._table.upsert(present(current), [key], remove_when=F.expr(is_empty))
+        self._table.upsert(present(materialize(current)), [key], remove_when=F.expr(is_empty))
 
 
 def _visits(sold: DataFrame) -> DataFrame:
@@ -173,25 +173,27 @@ def _customer_moves(after: DataFrame, before: DataFrame) -> DataFrame:
     return _difference(_customer_sums(after), _customer_sums(before), ["customer_id"])
 
 
+def _customer_values(known: DataFrame, sums: DataFrame) -> DataFrame:
+    return sums.join(near_keys(known, sums, "customer_id"), "customer_id").select(
+        "customer_id",
+        or_zero("baseline.total_orders").alias("previous_orders"),
+        cents("baseline.revenue").alias("previous_value"),
+        "total_orders",
+        cents(F.expr("if(priced_lines > 0, revenue, NULL)")).alias("lifetime_value"),
+    )
+
+
 def refresh_customer_value(table: Table, customers: DataFrame, changes: FeedChanges) -> None:
     """Update the affected customers of a lifetime value table, building it first if need be.
 
     The ``previous_`` columns keep each customer's figures from before the feeds. The edition must cover
     the customers too.
     """
-
-    def present(sums: DataFrame) -> DataFrame:
-        return sums.join(near_keys(customers.select("customer_id"), sums, "customer_id"), "customer_id").select(
-            "customer_id",
-            or_zero("baseline.total_orders").alias("previous_orders"),
-            cents("baseline.revenue").alias("previous_value"),
-            "total_orders",
-            cents(F.expr("if(priced_lines > 0, revenue, NULL)")).alias("lifetime_value"),
-        )
-
     with scratch_scope(changes.orders.sparkSession):
+        refresh = _Refresh(table, changes)
+        known = refresh.baseline("customers", customers.select("customer_id"), "customer_id")
         is_empty = "previous_orders + total_orders = 0"
-        _Refresh(table, changes).publish(_customer_sums, present, is_empty, _customer_moves, near_keys)
+        refresh.publish(_customer_sums, partial(_customer_values, known), is_empty, _customer_moves, near_keys)
 
 
 def refresh_daily_sales_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
