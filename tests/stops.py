@@ -1,11 +1,13 @@
-"""Stop a job at a chosen moment, when it has written a table's files."""
+"""Disturb a job: stop it when it has written a table's files, or take its shuffle output away."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 
 import pytest
+from pyspark.sql import SparkSession
 
 from cartlore.sources.tables import Table
 
@@ -27,3 +29,24 @@ def stopped_at(is_the_moment: Callable[[Table], bool], after_commit: bool = Fals
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
         patch.setattr(Table, "_commit", commit_or_stop)
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Keep telling Spark's scheduler, at growing intervals, that the machine with all shuffle output is gone."""
+    context, finished = spark.sparkContext._jsc.sc(), Event()
+    host = context.env().blockManager().blockManagerId().host()
+
+    def lose() -> None:
+        pause = 0.2
+        while not finished.wait(pause):
+            context.dagScheduler().workerRemoved("worker", host, "lost for the test")
+            pause *= 1.05
+
+    thread = Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

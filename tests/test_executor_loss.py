@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
-from pyspark.sql import SparkSession
 
 from cartlore.analytics.customers.value import clv_running_total_query
 from cartlore.analytics.products.performance import product_performance_query
@@ -16,27 +11,7 @@ from cartlore.plans.sales_fact import write_sales_fact_query
 from cartlore.sql import statement
 from cartlore.streaming.order_line_match import stream_order_line_match_query
 from tests.comparison import assert_matches_sql
-
-
-@contextmanager
-def losing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Keep telling Spark's scheduler, at growing intervals, that the machine with all shuffle output is gone."""
-    context, finished = spark.sparkContext._jsc.sc(), Event()
-    host = context.env().blockManager().blockManagerId().host()
-
-    def lose() -> None:
-        pause = 0.2
-        while not finished.wait(pause):
-            context.dagScheduler().workerRemoved("worker", host, "lost for the test")
-            pause *= 1.05
-
-    thread = Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
+from tests.stops import losing_shuffles
 
 
 @pytest.mark.usefixtures("as_if_large")
