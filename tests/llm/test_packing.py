@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from cartlore.llm.packing import assemble_sequences, pack_documents, sequence_packing_query
 from cartlore.llm.packing_plan import Run, plan_sequences
 from tests.llm.corpora import awkward_rows, bag, documents, plain_ids, prose
+from tests.stops import losing_shuffles
 
 
 def count_valid_sequences(runs: list[Run], histogram: dict[int, int], capacity: int) -> int:
@@ -49,7 +50,7 @@ def test_a_plan_for_billions_of_pieces_is_small_and_wastes_little():
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_pieces_are_the_documents_and_lie_where_they_say(spark):
+def test_pieces_are_the_documents_and_lie_where_they_say_despite_lost_shuffles(spark):
     rows = [*awkward_rows(), *((key, prose(key, key), None, None) for key in range(150))]
     rows += [(500 + count, " the" * count, None, None) for count in (126, 127, 128, 255, *[9] * 70)]
     expected = []
@@ -59,7 +60,8 @@ def test_pieces_are_the_documents_and_lie_where_they_say(spark):
         for number, (start, piece) in enumerate(zip(starts, np.split(ids, starts[1:]))):
             expected.append((key, number, start, len(piece), zlib.crc32(piece), piece.tobytes()))
 
-    packed = pack_documents(documents(spark, rows), capacity=128, groups=16)
+    with losing_shuffles(spark):
+        packed = pack_documents(documents(spark, rows), capacity=128, groups=16)
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert bag((*piece[:5], piece.ids) for piece in pieces) == bag(expected)
     for piece in pieces:

@@ -14,13 +14,15 @@ from pyspark.errors import AnalysisException
 from cartlore.llm.token_store import TokenStore, token_store_query
 from tests.comparison import rows_scanned, session_settings, tuples
 from tests.llm.corpora import awkward_rows, bag, documents, plain_ids, prose
+from tests.stops import losing_shuffles
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_awkward_documents_come_back_whole_and_in_order(spark, tmp_path):
+def test_awkward_documents_come_back_whole_and_in_order_despite_lost_shuffles(spark, tmp_path):
     rows = [*awkward_rows(), *((key * 37 % 101, prose(key), None, None) for key in range(101))]
     store = TokenStore(spark, tmp_path)
-    store.write(documents(spark, rows))
+    with losing_shuffles(spark):
+        store.write(documents(spark, rows))
     stored = store.read().orderBy("start").collect()
 
     assert bag((row.doc_id, row.ids) for row in stored) == bag((key, [*plain_ids(text), 2]) for key, text, *_ in rows)
