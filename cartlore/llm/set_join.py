@@ -10,7 +10,6 @@ that shingle's bucket, where bounds from sizes, positions and parities rule out
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,10 +46,11 @@ class SetJoin:
         buckets = postings.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1")
         members = join_lookup(postings, buckets, "shingle", spread_by="node")
         everyone = members.withColumns({"component": F.col("node"), "is_pivot": F.lit(True)})
-        return self._verified(self._candidates(materialize(everyone), by_parity=True))
+        candidates = self._candidates(materialize(everyone), by_parity=True)
+        return self._verified(candidates.select("pivot", "node", "combined_size"))
 
     def components(self) -> DataFrame:
-        """Each linked ``node`` with the smallest node of its ``component``.
+        """The smallest node of its ``component``, for each ``node`` that is not that itself.
 
         A large group of near copies has quadratically many links, but few are needed to connect it. So each
         round compares a bucket's members only with some pivots, which then leave it, and never within
@@ -59,13 +59,12 @@ class SetJoin:
         """
         postings = self._prefix_postings().withColumn("component", F.col("node"))
         labels = postings.select("node", "component").limit(0)
-        links, wanted_pivots = [], 0
+        wanted_pivots = 0
         while not (members := materialize(_open_buckets(postings, wanted_pivots))).isEmpty():
-            found = materialize(self._verified(self._candidates(members, by_parity=wanted_pivots > 0)))
-            if not found.isEmpty():
-                links.append(found)
-                release(labels)
-                labels = connected_components(reduce(DataFrame.unionByName, links), "pivot", "node")
+            links = self._verified(self._candidates(members, by_parity=wanted_pivots > 0))
+            bridges = materialize(links.select("pivot_component", "component"))
+            if not bridges.isEmpty():
+                labels = _merge_components(labels, bridges)
             remaining = members.where("NOT is_pivot AND NOT last_round").select("shingle", *_POSTING)
             if remaining.isEmpty():
                 break
@@ -118,7 +117,13 @@ class SetJoin:
             pivots.alias("one")
             .join(others.alias("other"), ["shingle", "tile"])
             .where(" AND ".join(conditions))
-            .selectExpr("one.node AS pivot", "other.node AS node", "one.size + other.size AS combined_size")
+            .selectExpr(
+                "one.node AS pivot",
+                "one.component AS pivot_component",
+                "other.node",
+                "other.component",
+                "one.size + other.size AS combined_size",
+            )
             .distinct()
         )
 
@@ -131,12 +136,21 @@ class SetJoin:
         return (
             join_lookup(halves, segments, ["node", "fragment"], spread_by="pivot", keys_like=parts)
             .withColumn("partial_overlap", F.size(F.array_intersect("pivot_segment", "segment")))
-            .groupBy("pivot", "node", "combined_size")
+            .groupBy(*candidates.columns)
             .agg(F.sum("partial_overlap").alias("overlap"))
             .where(self._suffices("overlap", "combined_size"))
         )
 
 
+def _merge_components(labels: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Replace the labels with those after new links. Only the graph of the components that they bridge is searched."""
+    merged = connected_components(bridges, "pivot_component", "component").where("node != component")
+    moved = join_lookup(labels, merged.toDF("component", "merged"), "component", "left", spread_by="node")
+    updated = materialize(moved.select("node", F.coalesce("merged", "component").alias("component")).union(merged))
+    release(labels, bridges)
+    return updated
+
+
 def _open_buckets(postings: DataFrame, wanted_pivots: int) -> DataFrame:
     """The members of the buckets that span several components, with this round's pivots marked.
 
