@@ -40,16 +40,13 @@ class KeyProfile:
         width = shuffle_width(self.rows.sparkSession)
         size = min(estimated_bytes(self.rows.select(*key)) for key in self._keys)
         fraction = max(_SAMPLE_BYTES_PER_TASK * width / max(size, 1), _MIN_SAMPLE_FRACTION)
-        # A null hash, which no value has, counts the whole sample.
-        hashes = F.array(*(F.xxhash64(*key) for key in self._keys), F.lit(None))
-        sample = self.rows.sample(min(fraction, 1.0), seed=0).select(F.posexplode(hashes).alias("key", "hash"))
-        counts = sample.groupBy("key", "hash").count().orderBy(F.desc("count"))
-        commonest = counts.limit(2 * width * len(self._keys) + 1).collect()
-        hot = [{} for _ in self._keys]
-        for key, value, count in commonest:
-            if value is not None and (tasks := width * count / commonest[0]["count"]) > 0.5:
-                hot[key][value] = tasks
-        return hot
+        hashes = {f"hash_{index}": F.xxhash64(*key) for index, key in enumerate(self._keys)}
+        sample = self.rows.sample(min(fraction, 1.0), seed=0).withColumns(hashes)
+        # The empty grouping set counts the whole sample, which no value can outnumber.
+        counts = sample.groupingSets([*([name] for name in hashes), []], *hashes).count().orderBy(F.desc("count"))
+        commonest = counts.limit(2 * width * len(hashes) + 1).collect()
+        shares = [(row, width * row["count"] / commonest[0]["count"]) for row in commonest]
+        return [{row[name]: tasks for row, tasks in shares if row[name] is not None and tasks > 0.5} for name in hashes]
 
 
 def _salt_count(keys: Sequence[str], shares: Mapping[int, float]) -> Column:
