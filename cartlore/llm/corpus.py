@@ -29,7 +29,8 @@ def whole_text(column: str = "text") -> Column:
 
 def row_key(*content: str) -> Column:
     """A key that is never null, and that tells apart rows which share an id but differ in the given columns."""
-    return F.struct(document_id(), F.xxhash64(*content).alias("content")).alias("row_key")
+    # With the very type that it has when read back, a join on it leaves the rows partitioned by it.
+    return F.struct(document_id(), F.xxhash64(*content)).cast("struct<doc_id:bigint,content:bigint>").alias("row_key")
 
 
 def with_findings(documents: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> DataFrame:
