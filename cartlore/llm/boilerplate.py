@@ -91,7 +91,8 @@ def _without_boilerplate(documents: DataFrame, min_sites: int, site: str) -> Dat
     split_once = F.explode(F.array(F.split("document.text", "\n")))
     kept_lines = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), position -> lines[position])"
     return (
-        with_findings(documents, key, removals)
+        # Most pages have some boilerplate, so the removals grow with the corpus and are never broadcast.
+        with_findings(documents, key, removals.hint("merge"))
         .withColumn("lines", split_once)
         .selectExpr(
             "document",
