@@ -15,7 +15,7 @@ import numpy as np
 # The linear programme stops once it is provably this close to its optimum, or after so many rounds.
 _OPTIMALITY_GAP = 1e-4
 _MAX_PRICING_ROUNDS = 400
-_EPSILON = 1e-9
+_EPSILON = 1e-6
 
 
 class Run(NamedTuple):
@@ -83,23 +83,27 @@ def _configurations(demand: Mapping[int, int], capacity: int) -> list[tuple[list
     sizes, counts = np.array(list(demand)), np.array(list(demand.values()), float)
     # Equal counts would make most pivots degenerate.
     uneven = counts / counts.max() * np.random.default_rng(0).uniform(1, 1 + 1e-6, len(counts))
-    basis = np.diag(capacity // sizes)
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     for _ in range(_MAX_PRICING_ROUNDS):
-        inverse = np.linalg.inv(basis)
         prices = inverse.sum(axis=0)
         offers = _dearest_configurations(sizes, prices, capacity)
         cost = prices @ uneven
-        if cost <= (1 + _OPTIMALITY_GAP) * max(cost / (offers @ prices).max(), sizes @ uneven / capacity):
+        if cost <= (1 + _OPTIMALITY_GAP) * max(cost / _times(offers, prices).max(), sizes @ uneven / capacity):
             break
         for _ in range(len(sizes)):
-            worth = offers @ inverse.sum(axis=0)
+            worth = _times(offers, inverse.sum(axis=0))
             if worth.max() <= 1 + _OPTIMALITY_GAP:
                 break
             _pivot(basis, inverse, offers[worth.argmax()], uneven)
-    uses = np.floor(np.linalg.solve(basis, counts) + 1e-6)
+    uses = np.floor(_times(inverse, counts) + _EPSILON)
     return [(np.repeat(sizes, copies).tolist(), int(times)) for copies, times in zip(basis.T, uses) if times > 0]
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product on one thread. On a busy machine, BLAS threads wait for each other far longer than they work."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the copies of all sizes in the most valuable configuration that contains it."""
     value, last_added = np.zeros(capacity + 1), np.full(capacity + 1, -1)
@@ -120,7 +124,7 @@ def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
 
 def _pivot(basis: np.ndarray, inverse: np.ndarray, entering: np.ndarray, demand: np.ndarray) -> None:
     """Swap a configuration into the basis, in place, for the one whose use drops to zero first."""
-    direction, uses = inverse @ entering, inverse @ demand
+    direction, uses = _times(inverse, entering), _times(inverse, demand)
     shrinking = np.flatnonzero(direction > _EPSILON)
     leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
     row = inverse[leaving] / direction[leaving]
