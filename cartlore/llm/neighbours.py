@@ -27,6 +27,7 @@ from cartlore.llm.kmeans_tree import KMeansTree, squared_distances
 from cartlore.llm.workers import as_lists
 from cartlore.operators.joins import join_lookup
 from cartlore.operators.lineage import materialize
+from cartlore.operators.sizing import shuffle_width
 
 _log = logging.getLogger(__name__)
 
@@ -222,7 +223,8 @@ class VectorIndex:
                     yield pa.record_batch([*asking.columns, cell, cell_parts[cell], by_cell], names)
 
         schema = "vec_id bigint, vector array<double>, cell bigint, parts bigint, leaves array<bigint>"
-        return queries.mapInArrow(route, schema)
+        # Queries take few bytes but much work each, so their files would give them too few tasks.
+        return queries.repartition(shuffle_width(queries.sparkSession), "vec_id").mapInArrow(route, schema)
 
 
 def nearest_neighbours(
