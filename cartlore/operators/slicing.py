@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 from cartlore.operators.sizing import estimated_bytes, merges_small_tasks, shuffle_width
 
 # Where the session merges small tasks, a slice is not made smaller than both of these.
-_MIN_SLICE_ROWS, _MIN_SLICE_BYTES = 50_000, 8 << 20
+_MIN_SLICE_ROWS, _MIN_SLICE_BYTES = 100_000, 8 << 20
 
 _SAMPLED_ROWS_PER_SLICE = 100
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
