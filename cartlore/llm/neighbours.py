@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from cartlore.llm.corpus import read_corpus_table
 from cartlore.llm.kmeans_tree import KMeansTree, squared_distances
 from cartlore.llm.workers import as_lists
-from cartlore.operators.joins import join_lookup
 from cartlore.operators.lineage import materialize
 from cartlore.operators.sizing import shuffle_width
 
