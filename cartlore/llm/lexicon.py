@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.llm.recurrent_network import END
-from cartlore.llm.workers import lower_words, offsets_of, scramble, text_slices, utf8_bytes
+from cartlore.llm.workers import lower_words, offsets_of, text_slices, utf8_bytes
 from cartlore.operators.lineage import materialize
 
 # Added to every token's count, and given to the unknown word.
@@ -25,9 +25,9 @@ SMOOTHING = 0.1
 
 SLICE_BYTES = 10 << 20
 
-_ENDINGS = 512
+_ENDING_BITS = 9
 _ENDING_BYTES = 3
-_FIRST_OWN_SYMBOL = END + 1 + _ENDINGS
+_FIRST_OWN_SYMBOL = END + 1 + 2**_ENDING_BITS
 
 # No word is empty, so this can stand for the end of a document among the counts.
 _END_TOKEN = ""
@@ -55,18 +55,22 @@ class Lexicon:
     distinct_tokens: int
 
 
-def _endings(words: pa.Array) -> np.ndarray:
-    """The symbol that each word shares with others, unless it has its own."""
+def _endings(words: pa.Array, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The symbol that each chosen word shares with others, unless it has its own."""
     data, sizes = utf8_bytes(words)
-    ends, tail = offsets_of(sizes)[1:], np.zeros(len(words), np.uint64)
+    ends, sizes = offsets_of(sizes)[1:][chosen], sizes[chosen]
+    tail = np.zeros(len(sizes), np.uint32)
     for back in range(1, _ENDING_BYTES + 1):
-        tail = (tail << 8) | data[ends - np.minimum(back, sizes)]
-    return (END + 1 + scramble(tail) % _ENDINGS).astype(np.int32)
+        tail <<= 8
+        tail |= data.take(ends - back, mode="clip") * (sizes >= back)
+    return (END + 1 + ((tail * np.uint32(0x9E3779B1)) >> (32 - _ENDING_BITS))).astype(np.int32)
 
 
 def symbols_of(words: pa.Array, own_words: pa.Array) -> np.ndarray:
-    own = pc.index_in(words, own_words).fill_null(-1).to_numpy()
-    return np.where(own >= 0, _FIRST_OWN_SYMBOL + own, _endings(words))
+    symbols = _FIRST_OWN_SYMBOL + pc.index_in(words, own_words).fill_null(-1).to_numpy()
+    others = np.flatnonzero(symbols < _FIRST_OWN_SYMBOL)
+    symbols[others] = _endings(words, others)
+    return symbols
 
 
 def with_ends(symbols: np.ndarray, word_counts: np.ndarray) -> np.ndarray:

@@ -20,9 +20,10 @@ from cartlore.llm.workers import offsets_of
 # The symbol that ends a sequence. It is also the first input of the next, and clears the state.
 END = 0
 
-_SCORING_WINDOW_TOKENS = 1 << 14
+_SCORING_WINDOW_TOKENS = 1 << 13
 _MAX_TRAINING_LANES = 512
 _WANTED_UPDATES = 128
+_SAFE_LOGIT = 60
 
 
 @dataclass(frozen=True)
@@ -40,10 +41,9 @@ class Architecture:
             "input": (3 * hidden, hidden),
             "recurrent": (3 * hidden, hidden),
             "gate_bias": (3 * hidden, 1),
-            "class_output": (classes, hidden),
-            "class_bias": (classes, 1),
-            "symbol_output": (symbols, hidden),
-            "symbol_bias": (symbols, 1),
+            # The last column of an output layer is its bias.
+            "class_output": (classes, hidden + 1),
+            "symbol_output": (symbols, hidden + 1),
         }
 
     def views(self, flat: np.ndarray) -> SimpleNamespace:
@@ -60,8 +60,8 @@ class Architecture:
             part[:] = random.normal(0, 0.5 / self.hidden**0.5, part.shape)
         # The units start out remembering for anything from one token to dozens.
         weights.gate_bias[: self.hidden, 0] = np.linspace(-2, 4, self.hidden)
-        weights.class_bias[:, 0] = np.log(np.add.reduceat(masses, self.class_bounds[:-1]) / masses.sum())
-        weights.symbol_bias[:, 0] = np.log(masses / masses.sum())
+        weights.class_output[:, -1] = np.log(np.add.reduceat(masses, self.class_bounds[:-1]) / masses.sum())
+        weights.symbol_output[:, -1] = np.log(masses / masses.sum())
         return flat
 
 
@@ -119,7 +119,8 @@ class Network:
     def _advance(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         hidden, weights = self._hidden, self._parts
         embedded = weights.embedding.take(inputs, axis=0)
-        gates = weights.input @ embedded.transpose(0, 2, 1) + weights.gate_bias
+        gates = weights.input @ embedded.transpose(0, 2, 1)
+        gates += weights.gate_bias
         fed_back = np.empty_like(gates)
         before, after = np.empty((2, len(inputs), *state.shape), state.dtype)
         for step, continues in enumerate((inputs != END).astype(state.dtype)):
@@ -141,23 +142,24 @@ class Network:
         classes = self._class_of[targets.ravel()]
         by_class = np.argsort(classes, kind="stable")
         classes, symbols = classes[by_class], targets.ravel()[by_class]
-        rows = states.transpose(0, 2, 1).reshape(-1, self._hidden).take(by_class, axis=0)
+        rows = np.ones((*targets.shape, self._hidden + 1), states.dtype)
+        rows[..., :-1] = states.transpose(0, 2, 1)
+        rows = rows.reshape(targets.size, -1).take(by_class, axis=0)
 
-        choice = _Softmax(weights.class_output, weights.class_bias, rows, classes)
+        choice = _Softmax(weights.class_output, rows, classes)
         scores = choice.log_probabilities
-        row_gradients = choice.backward(gradients.class_output, gradients.class_bias) if gradients else None
-        for index, (start, end) in enumerate(pairwise(np.searchsorted(classes, np.arange(len(bounds))))):
+        row_gradients = choice.backward(gradients.class_output) if gradients else None
+        for index, (start, end) in enumerate(pairwise(np.searchsorted(classes, np.arange(len(bounds))).tolist())):
             own = slice(bounds[index], bounds[index + 1])
             if start < end and own.stop - own.start > 1:
-                wanted = symbols[start:end] - own.start
-                choice = _Softmax(weights.symbol_output[own], weights.symbol_bias[own], rows[start:end], wanted)
+                choice = _Softmax(weights.symbol_output[own], rows[start:end], symbols[start:end] - own.start)
                 scores[start:end] += choice.log_probabilities
                 if gradients:
-                    parts = gradients.symbol_output[own], gradients.symbol_bias[own]
-                    row_gradients[start:end] += choice.backward(*parts)
+                    row_gradients[start:end] += choice.backward(gradients.symbol_output[own])
 
-        restore = np.empty(targets.shape, np.intp)
-        restore.flat[by_class] = np.arange(targets.size)
+        restore = np.empty(targets.size, np.intp)
+        restore[by_class] = np.arange(targets.size)
+        restore = restore.reshape(targets.shape)
         return scores[restore], row_gradients.take(restore, axis=0).transpose(0, 2, 1) if gradients else None
 
     def _backpropagate(
@@ -197,23 +199,24 @@ def _sigmoid_in_place(values: np.ndarray) -> None:
 class _Softmax:
     """One softmax layer applied to rows of states, each with the outcome that it should predict."""
 
-    def __init__(self, weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, outcomes: np.ndarray):
-        self._weights, self._rows, self._wanted = weights, rows, (outcomes, np.arange(len(rows)))
+    def __init__(self, weights: np.ndarray, rows: np.ndarray, outcomes: np.ndarray):
+        self._weights, self._rows = weights, rows
+        self._wanted = outcomes.astype(np.intp) * len(rows) + np.arange(len(rows))
         logits = weights @ rows.T
-        logits += bias
-        logits -= logits.max(axis=0)
-        chosen = logits[self._wanted]
+        # States lie between -1 and 1, so the weights show whether any logit could be too large to exponentiate.
+        if np.abs(weights).sum(axis=1).max() > _SAFE_LOGIT:
+            logits -= logits.max(axis=0)
+        chosen = logits.take(self._wanted)
         self._odds = np.exp(logits, out=logits)
         self._totals = self._odds.sum(axis=0)
         self.log_probabilities = chosen - np.log(self._totals)
 
-    def backward(self, weight_gradient: np.ndarray, bias_gradient: np.ndarray) -> np.ndarray:
-        """Add the gradients of the summed loss to the given ones, and return those of the rows."""
-        errors = np.divide(self._odds, self._totals, out=self._odds)
-        errors[self._wanted] -= 1
+    def backward(self, weight_gradient: np.ndarray) -> np.ndarray:
+        """Add the gradient of the summed loss to the given one, and return that of the states."""
+        errors = np.multiply(self._odds, 1 / self._totals, out=self._odds)
+        errors.ravel()[self._wanted] -= 1
         weight_gradient += errors @ self._rows
-        bias_gradient += errors.sum(axis=1, keepdims=True)
-        return errors.T @ self._weights
+        return errors.T @ self._weights[:, :-1]
 
 
 class Trainer:

@@ -32,11 +32,11 @@ def plain_log_likelihood(flat: np.ndarray, symbols: list[int]) -> float:
         state = state * (previous != END)
         given = (weights.input @ weights.embedding[previous] + weights.gate_bias[:, 0]).reshape(3, 4)
         fed = (weights.recurrent @ state).reshape(3, 4)
-        update, reset = 1 / (1 + np.exp(-given[:2] - fed[:2]))
+        update, reset = np.exp(-np.logaddexp(0, -given[:2] - fed[:2]))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * fed[2])
         group = np.searchsorted(SHAPE.class_bounds, symbol, "right") - 1
-        classes = np.exp(weights.class_output @ state + weights.class_bias[:, 0])
-        within = np.exp(weights.symbol_output @ state + weights.symbol_bias[:, 0])
+        classes = np.exp(weights.class_output @ [*state, 1])
+        within = np.exp(weights.symbol_output @ [*state, 1])
         total += np.log(classes[group] / classes.sum())
         total += np.log(within[symbol] / within[slice(*SHAPE.class_bounds[group : group + 2])].sum())
         previous = symbol
@@ -52,6 +52,12 @@ def test_carrying_the_state_across_windows_gives_the_whole_sequences_likelihood(
     assert found == pytest.approx([plain_log_likelihood(network.weights, one) for one in sequences])
 
 
+def test_huge_weights_do_not_overflow_the_softmax():
+    weights, symbols = 60 * random_network().weights, [3, 8, 1, 5, END]
+    found = Network(SHAPE, weights.astype(np.float32)).log_likelihoods(np.array(symbols), np.array([5]))
+    assert found == pytest.approx([plain_log_likelihood(weights, symbols)], rel=1e-3)
+
+
 def test_backpropagation_equals_finite_differences():
     network, lanes = random_network(), [[3, 8, 1, END, 5, 5, 2], [7, END, END, 4, 6, 1, 3]]
     inputs = np.array([[END, *lane[:-1]] for lane in lanes]).T
