@@ -19,8 +19,6 @@ from cartlore.llm.workers import as_lists, offsets_of, run_sums, text_slices, ut
 # The code for a language that is none of the known ones, or that cannot be told.
 UNDETERMINED = "und"
 
-MAX_LANGUAGES = 256
-
 _GRAM_BYTES = 4
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
@@ -98,16 +96,16 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"language": np.full(len(buckets), language), "bucket": buckets, "count": seen[buckets]})
 
 
-def learn_profiles(labelled: DataFrame, rows_per_language: int = 10_000) -> LanguageProfiles:
+def learn_profiles(labelled: DataFrame, rows_per_language: int = 10_000, max_languages: int = 256) -> LanguageProfiles:
     """Learn from the whole ``text`` of rows with a ``lang``. Rows with either null are passed over.
 
     Args:
         rows_per_language: a language with more rows is learned from about so many, chosen by a hash of the text.
+        max_languages: of more labels than this, as a crawl's misspelt ones soon are, the commonest are learned, with
+            ties by code. Rows with the others count as unlabelled, and are identified like any other row.
     """
     rows = labelled.select(language_code(F.col("lang")).alias("code"), whole_text()).dropna()
-    sizes = rows.groupBy("code").count().orderBy("code").limit(MAX_LANGUAGES + 1).toArrow()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the rows are labelled with more than {MAX_LANGUAGES} languages")
+    sizes = rows.groupBy("code").count().orderBy(F.desc("count"), "code").limit(max_languages).toArrow().sort_by("code")
     numbered = labelled.sparkSession.createDataFrame(sizes.append_column("language", pa.array(np.arange(len(sizes)))))
     seen = (
         rows.join(F.broadcast(numbered), "code")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +116,19 @@ def test_no_pages_give_no_rows_and_no_profiles_no_language(spark, profiles, no_d
     (found,) = identify_languages(spark.createDataFrame([("only", "text", "en", "a.de")], SCHEMA), nothing).collect()
     assert (found.language, found.kept) == ("und", False)
     assert keep_identified(no_documents, nothing) is no_documents
+
+
+def test_documents_with_hundreds_of_stray_labels_are_identified_by_their_text(spark):
+    sound = [(key, prose(key, 100, code), code, "site") for key, code in enumerate([*SYLLABLES] * 20)]
+    labels = ("q" + "".join(letters) for letters in product("abcdefghijklmnopq", repeat=2))
+    stray = [(key, prose(key, 100, "de"), label, "site") for key, label in enumerate(labels, 100)]
+    table = documents(spark, sound + stray)
+    learned = learn_profiles(table, max_languages=3)
+
+    assert learned.languages == ("de", "en", "fr")
+    found = dict(tuples(keep_identified(table, learned).select("doc_id", "lang")))
+    assert found == {key: code for key, _, code, _ in sound} | {key: "de" for key, *_ in stray}
+    by_default = learn_profiles(table)
+    assert len(by_default.languages) == 256 and {*SYLLABLES} < {*by_default.languages}
+    kept = dict(tuples(keep_identified(table, by_default).select("doc_id", "lang")))
+    assert all(kept[key] == code for key, _, code, _ in sound)
