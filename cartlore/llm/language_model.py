@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.llm.corpus import document_id, read_corpus_table, whole_text
-from cartlore.llm.lexicon import SLICE_BYTES, SMOOTHING, Lexicon, count_tokens, symbols_of, with_ends
+from cartlore.llm.lexicon import SLICE_BYTES, SMOOTHING, Lexicon, count_tokens, lexicon_of, symbols_of, with_ends
 from cartlore.llm.recurrent_network import Architecture, Network, Trainer
 from cartlore.llm.workers import as_lists, lower_words, run_sums, text_slices
 from cartlore.operators.joins import join_lookup
@@ -34,12 +34,33 @@ _WEIGHTS_PER_ROW = 64
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. It can score documents for as long as the Spark application that trained it runs."""
+    """A trained model. Unless it is saved, its word counts last only as long as the application that trained it."""
 
     lexicon: Lexicon
     architecture: Architecture
     weights: np.ndarray
 
+    def save(self, path: str) -> None:
+        """Write the model as two Parquet tables. An existing one is never replaced, and a partial one does not load."""
+        counts = self.lexicon.counts
+        counts.write.parquet(f"{path}/counts")
+        network = {
+            "own_symbols": [len(self.lexicon.own_words)],
+            "shortlist_size": [len(self.lexicon.shortlist)],
+            "class_bounds": [self.architecture.class_bounds],
+            "hidden": [self.architecture.hidden],
+            "weights": [self.weights],
+        }
+        counts.sparkSession.createDataFrame(pa.table(network)).write.parquet(f"{path}/network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """A saved model, which gives every text the score that it gave before."""
+        network = spark.read.parquet(f"{path}/network").first()
+        lexicon = lexicon_of(spark.read.parquet(f"{path}/counts"), network.own_symbols, network.shortlist_size)
+        architecture = Architecture(tuple(network.class_bounds), network.hidden)
+        return cls(lexicon, architecture, np.array(network.weights, np.float32))
+
 
 def train_language_model(
     documents: DataFrame,
@@ -128,7 +149,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         scored = materialize(scored.withColumn("serial", F.monotonically_increasing_id()))
         unlisted = scored.select("serial", F.explode("unlisted").alias("word"))
         corrections = (
-            join_lookup(unlisted, lexicon.counts, "word", spread_by="serial")
+            join_lookup(unlisted, lexicon.counts.drop("ending"), "word", spread_by="serial")
             .groupBy("serial")
             .agg(F.count("*").alias("also_known"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain"))
         )

@@ -40,7 +40,7 @@ class Lexicon:
     """What the training documents' tokens add up to.
 
     Attributes:
-        counts: every distinct ``word`` and its ``count``. It grows with the corpus and stays distributed.
+        counts: each distinct ``word``, its ``ending`` and ``count``. It grows with the corpus and stays distributed.
         shortlist: a bounded copy of its commonest rows, commonest first, that tasks look words up in.
         own_words: the words that have a symbol to themselves.
         masses: the smoothed count of all the tokens behind each symbol.
@@ -90,6 +90,11 @@ def count_tokens(texts: DataFrame, own_symbols: int, shortlist_size: int) -> Lex
     """Count every token of every ``text``."""
     partial = texts.select("text").mapInArrow(_count_slices, "word string, ending int, count bigint")
     counts = materialize(partial.groupBy("word", "ending").agg(F.sum("count").alias("count")))
+    return lexicon_of(counts, own_symbols, shortlist_size)
+
+
+def lexicon_of(counts: DataFrame, own_symbols: int, shortlist_size: int) -> Lexicon:
+    """The lexicon that a stored table of ``Lexicon.counts`` determines."""
     shortlist = _commonest(counts, shortlist_size)
     own_words = pa.array(shortlist["word"][:own_symbols].to_pylist(), pa.string())
     own_counts = shortlist["count"][:own_symbols].to_numpy()
@@ -103,7 +108,7 @@ def count_tokens(texts: DataFrame, own_symbols: int, shortlist_size: int) -> Lex
     kinds[END] = 0
     # Each ending also stands for the unknown words that have it.
     masses = np.concatenate([tokens + SMOOTHING * (kinds + 1), own_counts + SMOOTHING])
-    return Lexicon(counts.drop("ending"), shortlist, own_words, masses, **totals)
+    return Lexicon(counts, shortlist, own_words, masses, **totals)
 
 
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:

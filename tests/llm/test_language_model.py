@@ -9,10 +9,17 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from cartlore.llm import recurrent_network
-from cartlore.llm.language_model import language_model_scores_query, score_documents, train_language_model
+from cartlore.llm.language_model import (
+    LanguageModel,
+    language_model_scores_query,
+    score_documents,
+    train_language_model,
+)
 from cartlore.llm.recurrent_network import END, Architecture, Network, Trainer
+from cartlore.operators.lineage import scratch_scope
 from cartlore.sql import statement
 from tests.comparison import assert_same_rows, connect, tuples
 from tests.llm.corpora import awkward_rows, documents, prose, words_of
@@ -125,8 +132,23 @@ def test_the_model_beats_the_unigram_base_on_held_out_documents(spark, medium_di
     assert (unseen.score > unseen.base_score).mean() > 0.9
 
 
-def test_a_model_can_learn_from_nothing_and_score_nothing(spark, no_documents):
+def test_a_saved_model_scores_as_before_once_its_scratch_files_are_gone(spark, tmp_path):
+    texts = documents(spark, [(key, prose(key), None, None) for key in range(50)])
+    with scratch_scope(spark):
+        model = train_language_model(texts.where("doc_id < 40"), own_symbols=20, shortlist_size=50, rounds=1)
+        before = tuples(score_documents(texts, model))
+        model.save(tmp_path)
+    loaded = LanguageModel.load(spark, tmp_path)
+
+    assert_same_rows(tuples(score_documents(texts, loaded)), before)
+    with pytest.raises(AnalysisException, match="exists"):
+        loaded.save(tmp_path)
+
+
+def test_a_model_can_learn_from_nothing_and_score_nothing(spark, no_documents, tmp_path):
     model = train_language_model(no_documents, rounds=1)
+    model.save(tmp_path)
+    assert LanguageModel.load(spark, tmp_path).lexicon.tokens == 0
     (scored,) = score_documents(documents(spark, [(1, "two words", None, None)]), model).collect()
     assert scored[:5] == (1, 3, 0, 0, pytest.approx(0)) and scored.score < 0
     assert score_documents(no_documents, model).collect() == []
