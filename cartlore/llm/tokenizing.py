@@ -74,6 +74,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array, suffix: Sequence[int] = ()) -> pa.ListArray:
         """The ids of each non-null text, followed by the suffix."""
+        ids = self._encode(texts, suffix)
+        # Arrow would hold on to the buffers just freed, which neither NumPy nor the tokenizer can reuse.
+        pa.default_memory_pool().release_unused()
+        return ids
+
+    def _encode(self, texts: pa.Array, suffix: Sequence[int]) -> pa.ListArray:
         heads, words, word_counts = self._split(texts)
         words = words.dictionary_encode()
         lists = pa.concat_arrays(
