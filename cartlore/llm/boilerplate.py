@@ -76,17 +76,28 @@ def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
     return estimates.where(certain).withColumn("exact", F.lit(False)).unionByName(counted)
 
 
-def _without_boilerplate(documents: DataFrame, min_sites: int, site: str) -> DataFrame:
+def _originals(lines: DataFrame, min_sites: int) -> DataFrame:
+    """The ``row_key`` with the smallest id of each text that at least ``min_sites`` sites carry in full."""
+    texts = lines.groupBy("row_key.content").agg(
+        F.min("row_key.doc_id").alias("doc_id"), F.count_distinct("site").alias("n_sites")
+    )
+    return texts.where(F.col("n_sites") >= min_sites).select(F.struct("doc_id", "content").alias("row_key"))
+
+
+def _without_boilerplate(documents: DataFrame, min_sites: int, site: str, keep_originals: bool = False) -> DataFrame:
     """Each ``document`` with its remaining ``text``, its ``n_lines`` and the positions of its ``removed_lines``."""
     key = row_key("text")
     with scratch_scope(documents.sparkSession) as keep:
         lines = _stored_lines(documents, site, key)
         unwanted = materialize(_widespread(lines, min_sites).select("line_hash"))
-        removals = keep(
+        removals = (
             join_lookup(lines, unwanted, "line_hash", spread_by="serial")
             .groupBy("row_key")
             .agg(F.sort_array(F.collect_set("position")).alias("removed_lines"))
         )
+        if keep_originals:
+            removals = removals.join(_originals(lines, min_sites), "row_key", "left_anti")
+        removals = keep(removals)
     # Exploding one element keeps Spark from splitting the text anew for each line that it looks up.
     split_once = F.explode(F.array(F.split("document.text", "\n")))
     kept_lines = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), position -> lines[position])"
@@ -118,13 +129,19 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "s
     )
 
 
-def strip_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
+def strip_boilerplate(
+    documents: DataFrame, min_sites: int = 10, site: str = "source", keep_originals: bool = False
+) -> DataFrame:
     """The documents with all their columns, but with ``text`` as ``remove_boilerplate`` leaves it.
 
     A column ``n_chars`` follows the new text. A document that was nothing but boilerplate goes; one that had
     no word to begin with stays.
+
+    Args:
+        keep_originals: an article that ``min_sites`` sites carry in full has only widespread lines, and would vanish
+            from the corpus. With this, its copy with the smallest id stays as it is, and so do repeats of that row.
     """
-    cleaned = _without_boilerplate(documents, min_sites, site)
+    cleaned = _without_boilerplate(documents, min_sites, site, keep_originals)
     changed = F.size("removed_lines") > 0
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in documents.columns:

@@ -30,8 +30,11 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines go that ten or more sources share, and with them any document that had no others."""
-    return strip_boilerplate(docs)
+    """Lines go that ten or more sources share, and with them any document that had no others.
+
+    Of a text that so many sources carry in full, one copy stays.
+    """
+    return strip_boilerplate(docs, keep_originals=True)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

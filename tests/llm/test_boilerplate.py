@@ -41,6 +41,19 @@ def test_removal_equals_counting_every_lines_sites(spark):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_copy_stays_of_a_text_that_many_sites_carry_in_full(spark):
+    article, unnumbered = prose("article"), prose("unnumbered")
+    rows = [(key, article, "en", f"site {key}") for key in (7, 5, 5, 6, None)]
+    rows += [(None, unnumbered, "en", f"site {site}") for site in range(3)]
+    rows += [(10 + site, f"notice\npage {site}", "en", f"site {site}") for site in range(3)]
+    rows += [(20 + number, "notice", "en", site) for number, site in enumerate(["site 0", "site 0", "site 1", None])]
+
+    kept = boilerplate.strip_boilerplate(documents(spark, rows), min_sites=3, keep_originals=True)
+    pages = [(10 + site, f"page {site}") for site in range(3)]
+    assert bag(kept.select("doc_id", "text")) == bag([(5, article)] * 2 + [(None, unnumbered)] * 3 + pages)
+
+
 def test_exact_counts_settle_the_lines_that_the_sketches_cannot(spark):
     spreads = [*range(2990, 3010), 500, 9000]
     seen = spark.range(9000).selectExpr("string(id) AS source", "id", f"explode(array{tuple(spreads)}) AS spread")

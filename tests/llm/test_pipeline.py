@@ -21,6 +21,7 @@ PLANTED = [
     (202, prose(202, 150, "fr"), "en", "site 0"),
     (203, CLEAN[0][1], "en", "site 5"),
     (204, CLEAN[3][1] + " one more", "en", "site 5"),
+    *((300 + site, prose("syndicated"), "en", f"site {site}") for site in range(12)),
 ]
 
 
@@ -38,7 +39,7 @@ def outputs(spark) -> dict[str, list]:
 def test_each_stage_drops_what_it_is_there_for_and_nothing_else(outputs):
     ids = [{row[0] for row in rows} for rows in (CLEAN + PLANTED + awkward_rows(), *outputs.values())]
     dropped = [before - after for before, after in zip(ids, ids[1:])]
-    assert dropped == [{200, *range(9000, 9012)}, {201}, set(), {203, 204}, set()]
+    assert dropped == [{200, *range(9000, 9012)}, {201}, set(range(301, 312)), {203, 204}, set()]
 
 
 def test_texts_and_labels_change_only_where_they_should(outputs):
@@ -47,6 +48,7 @@ def test_texts_and_labels_change_only_where_they_should(outputs):
     assert all(by_id[row[0]] == (*row, len(row[1]), *CLASHING_NAMES) for row in CLEAN)
     assert (by_id[100].text, by_id[100].n_chars) == (prose(100), len(prose(100)))
     assert by_id[202].lang == "fr"
+    assert by_id[300].text == prose("syndicated")
     assert sorted(row.text for row in rows if row.doc_id == 9100) == sorted([prose("twice"), prose("namesake")])
 
 
