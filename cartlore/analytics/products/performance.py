@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from cartlore.operators import windows
 from cartlore.operators.concurrency import run_together
 from cartlore.operators.joins import join_lookup
 from cartlore.operators.lineage import materialize
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.operators.windows import SlicedWindow, descending
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
@@ -20,14 +22,20 @@ from cartlore.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
 # How a product's revenue compares with its category's median. Only strictly more is above.
 ABOVE_MEDIAN, BELOW_MEDIAN = "Above Median", "Below Median"
 
+_INPUTS = (PRODUCTS, ORDERS, ORDER_ITEMS)
+_REVENUE_COLUMNS = ("product_id", "category", "total_revenue")
 
-def product_sales(products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
+
+def product_sales(
+    products: DataFrame, orders: DataFrame, order_items: DataFrame, columns: Sequence[str] = ("*",)
+) -> DataFrame:
     """Orders, units, exact revenue and cost, and the mean discount of each product that has sold.
 
     Cost uses today's cost price. Lines are summed by id before the catalogue is joined, so a best
-    seller reaches that join as one row.
+    seller reaches that join as one row. Large tables are summed at once, so name the ``columns`` that
+    are wanted to spare the work for the others.
     """
-    return (
+    sales = (
         sold_lines(orders, order_items)
         .groupBy("product_id")
         .agg(
@@ -50,6 +58,8 @@ def product_sales(products: DataFrame, orders: DataFrame, order_items: DataFrame
             quotient("discount_sum", "discount_count").cast(RATE).alias("avg_discount_rate"),
         )
     )
+    with bounded_tasks(products, orders, order_items) as compute:
+        return compute(sales.select(*columns))
 
 
 def _with_profit(sales: DataFrame) -> DataFrame:
@@ -116,7 +126,7 @@ def product_performance(products: DataFrame, orders: DataFrame, order_items: Dat
     """
     # The names are joined on afterwards, so that they do not travel through both sorts.
     names = ("product_name", "subcategory")
-    sales = product_sales(products, orders, order_items).drop("times_ordered", "avg_discount_rate", *names)
+    sales = product_sales(products, orders, order_items, [*_REVENUE_COLUMNS, "total_units_sold", "total_cost"])
     standing = F.when(F.expr("total_revenue > category_median_revenue"), ABOVE_MEDIAN).otherwise(BELOW_MEDIAN)
     named = product_rankings(sales).join(products.select("product_id", *names), "product_id")
     ranked = named.orderBy("revenue_rank", "product_id")
@@ -176,7 +186,7 @@ def product_revenue_concentration(sales: DataFrame) -> DataFrame:
 
 def product_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each sold product's orders, units, revenue and cost, with revenue unrounded."""
-    return product_sales(*read_tables(spark, data_dir, PRODUCTS, ORDERS, ORDER_ITEMS))
+    return product_sales(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def product_margins_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,25 +196,26 @@ def product_margins_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_rankings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the revenue ranks and category median by product id, for joining to other product data."""
-    sales = product_sales_query(spark, data_dir).select("product_id", "category", "total_revenue")
+    sales = product_sales(*read_tables(spark, data_dir, *_INPUTS), _REVENUE_COLUMNS)
     return product_rankings(sales)
 
 
 def product_performance_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by revenue, show their profit, and compare each with its category's median."""
-    return product_performance(*read_tables(spark, data_dir, PRODUCTS, ORDERS, ORDER_ITEMS))
+    return product_performance(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def product_revenue_neighbours_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each product's revenue is from the places above and below it in its category."""
-    return product_revenue_neighbours(product_sales_query(spark, data_dir))
+    return product_revenue_neighbours(product_sales(*read_tables(spark, data_dir, *_INPUTS), _REVENUE_COLUMNS))
 
 
 def product_units_dense_rank_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the products of each category by units sold, without gaps after ties."""
-    return product_units_dense_rank(product_sales_query(spark, data_dir))
+    sales = product_sales(*read_tables(spark, data_dir, *_INPUTS), ["product_id", "category", "total_units_sold"])
+    return product_units_dense_rank(sales)
 
 
 def product_revenue_concentration_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the cumulative revenue curve, to see how few products earn most of it."""
-    return product_revenue_concentration(product_sales_query(spark, data_dir))
+    return product_revenue_concentration(product_sales(*read_tables(spark, data_dir, *_INPUTS), _REVENUE_COLUMNS))

@@ -22,6 +22,25 @@ def merges_small_tasks(spark: SparkSession) -> bool:
     return settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled()
 
 
+def merged_task_bytes(spark: SparkSession) -> int:
+    """Up to how many shuffled bytes adaptive execution merges small tasks."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
+def scan_task_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that one task reads."""
+    return _settings(spark).filesMaxPartitionBytes()
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from, before filters and joins. An unknown size counts as none."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    unknown = _settings(rows.sparkSession).defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: close for files, far too high for the result of a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -98,6 +98,19 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
     return Work(*map(sum, zip(*counts)))
 
 
+def largest_task_input(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that one task of an action read from shuffles."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    next_stage = context.dagScheduler().nextStageId
+    first = next_stage()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    top = gateway.new_array(gateway.jvm.double, 1)
+    top[0] = 1.0
+    summaries = (context.statusStore().taskSummary(number, 0, top) for number in range(first, next_stage()))
+    return int(max(tasks.get().shuffleReadMetrics().readRecords().head() for tasks in summaries if tasks.isDefined()))
+
+
 def rows_scanned(rows: DataFrame) -> int:
     return work_of(rows.sparkSession, rows.collect).read
 
