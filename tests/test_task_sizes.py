@@ -19,6 +19,7 @@ ONE_TASK = {
 }
 QUERIES = [
     performance.product_margins_query,
+    performance.product_sales_query,
 ]
 
 
