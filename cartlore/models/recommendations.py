@@ -6,7 +6,8 @@ account is. A product's score for a customer is its best reason: a relation to o
 have bought, shared among all of those, or else its number of buyers.
 
 Every relation counts, however weak. Yet the best few for a customer must lie near the top of some product's ranked
-relations or of the best sellers, so only that far need each list be read, and the search is exact.
+relations or of the best sellers, so only that far need each list be read, and the search is exact. The best sellers
+alone fill a customer's places, so a relation that scores below all of those is dropped where it is read.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from cartlore.analytics.sales import purchases, sold_lines
 from cartlore.functions.dates import as_of_date
 from cartlore.operators import windows
 from cartlore.operators.concurrency import run_together
-from cartlore.operators.joins import join_lookup
+from cartlore.operators.joins import KeyProfile, join_lookup
 from cartlore.operators.lineage import materialize
-from cartlore.operators.sizing import shuffle_width
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.operators.windows import SlicedWindow, descending
 from cartlore.periods import HOLDOUT_START
 from cartlore.sources.readers import read_tables
@@ -35,83 +36,131 @@ _DAMPING = 10
 # What a product's share of all buyers is worth as a reason, compared with a relation of the same strength.
 _PRIOR_WEIGHT = 1.0
 
-# A large account's list of candidates is generated in pieces of this length.
-_RANKS_PER_ROW = 4096
+# Ranked lists are joined to their readers in pages of this many ranks.
+_PAGE_RANKS = 64
 
+# A customer's products are hashed into one block for every so many of their lines.
+_BLOCK_LINES = 256
 
-def _relations(history: DataFrame) -> DataFrame:
+
+def _block_of(product: str) -> str:
+    return f"pmod(xxhash64({product}), blocks) AS block"
+
+
+def _sequences(history: DataFrame) -> DataFrame:
+    """Each line with the customer's ``following`` product and their number of ``blocks``."""
+    order = ["order_date", "order_id", "order_item_id"]
+    return (
+        SlicedWindow(history.select("customer_id", *order, "product_id"), ["customer_id"], order)
+        .with_columns(following=windows.lead("product_id"), lines=windows.group_size())
+        .selectExpr("customer_id", "product_id", "following", f"ceil(lines / {_BLOCK_LINES}) AS blocks")
+    )
+
+
+def _holdings(sequences: DataFrame) -> DataFrame:
+    """The distinct ``products`` in each ``block`` of each customer."""
+    return materialize(
+        sequences.selectExpr("*", _block_of("product_id"))
+        .groupBy("customer_id", "blocks", "block")
+        .agg(F.collect_set("product_id").alias("products"))
+    )
+
+
+def _relations(sequences: DataFrame) -> DataFrame:
     """Each product's neighbours as a ``candidate``, with its ``strength`` and its ``rank`` among them."""
-    in_sequence = SlicedWindow(history, ["customer_id"], ["order_date", "order_id", "order_item_id"])
     counts = (
-        in_sequence.with_columns(following=windows.lead("product_id"))
-        .where("following != product_id")
-        .selectExpr("stack(2, product_id, following, following, product_id) AS (product_id, candidate)")
-        .groupBy("product_id", "candidate")
+        sequences.where("following != product_id")
+        .groupBy(F.least("product_id", "following").alias("low"), F.greatest("product_id", "following").alias("high"))
         .count()
+        .selectExpr("stack(2, low, high, high, low) AS (product_id, candidate)", "count")
     )
     return _ranked(counts, ["product_id"], f"count / (total + {_DAMPING})")
 
 
-def _popularity(bought: DataFrame) -> DataFrame:
+def _popularity(holdings: DataFrame) -> DataFrame:
     """Every product as a ``candidate``, with its ``strength`` and its ``rank`` by distinct buyers."""
-    buyers = bought.groupBy(F.col("product_id").alias("candidate")).count()
-    return _ranked(buyers, [], f"{_PRIOR_WEIGHT}D * count / total")
+    buyers = holdings.selectExpr("explode(products) AS candidate").groupBy("candidate").count()
+    return materialize(_ranked(buyers, [], f"{_PRIOR_WEIGHT}D * count / total"))
 
 
 def _ranked(counts: DataFrame, lists: list[str], strength: str) -> DataFrame:
-    return materialize(
+    return (
         SlicedWindow(counts, lists, [descending("count"), "candidate"])
         .with_columns(rank=windows.row_number(), total=windows.group_sum("count"))
-        .selectExpr(*lists, "rank", "candidate", f"{strength} AS strength")
+        .selectExpr(*lists, "rank", "candidate", f"{strength} AS strength", f"(rank - 1) DIV {_PAGE_RANKS} AS page")
     )
 
 
-def _read_lists(readers: DataFrame, ranked: DataFrame, lists: list[str]) -> DataFrame:
-    """Give each reader the candidates of its list down to its ``depth``."""
-    ranks = (
-        readers.selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_ROW})) AS start")
-        .repartition(shuffle_width(readers.sparkSession), "customer_id", *lists, "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank")
+def _accounts(holdings: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """How many products each customer has ``owned``, and the ``depth`` to which ``count`` best sellers are new to them.
+
+    The strength at that depth is the ``bar`` that all their recommendations reach.
+    """
+    leaders = F.lit([row.candidate for row in popularity.where("page = 0").collect()])
+    sizes = materialize(
+        holdings.withColumn("leaders", F.array_intersect("products", leaders))
+        .groupBy("customer_id", "blocks")
+        .agg(F.expr("sum(size(products)) AS owned"), F.expr("sum(size(leaders)) AS leaders"))
+        .withColumn("depth", F.expr(f"if(leaders + {count} <= {_PAGE_RANKS}, leaders, owned) + {count}"))
     )
-    return join_lookup(ranks, ranked, [*lists, "rank"], spread_by="customer_id")
+    bars = popularity.selectExpr("bigint(rank) AS depth", "strength AS bar")
+    accounts = join_lookup(sizes.drop("leaders"), bars, "depth", "left", spread_by="customer_id")
+    return materialize(accounts.fillna({"bar": 0.0}))
 
 
-def _reasons(bought: DataFrame, sizes: DataFrame, relations: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+def _reasons(holdings: DataFrame, relations: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     """Scored candidates from the top of each list: enough that ``count`` remain without the customer's own."""
-    sizes = sizes.withColumn("depth", F.col("owned") + count)
-    lengths = relations.groupBy("product_id").agg(F.max("rank").alias("length"))
-    sized = join_lookup(bought, sizes, "customer_id", spread_by="product_id")
-    readers = join_lookup(sized, lengths, "product_id", spread_by="customer_id", keys_like=bought)
-    readers = materialize(readers.withColumn("depth", F.least("depth", "length")))
-    related = _read_lists(readers, relations, ["product_id"]).selectExpr("customer_id", "candidate", "strength / owned")
-    popular = _read_lists(sizes, popularity, []).select("customer_id", "candidate", "strength")
-    return related.union(popular).toDF("customer_id", "product_id", "score")
+    each_product, last_page = "explode(products) AS product_id", f"(owned + {count} - 1) DIV {_PAGE_RANKS}"
+    accounts = _accounts(holdings, popularity, count)
+
+    readers = join_lookup(holdings.drop("blocks"), accounts, "customer_id", spread_by="block")
+    readers = readers.selectExpr(*accounts.columns, each_product)
+    long_lists = materialize(relations.where("page > 0").groupBy("product_id").agg(F.max("page").alias("end_page")))
+    bought = holdings.selectExpr(each_product, "0L AS page")
+    keys = KeyProfile(bought, ["product_id"], ["product_id", "page"])
+    look_up = partial(join_lookup, spread_by="customer_id", keys_like=keys)
+    further = look_up(readers.where(f"{last_page} > 0"), long_lists, "product_id")
+    further = further.selectExpr(*readers.columns, f"explode(sequence(1L, least({last_page}, end_page))) AS page")
+    pages = readers.selectExpr("*", "0L AS page").unionByName(further)
+    # No weaker relation reaches anyone's bar. The margin is for rounding.
+    weakest = accounts.selectExpr("min(bar * owned) * (1 - 1e-9)").first()[0] or 0.0
+    related = (
+        look_up(pages, relations.where(F.col("strength") >= weakest), ["product_id", "page"])
+        .where(f"rank <= owned + {count} AND strength / owned >= bar")
+        .withColumn("score", F.expr("strength / owned"))
+    )
+
+    pages = accounts.selectExpr("*", f"explode(sequence(0L, (depth - 1) DIV {_PAGE_RANKS})) AS page")
+    popular = join_lookup(pages, popularity.withColumnRenamed("strength", "score"), "page", spread_by="customer_id")
+    columns = ("customer_id", _block_of("candidate"), "candidate AS product_id", "score")
+    return related.selectExpr(*columns).unionByName(popular.where("rank <= depth").selectExpr(*columns))
+
+
+def _best(scored: DataFrame, group: list[str], count: int) -> DataFrame:
+    best_first = Window.partitionBy(*group).orderBy(F.desc("score"), "product_id")
+    return scored.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= count)
 
 
 def product_recommendations(orders: DataFrame, order_items: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """The best ``count`` new products for every customer who bought before the cutoff, best first."""
     earlier = purchases(orders).where(F.col("order_date") < as_of_date(cutoff))
-    history = sold_lines(earlier, order_items.where("product_id IS NOT NULL"))
-    history = materialize(history.select("customer_id", "order_date", "order_id", "order_item_id", "product_id"))
-    bought = materialize(history.select("customer_id", "product_id").distinct())
-    steps = [
-        partial(_relations, history),
-        partial(_popularity, bought),
-        partial(materialize, bought.groupBy("customer_id").agg(F.count("*").alias("owned"))),
-    ]
-    relations, popularity, sizes = run_together(orders.sparkSession, steps)
-
-    # Spark applies the limit within each task first, so a large account sends on only its best few.
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        _reasons(bought, sizes, relations, popularity, count)
-        .unionByName(bought.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr("max(score) AS score"), F.expr("count(is_owned) > 0 AS is_owned"))
-        .where("NOT is_owned")
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
-        .where(F.col("position") <= count)
-    )
+    with bounded_tasks(orders, order_items) as compute:
+        sequences = _sequences(sold_lines(earlier, order_items.where("product_id IS NOT NULL")))
+        holdings = _holdings(sequences)
+        steps = [partial(_relations, sequences), partial(_popularity, holdings)]
+        relations, popularity = run_together(orders.sparkSession, steps)
+
+        # One shuffle by block serves the join, the scores and the first ranking. Only a block's best few go on.
+        block = ["customer_id", "block"]
+        scored = (
+            _reasons(holdings, relations, popularity, count)
+            .join(holdings.hint("merge"), block)
+            .where("NOT array_contains(products, product_id)")
+            .groupBy(*block, "product_id")
+            .agg(F.max("score").alias("score"))
+        )
+        best = _best(_best(scored, block, count), ["customer_id"], count)
+        return compute(best.select("customer_id", "position", "product_id"))
 
 
 def product_recommendations_query(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:

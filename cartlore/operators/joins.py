@@ -68,7 +68,7 @@ def join_lookup(
     keys_like: DataFrame | KeyProfile | None = None,
     null_matches: bool = False,
 ) -> DataFrame:
-    """Join facts to a table that holds each key once. ``how`` is inner or one of the left joins.
+    """Join facts to a table that holds each key once or a few times. ``how`` is inner or one of the left joins.
 
     A lookup under Spark's broadcast limit needs no shuffle. Beyond it, the facts of hot keys are
     salted over several tasks, and only those keys' lookup rows are replicated.
