@@ -13,6 +13,7 @@ from cartlore.analytics.sales import sold_lines
 from cartlore.functions.dates import month_label, month_start
 from cartlore.functions.money import cents, or_zero, quotient
 from cartlore.functions.sketches import distinct_sketch
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
@@ -80,6 +81,11 @@ def _padded(cells: DataFrame) -> DataFrame:
     return cells.withColumn("occurs", F.lit(True)).unionByName(blank, allowMissingColumns=True)
 
 
+def _exact_cells(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    with bounded_tasks(customers, products, orders, order_items) as compute:
+        return _padded(compute(_additive_cells(_lines(products, orders, order_items), customers)))
+
+
 def _report(grouping_sets: GroupedData, **measures: Column) -> DataFrame:
     flags = (F.grouping(name).cast("int").alias(flag) for name, flag in zip(_DIMENSIONS, _FLAGS))
     return (
@@ -119,14 +125,14 @@ def sales_cube(customers: DataFrame, products: DataFrame, orders: DataFrame, ord
 
     ``avg_order_value`` is a mean per line, not per order.
     """
-    cells = _padded(_additive_cells(_lines(products, orders, order_items), customers))
+    cells = _exact_cells(customers, products, orders, order_items)
     report = _exact_report(cells.cube(*_DIMENSIONS))
     return report.orderBy(*_FLAGS, *report.drop(*_FLAGS).columns)
 
 
 def sales_rollup(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """The cube's measures as a drill-down: by category, then country, then month."""
-    cells = _padded(_additive_cells(_lines(products, orders, order_items), customers))
+    cells = _exact_cells(customers, products, orders, order_items)
     return _exact_report(cells.rollup(*_DIMENSIONS))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cartlore.analytics.cubes import sales_cube
 from cartlore.analytics.products import performance
 from cartlore.operators import tasks
 from cartlore.operators.sizing import merged_task_bytes, scan_task_bytes, shuffle_width
@@ -20,6 +21,7 @@ ONE_TASK = {
 QUERIES = [
     performance.product_margins_query,
     performance.product_sales_query,
+    sales_cube.sales_cube_query,
 ]
 
 
