@@ -22,6 +22,7 @@ QUERIES = [
     performance.product_margins_query,
     performance.product_sales_query,
     sales_cube.sales_cube_query,
+    sales_cube.sales_rollup_query,
 ]
 
 
