@@ -9,6 +9,7 @@ from cartlore.analytics.sales import dated, priced, sold_lines
 from cartlore.functions.dates import month_start
 from cartlore.functions.money import EXACT_MONEY, RATE, cents, line_revenue, or_zero, percent, share
 from cartlore.operators.joins import join_groups, join_lookup
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CANCELLED, COMPLETED, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNED
 
@@ -73,7 +74,9 @@ def product_return_rates(products: DataFrame, orders: DataFrame, order_items: Da
         )
     )
     rate = percent("returned_orders", F.expr("completed_orders + returned_orders")).cast(RATE)
-    return products.select("product_id", "category").join(figures, "product_id").withColumn("return_rate", rate)
+    rates = products.select("product_id", "category").join(figures, "product_id").withColumn("return_rate", rate)
+    with bounded_tasks(products, orders, order_items) as compute:
+        return compute(rates)
 
 
 def discount_margins(products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from cartlore.analytics.cubes import sales_cube
 from cartlore.analytics.products import performance
+from cartlore.analytics.products.merchandising import product_return_rates_query
 from cartlore.operators import tasks
 from cartlore.operators.sizing import merged_task_bytes, scan_task_bytes, shuffle_width
 from cartlore.operators.tasks import bounded_tasks
@@ -23,6 +24,7 @@ QUERIES = [
     performance.product_sales_query,
     sales_cube.sales_cube_query,
     sales_cube.sales_rollup_query,
+    product_return_rates_query,
 ]
 
 
