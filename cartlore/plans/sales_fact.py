@@ -9,22 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.analytics.sales import completed, sold_lines
-from cartlore.functions.dates import month_label
-from cartlore.functions.money import EXACT_MONEY, SHOWN_MONEY
-from cartlore.operators.joins import join_groups, join_lookup
+from cartlore.functions.dates import month_label, month_start
+from cartlore.functions.money import EXACT_MONEY, SHOWN_MONEY, line_revenue
+from cartlore.operators.joins import join_groups
 from cartlore.operators.lineage import materialize, scratch_path, scratch_scope
 from cartlore.operators.messages import near_keys
 from cartlore.operators.sizing import shuffle_width
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartlore.sources.tables import Table
 
 
-def sales_fact(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per sold line with a known product and customer. Revenue and cost are unrounded."""
-    lines = sold_lines(orders, order_items, customers=customers.select("customer_id", "country", "customer_segment"))
+def _joined_lines(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Products are joined first, so that the columns of the order and its customer travel through no further join."""
     costs = products.select("product_id", "category", "cost_price")
-    return join_lookup(lines, costs, "product_id", spread_by="order_item_id", keys_like=order_items).select(
+    return sold_lines(orders, order_items, costs, customers.select("customer_id", "country", "customer_segment"))
+
+
+def _fact_columns(lines: DataFrame) -> DataFrame:
+    return lines.select(
         "order_item_id",
         "order_id",
         "order_date",
@@ -35,11 +39,22 @@ def sales_fact(customers: DataFrame, products: DataFrame, orders: DataFrame, ord
         "product_id",
         "category",
         "quantity",
-        F.col("revenue").cast(EXACT_MONEY).alias("line_revenue"),
+        line_revenue().cast(EXACT_MONEY).alias("line_revenue"),
         F.expr("quantity * cost_price").cast(SHOWN_MONEY).alias("line_cost"),
     )
 
 
+def sales_fact(
+    customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame, by_month: bool = False
+) -> DataFrame:
+    """One row per sold line with a known product and customer. Revenue and cost are unrounded.
+
+    ``by_month`` deals the rows out for writing. The amounts are wider than their factors, so they are computed after.
+    """
+    lines = _joined_lines(customers, products, orders, order_items)
+    return _fact_columns(_spread_by_month(lines, orders) if by_month else lines)
+
+
 def orders_in_months(orders: DataFrame, months: Sequence[str | None]) -> DataFrame:
     """The orders of some YYYY-MM months, None being the undated ones, by date ranges that reach the file reader."""
     firsts = (f"DATE '{date.fromisoformat(f'{month}-01')}'" for month in months if month is not None)
@@ -47,13 +62,18 @@ def orders_in_months(orders: DataFrame, months: Sequence[str | None]) -> DataFra
     return orders.where(" OR ".join([*ranges, "order_date IS NULL" if None in months else "false"]))
 
 
-def _spread_by_month(fact: DataFrame, orders: DataFrame) -> DataFrame:
-    """Give each month tasks in proportion to its orders. Spark splits any that a huge order still overfills."""
-    tasks = f"ceil({shuffle_width(fact.sparkSession)} * count / sum(count) OVER ()) AS tasks"
-    months = orders.groupBy(month_label("order_date").alias("order_month")).count().selectExpr("order_month", tasks)
-    dealt = join_groups(fact, F.broadcast(months), ["order_month"], "left")
-    dealt = dealt.withColumn("task", F.pmod(F.hash("order_item_id"), "tasks"))
-    return dealt.hint("rebalance", "order_month", "task").select(*fact.columns)
+def _spread_by_month(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give each month tasks in proportion to its orders. Spark splits any that a huge order overfills.
+
+    An order's lines stay together, since what they have in common then compresses, in the shuffle and in the files.
+    """
+    month = month_start("order_date").alias("month")
+    tasks = f"ceil({shuffle_width(lines.sparkSession)} * count / sum(count) OVER ()) AS tasks"
+    months = orders.groupBy(month).count().selectExpr("month", tasks)
+    months = months.selectExpr("*", "sum(tasks) OVER (ORDER BY month) AS last_task")
+    dealt = join_groups(lines.select("*", month), F.broadcast(months), ["month"], "left")
+    dealt = dealt.select(*lines.columns, F.expr("last_task - pmod(xxhash64(order_id), tasks) AS task"))
+    return dealt.hint("rebalance", "task").drop("task")
 
 
 def write_sales_fact(
@@ -69,14 +89,15 @@ def write_sales_fact(
     For those, the orders are picked by date and the lines by the orders' id ranges, before any join.
     """
     orders = completed(orders)
-    if months is None:
-        fact = sales_fact(customers, products, orders, order_items)
-        table.replace(_spread_by_month(fact, orders), partition_by="order_month")
-        return
-    with scratch_scope(orders.sparkSession):
-        orders = materialize(orders_in_months(orders, months))
-        fact = sales_fact(customers, products, orders, near_keys(order_items, orders, "order_id"))
-        table.replace_partitions(_spread_by_month(fact, orders), months)
+    with bounded_tasks(customers, products, orders, order_items):
+        if months is None:
+            fact = sales_fact(customers, products, orders, order_items, by_month=True)
+            table.replace(fact, partition_by="order_month")
+            return
+        with scratch_scope(orders.sparkSession):
+            orders = materialize(orders_in_months(orders, months))
+            fact = sales_fact(customers, products, orders, near_keys(order_items, orders, "order_id"), by_month=True)
+            table.replace_partitions(fact, months)
 
 
 def write_sales_fact_query(

@@ -10,6 +10,7 @@ from cartlore.analytics.products.merchandising import product_return_rates_query
 from cartlore.operators import tasks
 from cartlore.operators.sizing import merged_task_bytes, scan_task_bytes, shuffle_width
 from cartlore.operators.tasks import bounded_tasks
+from cartlore.plans.sales_fact import write_sales_fact_query
 from tests.comparison import assert_same_rows, largest_task_input, session_settings, tuples
 from tests.shops import long_history
 
@@ -25,6 +26,7 @@ QUERIES = [
     sales_cube.sales_cube_query,
     sales_cube.sales_rollup_query,
     product_return_rates_query,
+    write_sales_fact_query,
 ]
 
 
