@@ -10,6 +10,7 @@ from cartlore.functions.money import cents, or_zero
 from cartlore.operators.forest import MISSING, ROOT, Trail, trace_dead_ends, trace_parents
 from cartlore.operators.joins import join_lookup
 from cartlore.operators.lineage import materialize
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.sources.readers import read_table, read_tables
 from cartlore.sources.schemas import CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS
 
@@ -94,14 +95,7 @@ def _product_nodes(products: DataFrame, tree: DataFrame) -> DataFrame:
     return placed.select("product_id", F.coalesce("branch_id", "root_id").alias("category_id"))
 
 
-def category_performance(
-    nodes: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame
-) -> DataFrame:
-    """Products, distinct orders, units and revenue of every node's whole subtree.
-
-    Sums are taken per node before they climb the tree. Orders cannot be added up that way, since one
-    may touch several branches, so they climb as bare ids.
-    """
+def _subtree_totals(nodes: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     lineages = _lineages(nodes)
     named = materialize(lineages.drop("trail").join(nodes, "category_id"))
     placed = materialize(_product_nodes(products, named))
@@ -141,6 +135,18 @@ def category_performance(
     )
 
 
+def category_performance(
+    nodes: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame
+) -> DataFrame:
+    """Products, distinct orders, units and revenue of every node's whole subtree.
+
+    Sums are taken per node before they climb the tree. Orders cannot be added up that way, since one
+    may touch several branches, so they climb as bare ids.
+    """
+    with bounded_tasks(nodes, products, orders, order_items) as compute:
+        return compute(_subtree_totals(nodes, products, orders, order_items))
+
+
 def category_paths_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reachable catalogue node's parent, path and level, as for breadcrumbs."""
     return category_paths(read_table(spark, data_dir, CATEGORIES))

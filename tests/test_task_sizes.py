@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cartlore.analytics.catalogue.tree import category_performance_query
 from cartlore.analytics.cubes import sales_cube
 from cartlore.analytics.products import performance
 from cartlore.analytics.products.merchandising import product_return_rates_query
@@ -26,6 +27,7 @@ QUERIES = [
     sales_cube.sales_cube_query,
     sales_cube.sales_rollup_query,
     product_return_rates_query,
+    category_performance_query,
     write_sales_fact_query,
 ]
 
