@@ -19,6 +19,7 @@ from cartlore.functions.money import cents, or_zero
 from cartlore.operators.calendar import fill_calendar
 from cartlore.operators.joins import join_groups
 from cartlore.operators.lineage import materialize
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.periods import HOLDOUT_DAYS, HOLDOUT_START
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
@@ -80,14 +81,15 @@ def seasonal_sales_forecast(
     """
     spark = orders.sparkSession
     in_range = orders.where(f"order_date < DATE '{cutoff + timedelta(horizon)}'")
-    sales = materialize(
-        sold_lines(in_range, order_items, products.select("product_id", "category"))
-        .groupBy("order_date", "order_id", "category")
-        .agg(F.sum("revenue").alias("revenue"))
-        .withColumn("orders", F.expr("int(row_number() OVER (PARTITION BY order_id ORDER BY category) = 1)"))
-        .groupBy("order_date", "category")
-        .agg(F.sum("orders").alias("orders"), or_zero(F.sum("revenue")).alias("revenue"))
-    )
+    with bounded_tasks(products, orders, order_items):
+        sales = materialize(
+            sold_lines(in_range, order_items, products.select("product_id", "category"))
+            .groupBy("order_date", "order_id", "category")
+            .agg(F.sum("revenue").alias("revenue"))
+            .withColumn("orders", F.expr("int(row_number() OVER (PARTITION BY order_id ORDER BY category) = 1)"))
+            .groupBy("order_date", "category")
+            .agg(F.sum("orders").alias("orders"), or_zero(F.sum("revenue")).alias("revenue"))
+        )
     history = sales.where(f"order_date < DATE '{cutoff}'").withColumn("amount", F.col("revenue").cast("double"))
     totals = history.groupBy("order_date").agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
     days = materialize(_classified_days(totals))
