@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartlore.analytics.sales import order_totals, purchases
 from cartlore.functions.money import cents, or_zero
 from cartlore.operators.lineage import materialize
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.periods import HOLDOUT_DAYS, HOLDOUT_START
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
@@ -164,7 +165,8 @@ def future_value_prediction(
     spend of large accounts scatters more, so each of their snapshots weighs less in that second fit.
     """
     placed = purchases(orders).join(order_totals(order_items), "order_id")
-    snapshots = _snapshots(customers, placed, cutoff, horizon)
+    with bounded_tasks(customers, orders, order_items):
+        snapshots = _snapshots(customers, placed, cutoff, horizon)
     # Visits after the first grow in proportion to the days watched.
     returned = snapshots.where("lookback > 0 AND next_visits > 0").selectExpr(
         "*",

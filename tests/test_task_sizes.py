@@ -8,6 +8,7 @@ from cartlore.analytics.catalogue.tree import category_performance_query
 from cartlore.analytics.cubes import sales_cube
 from cartlore.analytics.products import performance
 from cartlore.analytics.products.merchandising import product_return_rates_query
+from cartlore.models import customer_outlook
 from cartlore.models.seasonal_forecast import seasonal_sales_forecast_query
 from cartlore.operators import tasks
 from cartlore.operators.sizing import merged_task_bytes, scan_task_bytes, shuffle_width
@@ -30,6 +31,7 @@ QUERIES = [
     product_return_rates_query,
     category_performance_query,
     seasonal_sales_forecast_query,
+    customer_outlook.future_value_prediction_query,
     write_sales_fact_query,
 ]
 
