@@ -151,7 +151,9 @@ def churn_probability(
 ) -> DataFrame:
     """Each earlier buyer's probability of placing no order in the ``horizon`` days from the cutoff."""
     placed = purchases(orders).join(order_totals(order_items), "order_id", "left")
-    return _with_churn_probability(_snapshots(customers, placed, cutoff, horizon)).selectExpr(
+    with bounded_tasks(customers, orders, order_items):
+        snapshots = _snapshots(customers, placed, cutoff, horizon)
+    return _with_churn_probability(snapshots).selectExpr(
         "customer_id", "next_visits = 0 AS churned", "churn_probability"
     )
 

@@ -33,6 +33,7 @@ QUERIES = [
     seasonal_sales_forecast_query,
     customer_outlook.future_value_prediction_query,
     write_sales_fact_query,
+    customer_outlook.churn_probability_query,
 ]
 
 
