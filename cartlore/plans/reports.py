@@ -21,6 +21,7 @@ from cartlore.analytics.sales import sold_orders
 from cartlore.analytics.trends.series import sales_trends, trends_by_day
 from cartlore.operators.concurrency import run_together
 from cartlore.operators.lineage import materialize, scratch_path, scratch_scope
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.periods import REPORT_DATE
 from cartlore.sources.readers import edition_of, read_tables
 from cartlore.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORED_TABLES, TableSpec
@@ -89,7 +90,7 @@ def publish_reports(
         table.renew(stamp, partial(report.compute, tables, sold, as_of))
         logger.info("%s is plain Parquet in %s", report.name, table.folders()[0])
 
-    with scratch_scope(spark):
+    with scratch_scope(spark), bounded_tasks(*tables.values()):
         is_shared = sum(report.from_sold is not None for report in due) > 1
         sold = materialize(sold_orders(tables[ORDERS], tables[ORDER_ITEMS]).drop("ship_date")) if is_shared else None
         run_together(spark, (partial(publish, report, sold) for report in reports))

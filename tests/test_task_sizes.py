@@ -10,9 +10,10 @@ from cartlore.analytics.products import performance
 from cartlore.analytics.products.merchandising import product_return_rates_query
 from cartlore.models import customer_outlook
 from cartlore.models.seasonal_forecast import seasonal_sales_forecast_query
-from cartlore.operators import tasks
+from cartlore.operators import slicing, tasks
 from cartlore.operators.sizing import merged_task_bytes, scan_task_bytes, shuffle_width
 from cartlore.operators.tasks import bounded_tasks
+from cartlore.plans.reports import run_all_reports_query
 from cartlore.plans.sales_fact import write_sales_fact_query
 from tests.comparison import assert_same_rows, largest_task_input, session_settings, tuples
 from tests.shops import long_history
@@ -28,6 +29,7 @@ QUERIES = [
     performance.product_sales_query,
     sales_cube.sales_cube_query,
     sales_cube.sales_rollup_query,
+    run_all_reports_query,
     product_return_rates_query,
     category_performance_query,
     seasonal_sales_forecast_query,
@@ -55,6 +57,8 @@ def test_a_large_shop_is_divided_into_small_tasks_with_the_same_result(spark, sh
     with session_settings(spark, ONE_TASK):
         assert largest_task_input(spark, lambda: whole.extend(tuples(query(spark, shop_dir)))) >= LINES
         monkeypatch.setattr(tasks, "_TASK_BYTES", 32 << 10)
+        monkeypatch.setattr(slicing, "_MIN_SLICE_BYTES", 64 << 10)
+        monkeypatch.setattr(slicing, "_MIN_SLICE_ROWS", 1000)
         assert largest_task_input(spark, lambda: divided.extend(tuples(query(spark, shop_dir)))) < 0.6 * LINES
     assert whole
     assert_same_rows(divided, whole)
