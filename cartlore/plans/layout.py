@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cartlore.functions.checksums import rows_checksum
 from cartlore.operators.concurrency import run_together
 from cartlore.operators.lineage import scratch_path
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.sources.readers import read_tables
 from cartlore.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 from cartlore.sources.tables import Marks, Table
@@ -75,7 +76,8 @@ class ClusteredTables:
                 copy = self._copy(spec, key)
                 if edition is None or copy.mark("made_from") != edition:
                     steps.append(partial(write_clustered, tables[spec], copy, {"made_from": edition}))
-        run_together(self._spark, steps)
+        with bounded_tasks(*tables.values()):
+            run_together(self._spark, steps)
 
     def whole_tables(self) -> dict[TableSpec, DataFrame]:
         """Each table from the copy that suits the reports, which is that of its first access path.

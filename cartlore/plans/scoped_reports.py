@@ -18,6 +18,7 @@ from cartlore.functions.money import SHOWN_MONEY
 from cartlore.operators.concurrency import run_together
 from cartlore.operators.joins import KeyProfile, join_lookup
 from cartlore.operators.lineage import scratch_path
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.periods import LAST_QUARTER, REPORT_DATE
 from cartlore.plans.layout import ACCESS_PATHS, ClusteredTables
 from cartlore.plans.reports import REPORTS, Report, publish_reports
@@ -59,7 +60,8 @@ class ReportLayout:
     def write(self, tables: Mapping[TableSpec, DataFrame], edition: str) -> None:
         """Write every copy that was not already made from this edition of the tables."""
         steps = (partial(write, tables, edition) for write in (self._clustered.write, self._write_scope_copies))
-        run_together(self._spark, steps)
+        with bounded_tasks(*tables.values()):
+            run_together(self._spark, steps)
 
     def whole_shop(self) -> Tables:
         return self._clustered.whole_tables()

@@ -15,6 +15,7 @@ from cartlore.operators.sizing import merged_task_bytes, scan_task_bytes, shuffl
 from cartlore.operators.tasks import bounded_tasks
 from cartlore.plans.reports import run_all_reports_query
 from cartlore.plans.sales_fact import write_sales_fact_query
+from cartlore.plans.scoped_reports import reports_from_layout_query
 from tests.comparison import assert_same_rows, largest_task_input, session_settings, tuples
 from tests.shops import long_history
 
@@ -27,6 +28,7 @@ ONE_TASK = {
 QUERIES = [
     performance.product_margins_query,
     performance.product_sales_query,
+    reports_from_layout_query,
     sales_cube.sales_cube_query,
     sales_cube.sales_rollup_query,
     run_all_reports_query,
