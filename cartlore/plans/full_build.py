@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlore.operators.concurrency import run_together
 from cartlore.operators.lineage import scratch_scope
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.periods import REPORT_DATE_AFTER_LOAD
 from cartlore.plans import loading
 from cartlore.plans.layout import ClusteredTables
@@ -21,7 +22,9 @@ from cartlore.sources.schemas import FEEDS, STORED_TABLES
 
 def load_all_feeds(store: Store, data_dir: str) -> None:
     """Insert the five feeds, parents before children. Loads that do not depend on each other overlap."""
-    customers, products, categories, orders, order_items = read_tables(store.spark, data_dir, *FEEDS)
+    feeds = read_tables(store.spark, data_dir, *FEEDS)
+    customers, products, categories, orders, order_items = feeds
+    stored = [store.read(spec.name) for spec in STORED_TABLES]
 
     def customers_then_orders() -> None:
         loading.load_customers(store, customers)
@@ -31,7 +34,7 @@ def load_all_feeds(store: Store, data_dir: str) -> None:
         run_together(store.spark, [customers_then_orders, partial(loading.load_products, store, products)])
         loading.load_order_items(store, order_items)
 
-    with scratch_scope(store.spark):
+    with scratch_scope(store.spark), bounded_tasks(*stored, *feeds):
         run_together(store.spark, [sales, partial(loading.load_categories, store, categories)])
 
 

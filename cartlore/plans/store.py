@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlore.operators.concurrency import run_together
 from cartlore.operators.lineage import scratch_path
+from cartlore.operators.tasks import bounded_tasks
 from cartlore.plans.reports import register_reports
 from cartlore.quality.keys import primary_key_violations
 from cartlore.sources.readers import conform_schema, read_tables
@@ -39,7 +40,8 @@ class Store:
         """Create a table from its first rows, unless it exists. A bad schema or key leaves no table."""
 
         def check_key(written: DataFrame) -> None:
-            found = primary_key_violations(written, spec.key).orderBy("key_value").first()
+            with bounded_tasks(written):
+                found = primary_key_violations(written, spec.key).orderBy("key_value").first()
             if found:
                 raise PrimaryKeyError(f"{spec.name}.{spec.key} is {found.key_value} in {found.stored_rows} row(s)")
 

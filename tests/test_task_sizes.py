@@ -13,6 +13,7 @@ from cartlore.models.seasonal_forecast import seasonal_sales_forecast_query
 from cartlore.operators import slicing, tasks
 from cartlore.operators.sizing import merged_task_bytes, scan_task_bytes, shuffle_width
 from cartlore.operators.tasks import bounded_tasks
+from cartlore.plans.full_build import build_store_and_reports_query
 from cartlore.plans.reports import run_all_reports_query
 from cartlore.plans.sales_fact import write_sales_fact_query
 from cartlore.plans.scoped_reports import reports_from_layout_query
@@ -29,6 +30,7 @@ QUERIES = [
     performance.product_margins_query,
     performance.product_sales_query,
     reports_from_layout_query,
+    build_store_and_reports_query,
     sales_cube.sales_cube_query,
     sales_cube.sales_rollup_query,
     run_all_reports_query,
@@ -58,7 +60,8 @@ def test_a_large_shop_is_divided_into_small_tasks_with_the_same_result(spark, sh
     whole, divided = [], []
     with session_settings(spark, ONE_TASK):
         assert largest_task_input(spark, lambda: whole.extend(tuples(query(spark, shop_dir)))) >= LINES
-        monkeypatch.setattr(tasks, "_TASK_BYTES", 32 << 10)
+        # The full build checks each table's key alone, so there each table by itself must count as large.
+        monkeypatch.setattr(tasks, "_TASK_BYTES", (16 if query is build_store_and_reports_query else 32) << 10)
         monkeypatch.setattr(slicing, "_MIN_SLICE_BYTES", 64 << 10)
         monkeypatch.setattr(slicing, "_MIN_SLICE_ROWS", 1000)
         assert largest_task_input(spark, lambda: divided.extend(tuples(query(spark, shop_dir)))) < 0.6 * LINES
