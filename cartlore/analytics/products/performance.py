@@ -26,18 +26,9 @@ _INPUTS = (PRODUCTS, ORDERS, ORDER_ITEMS)
 _REVENUE_COLUMNS = ("product_id", "category", "total_revenue")
 
 
-def product_sales(
-    products: DataFrame, orders: DataFrame, order_items: DataFrame, columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """Orders, units, exact revenue and cost, and the mean discount of each product that has sold.
-
-    Cost uses today's cost price. Lines are summed by id before the catalogue is joined, so a best
-    seller reaches that join as one row. Large tables are summed at once, so name the ``columns`` that
-    are wanted to spare the work for the others.
-    """
-    sales = (
-        sold_lines(orders, order_items)
-        .groupBy("product_id")
+def _product_totals(products: DataFrame, lines: DataFrame) -> DataFrame:
+    return (
+        lines.groupBy("product_id")
         .agg(
             F.count_distinct("order_id").alias("times_ordered"),
             F.sum("quantity").alias("total_units_sold"),
@@ -58,8 +49,21 @@ def product_sales(
             quotient("discount_sum", "discount_count").cast(RATE).alias("avg_discount_rate"),
         )
     )
+
+
+def product_sales(
+    products: DataFrame, orders: DataFrame, order_items: DataFrame, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Orders, units, exact revenue and cost, and the mean discount of each product that has sold.
+
+    Cost uses today's cost price. Lines are summed by id before the catalogue is joined, so a best
+    seller reaches that join as one row. Large tables are summed at once, so name the ``columns`` that
+    are wanted to spare the work for the others.
+    """
     with bounded_tasks(products, orders, order_items) as compute:
-        return compute(sales.select(*columns))
+        # Joined inside the block, since the number of tasks decides which orders are too large for one.
+        lines = sold_lines(orders, order_items, order_columns=())
+        return compute(_product_totals(products, lines).select(*columns))
 
 
 def _with_profit(sales: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ Only orders whose status is exactly "Completed" count. Returns are left out, not
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,16 +85,20 @@ def sold_lines(
     order_items: DataFrame,
     products: DataFrame | None = None,
     customers: DataFrame | None = None,
+    *,
+    order_columns: Sequence[str] = ("customer_id", "order_date"),
 ) -> DataFrame:
-    """Lines of completed orders, with ``customer_id``, ``order_date`` and exact ``revenue``.
+    """Lines of completed orders, with the ``order_columns`` of their order and exact ``revenue``.
 
     Products or customers, narrowed to the wanted columns, are joined on too; lines without a match
     then drop out. The order join is the last shuffle, so that later counts of distinct orders find
-    each order's lines together.
+    each order's lines together. Whether it can be a broadcast is judged by the ``order_columns``,
+    which must include ``customer_id`` if customers are given.
     """
-    lines = order_items
-    line_keys = KeyProfile(order_items, ["order_id"], *([] if products is None else [["product_id"]]))
-    headers = completed(orders).select("order_id", "customer_id", "order_date")
+    # Lines without an order never match. Salting them like one large order would cost those counts another shuffle.
+    lines = order_items.where("order_id IS NOT NULL")
+    line_keys = KeyProfile(lines, ["order_id"], *([] if products is None else [["product_id"]]))
+    headers = completed(orders).select("order_id", *order_columns)
     if products is not None:
         lines = join_lookup(lines, products, "product_id", spread_by="order_item_id", keys_like=line_keys)
     # Customers that must be shuffled meet the orders, which are fewer than the lines.

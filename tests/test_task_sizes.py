@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from cartlore.analytics.catalogue.tree import category_performance_query
 from cartlore.analytics.cubes import sales_cube
 from cartlore.analytics.products import performance
 from cartlore.analytics.products.merchandising import product_return_rates_query
+from cartlore.analytics.sales import completed, sold_lines
 from cartlore.models import customer_outlook
 from cartlore.models.seasonal_forecast import seasonal_sales_forecast_query
 from cartlore.operators import slicing, tasks
-from cartlore.operators.sizing import merged_task_bytes, scan_task_bytes, shuffle_width
+from cartlore.operators.sizing import estimated_bytes, merged_task_bytes, scan_task_bytes, shuffle_width
 from cartlore.operators.tasks import bounded_tasks
 from cartlore.plans.full_build import build_store_and_reports_query
 from cartlore.plans.reports import run_all_reports_query
 from cartlore.plans.sales_fact import write_sales_fact_query
 from cartlore.plans.scoped_reports import reports_from_layout_query
-from tests.comparison import assert_same_rows, largest_task_input, session_settings, tuples
+from cartlore.sources.readers import read_tables
+from cartlore.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
+from cartlore.sql import statement
+from tests.comparison import assert_same_rows, largest_task_input, plan_of, run_sql, session_settings, tuples
 from tests.shops import long_history
 
 LINES = 12_000
@@ -50,6 +56,13 @@ def shop_dir(tmp_path_factory) -> str:
     return long_history(tmp_path_factory.mktemp("shop"), LINES, category_hierarchy=roots, products=products)
 
 
+def lopsided_shop(folder, order_id: int | None) -> str:
+    """A shop in which two of every five lines carry this order id."""
+    price = Decimal(10)
+    lines = [(line, order_id if line % 5 < 2 else line, line % 19, 1 + line % 3, price, price) for line in range(LINES)]
+    return long_history(folder, LINES, order_items=lines)
+
+
 def gigabytes(spark, count: int):
     """A table of a known size that is never read."""
     return spark.range(count << 27)
@@ -69,6 +82,30 @@ def test_a_large_shop_is_divided_into_small_tasks_with_the_same_result(spark, sh
     assert_same_rows(divided, whole)
 
 
+def test_product_sales_divide_an_order_that_is_larger_than_a_task(spark, tmp_path, monkeypatch):
+    shop, rows = lopsided_shop(tmp_path, order_id=0), []
+    monkeypatch.setattr(tasks, "_TASK_BYTES", 8 << 10)
+    with session_settings(spark, ONE_TASK):
+        largest = largest_task_input(spark, lambda: rows.extend(tuples(performance.product_sales_query(spark, shop))))
+    assert largest < 0.2 * LINES
+    assert_same_rows(rows, run_sql(shop, statement("product_sales")))
+
+
+def test_product_sales_do_not_salt_orders_whose_ids_alone_fit_a_broadcast(spark, tmp_path_factory):
+    shop = lopsided_shop(tmp_path_factory.mktemp("lopsided"), order_id=0)
+    products, orders, lines = read_tables(spark, shop, PRODUCTS, ORDERS, ORDER_ITEMS)
+    limit = estimated_bytes(completed(orders).select("order_id"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert "_salt" not in plan_of(performance.product_sales(products, orders, lines))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lines_without_an_order_are_not_taken_for_one_large_order(spark, tmp_path):
+    lines = sold_lines(*read_tables(spark, lopsided_shop(tmp_path, order_id=None), ORDERS, ORDER_ITEMS))
+    assert "_salt" not in plan_of(lines)
+    assert lines.count() == LINES * 3 // 5
+
+
 @pytest.mark.parametrize("adaptive", [True, False])
 def test_shuffles_widen_in_proportion_to_the_tables(spark, adaptive):
     with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
